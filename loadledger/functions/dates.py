@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from loadledger.functions.columns import ColumnOrName, as_column
 TIME_GROUPS = {"Daily": None, "Weekly": "week", "Monthly": "month", "Yearly": "year"}
 
 
+def day_literal(day: date | None) -> Column:
+    """A constant date. Unlike ``lit``, it is typed when null and copes with stray years such as 0001."""
+    return F.lit(day and str(day)).cast("date")
+
+
 def check_time_group(time_group: str) -> None:
     """Raise ``ValueError`` unless ``time_group`` is a calendar level."""
     if time_group not in TIME_GROUPS:

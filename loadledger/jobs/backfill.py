@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.dates import month_start
+from loadledger.functions.dates import day_literal, month_start
 from loadledger.jobs.series import BACKFILL, upsert_sums
 from loadledger.operators.demand import daily_sums_by_kind
 from loadledger.operators.rows import stack
@@ -30,7 +30,7 @@ def run_backfill(
     responses = responses.withColumn("body", F.when(in_range, F.col("body")))
     with cached(parse_responses(responses).drop("body")) as parsed:
         holes = day_status(parsed, first_day, last_day).filter(F.col("status") != "loaded")
-        loaded = observations(last_good(parsed, "request_date"), F.lit(as_of).cast("date").alias("snapshot_date"))
+        loaded = observations(last_good(parsed, "request_date"), day_literal(as_of).alias("snapshot_date"))
 
         def record_holes() -> None:
             table = store.backfill_holes

@@ -80,7 +80,7 @@ def apply_retention(store: Store, kind: str = "respondent", days: int = RETENTIO
         raise ValueError("At least one day must be kept")
     table = store.series[kind]
     before, months = table.read(), table.partitions()
-    first_day = date.min
+    first_day = None
     if months:
         first_day = date_bounds(table.read(months[-1:])).first()["max_date"] - timedelta(days - 1)
         cut_month = table.read([first_day.replace(day=1)]).filter(F.col("period") >= first_day)

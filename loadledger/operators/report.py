@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import array_literal, sum_or_zero
-from loadledger.functions.dates import TIME_GROUPS, bucket_start, month_start
+from loadledger.functions.dates import TIME_GROUPS, bucket_start, day_literal, month_start
 from loadledger.functions.labels import day_label, demand_label
 from loadledger.operators.ranking import leaders, leaders_and_rest, with_position, with_shares
 from loadledger.operators.rows import distinct_days
@@ -241,7 +241,7 @@ def pivot_series(series: DataFrame, key: str = "respondent") -> Pivot:
 
 def filter_options(timezone_series: DataFrame, respondent_series: DataFrame) -> DataFrame:
     """The date limits of the respondent series, and each kind's names within them in code point order."""
-    first, last = (F.lit(day).cast("date") for day in date_bounds(respondent_series).first())
+    first, last = map(day_literal, date_bounds(respondent_series).first())
     both = stack_kinds({"timezone": timezone_series, "respondent": respondent_series})
     names = both.filter(F.col("period").between(first, last)).select("kind", "name").distinct()
     return with_position(names, ["name"], within=["kind"]).withColumns({"min_date": first, "max_date": last})

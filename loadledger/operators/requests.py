@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.dates import TIME_GROUPS, bucket_start_by_row, day_of_month_bit, month_start
+from loadledger.functions.dates import TIME_GROUPS, bucket_start_by_row, day_literal, day_of_month_bit, month_start
 from loadledger.operators.ranking import with_position
 from loadledger.operators.report import daily_totals, key_figure_columns, market_share_within, peak_candidate
 from loadledger.operators.series import date_bounds, finite_values
@@ -42,7 +42,7 @@ def _with_selection(requests: DataFrame, series: DataFrame, key: str, *settings:
 
     Ranges are cut to the series' own dates, so that an absurd range costs no more than a full one.
     """
-    first, last = (F.lit(day).cast("date") for day in date_bounds(series).first())
+    first, last = map(day_literal, date_bounds(series).first())
     ranged = F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & first.isNotNull()
     filters = requests.select(
         "request_id",

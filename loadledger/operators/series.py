@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadledger.functions.columns import is_finite
+from loadledger.functions.dates import day_literal
 from loadledger.operators.rows import stack
 from loadledger.runtime import ship_code
 
@@ -62,8 +63,8 @@ def within_dates(series: DataFrame, start: date | None, end: date | None) -> Dat
     if start is None or end is None:
         return series
     if "month_start" in series.columns:
-        series = series.filter(F.col("month_start").between(start.replace(day=1), end))
-    return series.filter(F.col("period").between(start, end))
+        series = series.filter(F.col("month_start").between(day_literal(start.replace(day=1)), day_literal(end)))
+    return series.filter(F.col("period").between(day_literal(start), day_literal(end)))
 
 
 def with_names(series: DataFrame, key: str, names: Sequence[str] | DataFrame | None) -> DataFrame:

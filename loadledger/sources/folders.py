@@ -29,6 +29,10 @@ class Folders:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The qualified paths that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._system.globStatus(self._path(pattern)) or ()]
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path(path))) as stream:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadledger.operators.series import stack_kinds
 from loadledger.runtime import scratch_folder
 from loadledger.schemas import KINDS, response_schema
+from loadledger.sources.folders import Folders
 from loadledger.sources.versioned import VersionedTable
 
 _KEY = "period date, respondent string, timezone string, type string"
@@ -75,6 +76,12 @@ class Store:
             "peak_date date, peak_respondent string",
             partition_by="month_start",
         )
+        self.monthly_key_figures_state = self.series_table("monthly_key_figures_state", "respondent")
+        self.outlier_alerts_state = self.table(
+            "outlier_alerts_state",
+            "snapshot_date date, respondent string, period date, value double, week_start date",
+            partition_by="week_start",
+        )
         self.outlier_alerts = self.table(
             "outlier_alerts",
             "respondent string, period date, raised_on date, value double, zscore double, still_open boolean, "
@@ -88,6 +95,13 @@ class Store:
             partition_by="month_start",
         )
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Store:
+        """The store at ``root``. A mistyped path fails here instead of reading as an empty store."""
+        if not Folders(spark, root).exists(root):
+            raise FileNotFoundError(f"There is no store at {root}")
+        return cls(spark, root)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """An empty store in the cluster's shared checkpoint folder."""
@@ -106,6 +120,11 @@ class Store:
         """Both series as ``(kind, name, period, value, snapshot_date, source)``."""
         return stack_kinds({kind: table.read().drop("month_start") for kind, table in self.series.items()})
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no table's latest version uses. Removing them is left to the store's owner."""
+        tables = [*self.series.values(), *(table for table in vars(self).values() if isinstance(table, VersionedTable))]
+        return [folder for table in tables for folder in table.superseded_folders()]
+
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream records its progress: beside its tables, so the two are kept or lost together."""
         return f"{self.root}/streams/{stream}"

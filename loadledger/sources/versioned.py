@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from loadledger.sources.folders import Folders
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class StreamBatch(NamedTuple):
     """Identifies a micro-batch, so that a table can ignore it when it is replayed after a restart."""
@@ -99,10 +101,12 @@ class VersionedTable:
         arranged = arranged.sortWithinPartitions(self.partition_by, *self.sort_by)
         arranged.write.partitionBy(self.partition_by).parquet(f"{self.path}/data/{load}")
 
-        loads = state["partitions"]
+        loads, written = state["partitions"], self._days_in(load)
+        if _NULL_PARTITION in written:
+            raise ValueError(f"Rows for {self.path} lack their {self.partition_by}")
         for day in cleared:
             loads.pop(str(day), None)
-        for day in self._days_in(load):
+        for day in written:
             loads[day] = [*loads.get(day, []), load] if keep_stored else [load]
         self._folders.create_atomically(self._version_file(version + 1), json.dumps(state, sort_keys=True))
 

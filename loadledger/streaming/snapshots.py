@@ -60,7 +60,7 @@ def start_latest_observations(snapshots: DataFrame, store: Store, interval: str
 
 def start_monthly_key_figures(snapshots: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep each month's key figures current in ``monthly_key_figures``; a corrected spike leaves no trace."""
-    series = store.series_table("monthly_key_figures_state", "respondent")
+    series = store.monthly_key_figures_state
 
     def fold(rows: DataFrame, batch: StreamBatch) -> None:
         incoming = checkpointed(current_series(rows, "respondent")).withColumn("source", F.lit(batch.stream))
@@ -81,11 +81,7 @@ def start_outlier_alerts(
     """Keep ``outlier_alerts`` current: arriving daily sums that are outliers against a fixed ``history``."""
     norms = checkpointed(series_norms(history))
     # Whether a sum breaks the rule is known only once its parts are added, so every part is kept.
-    parts = store.table(
-        "outlier_alerts_state",
-        "snapshot_date date, respondent string, period date, value double, week_start date",
-        partition_by="week_start",
-    )
+    parts = store.outlier_alerts_state
 
     def fold(rows: DataFrame, batch: StreamBatch) -> None:
         parts.append(daily_sums(rows, "respondent").select("*", week_start()), batch)
