@@ -42,6 +42,11 @@ def same_key(left: str, right: str, columns: Iterable[str]) -> list[Column]:
     return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns]
 
 
+def key_digest(columns: Iterable[str]) -> Column:
+    """A fixed-size stand-in for a compound key, under which null is a value like any other."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 224))
+
+
 def sum_or_zero(number: ColumnOrName) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(number), F.lit(0.0))

@@ -29,9 +29,8 @@ def run_clean_series(
     series: DataFrame, output: str, key: str = "respondent", sigmas: float = OUTLIER_SIGMAS
 ) -> Cleaned:
     """Repair every series of a table. Input that repeats a name and period fails the job."""
+    # Rejected input fails while the cache fills, before an earlier run's outputs are touched.
     with cached(clean_series(series, key, sigmas)) as clean:
-        # Rejected input must fail here, before an earlier run's outputs are touched.
-        clean.count()
         return Cleaned(
             *in_parallel(
                 series.sparkSession,

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.models.baseline import seasonal_terms
-from loadledger.models.similarity import similar_series
+from loadledger.models.similarity import VECTOR_COLUMNS, nearest_peers, unit_vector
 from loadledger.operators.outliers import MAD_TO_SIGMA
 from loadledger.operators.series import per_series
 from loadledger.runtime import checkpointed
@@ -29,17 +30,45 @@ def _local_level(logs: np.ndarray) -> np.ndarray:
     return pd.Series(logs).rolling(_LEVEL_WINDOW, center=True, min_periods=1).median().to_numpy()
 
 
-def _expect(days: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+def _expect(days: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Weekday and season by least squares on logarithms, and a running median for the level they leave."""
     positive = values > 0
     if positive.sum() < _MIN_VALUES:
-        return [days, values, np.full(len(days), np.nan)]
+        return np.full(len(days), np.nan)
     terms, logs = seasonal_terms(days), np.log(values[positive])
     distance = np.abs(logs - _local_level(logs))
     ordinary = distance <= np.quantile(distance, 0.98)
-    pattern = terms @ np.linalg.lstsq(terms[positive][ordinary], logs[ordinary], rcond=1e-2)[0]
-    level = np.interp(days, days[positive], _local_level(logs - pattern[positive]))
-    return [days, values, np.exp(pattern + level)]
+    centred = logs - np.median(logs)
+    pattern = terms @ np.linalg.lstsq(terms[positive][ordinary], centred[ordinary], rcond=1e-2)[0]
+    return np.exp(pattern + np.interp(days, days[positive], _local_level(logs - pattern[positive])))
+
+
+def _fit(days: np.ndarray, values: np.ndarray) -> list[list]:
+    """One row per series: its arrays, and the vector of its swings by which peers are found."""
+    expected = _expect(days, values)
+    swings = (values / expected - 1).round(9)
+    plausible = np.abs(swings) <= _PLAUSIBLE_SWING
+    vector = unit_vector(days[plausible], swings[plausible])
+    return [[days], [values], [expected], *(column or [None] for column in vector)]
+
+
+def _score(circle: pa.Table, key: str) -> pa.Table:
+    """Score one series from its own fitted row and those of its peers."""
+    circle = circle.sort_by("is_peer")
+    (days, values, expected), *peers = zip(*(circle[name].to_numpy() for name in ("periods", "values", "expected")))
+    heard = np.full((len(peers) + 1, len(days)), np.nan)
+    for row, (peer_days, peer_values, peer_expected) in zip(heard, peers):
+        _, here, there = np.intersect1d(days, peer_days, assume_unique=True, return_indices=True)
+        row[here] = peer_values[there] / peer_expected[there] - 1
+    heard = np.sort(np.where(np.abs(heard) <= _PLAUSIBLE_SWING, heard, np.nan), axis=0)
+    count = np.isfinite(heard).sum(axis=0)
+    peer_swing = np.take_along_axis(heard, np.stack([(count - 1) // 2, count // 2]), axis=0).mean(axis=0)
+
+    own_swing = values / expected - 1 - np.nan_to_num(peer_swing)
+    score = own_swing / np.maximum(MAD_TO_SIGMA * np.median(np.abs(own_swing)), _MIN_SPREAD)
+    figures = {"value": values, "expected": expected, "peer_swing": peer_swing, "score": score}
+    labels = {key: pa.repeat(circle[key][0], len(days)), "period": pa.array(days, pa.date32())}
+    return pa.table(labels | {name: pa.array(figure, from_pandas=True) for name, figure in figures.items()})
 
 
 def anomaly_scores(series: DataFrame, key: str = "respondent", fault_score: float = FAULT_SCORE) -> DataFrame:
@@ -50,25 +79,17 @@ def anomaly_scores(series: DataFrame, key: str = "respondent", fault_score: floa
     and ``is_fault`` tells whether it is beyond ``fault_score``. A series too short to learn from has no
     scores and no faults.
     """
-    fitted = per_series(series, key, _expect, "period date, value double, expected double")
-    swings = checkpointed(fitted.withColumn("swing", F.try_divide("value", "expected") - 1))
-    plausible = swings.filter(F.abs("swing") <= _PLAUSIBLE_SWING).select(key, "period", F.col("swing").alias("value"))
+    columns = f"periods array<int>, values array<double>, expected array<double>, {VECTOR_COLUMNS}"
+    fitted = checkpointed(per_series(series, key, _fit, columns))
     # A series is a candidate only inside its own blocks, so no peer can become a hot join key.
-    peers = similar_series(plausible, key).select(key, "peer")
-    among_peers = peers.join(plausible.toDF("peer", "period", "peer_swing"), "peer").drop("peer")
-
-    own_swing = F.col("swing") - F.coalesce("peer_swing", F.lit(0.0))
-    spread = MAD_TO_SIGMA * F.percentile(F.abs(own_swing), 0.5).over(Window.partitionBy(key))
+    peers = nearest_peers(fitted.dropna(subset="unit"), key).select(key, "peer")
+    circles = peers.unionByName(fitted.select(key, F.col(key).alias("peer")))
+    arrays = fitted.select(F.col(key).alias("peer"), "periods", "values", "expected")
+    scores = f"{key} string, period date, value double, expected double, peer_swing double, score double"
     return (
-        swings.unionByName(among_peers, allowMissingColumns=True)
-        .repartition(key)
-        .groupBy(key, "period")
-        .agg(
-            *(F.max(name).alias(name) for name in ("value", "expected", "swing")),
-            F.percentile("peer_swing", 0.5).alias("peer_swing"),
-        )
-        .dropna(subset="value")
-        .withColumn("score", own_swing / F.greatest(spread, F.lit(_MIN_SPREAD)))
+        circles.join(arrays.hint("merge"), "peer")
+        .withColumn("is_peer", F.col("peer") != F.col(key))
+        .groupBy(key)
+        .applyInArrow(lambda circle: _score(circle, key), scores)
         .withColumn("is_fault", F.coalesce(F.abs("score") > fault_score, F.lit(False)))
-        .drop("swing")
     )

@@ -1,45 +1,42 @@
 """Predict which newly published figures will be corrected later.
 
-The model multiplies three learned rates: that of the figure's *situation* (its type, how old its day was
-when it appeared, and whether its size is unusual for its stream), how much more or less its respondent
-revises than its situations explain, and the same for its timezone within the respondent. Each is a ratio
-of counts shrunk towards the level above, so training is a few aggregations and no key can run hot.
+The model multiplies three learned rates: that of the figure's situation (its type, how old its day was
+when it appeared, and whether it was a bare zero), how much more or less its respondent revises than its
+situations explain, and the same for its timezone within the respondent. Each is a ratio of counts shrunk
+towards the level above, so training is a few aggregations.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.functions.columns import key_digest, sum_or_zero
 from loadledger.operators.history import readings
-from loadledger.runtime import checkpointed
+from loadledger.runtime import broadcast_if_small, checkpointed
 from loadledger.schemas import LOOKBACK_DAYS, OBSERVATION_KEY
 
 HOLD_OUT_DAYS = 28
-# A first value is unusual if it is off its stream's typical size by more than this, on a log scale.
-_UNUSUAL_SIZE = 1.2
-# Each level of the model, with the expected revisions that its own record must outweigh.
-_LEVELS = (
-    (("type", "age"), 1.0),
-    (("age", "unusual"), 1.0),
-    (("type", "age", "unusual"), 2.0),
-    (("respondent",), 1.0),
-    (("respondent", "timezone"), 4.0),
-)
-
 
-def _digest(columns: tuple[str, ...]) -> Column:
-    """A join key for ``columns`` under which null is a value like any other."""
-    return F.xxhash64(*columns, *map(F.isnull, columns))
+_TRAITS = ("respondent", "timezone", "type", "age", "is_zero")
+# Each level of the model, with the expected revisions that its own record must outweigh.
+_LEVELS = ((("type", "age", "is_zero"), 0.5), (("respondent",), 1.0), (("respondent", "timezone"), 3.0))
 
 
-def _with_learned(keys: DataFrame, by: tuple[str, ...], figure: Column) -> DataFrame:
-    """Add ``learned``: an aggregate over the training keys that agree in ``by``; null if there are none."""
-    grouped = keys.withColumn("_group", _digest(by))
-    learned = checkpointed(grouped.filter("training").groupBy("_group").agg(figure.alias("learned")))
-    return grouped.drop("learned").join(learned, "_group", "left").drop("_group")
+def _learn_rates(keys: DataFrame) -> DataFrame:
+    """The ``rate`` of every combination of traits among ``keys``, learned from those with an ``outcome``."""
+    counts = F.count("outcome").alias("trained"), sum_or_zero("outcome").alias("revisions")
+    cells = checkpointed(keys.groupBy(*_TRAITS).agg(*counts))
+    overall = cells.agg((sum_or_zero("revisions") + 1) / (sum_or_zero("trained") + 2)).first()[0]
+    cells = cells.withColumn("rate", F.lit(overall))
+    for traits, weight in _LEVELS:
+        grouped = cells.withColumn("group", key_digest(traits))
+        factor = (F.sum("revisions") + weight) / (F.sum(F.col("rate") * F.col("trained")) + weight)
+        factors = broadcast_if_small(grouped.groupBy("group").agg(factor.alias("factor")))
+        cells = grouped.join(factors, "group").withColumn("rate", F.col("rate") * F.col("factor")).drop("factor")
+    return cells.select(key_digest(_TRAITS).alias("cell"), "rate")
 
 
 def revision_probabilities(snapshots: DataFrame, cutoff: date) -> DataFrame:
@@ -49,6 +46,7 @@ def revision_probabilities(snapshots: DataFrame, cutoff: date) -> DataFrame:
     used. ``revised`` tells what has happened to the key so far.
     """
     early = F.when(F.col("snapshot_date") <= cutoff, F.col("value"))
+    age = F.datediff(F.min("snapshot_date"), "period")
     keys = checkpointed(
         readings(snapshots)
         .groupBy(*OBSERVATION_KEY)
@@ -56,20 +54,14 @@ def revision_probabilities(snapshots: DataFrame, cutoff: date) -> DataFrame:
             F.min("snapshot_date").alias("first_seen"),
             (F.min("value") != F.max("value")).alias("revised"),
             (F.min(early) != F.max(early)).cast("double").alias("outcome"),
-            F.log1p(F.abs(F.min_by("value", "snapshot_date"))).alias("size"),
+            F.least(F.greatest(age, F.lit(-1)), F.lit(LOOKBACK_DAYS + 1)).alias("age"),
+            (F.min_by("value", "snapshot_date") == 0).alias("is_zero"),
         )
     )
-    overall = keys.agg((F.coalesce(F.sum("outcome"), F.lit(0)) + 1) / (F.count("outcome") + 2)).first()[0]
-    age = F.least(F.greatest(F.datediff("first_seen", "period"), F.lit(-1)), F.lit(LOOKBACK_DAYS + 1))
-    keys = keys.withColumns({"training": F.col("first_seen") <= cutoff, "age": age, "rate": F.lit(overall)})
-    keys = _with_learned(keys, ("respondent", "timezone", "type"), F.avg("size"))
-    keys = keys.withColumn("unusual", F.abs(F.col("size") - F.coalesce("learned", "size")) > _UNUSUAL_SIZE)
-    for by, weight in _LEVELS:
-        keys = _with_learned(keys, by, (F.sum("outcome") + weight) / (F.sum("rate") + weight))
-        keys = keys.withColumn("rate", F.col("rate") * F.coalesce("learned", F.lit(1.0)))
+    scored = keys.filter(F.col("first_seen") > cutoff).withColumn("cell", key_digest(_TRAITS))
     # A product of rates can pass 1. This bends it back under 1 and leaves small rates as they are.
     probability = F.tanh("rate").alias("probability")
-    return keys.filter(~F.col("training")).select(*OBSERVATION_KEY, "first_seen", "revised", probability)
+    return scored.join(_learn_rates(keys), "cell").select(*OBSERVATION_KEY, "first_seen", "revised", probability)
 
 
 def backtest(snapshots: DataFrame, hold_out_days: int = HOLD_OUT_DAYS) -> DataFrame:

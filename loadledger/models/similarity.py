@@ -21,6 +21,11 @@ from loadledger.operators.ranking import with_row_number
 from loadledger.operators.series import per_series
 from loadledger.runtime import checkpointed
 
+PEERS = 5
+ORDERS = 8
+BLOCK_SIZE = 1024
+VECTOR_COLUMNS = "days array<int>, unit array<double>, codes array<bigint>"
+
 
 def _hyperplanes(days: np.ndarray, orders: int) -> np.ndarray:
     """32 random bits per day and order. They are a hash of the day (SplitMix64), so all tasks agree."""
@@ -31,10 +36,11 @@ def _hyperplanes(days: np.ndarray, orders: int) -> np.ndarray:
     return np.unpackbits((state >> np.uint64(32)).astype("<u4").view(np.uint8), axis=1)
 
 
-def _unit_vector(days: np.ndarray, values: np.ndarray, orders: int) -> list[list[np.ndarray]]:
+def unit_vector(days: np.ndarray, values: np.ndarray, orders: int = ORDERS) -> list[list[np.ndarray]]:
+    """A series as one row of ``VECTOR_COLUMNS``, without its outliers; no row if the rest is constant."""
     sound = is_sound(values)
     days, values = days[sound], values[sound]
-    if values.min() == values.max():
+    if len(values) == 0 or values.min() == values.max():
         return [[], [], []]
     unit = values - values.mean()
     unit /= np.linalg.norm(unit)
@@ -62,28 +68,19 @@ def _nearest_in_block(block: pa.Table, key: str, peers: int) -> pa.Table:
     return pa.table({key: block[key].take(own), "peer": block[key].take(other), "similarity": cosines[own, other]})
 
 
-def similar_series(
-    series: DataFrame, key: str = "respondent", peers: int = 5, orders: int = 8, block_size: int = 1024
-) -> DataFrame:
-    """For each series, the ``peers`` that move most alike, as ``position``, ``peer`` and ``similarity``.
-
-    The similarity is the exact cosine of two series without their outliers, each centred on its mean and
-    0 on days without a value. The choice of peers is approximate; more ``orders`` make it better.
-    Constant series are left out.
-    """
+def nearest_peers(vectors: DataFrame, key: str, peers: int = PEERS, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The nearest of each :func:`unit_vector`. ``vectors`` is read several times, so checkpoint it."""
     if block_size < 2 * (peers + 1):
         raise ValueError("A block must be able to hold a series and its peers twice over")
-    columns = "days array<int>, unit array<double>, codes array<bigint>"
-    vectors = checkpointed(per_series(series, key, partial(_unit_vector, orders=orders), columns))
     count = max(vectors.count(), 1)
     blocks = math.ceil(count / block_size)
 
     # With a single block every order holds the same series, so one order is already exact.
-    codes = vectors.select(key, F.posexplode(F.slice("codes", 1, orders if blocks > 1 else 1)).alias("order", "code"))
+    codes = vectors.select(key, F.posexplode("codes" if blocks > 1 else F.slice("codes", 1, 1)).alias("order", "code"))
     block = F.expr(f"(row_number - 1) * {blocks} DIV {count}").alias("block")
     members = with_row_number(codes, ["order", "code", key]).select(key, block)
     candidates = (
-        members.join(vectors.drop("codes").hint("merge"), key)
+        members.join(vectors.select(key, "days", "unit").hint("merge"), key)
         .groupBy("block")
         .applyInArrow(lambda rows: _nearest_in_block(rows, key, peers), f"{key} string, peer string, similarity double")
     )
@@ -95,3 +92,16 @@ def similar_series(
         .select(key, position.alias("position"), "peer", "similarity")
         .filter(F.col("position") <= peers)
     )
+
+
+def similar_series(
+    series: DataFrame, key: str = "respondent", peers: int = PEERS, orders: int = ORDERS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """For each series, the ``peers`` that move most alike, as ``position``, ``peer`` and ``similarity``.
+
+    The similarity is the exact cosine of two series without their outliers, each centred on its mean and
+    0 on days without a value. The choice of peers is approximate; more ``orders`` make it better.
+    Constant series are left out.
+    """
+    vectors = checkpointed(per_series(series, key, partial(unit_vector, orders=orders), VECTOR_COLUMNS))
+    return nearest_peers(vectors, key, peers, block_size)

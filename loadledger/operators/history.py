@@ -1,7 +1,7 @@
 """Follow each observation through all the snapshots that state it.
 
-A *reading* is a key's value in one snapshot, the largest if the snapshot repeats the key. Readings are
-aggregated first, so a window over one key holds at most one row per calendar day.
+A *reading* is a key's value in one snapshot, the largest if the snapshot repeats the key. So a key has
+at most one reading per calendar day.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from loadledger.functions.columns import sum_or_zero
 from loadledger.operators.demand import usable
 from loadledger.operators.revisions import neighbouring_pairs, pair_table
 from loadledger.operators.rows import distinct_days
+from loadledger.operators.skew import gather, over_key, split_flooded
 from loadledger.schemas import CONFIRMED, FORECAST, OBSERVATION_KEY
 
 
 def _key_over_time() -> WindowSpec:
-    return Window.partitionBy(*OBSERVATION_KEY).orderBy("snapshot_date")
+    return over_key(OBSERVATION_KEY).orderBy("snapshot_date")
 
 
 def _snapshot_pairs(snapshots: DataFrame) -> DataFrame:
@@ -25,8 +26,17 @@ def _snapshot_pairs(snapshots: DataFrame) -> DataFrame:
 
 
 def readings(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot and key."""
-    return usable(snapshots).groupBy("snapshot_date", *OBSERVATION_KEY).agg(F.max("value").alias("value"))
+    """One row per snapshot and key, gathered by key so that later steps over a key need no shuffle."""
+    rows, flooded = split_flooded(usable(snapshots).select("snapshot_date", *OBSERVATION_KEY, "value"), OBSERVATION_KEY)
+    if flooded is not None:
+        rows = rows.unionByName(flooded.groupBy("snapshot_date", *OBSERVATION_KEY).agg(F.max("value").alias("value")))
+    date_before = F.lag("snapshot_date").over(over_key(OBSERVATION_KEY).orderBy("snapshot_date", F.desc("value")))
+    return (
+        gather(rows, OBSERVATION_KEY)
+        .withColumn("_repeats", date_before.eqNullSafe(F.col("snapshot_date")))
+        .filter(~F.col("_repeats"))
+        .drop("_repeats")
+    )
 
 
 def compared_readings(snapshots: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from loadledger.functions.columns import is_finite, sum_or_zero
 from loadledger.functions.dates import in_fetch_window, window_start
 from loadledger.operators.demand import confirmed, current_series_by_kind, usable
 from loadledger.operators.series import along_series, finite_values
+from loadledger.operators.skew import candidate_rows
 from loadledger.schemas import CONFIRMED, KINDS, LOOKBACK_DAYS, OBSERVATION_KEY
 
 
@@ -96,7 +97,7 @@ def duplicate_keys(snapshots: DataFrame) -> DataFrame:
     """The keys that occur more than once in a snapshot, and what they add to the sums."""
     key = ["snapshot_date", *OBSERVATION_KEY]
     return (
-        finite_values(snapshots)
+        candidate_rows(finite_values(snapshots).select(*key, "value"), key, lambda rows: F.count("*").over(rows) > 1)
         .groupBy(*key, "value")
         .count()
         .groupBy(*key)

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.functions.columns import key_digest
 from loadledger.functions.dates import TIME_GROUPS, bucket_start_by_row, day_literal, day_of_month_bit, month_start
 from loadledger.operators.ranking import with_position
 from loadledger.operators.report import daily_totals, key_figure_columns, market_share_within, peak_candidate
@@ -51,8 +52,7 @@ def _with_selection(requests: DataFrame, series: DataFrame, key: str, *settings:
         F.sort_array(F.array_distinct(F.array_compact(f"{key}s"))).alias("names"),
         *settings,
     )
-    digest = F.sha2(F.to_json(F.struct("first_day", "last_day", "names", *settings)), 224)
-    return filters.withColumn("selection", F.unhex(digest))
+    return filters.withColumn("selection", key_digest(["first_day", "last_day", "names", *settings]))
 
 
 def _selections(filters: DataFrame) -> DataFrame:

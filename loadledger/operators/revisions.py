@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from loadledger.functions.columns import array_literal, same_key
 from loadledger.operators.rows import repeat_rows
 from loadledger.operators.series import finite_values
+from loadledger.operators.skew import KEY_HASH, candidate_rows
+from loadledger.runtime import checkpointed
 from loadledger.schemas import OBSERVATION_KEY
 
 SnapshotPair = tuple[date, date]
 
+_ROW = ("snapshot_date", *OBSERVATION_KEY, "value", "note")
+
 
 def neighbouring_pairs(snapshot_dates: Iterable[date]) -> list[SnapshotPair]:
     """Each snapshot date but the first, as ``(nearest earlier date, date)``."""
@@ -35,16 +39,18 @@ def previous_snapshot(snapshots: DataFrame, as_of: date) -> DataFrame:
     return snapshots.filter(F.col("snapshot_date") == day)
 
 
-def _counted_matches(snapshots: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
-    """The distinct matches between paired snapshots, each with the number of ``copies`` it stands for.
+def _counted(rows: DataFrame) -> DataFrame:
+    """Identical rows as one with their ``count``, so that a flood of copies joins as a single row."""
+    return rows.groupBy(*_ROW).count()
 
-    Identical rows are counted before the join, so a flood of copies joins as one row.
-    """
-    calendar = pair_table(snapshots.sparkSession, pairs)
-    rows = finite_values(snapshots).groupBy("snapshot_date", *OBSERVATION_KEY, "value", "note").count()
+
+def _matches(rows: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
+    """The matches between the counted rows of paired snapshots, with the ``copies`` each stands for."""
+    calendar = pair_table(rows.sparkSession, pairs)
+    rows = rows.withColumn(KEY_HASH, F.xxhash64(*OBSERVATION_KEY))
     older = rows.withColumnRenamed("snapshot_date", "previous_date").join(calendar, "previous_date")
     newer = rows.withColumnRenamed("snapshot_date", "revision_date")
-    condition = [F.col("old.revision_date") == F.col("new.revision_date"), *same_key("old", "new", OBSERVATION_KEY)]
+    condition = same_key("old", "new", [KEY_HASH, "revision_date", *OBSERVATION_KEY])
     return (
         older.alias("old")
         .join(newer.alias("new").hint("merge"), condition)
@@ -64,10 +70,15 @@ def match_snapshots(snapshots: DataFrame, pairs: Sequence[SnapshotPair]) -> Data
     All types count and null matches null. A row without a finite value matches nothing, and a key that
     a snapshot repeats matches in every combination.
     """
-    return repeat_rows(_counted_matches(snapshots, pairs), "copies")
+    return repeat_rows(_matches(_counted(finite_values(snapshots)), pairs), "copies")
 
 
 def detect_revisions(snapshots: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
-    """The rows of :func:`match_snapshots` whose values differ by any amount."""
-    changed = _counted_matches(snapshots, pairs).filter(F.col("value_old") != F.col("value_new"))
-    return repeat_rows(changed, "copies")
+    """The rows of :func:`match_snapshots` whose values differ by any amount.
+
+    Most keys never change, so they are set aside before the join.
+    """
+    rows = finite_values(snapshots).select(*_ROW)
+    varying = candidate_rows(rows, OBSERVATION_KEY, lambda key: F.min("value").over(key) != F.max("value").over(key))
+    matches = _matches(checkpointed(_counted(varying)), pairs)
+    return repeat_rows(matches.filter(F.col("value_old") != F.col("value_new")), "copies")

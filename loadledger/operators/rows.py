@@ -39,7 +39,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     share = F.least(F.col(times) - F.col("_done"), F.lit(_REPEATS_PER_ROW)).cast("int")
     return (
         rows.withColumn("_done", done)
-        .hint("rebalance")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_done")
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), share)))
         .drop(times, "_done", "_copy")
     )

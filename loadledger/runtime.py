@@ -27,6 +27,21 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_ONE_MACHINE_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # Let small inputs use all cores, without a large memory page for each.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.buffer.pageSize": "2m",
+    # A local folder is quick to list, but Hadoop starts a process for each file or checksum it creates.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -36,16 +51,13 @@ def build_session(app_name: str = "loadledger", settings: Mapping[str, str] | No
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session sized for one machine, where inputs are small and listing a folder is cheap."""
+    """A session sized for small inputs on one machine."""
     sizing = {
         "spark.master": f"local[{cores}]",
-        "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
-    return build_session(settings={**sizing, **(settings or {})})
+    return build_session(settings={**_ONE_MACHINE_SETTINGS, **sizing, **(settings or {})})
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,9 +91,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes read them; lost blocks are recomputed."""
-    rows.persist()
+    """Compute ``rows`` and keep them on the executors while several writes read them.
+
+    The lineage stays, so the blocks of a lost executor are recomputed.
+    """
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()
@@ -94,9 +109,10 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it has fewer splits than that. Large scans are left alone."""
+    """Deal the scan of a few small files out to all cores. A larger scan is parallel as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_small = scan.rdd.getNumPartitions() < 2 * cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -133,7 +133,8 @@ def _attempts(endpoint: Endpoint, key: str | None, request: dict) -> Iterator[di
     params = {"frequency": "daily", "data[0]": "value", "start": str(request["first_day"]), "end": str(request["day"])}
     params |= dict(request["params"] or ()) | ({"api_key": key} if key else {})
     for attempt in range(endpoint.attempts):
-        time.sleep(endpoint.pause_seconds * (2**attempt - 1))
+        if attempt:
+            time.sleep(endpoint.pause_seconds * 2**attempt)
         row_cap, status, body = _get_all_pages(endpoint, params)
         yield {
             "feed_id": request["feed_id"],

@@ -9,10 +9,15 @@ from loadledger.jobs.series import adopt_series
 from loadledger.operators import ranking, revisions
 from loadledger.operators.rows import repeat_rows
 from loadledger.operators.series import within_dates
+from loadledger.operators.skew import split_flooded
 from loadledger.plans import analytics, quality, reports
+from loadledger.plans.catalog import all_queries, sql_of
 from loadledger.runtime import broadcast_if_small
-from loadledger.sources.tables import read_both_series
-from tests.builders import day, frame, observation, rows_of
+from loadledger.schemas import OBSERVATION_KEY
+from loadledger.sources.tables import read_both_series, read_table
+from tests.awkward_tables import awkward_tables
+from tests.builders import day, frame, observation, rows_of, write_tables
+from tests.comparison import assert_matches_sql
 
 
 def plan_of(result):
@@ -81,3 +86,27 @@ def test_a_flood_of_copies_is_not_joined_pair_by_pair(spark):
     flood = repeat_rows(frame(spark, f"{schema}, note string, copies bigint", rows), "copies")
     found = revisions.detect_revisions(flood, [(day(1), day(2))])
     assert rows_of(found.groupBy("value_old", "value_new").count()) == [(5, 6, 300_001)]
+
+
+@pytest.fixture(scope="module")
+def flooded_dir(spark, tmp_path_factory):
+    """Awkward snapshots in which two keys hold most rows: one as copies, one with ever new values."""
+    rows = awkward_tables()["raw_snapshots"] + [observation(7, 6, 5, "copies")] * 11_000
+    rows += [observation(3, 2, value, "values") for value in range(11_000)]
+    rows += [observation(8, 6, 6, "copies"), observation(7, 2, 1, "values"), observation(12, 2, 1, "values")]
+    return write_tables(tmp_path_factory.mktemp("flooded"), raw_snapshots=rows)
+
+
+def test_only_flooded_keys_are_set_apart(spark, sample, flooded_dir):
+    assert split_flooded(read_table(spark, sample, "raw_snapshots"), OBSERVATION_KEY)[1] is None
+    ordinary, flooded = split_flooded(read_table(spark, flooded_dir, "raw_snapshots"), OBSERVATION_KEY)
+    assert ordinary.filter(F.col("respondent").isin("copies", "values")).isEmpty()
+    assert 22_003 <= flooded.count() < 22_100
+
+
+@pytest.mark.parametrize(
+    "name", ["job_revision_audit", "observation_versions", "duplicate_key_audit", "stream_latest_observations"]
+)
+def test_results_stay_whole_when_keys_are_flooded(spark, flooded_dir, name):
+    query = all_queries()[name]
+    assert_matches_sql(query(spark, flooded_dir), sql_of(query), flooded_dir)
