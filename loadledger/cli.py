@@ -52,7 +52,7 @@ _OPTIONS = {
     "connections": {"type": int, "default": Endpoint.connections, "help": "most requests open at once"},
     "responses": {"help": "Parquet folder of landed daily responses"},
     "history": {"help": "Parquet folder of landed history responses"},
-    "snapshots": {"help": "Parquet table of snapshot rows; where optional, the store's own by default"},
+    "snapshots": {"help": "Parquet table of snapshot rows; the store's own by default"},
     "series": {"help": "Parquet table of (<kind>, period, value); give this or --store"},
     "files": {"help": "folder of CSV files, or a table <name>.parquet of (file_path, content)"},
     "requests": {"help": "Parquet table of report requests"},
@@ -117,6 +117,13 @@ def _fetch_history(spark: SparkSession, args: Namespace) -> None:
     fetch.fetch_history(_feeds(spark, args), endpoint, args.first_day, args.last_day, args.history)
 
 
+@_command("fetch-holes", "url history store", "feeds connections")
+def _fetch_holes(spark: SparkSession, args: Namespace) -> None:
+    """Fetch again only the days that the history load could not load."""
+    endpoint = Endpoint(args.url, connections=args.connections)
+    fetch.fetch_holes(_feeds(spark, args), endpoint, Store.existing(spark, args.store), args.history)
+
+
 @_command("daily", "store responses", "run-dates")
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Turn landed responses into snapshots, a revision log and both series."""
@@ -165,7 +172,7 @@ def _summarise(imported: archive.Imported) -> None:
         print(f"{name}: {rows.count()}")
 
 
-@_command("upsert", "store snapshots")
+@_command("upsert", "store", "snapshots")
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a backlog of snapshots into both series."""
     series.upsert_snapshots(Store(spark, args.store), _snapshots(spark, args)).groupBy("kind", "action").count().show()

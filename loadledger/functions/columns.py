@@ -28,6 +28,11 @@ def finite_or_null(number: ColumnOrName = "value") -> Column:
     return F.when(is_finite(number), as_column(number))
 
 
+def is_one_of(text: Column, words: Iterable[str]) -> Column:
+    """``isin`` for words without commas. Inside array and map lambdas, ``isin`` is several times slower."""
+    return F.find_in_set(text, F.lit(",".join(words))) > 0
+
+
 def once(costly: Column) -> Column:
     """Evaluate an expression once per row.
 

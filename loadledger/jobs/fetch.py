@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from loadledger.schemas import LOOKBACK_DAYS
-from loadledger.sources.web import Endpoint, fetch, history_requests, recent_requests
+from loadledger.sources.store import Store
+from loadledger.sources.web import Endpoint, fetch, history_requests, recent_requests, requests_for
 
 
 def land(requests: DataFrame, endpoint: Endpoint, day_column: str, landing: str) -> None:
@@ -28,3 +29,9 @@ def fetch_recent(
 def fetch_history(feeds: DataFrame, endpoint: Endpoint, first_day: date, last_day: date, landing: str) -> None:
     """Land one response per feed and day of an inclusive range."""
     land(history_requests(feeds, first_day, last_day), endpoint, "request_date", landing)
+
+
+def fetch_holes(feeds: DataFrame, endpoint: Endpoint, store: Store, landing: str) -> None:
+    """Land a new response for each feed's day that the store's history load could not load."""
+    holes = store.backfill_holes.read().join(feeds, "feed_id")
+    land(requests_for(holes, "request_date"), endpoint, "request_date", landing)

@@ -33,7 +33,8 @@ def with_row_number(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def with_position(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``position`` in ascending ``order``, from 1 in each group of ``within``, however large."""
-    numbered = with_row_number(rows, [*within, *order])
+    # A recomputed float sum can differ in its last bit and cross a range bound, so the rows are fixed first.
+    numbered = with_row_number(checkpointed(rows), [*within, *order])
     position = F.col("row_number")
     if within:
         numbered = numbered.join(numbered.groupBy(*within).agg(F.min(position).alias("_start")), list(within))

@@ -138,8 +138,8 @@ def monthly_market_share(series: DataFrame, top_n: int = TOP_N) -> DataFrame:
 
     That rank is the number of respondents that did at least as well, which is a count and needs no sort.
     """
-    monthly = totals(series.dropna(subset=["respondent", "period"]), "respondent", month_start())
-    shares = market_share_within(monthly, ["month_start"], top_n)
+    monthly = checkpointed(totals(series, "respondent", month_start()))
+    shares = checkpointed(market_share_within(monthly, ["month_start"], top_n))
     before = monthly.select(
         F.add_months("month_start", 1).alias("month_start"),
         F.struct((-F.col("total")).alias("negated"), "name").alias("standing"),

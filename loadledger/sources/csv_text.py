@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import once
+from loadledger.functions.columns import is_one_of, once
 
 # A quoted cell may hold commas, line breaks and doubled quotes. A quote elsewhere is plain text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -51,7 +51,7 @@ def parse_csv(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFra
     header = F.transform(_cells(F.get("lines", 0)), lambda cell: F.lower(F.btrim(_text(cell), padding)))
 
     def place(column: str) -> Column:
-        matches = F.transform("header", lambda title: title.isin(*headers[column]))
+        matches = F.transform("header", lambda title: is_one_of(title, headers[column]))
         return (F.array_position(matches, True) - 1).cast("int").alias(column)
 
     return (

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import once
+from loadledger.functions.columns import is_one_of, once
 from loadledger.functions.parsing import is_bad_day, parse_decimal, require_day
 from loadledger.operators.rows import keep_latest
 from loadledger.schemas import OBSERVATION_KEY
@@ -86,7 +86,7 @@ def text_records(parsed: DataFrame, *keep: str | Column) -> DataFrame:
     record = F.col("record")
     fields = {field: record[field] for field in RECORD_FIELDS}
     if parsed.schema["records"].dataType.elementType.typeName() == "map":
-        fields["extras"] = F.map_filter(record, lambda field, _: ~field.isin(*RECORD_FIELDS))
+        fields["extras"] = F.map_filter(record, lambda field, _: ~is_one_of(field, RECORD_FIELDS))
     return parsed.select(*keep, F.explode("records").alias("record")).withColumns(fields).drop("record")
 
 

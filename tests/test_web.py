@@ -7,7 +7,8 @@ from urllib.error import HTTPError
 import pytest
 from pyspark.errors import PythonException
 
-from loadledger.jobs.fetch import fetch_history, fetch_recent
+from loadledger.jobs.backfill import run_backfill
+from loadledger.jobs.fetch import fetch_history, fetch_holes, fetch_recent
 from loadledger.sources import web
 from loadledger.sources.responses import last_good, observations, parse_responses
 from loadledger.sources.tables import read_as
@@ -59,6 +60,17 @@ def test_history_is_fetched_day_by_day_and_landing_twice_loads_once(spark, feeds
     assert rows_of(observations(last_good(landed, "request_date")), "period") == [(day(n),) for n in range(1, 10)]
 
 
+def test_only_the_holes_of_a_history_load_are_fetched_again(spark, store, feeds, tmp_path):
+    landing = str(tmp_path / "landing")
+    fetch_history(feeds, endpoint(source_of(1)), day(1), day(2), landing)
+    run_backfill(store, read_as(spark, landing, "backfill_responses"), day(1), day(3))
+    fetch_holes(feeds, endpoint(source_of(1)), store, landing)
+    landed = read_as(spark, landing, "backfill_responses")
+    run_backfill(store, landed, day(1), day(3))
+    assert rows_of(landed, "request_date") == [(day(1),), (day(2),), (day(3),)]
+    assert store.backfill_holes.read().isEmpty()
+
+
 @pytest.mark.parametrize("count", [4999, 5000, 5001])
 def test_a_long_answer_is_paged_and_loads_in_full(feeds, count):
     values = rows_of(observations(last_good(fetched(feeds, endpoint(source_of(count))), "run_date")), "value")
