@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from loadledger.functions.dates import TIME_GROUPS
 from loadledger.jobs import archive, audit, backfill, clean, daily, fetch, lifecycle, report, series
 from loadledger.operators.demand import series_as_of
 from loadledger.plans.catalog import all_queries
-from loadledger.runtime import build_session
+from loadledger.runtime import build_session, local_session
 from loadledger.schemas import KINDS, LOOKBACK_DAYS, OUTLIER_SIGMAS, TOP_N
 from loadledger.sources.outputs import save
 from loadledger.sources.series_export import export_series
@@ -28,7 +29,7 @@ Handler = Callable[[SparkSession, Namespace], None]
 _FEEDS = "feed_id bigint, params map<string,array<string>>"
 
 
-def _start_outlier_alerts(snapshots: DataFrame, store: Store, interval: str | None):
+def _start_outlier_alerts(snapshots: DataFrame, store: Store, interval: str | None) -> StreamingQuery:
     return snapshot_streams.start_outlier_alerts(snapshots, store, store.series["respondent"].read(), interval)
 
 
@@ -202,7 +203,10 @@ def _clean_series(spark: SparkSession, args: Namespace) -> None:
     """Complete calendars, mask outliers and interpolate; write the series and a log."""
     if bool(args.store) == bool(args.series):
         raise SystemExit("clean-series needs either --store or --series")
-    table = spark.read.parquet(args.series) if args.series else Store.existing(spark, args.store).series[args.kind].read()
+    if args.series:
+        table = read_as(spark, args.series, f"{args.kind}_series")
+    else:
+        table = Store.existing(spark, args.store).series[args.kind].read()
     clean.run_clean_series(table, args.output, args.kind, args.sigmas).log.groupBy("issue", "action").count().show()
 
 
@@ -221,7 +225,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     sections = report.run_demand_report(*tables, *filters, args.time_group, args.top_n)
     for name, rows in (sections.save(args.output) if args.output else sections)._asdict().items():
         print(name)
-        rows.orderBy(*rows.columns).show(truncate=False)
+        order = [column for column in ("bucket_start", "period", "position") if column in rows.columns]
+        rows.orderBy(order or rows.columns).show(truncate=False)
 
 
 @_command("requests", "store requests output")
@@ -268,6 +273,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="loadledger", description=__doc__)
+    parser.add_argument("--local-cores", type=int, help="run on this machine, with settings that suit small inputs")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, required, optional) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -280,4 +286,4 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
-    args.handler(build_session(), args)
+    args.handler(local_session(args.local_cores) if args.local_cores else build_session(), args)

@@ -9,8 +9,8 @@ from loadledger.functions.columns import ColumnOrName, as_column
 
 
 def number_label(number: ColumnOrName) -> Column:
-    """``1234567.5`` as ``1,234,568``."""
-    return F.format_number(number, 0)
+    """``1234567.5`` as ``1,234,568``, and never ``-0``."""
+    return F.format_number(F.rint(number) + 0.0, 0)
 
 
 def demand_label(number: ColumnOrName) -> Column:

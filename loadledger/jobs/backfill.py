@@ -16,6 +16,15 @@ from loadledger.sources.responses import day_status, last_good, observations, pa
 from loadledger.sources.store import Store
 
 
+def _record_holes(store: Store, statuses: DataFrame, first_day: date, last_day: date) -> None:
+    """Replace the recorded holes of a range with the days of ``statuses`` that did not load."""
+    table = store.backfill_holes
+    months = [month for month in table.partitions() if first_day.replace(day=1) <= month <= last_day]
+    outside = table.read(months).filter(~F.col("request_date").between(first_day, last_day))
+    holes = statuses.filter(F.col("status") != "loaded").select("*", month_start("request_date"))
+    table.replace(stack(outside, holes), months)
+
+
 def run_backfill(
     store: Store, responses: DataFrame, first_day: date, last_day: date, as_of: date | None = None
 ) -> DataFrame:
@@ -25,17 +34,13 @@ def run_backfill(
     ``backfill_holes`` and the load carries on. History replaces adopted and earlier backfilled values
     but yields to daily runs; given ``as_of``, it ranks like a daily run of that date.
     """
-    in_range = F.col("request_date").between(first_day, last_day)
-    # Responses outside the range are not parsed, but they still show which feeds exist.
-    responses = responses.withColumn("body", F.when(in_range, F.col("body")))
-    with cached(parse_responses(responses).drop("body")) as parsed:
-        holes = day_status(parsed, first_day, last_day).filter(F.col("status") != "loaded")
+    in_range = responses.filter(F.col("request_date").between(first_day, last_day))
+    with cached(parse_responses(in_range).drop("body")) as parsed:
+        statuses = day_status(parsed, responses, first_day, last_day)
         loaded = observations(last_good(parsed, "request_date"), day_literal(as_of).alias("snapshot_date"))
-
-        def record_holes() -> None:
-            table = store.backfill_holes
-            months = [month for month in table.partitions() if first_day.replace(day=1) <= month <= last_day]
-            table.replace(stack(table.read(months).filter(~in_range), holes.select("*", month_start("request_date"))), months)
-
-        in_parallel(store.spark, record_holes, lambda: upsert_sums(store, daily_sums_by_kind(loaded), BACKFILL))
+        in_parallel(
+            store.spark,
+            lambda: _record_holes(store, statuses, first_day, last_day),
+            lambda: upsert_sums(store, daily_sums_by_kind(loaded), BACKFILL),
+        )
     return store.read_series()

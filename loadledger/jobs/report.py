@@ -34,10 +34,11 @@ class DemandReport(NamedTuple):
 
     def as_rows(self) -> DataFrame:
         """All figures in one table of ``(section, period, position, name, value)``."""
+        peak = "peak_date AS period", "peak_respondent AS name", "peak_demand AS value"
         sections = {
             "total": self.key_figures.selectExpr("total_demand AS value"),
             "average": self.key_figures.selectExpr("avg_daily_demand AS value"),
-            "peak": self.key_figures.selectExpr("peak_date AS period", "peak_respondent AS name", "peak_demand AS value"),
+            "peak": self.key_figures.selectExpr(*peak),
             "trend": self.trend.selectExpr("bucket_start AS period", "total AS value"),
             "region": self.regions.selectExpr("position", "timezone AS name", "total AS value"),
             "contribution": self.contribution.select("period", "position", "name", "value"),

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.functions.columns import array_literal
 from loadledger.functions.dates import month_start
 from loadledger.operators.demand import current_series_by_kind
 from loadledger.operators.rows import distinct_days, stack
@@ -25,24 +27,37 @@ ADOPTED, BACKFILL, SNAPSHOT = "adopted", "backfill", "snapshot"
 RETENTION_DAYS = 365
 
 
-def merge_into(
-    table: VersionedTable, incoming: DataFrame, key: str, months: Sequence[date], batch: StreamBatch | None = None
-) -> None:
-    """Merge ``incoming`` into a series table, rewriting only the ``months`` that it touches.
+class Incoming(NamedTuple):
+    """Daily sums that are ready to be merged, and the months that they touch."""
+
+    rows: DataFrame
+    months: list[date]
+
+    @classmethod
+    def of(cls, sums: DataFrame, source: str) -> Incoming:
+        """Compute ``sums``, which have a ``snapshot_date``, and mark them as coming from ``source``."""
+        rows = checkpointed(sums).withColumn("source", F.lit(source))
+        return cls(rows, distinct_days(rows, month_start()))
+
+
+def merge_into(table: VersionedTable, incoming: Incoming, key: str, batch: StreamBatch | None = None) -> None:
+    """Merge ``incoming`` into a series table, rewriting only the months that it touches.
 
     The sums of a stream ``batch`` may be parts of a snapshot; each batch is applied exactly once.
     """
-    if months:
-        merged = merge_series(table.read(months), incoming, key, in_pieces=batch is not None)
+    if incoming.months:
+        merged = merge_series(table.read(incoming.months), incoming.rows, key, in_pieces=batch is not None)
         table.replace(merged.select("*", month_start()), batch=batch)
 
 
-def upsert_sums(store: Store, sums: DataFrame, source: str, batch: StreamBatch | None = None) -> DataFrame:
-    """Merge ``(kind, name, period, value, snapshot_date)`` rows into both series and return those rows."""
-    incoming = checkpointed(sums).withColumn("source", F.lit(source))
-    months = distinct_days(incoming, month_start())
-    merges = (partial(merge_into, store.series[kind], of_kind(incoming, kind), kind, months, batch) for kind in KINDS)
-    in_parallel(store.spark, *merges)
+def upsert_sums(store: Store, sums: DataFrame, source: str, batch: StreamBatch | None = None) -> Incoming:
+    """Merge ``(kind, name, period, value, snapshot_date)`` rows into both series."""
+    incoming = Incoming.of(sums, source)
+
+    def merge(kind: str) -> None:
+        merge_into(store.series[kind], incoming._replace(rows=of_kind(incoming.rows, kind)), kind, batch)
+
+    in_parallel(store.spark, *(partial(merge, kind) for kind in KINDS))
     return incoming
 
 
@@ -67,7 +82,10 @@ def upsert_snapshots(store: Store, snapshots: DataFrame) -> DataFrame:
     """
     before = store.read_series()
     incoming = upsert_sums(store, current_series_by_kind(snapshots), SNAPSHOT)
-    return merge_series(before, incoming, "kind", "name")
+    touched = F.array_contains(array_literal(incoming.months, "date"), F.col("month_start"))
+    merged = merge_series(before.filter(touched), incoming.rows, "kind", "name")
+    # Merging with no rows needs no join, so the rest of the history is not shuffled.
+    return merged.unionByName(merge_series(before.filter(~touched), incoming.rows.limit(0), "kind", "name"))
 
 
 def apply_retention(store: Store, kind: str = "respondent", days: int = RETENTION_DAYS) -> DataFrame:

@@ -38,6 +38,8 @@ def _hyperplanes(days: np.ndarray, orders: int) -> np.ndarray:
 
 def unit_vector(days: np.ndarray, values: np.ndarray, orders: int = ORDERS) -> list[list[np.ndarray]]:
     """A series as one row of ``VECTOR_COLUMNS``, without its outliers; no row if the rest is constant."""
+    # Scaling by a power of two is exact, and keeps the squares of absurd values from overflowing.
+    values = np.ldexp(values, -np.frexp(np.abs(values).max(initial=0))[1])
     sound = is_sound(values)
     days, values = days[sound], values[sound]
     if len(values) == 0 or values.min() == values.max():

@@ -50,7 +50,8 @@ def cluster_weekly_shapes(series: DataFrame, key: str = "respondent", clusters:
             break
 
     members = model.transform(points)
-    centres = members.groupBy("cluster").agg(F.array(*(F.avg(F.col("profile")[day]) for day in _WEEKDAYS)).alias("centre"))
+    centre = F.array(*(F.avg(F.col("profile")[day]) for day in _WEEKDAYS))
+    centres = members.groupBy("cluster").agg(centre.alias("centre"))
     squares = [(F.col("profile")[day] - F.col("centre")[day]) ** 2 for day in _WEEKDAYS]
     distance = F.sqrt(sum(squares[1:], squares[0])).alias("distance")
     return members.join(F.broadcast(centres), "cluster").select(key, "profile", "cluster", distance)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.dates import month_start
@@ -10,7 +10,7 @@ from loadledger.operators.report import daily_totals
 from loadledger.operators.series import along_series, finite_values
 
 
-def _earliest_peak_date():
+def _earliest_peak_date() -> Column:
     return F.min(F.struct(-F.col("value"), "period"))["period"]
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import array_literal, is_finite
@@ -56,9 +56,17 @@ def daily_sums_by_kind(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _over_snapshots(sums: DataFrame, *by: str) -> GroupedData:
+    """Group daily sums by name and period.
+
+    The calendar bounds a name's sums, so they go to one task and later steps per name need no shuffle.
+    """
+    return sums.repartition(*by).groupBy(*by, "period")
+
+
 def latest(sums: DataFrame, *by: str) -> DataFrame:
     """Per ``by`` columns and period, the latest snapshot's ``value`` and its ``snapshot_date``."""
-    return sums.groupBy(*by, "period").agg(
+    return _over_snapshots(sums, *by).agg(
         F.max_by("value", "snapshot_date").alias("value"), F.max("snapshot_date").alias("snapshot_date")
     )
 
@@ -111,8 +119,7 @@ def series_as_of(snapshots: DataFrame, as_of_dates: Iterable[date], key: str = "
 def first_vs_latest(snapshots: DataFrame, key: str = "respondent") -> DataFrame:
     """How far revisions moved each name's monthly demand from what was first published."""
     return (
-        daily_sums(snapshots, key)
-        .groupBy(key, "period")
+        _over_snapshots(daily_sums(snapshots, key), key)
         .agg(F.min_by("value", "snapshot_date").alias("first"), F.max_by("value", "snapshot_date").alias("latest"))
         .groupBy(key, month_start())
         .agg(

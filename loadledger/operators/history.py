@@ -13,7 +13,7 @@ from loadledger.functions.columns import sum_or_zero
 from loadledger.operators.demand import usable
 from loadledger.operators.revisions import neighbouring_pairs, pair_table
 from loadledger.operators.rows import distinct_days
-from loadledger.operators.skew import gather, over_key, split_flooded
+from loadledger.operators.skew import KEY_HASH, gather, key_hash, over_key, split_flooded
 from loadledger.schemas import CONFIRMED, FORECAST, OBSERVATION_KEY
 
 
@@ -46,18 +46,29 @@ def compared_readings(snapshots: DataFrame) -> DataFrame:
     return readings(snapshots).withColumns(before).withColumn("change", F.col("value") - F.col("value_old"))
 
 
+def _first_reading(among: Column) -> Column:
+    """An aggregate: the earliest reading of the rows ``among``, as ``snapshot_date`` and ``negated`` value."""
+    return F.min(F.when(among, F.struct("snapshot_date", (-F.col("value")).alias("negated"))))
+
+
+def _latest_reading(among: Column) -> Column:
+    """An aggregate: the latest reading of the rows ``among``, as ``snapshot_date`` and ``value``."""
+    return F.max(F.when(among, F.struct("snapshot_date", "value")))
+
+
 def first_and_latest(snapshots: DataFrame) -> DataFrame:
-    """Per key, its earliest and latest reading with their dates, and whether it was ever ``revised``."""
+    """Per key, its earliest and its latest reading with their dates."""
+    first, latest = _first_reading(F.lit(True)), _latest_reading(F.lit(True))
     return (
-        readings(snapshots)
-        .groupBy(*OBSERVATION_KEY)
+        usable(snapshots)
+        .groupBy(key_hash(OBSERVATION_KEY), *OBSERVATION_KEY)
         .agg(
-            F.min("snapshot_date").alias("first_seen"),
-            F.max("snapshot_date").alias("last_seen"),
-            F.min_by("value", "snapshot_date").alias("value_first"),
-            F.max_by("value", "snapshot_date").alias("value_latest"),
-            (F.min("value") != F.max("value")).alias("revised"),
+            first["snapshot_date"].alias("first_seen"),
+            latest["snapshot_date"].alias("last_seen"),
+            (-first["negated"]).alias("value_first"),
+            latest["value"].alias("value_latest"),
         )
+        .drop(KEY_HASH)
     )
 
 
@@ -177,17 +188,15 @@ def revisions_by_age(snapshots: DataFrame) -> DataFrame:
 
 def published_forecast_accuracy(snapshots: DataFrame) -> DataFrame:
     """Per respondent, the error of its forecasts as first published against demand as last confirmed."""
-
-    def stated_on(observation_type: str) -> Column:
-        return F.when(F.col("type") == observation_type, F.col("snapshot_date"))
-
+    kind, pair = F.col("type"), ("period", "respondent", "timezone")
     error = F.col("forecast") - F.col("demand")
     return (
-        readings(snapshots.filter(F.col("type").isin(FORECAST, CONFIRMED) & F.col("respondent").isNotNull()))
-        .groupBy("period", "respondent", "timezone")
+        usable(snapshots)
+        .filter(kind.isin(FORECAST, CONFIRMED) & F.col("respondent").isNotNull())
+        .groupBy(key_hash(pair), *pair)
         .agg(
-            F.min_by("value", stated_on(FORECAST)).alias("forecast"),
-            F.max_by("value", stated_on(CONFIRMED)).alias("demand"),
+            (-_first_reading(kind == FORECAST)["negated"]).alias("forecast"),
+            _latest_reading(kind == CONFIRMED)["value"].alias("demand"),
         )
         .filter(error.isNotNull())
         .groupBy("respondent")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import is_finite, sum_or_zero
@@ -35,7 +35,7 @@ def stuck_runs(series: DataFrame, key: str = "respondent", min_days: int = 3) ->
     """Each run of at least ``min_days`` consecutive days on which a series has the very same value."""
     order = along_series(key)
 
-    def continues(step: int):
+    def continues(step: int) -> Column:
         same_value = F.lead("value", step).over(order).eqNullSafe(F.col("value"))
         return same_value & F.lead("period", step).over(order).eqNullSafe(F.date_add("period", step))
 
@@ -135,6 +135,7 @@ def timezone_double_count(snapshots: DataFrame) -> DataFrame:
         .agg(F.sum("value").alias("value"))
         .groupBy("respondent", "period", "snapshot_date")
         .agg(F.count("*").alias("zones"), F.sum("value").alias("summed"), F.max("value").alias("largest"))
+        .repartition("respondent")
         .groupBy("respondent", "period")
         .agg(*(F.max_by(name, "snapshot_date").alias(name) for name in ("zones", "summed", "largest")))
         .groupBy("respondent")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadledger.functions.columns import array_literal, same_key
 from loadledger.operators.rows import repeat_rows
 from loadledger.operators.series import finite_values
-from loadledger.operators.skew import KEY_HASH, candidate_rows
+from loadledger.operators.skew import KEY_HASH, candidate_rows, key_hash
 from loadledger.runtime import checkpointed
 from loadledger.schemas import OBSERVATION_KEY
 
@@ -47,7 +47,7 @@ def _counted(rows: DataFrame) -> DataFrame:
 def _matches(rows: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
     """The matches between the counted rows of paired snapshots, with the ``copies`` each stands for."""
     calendar = pair_table(rows.sparkSession, pairs)
-    rows = rows.withColumn(KEY_HASH, F.xxhash64(*OBSERVATION_KEY))
+    rows = rows.select("*", key_hash(OBSERVATION_KEY))
     older = rows.withColumnRenamed("snapshot_date", "previous_date").join(calendar, "previous_date")
     newer = rows.withColumnRenamed("snapshot_date", "revision_date")
     condition = same_key("old", "new", [KEY_HASH, "revision_date", *OBSERVATION_KEY])

@@ -6,7 +6,7 @@ window over one series is safe. The number of names is what grows, so nothing ga
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 import numpy as np
@@ -23,6 +23,8 @@ from loadledger.runtime import ship_code
 
 SeriesKernel = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
+_SERIES_PER_BATCH = 256
+
 
 def finite_values(rows: DataFrame) -> DataFrame:
     """The rows whose ``value`` is neither null, NaN nor infinite."""
@@ -41,8 +43,8 @@ def whole_series(*key: str) -> WindowSpec:
 
 def stack_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Series tables, each keyed by a column named after its kind, as one table keyed by ``kind, name``."""
-    named = (rows.withColumnRenamed(kind, "name").select(F.lit(kind).alias("kind"), "*") for kind, rows in tables.items())
-    return stack(*named)
+    named = {kind: rows.withColumnRenamed(kind, "name") for kind, rows in tables.items()}
+    return stack(*(rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in named.items()))
 
 
 def of_kind(series: DataFrame, kind: str) -> DataFrame:
@@ -90,14 +92,25 @@ def per_series(series: DataFrame, key: str, kernel: SeriesKernel, columns: str)
     schema = StructType.fromDDL(f"{key} string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
-    def apply(rows):
-        days = rows["day"].to_numpy()
-        order = np.argsort(days)
-        results = kernel(days[order], rows["value"].to_numpy()[order])
-        names = pa.repeat(rows[key][0], len(results[0]))
-        arrays = [pa.array(result, from_pandas=True) for result in results]
-        return pa.table([names, *arrays], names=arrow_schema.names).cast(arrow_schema)
+    def apply(packed: pa.RecordBatch) -> pa.RecordBatch:
+        results = []
+        for days, values in zip(*(packed[name].to_numpy(zero_copy_only=False) for name in ("days", "values"))):
+            order = np.argsort(days)
+            results.append(kernel(days[order], values[order]))
+        names = packed[key].take(np.repeat(np.arange(len(packed)), [len(result[0]) for result in results]))
+        arrays = [
+            pa.concat_arrays([pa.array(part, kind, from_pandas=True) for part in parts])
+            for parts, kind in zip(zip(*results), arrow_schema.types[1:], strict=True)
+        ]
+        return pa.record_batch([names, *arrays], names=arrow_schema.names)
+
+    def apply_in_slices(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _SERIES_PER_BATCH):
+                yield apply(batch.slice(start, _SERIES_PER_BATCH))
 
     ship_code()
-    numbered = finite_values(series).select(key, F.unix_date("period").alias("day"), "value")
-    return numbered.groupBy(key).applyInArrow(apply, schema)
+    # A series travels as two arrays, so its name is shuffled once and Python gets many series per call.
+    arrays = F.collect_list(F.unix_date("period")).alias("days"), F.collect_list("value").alias("values")
+    dated = finite_values(series).dropna(subset="period")
+    return dated.groupBy(key).agg(*arrays).mapInArrow(apply_in_slices, schema)

@@ -36,13 +36,18 @@ def split_flooded(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataF
     return rows.filter(~bucket.isin(flooded)), rows.filter(bucket.isin(flooded))
 
 
+def key_hash(key: Sequence[str]) -> Column:
+    """Column ``KEY_HASH``. Put in front of a compound key, it lets a sort compare numbers instead of names."""
+    return F.xxhash64(*key).alias(KEY_HASH)
+
+
 def gather(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Shuffle ``rows`` by ``key`` and add the hash that :func:`over_key` sorts by."""
-    return rows.repartition(*key).withColumn(KEY_HASH, F.xxhash64(*key))
+    """Shuffle ``rows`` by ``key``, ready for :func:`over_key`."""
+    return rows.repartition(*key).select("*", key_hash(key))
 
 
 def over_key(key: Sequence[str]) -> WindowSpec:
-    """The gathered rows of one key. The leading hash lets the sort compare numbers instead of names."""
+    """The gathered rows of one key."""
     return Window.partitionBy(KEY_HASH, *key)
 
 

@@ -18,7 +18,8 @@ YEAR_OVER_YEAR = f"""
         FROM {sql.FINITE_SERIES} GROUP BY ALL)
     SELECT m.*, p.days AS prior_days, p.mean_demand AS prior_mean,
            m.mean_demand / nullif(p.mean_demand, 0) AS growth_ratio
-    FROM months m LEFT JOIN months p ON p.respondent = m.respondent AND p.month_start + INTERVAL 1 YEAR = m.month_start"""
+    FROM months m
+    LEFT JOIN months p ON p.respondent = m.respondent AND p.month_start + INTERVAL 1 YEAR = m.month_start"""
 
 MONTHLY_RESPONDENT_KPIS = f"""
     SELECT respondent, {sql.start_of("month")} AS month_start, sum(value) AS total_demand,

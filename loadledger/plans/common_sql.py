@@ -98,11 +98,12 @@ def latest_by_kind(snapshots: str = "raw_snapshots") -> str:
         UNION ALL SELECT 'respondent', * FROM {latest_by("respondent", snapshots)})"""
 
 
-def judged_responses(table: str) -> str:
+def parsed_responses(table: str) -> str:
     """Each response with its ``records`` and whether it is ``good``."""
     return f"""(
         SELECT *, coalesce(len(records) BETWEEN 1 AND row_cap - 1 AND len(
-            [p FOR p IN [r ->> 'period' FOR r IN records] IF p IS NOT NULL AND {day_of("p")} IS NULL]) = 0, false) AS good
+            [p FOR p IN [r ->> 'period' FOR r IN records] IF p IS NOT NULL AND {day_of("p")} IS NULL]
+        ) = 0, false) AS good
         FROM (
             SELECT *, CASE WHEN json_type(document, '$.response.data') = 'ARRAY'
                            THEN json_extract(document, '$.response.data[*]') END AS records
@@ -112,7 +113,7 @@ def judged_responses(table: str) -> str:
 def winning_responses(table: str, day: str) -> str:
     """The last good response of each feed and day."""
     return f"""(
-        SELECT * FROM {judged_responses(table)} WHERE good
+        SELECT * FROM {parsed_responses(table)} WHERE good
         QUALIFY row_number() OVER (PARTITION BY feed_id, {day} ORDER BY fetched_at DESC, response_id DESC) = 1)"""
 
 

@@ -64,7 +64,8 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed's day of the history load has loaded, so that only the holes are fetched again."""
-    return day_status(parse_responses(read_table(spark, data_dir, "backfill_responses")), *HISTORY_RANGE)
+    responses = read_table(spark, data_dir, "backfill_responses")
+    return day_status(parse_responses(responses), responses, *HISTORY_RANGE)
 
 
 def import_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ REJECTED_RECORDS = f"""
                 WHEN period IS NULL OR respondent IS NULL OR timezone IS NULL OR type IS NULL THEN 'missing_key'
            END AS reason,
            coalesce(record::VARCHAR, 'null') AS record
-    FROM {sql.records_of(sql.judged_responses("(SELECT DISTINCT * FROM daily_responses)"))}
+    FROM {sql.records_of(sql.parsed_responses("(SELECT DISTINCT * FROM daily_responses)"))}
     WHERE reason IS NOT NULL"""
 
 BACKFILL_DAY_STATUS = f"""
@@ -52,7 +52,7 @@ BACKFILL_DAY_STATUS = f"""
         SELECT feed_id, request_date, count(DISTINCT response_id) AS attempts,
                last(CASE WHEN len(records) = 0 THEN 'empty' WHEN len(records) >= row_cap THEN 'capped' ELSE 'failed' END
                     ORDER BY fetched_at, response_id) AS ending
-        FROM {sql.judged_responses("backfill_responses")} GROUP BY ALL)
+        FROM {sql.parsed_responses("backfill_responses")} GROUP BY ALL)
     SELECT feed_id, request_date, coalesce(attempts, 0) AS attempts,
            CASE WHEN good THEN 'loaded' ELSE coalesce(ending, 'absent') END AS status,
            response_id, len(records) AS records

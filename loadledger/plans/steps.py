@@ -12,9 +12,9 @@ from loadledger.functions.columns import sum_or_zero
 from loadledger.jobs.audit import refresh_revisions
 from loadledger.jobs.clean import run_clean_series
 from loadledger.jobs.daily import build_snapshots
-from loadledger.jobs.series import RETENTION_DAYS, SNAPSHOT, adopt_series, merge_into
+from loadledger.jobs.series import RETENTION_DAYS, SNAPSHOT, Incoming, adopt_series, merge_into
 from loadledger.operators import cleaning, demand, report, revisions, rows, series
-from loadledger.runtime import checkpointed, scratch_folder
+from loadledger.runtime import scratch_folder
 from loadledger.schemas import LOOKBACK_DAYS, OBSERVATION_KEY, TOP_N
 from loadledger.sources import archives, responses
 from loadledger.sources.series_export import export_series, read_exported_series
@@ -69,8 +69,8 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed of the history load, how many records hold a number, and the sum of those numbers."""
     records = responses.text_records(_parsed(spark, data_dir, "backfill_responses"), "feed_id")
-    numbers = records.select("feed_id", parsing.parse_decimal("value").alias("number")).groupBy("feed_id")
-    return numbers.agg(F.count("*").alias("records"), F.count("number").alias("numbers"), F.sum("number").alias("total"))
+    feeds = records.select("feed_id", parsing.parse_decimal("value").alias("number")).groupBy("feed_id")
+    return feeds.agg(F.count("*").alias("records"), F.count("number").alias("numbers"), F.sum("number").alias("total"))
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +193,7 @@ def sink_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def _upserted(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     store = Store.scratch(spark)
     adopt_series(store, read_both_series(spark, data_dir), [kind])
-    incoming = checkpointed(_current(spark, data_dir, kind)).withColumn("source", F.lit(SNAPSHOT))
-    merge_into(store.series[kind], incoming, kind, rows.distinct_days(incoming, dates.month_start()))
+    merge_into(store.series[kind], Incoming.of(_current(spark, data_dir, kind), SNAPSHOT), kind)
     return store.series[kind].read().drop("month_start")
 
 

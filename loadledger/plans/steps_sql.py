@@ -2,7 +2,7 @@
 
 from loadledger.plans import common_sql as sql
 
-_HISTORY_RECORDS = sql.records_of(sql.judged_responses("backfill_responses"))
+_HISTORY_RECORDS = sql.records_of(sql.parsed_responses("backfill_responses"))
 
 
 def _archived(kind: str, title: str) -> str:
@@ -35,7 +35,7 @@ SOURCE_RECENT_WINDOW = "SELECT * FROM raw_snapshots WHERE snapshot_date - period
 
 SOURCE_JSON_ENVELOPE = f"""
     SELECT response_id, period_text AS period, respondent, timezone, type, value, note
-    FROM {sql.records_of(sql.judged_responses("daily_responses"))}"""
+    FROM {sql.records_of(sql.parsed_responses("daily_responses"))}"""
 
 PARSE_DATE = f"SELECT period_text AS text, count(*) AS records, period FROM {_HISTORY_RECORDS} GROUP BY ALL"
 

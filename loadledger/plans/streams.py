@@ -20,7 +20,8 @@ def _drain(spark: SparkSession, data_dir: str, table: str, start: Callable[...,
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both series, folded together from arriving snapshots."""
-    return _drain(spark, data_dir, "raw_snapshots", snapshots.start_ingest).read_series().drop("source")
+    store = _drain(spark, data_dir, "raw_snapshots", snapshots.start_ingest)
+    return store.read_series().drop("source", "month_start")
 
 
 def stream_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

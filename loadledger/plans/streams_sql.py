@@ -38,4 +38,4 @@ STREAM_FETCH_HEALTH = f"""
     SELECT fetched_at::DATE AS fetch_date, hour(fetched_at)::INT AS fetch_hour, count(*) AS responses,
            count(*) FILTER (r.records IS NULL) AS failed, count(*) FILTER (len(r.records) = 0) AS "empty",
            count(*) FILTER (len(r.records) >= row_cap) AS capped, coalesce(sum(len(r.records)), 0)::BIGINT AS records
-    FROM {sql.judged_responses("(SELECT DISTINCT * FROM daily_responses)")} r GROUP BY ALL"""
+    FROM {sql.parsed_responses("(SELECT DISTINCT * FROM daily_responses)")} r GROUP BY ALL"""

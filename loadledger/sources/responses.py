@@ -1,4 +1,4 @@
-"""Landed answers of the web source: judge each one, pick the one that counts, and type its records.
+"""Landed answers of the web source: check each one, pick the one that counts, and type its records.
 
 A body looks like ``{"response": {"data": [{"period": ..., "respondent": ..., "value": ...}, ...]}}``.
 """
@@ -130,8 +130,8 @@ def faulty_records(responses: DataFrame, day_column: str = "run_date") -> DataFr
     )
 
 
-def day_status(parsed: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """For every feed of a history load and every day of the range, whether it loaded.
+def day_status(parsed: DataFrame, feeds: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """For every ``feed_id`` in ``feeds`` and every day of the range, whether the history load has it.
 
     ``status`` is ``loaded`` if any attempt is good, ``absent`` without attempts, and otherwise what
     became of the last one: ``empty``, ``capped`` or ``failed``.
@@ -150,7 +150,7 @@ def day_status(parsed: DataFrame, first_day: date, last_day: date) -> DataFrame:
         )
     )
     days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
-    expected = parsed.select("feed_id").distinct().withColumn("request_date", days)
+    expected = feeds.select("feed_id").distinct().withColumn("request_date", days)
     status = (
         F.when(F.col("attempts").isNull(), "absent")
         .when(F.col("loaded").isNotNull(), "loaded")

@@ -117,8 +117,8 @@ class Store:
         return self.table(name, schema, partition_by="month_start", sort_by=(key, "period"))
 
     def read_series(self) -> DataFrame:
-        """Both series as ``(kind, name, period, value, snapshot_date, source)``."""
-        return stack_kinds({kind: table.read().drop("month_start") for kind, table in self.series.items()})
+        """Both series as ``(kind, name, period, value, snapshot_date, source, month_start)``."""
+        return stack_kinds({kind: table.read() for kind, table in self.series.items()})
 
     def superseded_folders(self) -> list[str]:
         """The data folders that no table's latest version uses. Removing them is left to the store's owner."""

@@ -10,17 +10,25 @@ from loadledger.schemas import INPUT_TABLES, KINDS
 
 # Tables whose rows are whole documents: parsing them costs far more than reading them.
 _DOCUMENT_TABLES = {"daily_responses", "backfill_responses", "snapshot_files", "series_files"}
+_OPTIONAL_COLUMNS = {"note", "http_status"}
 
 
-def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Parquet data at ``path`` that has the columns of input table ``table``."""
+def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     rows = spark.read.schema(INPUT_TABLES[table]).parquet(path)
     return spread(rows) if table in _DOCUMENT_TABLES else rows
 
 
+def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Parquet data at any ``path`` as input table ``table``. It fails if it lacks that table's columns."""
+    rows = _read(spark, path, table)
+    if lacking := set(rows.columns) - set(spark.read.parquet(path).columns) - _OPTIONAL_COLUMNS:
+        raise ValueError(f"{path} is no {table} table: it lacks {', '.join(sorted(lacking))}")
+    return rows
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table of ``data_dir``."""
-    return read_as(spark, f"{data_dir}/{table}.parquet", table)
+    return _read(spark, f"{data_dir}/{table}.parquet", table)
 
 
 def read_both_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ def fetch(requests: DataFrame, endpoint: Endpoint, day_column: str) -> DataFrame
     Each action on the result fetches again, so write it once and work from what was written.
     """
 
-    def send_all(batches):
+    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = os.environ.get(endpoint.key_variable or "")
         if endpoint.key_variable and not key:
             raise RuntimeError(f"Set {endpoint.key_variable} in the executors' environment")

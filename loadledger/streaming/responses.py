@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,7 @@ from loadledger.streaming.runner import start
 _FEED_RUN = ["feed_id", "run_date"]
 
 
-def _accept(store: Store, good: DataFrame, run_dates: list) -> None:
+def _accept(store: Store, good: DataFrame, run_dates: list[date]) -> None:
     """Let the ``good`` responses that are later than their feed's accepted one take its place.
 
     The snapshots are written first. If the stream stops in between, the same responses win again.

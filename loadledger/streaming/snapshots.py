@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadledger.functions.dates import month_start, week_start
+from loadledger.functions.dates import week_start
 from loadledger.jobs.audit import refresh_revisions
-from loadledger.jobs.series import merge_into, upsert_sums
+from loadledger.jobs.series import Incoming, merge_into, upsert_sums
 from loadledger.operators.demand import current_series, current_series_by_kind, daily_sums, usable
 from loadledger.operators.history import first_and_latest
 from loadledger.operators.outliers import outlier_alerts, series_norms
@@ -63,10 +63,9 @@ def start_monthly_key_figures(snapshots: DataFrame, store: Store, interval: str
     series = store.monthly_key_figures_state
 
     def fold(rows: DataFrame, batch: StreamBatch) -> None:
-        incoming = checkpointed(current_series(rows, "respondent")).withColumn("source", F.lit(batch.stream))
-        months = distinct_days(incoming, month_start())
-        merge_into(series, incoming, "respondent", months, batch)
-        store.monthly_key_figures.replace(key_figures(series.read(months), "month_start"))
+        incoming = Incoming.of(current_series(rows, "respondent"), batch.stream)
+        merge_into(series, incoming, "respondent", batch)
+        store.monthly_key_figures.replace(key_figures(series.read(incoming.months), "month_start"))
 
     return start(snapshots, store, "monthly_key_figures", fold, interval)
 

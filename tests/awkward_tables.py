@@ -53,15 +53,17 @@ def _snapshots(pick):
             key = pick.choice([*NAMES[:11], "A", "A", None]), pick.choice(["East"] * 5 + ZONES + [None])
             kind = pick.choice(["D"] * 6 + ["F", "F", "X", "d", "D ", None])
             value = pick.choice([10, 10, 10, 11, 12.25, 0, -5, 900, pick.choice(NOT_FINITE)])
-            rows += [(day(snapshot), day(period), *key, kind, value, pick.choice([None] * 5 + ["why"]))] * pick.choice([1, 1, 2])
+            note = pick.choice([None] * 5 + ["why"])
+            rows += [(day(snapshot), day(period), *key, kind, value, note)] * pick.choice([1, 1, 2])
     return pick.sample(rows, len(rows))
 
 
 def _record(pick, run):
     period = pick.choice(BAD_PERIODS) if pick.random() < 0.02 else pick.choice([run, run, run - 1, run - 2, None])
     value = pick.choice([*VALUE_TEXTS, 4, 4, 6.25, 1e7, True, [1]])
-    made = record(period, value, pick.choice([*NAMES[:4], "", None]), pick.choice([*ZONES[:2], None]), pick.choice("DDDFd"))
-    return {field: value for field, value in made.items() if pick.random() < 0.97} | pick.choice([{}, {"note": "n", "x": 1}])
+    key = pick.choice([*NAMES[:4], "", None]), pick.choice([*ZONES[:2], None]), pick.choice("DDDFd")
+    fields = {field: content for field, content in record(period, value, *key).items() if pick.random() < 0.97}
+    return fields | pick.choice([{}, {"note": "n", "x": 1}])
 
 
 def _responses(pick, runs):
@@ -70,8 +72,8 @@ def _responses(pick, runs):
         run = pick.choice(runs)
         sound = body(*(_record(pick, run) for _ in range(pick.randrange(1, 12))))
         text = pick.choice(BROKEN_BODIES) if pick.random() < 0.35 else sound
-        attempt = response(response_id, run, text, pick.randrange(5), pick.choice([0, 23, 50]), pick.choice([5, 50, 50]))
-        rows += [attempt] * pick.choice([1, 1, 2])
+        feed, hour, row_cap = pick.randrange(5), pick.choice([0, 23, 50]), pick.choice([5, 50, 50])
+        rows += [response(response_id, run, text, feed, hour, row_cap)] * pick.choice([1, 1, 2])
     return rows
 
 
@@ -115,7 +117,8 @@ def _series_files(pick):
     rows = [("timezone/Bare.csv", "period,value\n"), ("timezone/Empty.csv", "")]
     for path in paths:
         step = pick.choice([1, -1])
-        lines = [[_period_text(pick, 9), pick.choice(VALUE_TEXTS)][::step][: pick.choice([0, 1, 2, 2, 2])] for _ in range(15)]
+        whole = ([_period_text(pick, 9), pick.choice(VALUE_TEXTS)][::step] for _ in range(15))
+        lines = [cells[: pick.choice([0, 1, 2, 2, 2])] for cells in whole]
         rows.append((path, _csv(pick, ["period", "value"][::step], lines)))
     return rows
 

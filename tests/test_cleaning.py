@@ -41,8 +41,8 @@ def test_gaps_and_spikes_are_repaired_per_series(spark):
         "constant": [0.1] * 30,
         "single": [5],
     }
-    series = frame(spark, "respondent_series", [row for name, values in cases.items() for row in series_rows(name, values)])
-    assert rows_of(cleaning_log(clean_series(series))) == [
+    rows = [row for name, values in cases.items() for row in series_rows(name, values)]
+    assert rows_of(cleaning_log(clean_series(frame(spark, "respondent_series", rows)))) == [
         ("first", day(1), "outlier", "left_null", 1000, None),
         ("gap", day(2), "missing", "interpolated", None, 20),
         ("gap", day(3), "missing", "interpolated", None, 30),
@@ -74,8 +74,8 @@ def test_a_rerun_replaces_both_outputs_and_rejected_input_leaves_them_alone(spar
     with pytest.raises(Exception, match="repeats a period: twice 2024-01-01"):
         run(series_rows("twice", [1]) * 2)
     assert rows_of(cleaned.series, "respondent", "value") == [("new", 2), ("new", 3), ("new", 4)]
-    logged = [json.loads(line) for file in tmp_path.glob("cleaning_log/*.json") for line in file.read_text().splitlines()]
-    assert logged == [{"respondent": "new", "period": "2024-01-02", "issue": "missing", "action": "interpolated", "value": 3}]
+    logged = json.loads("".join(file.read_text() for file in tmp_path.glob("cleaning_log/*.json")))
+    assert list(logged.values()) == ["new", "2024-01-02", "missing", "interpolated", 3]
 
 
 def test_cleaning_snapshots_takes_the_latest_file_and_reports_what_it_left_out(spark, tmp_path):
@@ -105,7 +105,8 @@ def segments_by_trying_every_cut(points):
     if cuts and min(cuts)[0] < round(cost(points) / 2, 6):
         cut = min(cuts)[1]
         return segments_by_trying_every_cut(points[:cut]) + segments_by_trying_every_cut(points[cut:])
-    return [(points[0][0], points[-1][0], len(points), statistics.fmean(value for _, value in points))] if points else []
+    values = [value for _, value in points]
+    return [(points[0][0], points[-1][0], len(values), statistics.fmean(values))] if points else []
 
 
 def test_level_shifts_match_trying_every_cut(spark):

@@ -21,7 +21,8 @@ def run(spark, store, tmp_path):
 
 def test_from_responses_to_reports(spark, store, run, tmp_path, capsys):
     run("adopt --store {store} --data {data}")
-    run("backfill --store {store} --history {data}/backfill_responses.parquet --first-day 2024-01-01 --last-day 2024-01-02")
+    days = "--first-day 2024-01-01 --last-day 2024-01-02"
+    run("backfill --store {store} --history {data}/backfill_responses.parquet " + days)
     run("daily --store {store} --responses {data}/daily_responses.parquet --run-dates 2024-01-02 2024-01-03")
     run("audit --store {store} --snapshot-date 2024-01-03")
     run("versions --store {store}")
@@ -39,7 +40,8 @@ def test_from_responses_to_reports(spark, store, run, tmp_path, capsys):
 
     run("retain --store {store} --days 1")
     run("export --store {store} --output {out}")
-    assert rows_of(read_exported_series(spark, str(tmp_path)), "name", "value") == [("B", 3), ("East", 10), ("East", 25)]
+    exported = read_exported_series(spark, str(tmp_path))
+    assert rows_of(exported, "name", "value") == [("B", 3), ("East", 10), ("East", 25)]
 
 
 def test_stream_drains_its_backlog(store, run, tmp_path):
@@ -57,3 +59,9 @@ def test_wrong_arguments_are_refused(run):
     for line in ("report --store {store} --time-group Hourly", "clean-series --output {out}", "daily --store {store}"):
         with pytest.raises(SystemExit):
             run(line)
+
+
+def test_the_wrong_table_is_refused_before_anything_is_written(store, run):
+    with pytest.raises(ValueError, match="lacks run_date"):
+        run("daily --store {store} --responses {data}/backfill_responses.parquet")
+    assert store.superseded_folders() == []

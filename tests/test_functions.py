@@ -17,7 +17,8 @@ def evaluate(spark, function, inputs, input_type="string"):
 
 def test_only_finite_decimal_text_is_a_number(spark):
     numbers = {"12": 12, " 12 ": 12, "+12.00": 12, "1.2e+01": 12, "-.5": -0.5, "5.": 5, "1E2": 100, "007": 7}
-    others = ["", " ", "n/a", "NaN", "inf", "-Infinity", "1e999", "1,234", "12d", "12f", "0x1p3", "1e", ".", "١٢", None]
+    others = ["", " ", "n/a", "NaN", "inf", "-Infinity", "1e999", "1,234", "12d", "12f", "0x1p3"]
+    others += ["1e", ".", "\N{ARABIC-INDIC DIGIT ONE}", None]
     assert evaluate(spark, parsing.parse_decimal, [*numbers, *others]) == numbers | dict.fromkeys(others)
 
 
@@ -34,7 +35,7 @@ def test_strict_parsing_fails_on_bad_text_but_not_on_null(spark):
 
 
 def test_labels_take_halves_to_the_even_neighbour(spark):
-    demand = {2.5: "2 MW", 3.5: "4 MW", 1234567.5: "1,234,568 MW", -1000.0: "-1,000 MW", None: None}
+    demand = {2.5: "2 MW", 3.5: "4 MW", 1234567.5: "1,234,568 MW", -1000.0: "-1,000 MW", -0.25: "0 MW", None: None}
     percent = {0.25: "0.2%", 0.75: "0.8%", 0.15: "0.1%", 1234.0: "1234.0%", None: None}
     assert evaluate(spark, labels.demand_label, demand, "double") == demand
     assert evaluate(spark, labels.percent_label, percent, "double") == percent

@@ -149,7 +149,8 @@ def test_audit_compares_all_types_and_null_keys_but_not_added_or_removed_rows(sp
     newer += [observation(6, 2, 8, kind="X"), observation(6, 2, 6, "S", None)]
     snapshots = frame(spark, "raw_snapshots", [*older, *newer, observation(7, 2, 115)])
     for only in (None, None, day(6)):
-        assert rows_of(audit_revisions(store, snapshots, only), "value_old", "value_new") == [(7, 6), (9, 8), (110, 115)]
+        log = audit_revisions(store, snapshots, only)
+        assert rows_of(log, "value_old", "value_new") == [(7, 6), (9, 8), (110, 115)]
     for quiet in (day(2), day(7)):
         assert audit_revisions(store, snapshots, quiet).count() == 0
     assert (store.revisions.partitions(), store.revisions.read().count()) == ([day(6)], 3)

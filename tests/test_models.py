@@ -32,9 +32,9 @@ def table_of(data_dir, statement):
 
 
 def median_error(rows, column):
-    judged = rows[rows.actual > 0]
-    assert len(judged) >= 1000
-    return ((judged[column] - judged.actual).abs() / judged.actual).median()
+    scored = rows[rows.actual > 0]
+    assert len(scored) >= 1000
+    return ((scored[column] - scored.actual).abs() / scored.actual).median()
 
 
 def assert_quantiles(row, values):
@@ -98,6 +98,12 @@ def test_identical_series_get_all_the_peers_there_are(spark, count):
     assert found == [(pytest.approx(1),)] * count * min(5, count - 1)
 
 
+def test_similarity_ignores_size_however_extreme(spark):
+    rows = [row for size in (1e-300, 1e307) for row in series_rows(str(size), [size, 5 * size, 2 * size])]
+    found = similarity.similar_series(frame(spark, "respondent_series", rows))
+    assert rows_of(found, "similarity") == [(pytest.approx(1),)] * 2
+
+
 def test_baseline_is_the_least_squares_fit(spark, data_dir):
     fitted = baseline.seasonal_baseline(read_table(spark, data_dir, "respondent_series")).toPandas()
     sound = table_of(data_dir, SOUND_VALUES).groupby("respondent").size()
@@ -149,8 +155,9 @@ def test_gap_fill_beats_straight_lines(spark, sample):
 def test_gap_fill_covers_all_inner_gaps_and_ignores_hidden_values(spark, data_dir):
     series = read_table(spark, data_dir, "respondent_series")
     result = gap_fill.fill_hidden_days(series)
+    lines = sql.cleaned("respondent_series", sound="day(period) NOT BETWEEN 10 AND 14")
     statement = f"""SELECT respondent, period, value_raw AS actual, value AS linear
-        FROM {sql.cleaned("respondent_series", sound="day(period) NOT BETWEEN 10 AND 14")} WHERE action = 'interpolated'"""
+        FROM {lines} WHERE action = 'interpolated'"""
     assert_matches_sql(result.drop("estimate"), statement, data_dir)
     rows = result.drop("actual").collect()
     assert np.isfinite([row.estimate for row in rows]).all()
@@ -203,10 +210,12 @@ def test_revision_risk_scores_every_new_key_without_looking_ahead(spark, data_di
     assert_matches_sql(revision_risk.backtest(snapshots).drop("probability"), statement, data_dir)
 
     (cutoff,), (next_run,) = rows_of(snapshots.select("snapshot_date").distinct())[-4:-2]
-    with_future, without = (
-        revision_risk.revision_probabilities(known, cutoff).filter(F.col("first_seen") == next_run).drop("revised").collect()
-        for known in (snapshots, snapshots.filter(F.col("snapshot_date") <= next_run))
-    )
+
+    def scored(known):
+        probabilities = revision_risk.revision_probabilities(known, cutoff)
+        return probabilities.filter(F.col("first_seen") == next_run).drop("revised").collect()
+
+    with_future, without = scored(snapshots), scored(snapshots.filter(F.col("snapshot_date") <= next_run))
     assert without and all(0 <= row.probability <= 1 for row in without)
     assert_same_rows(with_future, without)
 

@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadledger.plans.catalog import all_queries, sql_of
@@ -19,12 +21,25 @@ def data_dir(request, spark, data_root, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp(request.param), **tables)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, data_dir, name):
-    result, statement = QUERIES[name](spark, data_dir), sql_of(QUERIES[name])
+def check(spark, data_dir, query):
+    result, statement = query(spark, data_dir), sql_of(query)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     if statement:
         assert_matches_sql(result, statement, data_dir)
     else:
         assert result.toArrow().column_names == result.columns
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir):
+    """The selected checks, running a few at a time, because one small query leaves most cores idle."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, spark, data_dir, query) for name, query in QUERIES.items() if name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_statement(checks, name):
+    checks[name].result()

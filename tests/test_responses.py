@@ -1,4 +1,4 @@
-"""Judging responses and turning them into daily sums. The bodies, broken ones too, are made up."""
+"""Checking responses and turning them into daily sums. The bodies, broken ones too, are made up."""
 
 from loadledger.operators.demand import daily_sums_by_kind
 from loadledger.sources import responses
@@ -70,7 +70,8 @@ def test_a_faulty_record_gets_the_first_reason_that_applies(spark):
 def test_day_status_covers_every_day_of_the_range(spark):
     rows = [response(1, 1, body(record(1, 1))), response(2, 1, None, hour=13)]
     rows += [response(3, 2, None), response(4, 2, body(), hour=13), response(5, 4, body(record("x", 1)))]
-    status = responses.day_status(parsed(spark, rows, "backfill_responses"), day(1), day(4))
+    attempts = parsed(spark, rows, "backfill_responses")
+    status = responses.day_status(attempts, attempts, day(1), day(4))
     assert rows_of(status.drop("feed_id")) == [
         (day(1), 2, "loaded", 1, 1),
         (day(2), 2, "empty", None, None),

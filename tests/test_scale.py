@@ -77,7 +77,8 @@ def test_positions_run_on_across_partitions(many_partitions):
 def test_leaders_of_a_huge_group_are_exact(many_partitions):
     totals = many_partitions.range(20_000).selectExpr("'hot' AS team", "CAST(id AS STRING) AS name", "id * 1D AS total")
     slices = ranking.leaders_and_rest(totals, ["team"], top_n=2)
-    assert rows_of(slices, "position", "name", "total") == [(1, "19999", 19999), (2, "19998", 19998), (3, None, sum(range(19998)))]
+    expected = [(1, "19999", 19999), (2, "19998", 19998), (3, None, sum(range(19998)))]
+    assert rows_of(slices, "position", "name", "total") == expected
 
 
 def test_a_flood_of_copies_is_not_joined_pair_by_pair(spark):

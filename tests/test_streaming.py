@@ -15,7 +15,7 @@ from tests.stops import STOP, stop_at_commit
 
 TABLES = awkward_tables(seed=2)
 STREAMS = {
-    "STREAM_INGEST": (snapshots.start_ingest, lambda store: store.read_series().drop("source")),
+    "STREAM_INGEST": (snapshots.start_ingest, lambda store: store.read_series().drop("source", "month_start")),
     "STREAM_REVISIONS": (
         snapshots.start_revision_log,
         lambda store: store.revisions.read().drop("note_old", "note_new"),
@@ -91,3 +91,18 @@ def test_a_later_response_replaces_only_its_own_feed_and_failures_are_quarantine
     landing.drain([response(3, 1, body(record(1, 3)), hour=13), response(4, 1, body(record(1, 6)), 2, 1), failure])
     assert rows_of(store.snapshots.read(), "feed_id", "value") == [(1, 3), (2, 5)]
     assert rows_of(store.rejected_responses.read(), "response_id") == [(9,)]
+
+
+def test_delivering_rows_twice_leaves_the_latest_observations_alone(store, tmp_path):
+    rows = [observation(1, 1, 5), observation(1, 1, 7), observation(200, 1, 6)]
+    Landing(store, tmp_path, snapshots.start_latest_observations).drain(rows, rows)
+    stored = rows_of(store.latest_observations.read(), "first_seen", "value_first", "last_seen", "value_latest")
+    assert stored == [(day(1), 7, day(200), 6)]
+
+
+def test_ingest_that_starts_over_from_a_new_checkpoint_restates_rather_than_doubles(store, tmp_path, monkeypatch):
+    landing = Landing(store, tmp_path, snapshots.start_ingest)
+    landing.drain([observation(1, 1, 5)], [observation(1, 1, 2)])
+    monkeypatch.setattr(store, "stream_checkpoint", lambda name: str(tmp_path / "new checkpoint"))
+    landing.drain([observation(1, 1, 1)])
+    assert rows_of(store.read_series(), "value") == [(8,), (8,)]
