@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import key_digest, sum_or_zero
-from loadledger.operators.history import readings
+from loadledger.operators.history import compared_readings, varies_over_readings
 from loadledger.runtime import broadcast_if_small, checkpointed
 from loadledger.schemas import LOOKBACK_DAYS, OBSERVATION_KEY
 
@@ -45,17 +45,19 @@ def revision_probabilities(snapshots: DataFrame, cutoff: date) -> DataFrame:
     Only snapshots through the cutoff are learned from, and of a scored key only its first reading is
     used. ``revised`` tells what has happened to the key so far.
     """
-    early = F.when(F.col("snapshot_date") <= cutoff, F.col("value"))
-    age = F.datediff(F.min("snapshot_date"), "period")
+    value = F.col("value")
+    early = F.when(F.col("snapshot_date") <= cutoff, value)
+    age = F.least(F.greatest(F.datediff("snapshot_date", "period"), F.lit(-1)), F.lit(LOOKBACK_DAYS + 1))
     keys = checkpointed(
-        readings(snapshots)
-        .groupBy(*OBSERVATION_KEY)
-        .agg(
-            F.min("snapshot_date").alias("first_seen"),
-            (F.min("value") != F.max("value")).alias("revised"),
-            (F.min(early) != F.max(early)).cast("double").alias("outcome"),
-            F.least(F.greatest(age, F.lit(-1)), F.lit(LOOKBACK_DAYS + 1)).alias("age"),
-            (F.min_by("value", "snapshot_date") == 0).alias("is_zero"),
+        compared_readings(snapshots, revised=varies_over_readings(value), outcome=varies_over_readings(early))
+        .filter(F.isnull("previous_date"))
+        .select(
+            *OBSERVATION_KEY,
+            F.col("snapshot_date").alias("first_seen"),
+            "revised",
+            F.col("outcome").cast("double"),
+            age.alias("age"),
+            (value == 0).alias("is_zero"),
         )
     )
     scored = keys.filter(F.col("first_seen") > cutoff).withColumn("cell", key_digest(_TRAITS))

@@ -21,6 +21,15 @@ def _key_over_time() -> WindowSpec:
     return over_key(OBSERVATION_KEY).orderBy("snapshot_date")
 
 
+def _whole_key() -> WindowSpec:
+    return _key_over_time().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def varies_over_readings(value: Column) -> Column:
+    """On :func:`readings`, whether ``value`` ever differs within the row's key; null if it is always null."""
+    return F.min(value).over(_whole_key()) != F.max(value).over(_whole_key())
+
+
 def _snapshot_pairs(snapshots: DataFrame) -> DataFrame:
     return pair_table(snapshots.sparkSession, neighbouring_pairs(distinct_days(snapshots, "snapshot_date")))
 
@@ -39,11 +48,14 @@ def readings(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def compared_readings(snapshots: DataFrame) -> DataFrame:
-    """Readings with their key's previous one (``previous_date``, ``value_old``) and the ``change``."""
+def compared_readings(snapshots: DataFrame, **about_key: Column) -> DataFrame:
+    """Readings with their key's previous one (``previous_date``, ``value_old``) and the ``change``.
+
+    ``about_key`` are further window columns over the key, computed in the same pass.
+    """
     over_time = _key_over_time()
     before = {"previous_date": F.lag("snapshot_date").over(over_time), "value_old": F.lag("value").over(over_time)}
-    return readings(snapshots).withColumns(before).withColumn("change", F.col("value") - F.col("value_old"))
+    return readings(snapshots).withColumns(before | about_key).withColumn("change", F.col("value") - F.col("value_old"))
 
 
 def _first_reading(among: Column) -> Column:
@@ -75,10 +87,8 @@ def first_and_latest(snapshots: DataFrame) -> DataFrame:
 def observation_versions(snapshots: DataFrame) -> DataFrame:
     """One row per run of equal readings of a key, valid from its first snapshot until the next run's."""
     over_time = _key_over_time()
-    whole_key = over_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        compared_readings(snapshots)
-        .withColumn("final_date", F.max("snapshot_date").over(whole_key))
+        compared_readings(snapshots, final_date=F.max("snapshot_date").over(_whole_key()))
         .filter(~F.col("value").eqNullSafe(F.col("value_old")))
         .select(
             *OBSERVATION_KEY,
@@ -143,23 +153,17 @@ def snapshot_diff_counts(snapshots: DataFrame) -> DataFrame:
 
 def revisions_by_respondent(snapshots: DataFrame) -> DataFrame:
     """Per respondent and type, how often its figures were corrected and by how much."""
+    is_first = F.isnull("previous_date")
     return (
-        compared_readings(snapshots)
-        .groupBy(*OBSERVATION_KEY)
+        compared_readings(snapshots, revised=varies_over_readings(F.col("value")))
+        .groupBy("respondent", "type")
         .agg(
+            F.count_if(is_first).alias("observations"),
+            F.count_if(is_first & F.col("revised")).alias("revised_observations"),
             F.count("change").alias("comparisons"),
             F.count_if(F.col("change") != 0).alias("changes"),
-            F.sum("change").alias("net_change"),
-            F.max(F.abs("change")).alias("largest_change"),
-        )
-        .groupBy("respondent", "type")
-        .agg(
-            F.count("*").alias("observations"),
-            F.count_if(F.col("changes") > 0).alias("revised_observations"),
-            F.sum("comparisons").alias("comparisons"),
-            F.sum("changes").alias("changes"),
-            sum_or_zero("net_change").alias("net_change"),
-            F.coalesce(F.max("largest_change"), F.lit(0.0)).alias("largest_change"),
+            sum_or_zero("change").alias("net_change"),
+            F.coalesce(F.max(F.abs("change")), F.lit(0.0)).alias("largest_change"),
         )
     )
 

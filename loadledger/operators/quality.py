@@ -16,16 +16,16 @@ from loadledger.schemas import CONFIRMED, KINDS, LOOKBACK_DAYS, OBSERVATION_KEY
 def gaps(series: DataFrame, key: str = "respondent") -> DataFrame:
     """Each stretch of days without a finite value that lies between two values of a series."""
     order = along_series(key)
-    following = F.lead("period").over(order)
     return (
         finite_values(series)
+        .withColumns({"following": F.lead("period").over(order), "value_after": F.lead("value").over(order)})
         .select(
             key,
             F.date_add("period", 1).alias("gap_start"),
-            F.date_sub(following, 1).alias("gap_end"),
-            (F.datediff(following, "period") - 1).alias("days"),
+            F.date_sub("following", 1).alias("gap_end"),
+            (F.datediff("following", "period") - 1).alias("days"),
             F.col("value").alias("value_before"),
-            F.lead("value").over(order).alias("value_after"),
+            "value_after",
         )
         .filter(F.col("days") > 0)
     )

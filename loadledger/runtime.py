@@ -27,6 +27,9 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,10 +40,9 @@ _ONE_MACHINE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.buffer.pageSize": "2m",
-    # A local folder is quick to list, but Hadoop starts a process for each file or checksum it creates.
+    # A local folder is quicker to list than a job is to start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
+    # Lets a stream reuse the code that was generated for batch queries.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

@@ -1,9 +1,12 @@
 """Export series as one date-ordered ``period,value`` CSV file each, and read such an export back.
 
-A series lies in ``<folder>/series/kind=<kind>/name=<encoded name>.<tag>/``. The name is URL-encoded
-with ``~`` in place of ``%``, so that any name is a plain ASCII folder name. The tag, a hash of the name,
-keeps ``Ab`` and ``AB`` apart on file systems that ignore case. A name too long for one folder name
-continues in nested folders ``name2=``, ``name3=`` and so on.
+A series lies in ``<folder>/series/kind=<kind>/shard=<number>/name=<encoded name>.<tag>/``. The name is
+URL-encoded with ``~`` in place of ``%``, so that any name is a plain ASCII folder name. The tag, a hash of
+the name, keeps ``Ab`` and ``AB`` apart on file systems that ignore case. A name too long for one folder
+name continues in nested folders ``name2=``, ``name3=`` and so on.
+
+There are about as many shards as series per shard. One task writes, commits and later lists a whole
+shard, and no folder has to hold every series.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from loadledger.sources.archives import SERIES_HEADERS
 from loadledger.sources.csv_text import parse_csv
 
 _FOLDER_NAME_LENGTH = 200
-_SERIES_FOLDERS = r"/kind=([^/]+)((?:/name\d*=[^/]*)+)/[^/]+\z"
+_SERIES_FOLDERS = r"/kind=([^/]+)/shard=\d+((?:/name\d*=[^/]*)+)/[^/]+\z"
 # Fills the folder levels that a short name does not need. Encoding never leaves an "@".
 _UNUSED_LEVEL = "@"
 
@@ -35,18 +38,22 @@ def _decode(folders: Column) -> Column:
 
 def export_series(series: DataFrame, folder: str) -> None:
     """Write ``(kind, name, period, value)`` rows under ``folder``, in place of an earlier export."""
-    longest = series.select("name").distinct().agg(F.max(F.length(_encode(F.col("name"))))).first()[0] or 1
-    levels = {"kind": F.col("kind")}
-    for level in range(math.ceil(longest / _FOLDER_NAME_LENGTH)):
-        piece = F.substring(_encode(F.col("name")), level * _FOLDER_NAME_LENGTH + 1, _FOLDER_NAME_LENGTH)
+    encoded = _encode(F.col("name"))
+    count, longest = series.select("name").distinct().agg(F.count("*"), F.max(F.length(encoded))).first()
+    shards = math.isqrt(count) + 1
+    levels = {"kind": F.col("kind"), "shard": F.pmod(F.hash("name"), F.lit(shards))}
+    for level in range(math.ceil((longest or 1) / _FOLDER_NAME_LENGTH)):
+        piece = F.substring(encoded, level * _FOLDER_NAME_LENGTH + 1, _FOLDER_NAME_LENGTH)
         levels[f"name{level + 1}" if level else "name"] = F.when(piece != "", piece).otherwise(_UNUSED_LEVEL)
     # A series travels packed, so its name is shuffled and encoded once. The generator also hides a
     # constant kind from the optimizer, which would otherwise sort again and lose the date order.
     (
         series.groupBy("kind", "name")
         .agg(F.collect_list(F.struct("period", "value")).alias("days"))
-        .withColumn("folders", once(F.struct(*(piece.alias(level) for level, piece in levels.items()))))
-        .select("folders.*", F.inline("days"))
+        .select(once(F.struct(*(piece.alias(level) for level, piece in levels.items()))).alias("folders"), "days")
+        .select("folders.*", "days")
+        .repartitionById(shards, "shard")
+        .select(*levels, F.inline("days"))
         .sortWithinPartitions(*levels, "period")
         .write.partitionBy(*levels)
         .options(header=True, maxRecordsPerFile=0, partitionOverwriteMode="static")
@@ -56,11 +63,10 @@ def export_series(series: DataFrame, folder: str) -> None:
 
 def read_exported_series(spark: SparkSession, folder: str) -> DataFrame:
     """An export as ``(kind, name, period, value, line_number)``, the names recovered from the paths."""
-    path = F.col("_metadata.file_path")
-    files = spark.read.text(f"{folder}/series", wholetext=True, recursiveFileLookup=True).select(
-        F.regexp_extract(path, _SERIES_FOLDERS, 1).alias("kind"),
-        _decode(F.regexp_extract(path, _SERIES_FOLDERS, 2)).alias("name"),
-        F.col("value").alias("content"),
+    files = spark.read.load(f"{folder}/series", "binaryFile", recursiveFileLookup=True).select(
+        F.regexp_extract("path", _SERIES_FOLDERS, 1).alias("kind"),
+        _decode(F.regexp_extract("path", _SERIES_FOLDERS, 2)).alias("name"),
+        F.col("content").cast("string"),
     )
     lines = parse_csv(files, SERIES_HEADERS)
     return lines.select("kind", "name", F.col("period").cast("date"), F.col("value").cast("double"), "line_number")

@@ -13,25 +13,30 @@ from pyspark.sql.streaming import StreamingQuery
 from loadledger.functions.dates import week_start
 from loadledger.jobs.audit import refresh_revisions
 from loadledger.jobs.series import Incoming, merge_into, upsert_sums
-from loadledger.operators.demand import current_series, current_series_by_kind, daily_sums, usable
+from loadledger.operators.demand import confirmed, current_series, current_series_by_kind, daily_sums, usable
 from loadledger.operators.history import first_and_latest
 from loadledger.operators.outliers import outlier_alerts, series_norms
 from loadledger.operators.report import key_figures
 from loadledger.operators.rows import distinct_days, stack
 from loadledger.runtime import checkpointed
-from loadledger.schemas import OBSERVATION_KEY, OUTLIER_SIGMAS
+from loadledger.schemas import KINDS, OBSERVATION_KEY, OUTLIER_SIGMAS
 from loadledger.sources.store import Store
 from loadledger.sources.versioned import StreamBatch
 from loadledger.streaming.runner import start
 
 
+def _demand_by(snapshots: DataFrame, *names: str) -> DataFrame:
+    """What a sum by ``names`` needs. Only filters that precede ``foreachBatch`` reach the file scan."""
+    return confirmed(snapshots).select("snapshot_date", "period", *names, "type", "value")
+
+
 def start_ingest(snapshots: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Fold arriving snapshots into both series, so that late or corrected days replace earlier sums."""
 
     def fold(rows: DataFrame, batch: StreamBatch) -> None:
         upsert_sums(store, current_series_by_kind(rows), batch.stream, batch)
 
-    return start(snapshots, store, "ingest", fold, interval)
+    return start(_demand_by(snapshots, *KINDS), store, "ingest", fold, interval)
 
 
 def start_revision_log(snapshots: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -51,11 +56,11 @@ def start_latest_observations(snapshots: DataFrame, store: Store, interval: str
     def fold(rows: DataFrame, batch: StreamBatch) -> None:
         # Of all that came before, only a key's first and latest reading can still matter.
         ends = F.stack(F.lit(2), "first_seen", "value_first", "last_seen", "value_latest")
-        stored = table.read(distinct_days(usable(rows), week_start()))
+        stored = table.read(distinct_days(rows, week_start()))
         known = stored.select(*OBSERVATION_KEY, ends.alias("snapshot_date", "value"))
         table.replace(first_and_latest(stack(rows, known)).select("*", week_start()), batch=batch)
 
-    return start(snapshots, store, "latest_observations", fold, interval)
+    return start(usable(snapshots).drop("note"), store, "latest_observations", fold, interval)
 
 
 def start_monthly_key_figures(snapshots: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -67,7 +72,7 @@ def start_monthly_key_figures(snapshots: DataFrame, store: Store, interval: str
         merge_into(series, incoming, "respondent", batch)
         store.monthly_key_figures.replace(key_figures(series.read(incoming.months), "month_start"))
 
-    return start(snapshots, store, "monthly_key_figures", fold, interval)
+    return start(_demand_by(snapshots, "respondent"), store, "monthly_key_figures", fold, interval)
 
 
 def start_outlier_alerts(
@@ -88,4 +93,4 @@ def start_outlier_alerts(
         sums = parts.read(weeks).groupBy("snapshot_date", "respondent", "period").agg(F.sum("value").alias("value"))
         store.outlier_alerts.replace(outlier_alerts(sums, norms, sigmas).select("*", week_start()), weeks)
 
-    return start(snapshots, store, "outlier_alerts", fold, interval)
+    return start(_demand_by(snapshots, "respondent"), store, "outlier_alerts", fold, interval)
