@@ -51,6 +51,7 @@ def cluster_weekly_shapes(series: DataFrame, key: str = "respondent", clusters:
 
     members = model.transform(points)
     centre = F.array(*(F.avg(F.col("profile")[day]) for day in _WEEKDAYS))
+    # One row per cluster, so it is safe to broadcast.
     centres = members.groupBy("cluster").agg(centre.alias("centre"))
     squares = [(F.col("profile")[day] - F.col("centre")[day]) ** 2 for day in _WEEKDAYS]
     distance = F.sqrt(sum(squares[1:], squares[0])).alias("distance")

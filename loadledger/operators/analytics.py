@@ -65,6 +65,7 @@ def monthly_key_figures(series: DataFrame, key: str = "respondent") -> DataFrame
 
 def coincident_peak(series: DataFrame, key: str = "respondent") -> DataFrame:
     """Each month's day of highest total demand, and every series' value and share on that day."""
+    # One row per calendar month, so it is safe to broadcast.
     peak_per_month = (
         daily_totals(series)
         .groupBy(month_start())

@@ -60,6 +60,7 @@ def completeness(series: DataFrame) -> DataFrame:
         F.count_if(present & (F.col("value") <= 0)).alias("non_positive_days"),
         F.max(F.when(present, F.col("period"))).alias("last_present"),
     )
+    # There are two kinds, so this is safe to broadcast.
     newest_per_kind = series.groupBy("kind").agg(F.max("period").alias("newest"))
     return profiles.join(F.broadcast(newest_per_kind), "kind").select(
         "kind",

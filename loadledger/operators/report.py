@@ -1,4 +1,7 @@
-"""The figures behind the demand report. Only finite values count."""
+"""The figures behind the demand report. Only finite values count.
+
+Whatever is broadcast here has at most ``top_n`` rows per calendar month, or one row per day.
+"""
 
 from __future__ import annotations
 
@@ -115,6 +118,7 @@ def split_top_and_rest(series: DataFrame, top_n: int = TOP_N) -> DataFrame:
 
 def top_and_rest_totals(series: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """The largest respondents' totals, then the rest's in one row without a name."""
+    # With the null filter on both sides of the join, Spark computes the totals only once.
     by_name = totals(series.filter(F.col("respondent").isNotNull()), "respondent")
     return (
         by_name.join(F.broadcast(leaders(by_name, top_n).drop("total")), "name", "left")
@@ -145,7 +149,6 @@ def monthly_market_share(series: DataFrame, top_n: int = TOP_N) -> DataFrame:
         F.add_months("month_start", 1).alias("month_start"),
         F.struct((-F.col("total")).alias("negated"), "name").alias("standing"),
     )
-    # What is broadcast has at most ``top_n`` rows per calendar month.
     leading = shares.filter(F.col("position") <= top_n).select("month_start", "position", "name")
     marks = (
         before.withColumn("name", F.col("standing.name"))

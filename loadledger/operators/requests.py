@@ -23,8 +23,8 @@ from loadledger.operators.report import daily_totals, key_figure_columns, market
 from loadledger.operators.series import date_bounds, finite_values
 from loadledger.schemas import TOP_N
 
-# A selection of all names meets a month's blocks in this many separate slices.
-_NAME_SLICES = 64
+# A selection of all names meets a month's blocks in separate slices of about this many names.
+_NAMES_PER_SLICE = 500
 
 # What a block's days add up to: their sum, which days they are, and the least ``peak_candidate``.
 _BLOCK_FIGURES: dict[str, Callable[[Column], Column]] = {
@@ -94,11 +94,11 @@ def _listed_blocks(selections: DataFrame, blocks: DataFrame) -> DataFrame:
     return _cut_to_range(members.join(blocks.hint("merge"), ["name", "month_start"]))
 
 
-def _unlisted_blocks(selections: DataFrame, blocks: DataFrame) -> DataFrame:
+def _unlisted_blocks(selections: DataFrame, blocks: DataFrame, slices: int) -> DataFrame:
     """The blocks of the selections that take all names."""
-    slices = F.explode(F.sequence(F.lit(0), F.lit(_NAME_SLICES - 1)))
-    wanted = _by_month(selections.filter(F.col("names").isNull())).withColumn("slice", slices)
-    sliced = blocks.withColumn("slice", F.pmod(F.hash("name"), F.lit(_NAME_SLICES)))
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
+    wanted = _by_month(selections.filter(F.col("names").isNull())).withColumn("slice", every_slice)
+    sliced = blocks.withColumn("slice", F.pmod(F.hash("name"), F.lit(slices)))
     return _cut_to_range(wanted.join(sliced.hint("merge"), ["slice", "month_start"])).drop("slice")
 
 
@@ -111,7 +111,8 @@ def _unlisted_days(selections: DataFrame, per_day: DataFrame) -> DataFrame:
 
 def _name_totals(filters: DataFrame, series: DataFrame, key: str) -> DataFrame:
     selections, blocks = _selections(filters), _blocks(series, key)
-    met = _listed_blocks(selections, blocks).unionByName(_unlisted_blocks(selections, blocks))
+    slices = series.agg(F.approx_count_distinct(key)).first()[0] // _NAMES_PER_SLICE + 1
+    met = _listed_blocks(selections, blocks).unionByName(_unlisted_blocks(selections, blocks, slices))
     return met.groupBy("selection", "name").agg(F.sum("total").alias("total"))
 
 

@@ -13,6 +13,7 @@ class Folders:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -29,9 +30,12 @@ class Folders:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
-    def matching(self, pattern: str) -> list[str]:
-        """The qualified paths that match a glob pattern."""
-        return [entry.getPath().toString() for entry in self._system.globStatus(self._path(pattern)) or ()]
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The qualified paths directly inside ``folder`` whose names match a glob pattern."""
+        if not self.exists(folder):
+            return []
+        entries = self._system.listStatus(self._path(folder), self._glob(pattern))
+        return [entry.getPath().toString() for entry in entries]
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

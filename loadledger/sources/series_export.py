@@ -63,9 +63,11 @@ def export_series(series: DataFrame, folder: str) -> None:
 
 def read_exported_series(spark: SparkSession, folder: str) -> DataFrame:
     """An export as ``(kind, name, period, value, line_number)``, the names recovered from the paths."""
+    stray = F.raise_error(F.concat(F.lit("Not a file of a series export: "), "path"))
+    path = F.when(F.col("path").rlike(_SERIES_FOLDERS), F.col("path")).otherwise(stray)
     files = spark.read.load(f"{folder}/series", "binaryFile", recursiveFileLookup=True).select(
-        F.regexp_extract("path", _SERIES_FOLDERS, 1).alias("kind"),
-        _decode(F.regexp_extract("path", _SERIES_FOLDERS, 2)).alias("name"),
+        F.regexp_extract(path, _SERIES_FOLDERS, 1).alias("kind"),
+        _decode(F.regexp_extract(path, _SERIES_FOLDERS, 2)).alias("name"),
         F.col("content").cast("string"),
     )
     lines = parse_csv(files, SERIES_HEADERS)

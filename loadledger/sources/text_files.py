@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.runtime import ship_code
+from loadledger.schemas import KINDS
 from loadledger.sources.folders import Folders
 
 
-def _read_hidden(paths: pa.Array) -> pa.Array:
+def _read_directly(paths: pa.Array) -> pa.Array:
     def read(path: str) -> bytes:
         scheme, place = path.split(":", 1)
         system, inside = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(place, safe='/:@')}")
@@ -26,18 +27,23 @@ def _read_hidden(paths: pa.Array) -> pa.Array:
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``, with its path relative to it.
 
-    Spark's readers pass over names that start with ``_`` or ``.``, yet ``respondent/_A.csv`` is a series
-    like any other. Such CSV files in the first level of subfolders are read by the executors directly.
+    Spark's readers pass over names that start with ``_`` or ``.`` and cannot open names with a colon, yet
+    ``respondent/_A.csv`` is a series like any other. The executors read such files directly.
     """
     folders = Folders(spark, folder)
     root = folders.qualified(folder)
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True).select("path", "content")
-    hidden = folders.matching(f"{root}/*/[_.]*.csv")
-    if hidden:
-        ship_code()
-        paths = spark.createDataFrame(pa.table({"path": hidden}))
-        content = F.arrow_udf(_read_hidden, "binary")("path")
-        read_directly = paths.repartition(spark.sparkContext.defaultParallelism).withColumn("content", content)
-        files = files.join(paths, "path", "left_anti").unionByName(read_directly)
+    listed = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    is_awkward = F.col("_metadata.file_name").rlike("^[_.]|:")
+    hidden = [path for kind in KINDS for path in folders.matching(f"{root}/{kind}", "[_.]*.csv")]
+
+    ship_code()
+    read_directly = (
+        spark.createDataFrame(pa.table({"path": pa.array(hidden, pa.string())}))
+        .union(listed.filter(is_awkward).select("path"))
+        .repartition(spark.sparkContext.defaultParallelism, "path")
+        .distinct()
+        .withColumn("content", F.arrow_udf(_read_directly, "binary")("path"))
+    )
+    files = listed.filter(~is_awkward).select("path", "content").union(read_directly)
     relative = F.substr("path", F.lit(len(root) + 2))
     return files.select(relative.alias("file_path"), F.col("content").cast("string"))

@@ -4,6 +4,7 @@ import csv
 import io
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -72,8 +73,23 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert rows_of(read_exported_series(spark, str(tmp_path)), "kind", "name") == [("timezone", "new")]
 
 
+def test_a_stray_file_in_an_export_is_not_read_as_a_nameless_series(spark, tmp_path):
+    (tmp_path / "series").mkdir()
+    (tmp_path / "series" / "A.csv").write_text("period,value\n2024-01-01,1\n")
+    with pytest.raises(Exception, match="Not a file of a series export"):
+        read_exported_series(spark, str(tmp_path)).collect()
+
+
+def test_a_folder_tree_is_read_whatever_its_file_names(spark, tmp_path):
+    paths = ["2024/01/raw_2024-01-02 12:30.csv", "2024/01/raw_2024-01-02.csv", "raw_2024-01-03.csv"]
+    (tmp_path / "2024" / "01").mkdir(parents=True)
+    for path in paths:
+        (tmp_path / path).write_text(path)
+    assert rows_of(read_csv_folder(spark, str(tmp_path))) == [(path, path) for path in paths]
+
+
 def test_a_folder_of_series_files_starts_a_store(spark, store, tmp_path):
-    names = ["A B", "A+B", "NA", "9%", "_hidden 5%", "_k=v", ".dot"]
+    names = ["A B", "A+B", "NA", "9%", "_hidden 5%", "_k=v", ".dot", "a:b"]
     folder = tmp_path / "old archive"
     (folder / "respondent").mkdir(parents=True)
     for name in names:

@@ -12,6 +12,7 @@ from loadledger.sources.store import Store
 from tests.builders import body, day, frame, observation, record, response, rows_of, series_rows
 from tests.stops import STOP, stop_at_commit
 
+# Made-up responses, some of them broken on purpose.
 RUNS = [
     response(1, 2, body(record(1, 100), record(2, 110), record(2, 9, kind="F"))),
     response(2, 3, body(record(2, 115), record(3, 120), record(2, 9, kind="F"))),

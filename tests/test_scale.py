@@ -111,3 +111,11 @@ def test_only_flooded_keys_are_set_apart(spark, sample, flooded_dir):
 def test_results_stay_whole_when_keys_are_flooded(spark, flooded_dir, name):
     query = all_queries()[name]
     assert_matches_sql(query(spark, flooded_dir), sql_of(query), flooded_dir)
+
+
+def test_a_request_for_all_of_many_names_meets_each_name_once(spark, tmp_path):
+    series = [(str(name), day(number), name * number % 97) for name in range(3000) for number in (30, 31, 32)]
+    requests = [(1, None, None), (2, day(31), day(40)), (3, day(31), day(32))]
+    data_dir = write_tables(tmp_path, respondent_series=series, report_requests=requests)
+    query = reports.filtered_market_share
+    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
