@@ -53,7 +53,7 @@ _OPTIONS = {
     "connections": {"type": int, "default": Endpoint.connections, "help": "most requests open at once"},
     "responses": {"help": "Parquet folder of landed daily responses"},
     "history": {"help": "Parquet folder of landed history responses"},
-    "snapshots": {"help": "Parquet table of snapshot rows; the store's own by default"},
+    "snapshots": {"help": "Parquet table of snapshot rows; by default the store's own, imported ones included"},
     "series": {"help": "Parquet table of (<kind>, period, value); give this or --store"},
     "files": {"help": "folder of CSV files, or a table <name>.parquet of (file_path, content)"},
     "requests": {"help": "Parquet table of report requests"},
@@ -101,7 +101,7 @@ def _files(spark: SparkSession, path: str, table: str) -> DataFrame:
 def _snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.snapshots:
         return read_as(spark, args.snapshots, "raw_snapshots")
-    return Store.existing(spark, args.store).snapshots.read()
+    return Store.existing(spark, args.store).read_snapshots()
 
 
 @_command("fetch-recent", "url responses", "run-date lookback-days feeds connections")

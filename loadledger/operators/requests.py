@@ -11,40 +11,35 @@ means all. Requests and series both grow, so they are never paired blindly:
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import key_digest
+from loadledger.functions.columns import array_literal, key_digest
 from loadledger.functions.dates import TIME_GROUPS, bucket_start_by_row, day_literal, day_of_month_bit, month_start
 from loadledger.operators.ranking import with_position
 from loadledger.operators.report import daily_totals, key_figure_columns, market_share_within, peak_candidate
-from loadledger.operators.series import date_bounds, finite_values
+from loadledger.operators.rows import distinct_days
+from loadledger.operators.series import finite_values
+from loadledger.operators.skew import salted_join
+from loadledger.runtime import checkpointed
 from loadledger.schemas import TOP_N
 
 # A selection of all names meets a month's blocks in separate slices of about this many names.
 _NAMES_PER_SLICE = 500
 
-# What a block's days add up to: their sum, which days they are, and the least ``peak_candidate``.
-_BLOCK_FIGURES: dict[str, Callable[[Column], Column]] = {
-    "total": lambda days: F.aggregate(days, F.lit(0.0), lambda total, day: total + day["value"]),
-    "day_bits": lambda days: F.aggregate(
-        days, F.lit(0), lambda bits, day: bits.bitwiseOR(day_of_month_bit(day["period"]))
-    ),
-    "peak": lambda days: F.array_min(
-        F.transform(days, lambda day: F.struct((-day["value"]).alias("negated"), day["period"].alias("period")))
-    ).withField("name", F.col("name")),
-}
-
 
 def _with_selection(requests: DataFrame, series: DataFrame, key: str, *settings: str) -> DataFrame:
-    """Each request's filters in a canonical form, and their digest as ``selection``.
+    """Each request's filters in a canonical form, their digest as ``selection``, and its ``months``.
 
-    Ranges are cut to the series' own dates, so that an absurd range costs no more than a full one.
+    Ranges and months are cut to those of the series, so an absurd range costs no more than a full one.
     """
-    first, last = map(day_literal, date_bounds(series).first())
-    ranged = F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & first.isNotNull()
+    days = distinct_days(series, "period")
+    first, last = day_literal(min(days, default=None)), day_literal(max(days, default=None))
+    months = F.filter(
+        array_literal(sorted({day.replace(day=1) for day in days}), "date"),
+        lambda month: month.between(F.trunc("first_day", "month"), F.col("last_day")),
+    )
+    ranged = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
     filters = requests.select(
         "request_id",
         F.greatest(first, F.when(ranged, F.col("start_date"))).alias("first_day"),
@@ -52,53 +47,70 @@ def _with_selection(requests: DataFrame, series: DataFrame, key: str, *settings:
         F.sort_array(F.array_distinct(F.array_compact(f"{key}s"))).alias("names"),
         *settings,
     )
-    return filters.withColumn("selection", key_digest(["first_day", "last_day", "names", *settings]))
+    return filters.withColumns({"selection": key_digest(filters.columns[1:]), "months": months})
 
 
 def _selections(filters: DataFrame) -> DataFrame:
-    return filters.drop("request_id").filter(F.col("first_day") <= F.col("last_day")).distinct()
+    """The distinct selections that can select anything, computed once for all the joins that follow."""
+    return checkpointed(filters.drop("request_id").distinct()).filter(F.col("first_day") <= F.col("last_day"))
 
 
 def _by_month(selections: DataFrame) -> DataFrame:
-    months = F.sequence(F.trunc("first_day", "month"), F.col("last_day"), F.expr("INTERVAL 1 MONTH"))
-    return selections.drop("names").withColumn("month_start", F.explode(months))
+    return selections.withColumn("month_start", F.explode("months")).drop("names", "months")
 
 
 def _in_range(period: Column) -> Column:
     return period.between(F.col("first_day"), F.col("last_day"))
 
 
-def _covers_month() -> Column:
-    return _in_range(F.col("month_start")) & _in_range(F.last_day("month_start"))
+def _peak_of(period: Column, value: Column) -> Column:
+    return F.struct((-value).alias("negated"), period.alias("period"))
 
 
 def _blocks(series: DataFrame, key: str) -> DataFrame:
-    packed = finite_values(series).groupBy(F.col(key).alias("name"), month_start())
-    blocks = packed.agg(F.collect_list(F.struct("period", "value")).alias("days"))
-    return blocks.withColumns({name: figure(F.col("days")) for name, figure in _BLOCK_FIGURES.items()})
+    """Per name and month: the ``days`` themselves, one bit for each, their ``total`` and their ``peak``."""
+    # A join on the name would add this null filter on its own; stating it lets all joins share one shuffle.
+    return (
+        finite_values(series.filter(F.col(key).isNotNull()))
+        .groupBy(F.col(key).alias("name"), month_start())
+        .agg(
+            F.collect_list(F.struct("period", "value")).alias("days"),
+            F.bit_or(day_of_month_bit("period")).alias("day_bits"),
+            F.sum("value").alias("total"),
+            F.min(_peak_of(F.col("period"), F.col("value"))).alias("peak"),
+        )
+    )
 
 
 def _cut_to_range(met: DataFrame) -> DataFrame:
-    """Restrict each block that a selection met to the selection's days."""
-    days = F.when(_covers_month(), F.col("days")).otherwise(F.filter("days", lambda day: _in_range(day["period"])))
-    figures = {
-        name: F.when(_covers_month(), F.col(name)).otherwise(figure(F.col("days")))
-        for name, figure in _BLOCK_FIGURES.items()
+    """Restrict each block that a selection met to the selection's days. Only a cut block is unpacked."""
+    first_bit = day_of_month_bit(F.greatest("first_day", "month_start"))
+    last_bit = day_of_month_bit(F.least("last_day", F.last_day("month_start")))
+    kept_bits = F.col("day_bits").bitwiseAND((last_bit - first_bit).bitwiseOR(last_bit))
+    days = F.filter("days", lambda day: _in_range(day["period"]))
+    cut = {
+        "days": days,
+        "day_bits": kept_bits,
+        "total": F.aggregate(days, F.lit(0.0), lambda total, day: total + day["value"]),
+        "peak": F.array_min(F.transform(days, lambda day: _peak_of(day["period"], day["value"]))),
     }
-    return met.withColumn("days", days).filter(F.size("days") > 0).withColumns(figures)
+    is_whole = kept_bits == F.col("day_bits")
+    figures = {name: F.when(is_whole, F.col(name)).otherwise(figure) for name, figure in cut.items()}
+    return met.filter(kept_bits != 0).withColumns(figures)
 
 
 def _listed_blocks(selections: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The blocks of the selections that list their names. The month spreads a popular name over tasks."""
+    """The blocks of the selections that list their names."""
     members = _by_month(selections.withColumn("name", F.explode("names")))
-    return _cut_to_range(members.join(blocks.hint("merge"), ["name", "month_start"]))
+    return _cut_to_range(salted_join(members, blocks, ["name", "month_start"]))
 
 
 def _unlisted_blocks(selections: DataFrame, blocks: DataFrame, slices: int) -> DataFrame:
     """The blocks of the selections that take all names."""
     every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
     wanted = _by_month(selections.filter(F.col("names").isNull())).withColumn("slice", every_slice)
-    sliced = blocks.withColumn("slice", F.pmod(F.hash("name"), F.lit(slices)))
+    # A key that could be null would bring a filter of its own, and with it a second shuffle of the blocks.
+    sliced = blocks.withColumn("slice", F.coalesce(F.pmod(F.hash("name"), F.lit(slices)), F.lit(0)))
     return _cut_to_range(wanted.join(sliced.hint("merge"), ["slice", "month_start"])).drop("slice")
 
 
@@ -120,6 +132,17 @@ def _per_request(filters: DataFrame, answers: DataFrame, how: str = "inner") ->
     return filters.select("request_id", "selection").join(answers, "selection", how).drop("selection")
 
 
+def _daily_figures(series: DataFrame) -> DataFrame:
+    """Each day's ``total`` and ``peak`` over all names. Looking the peak's name up spares a sort of all rows."""
+    known = finite_values(series)
+    per_day = known.groupBy("period").agg(F.sum("value").alias("total"), F.max("value").alias("value"))
+    return (
+        known.join(F.broadcast(per_day), ["period", "value"])
+        .groupBy("period")
+        .agg(F.max("total").alias("total"), F.min(peak_candidate()).alias("peak"), F.lit(1).alias("days"))
+    )
+
+
 def key_figures_per_request(requests: DataFrame, respondent_series: DataFrame) -> DataFrame:
     """The key figures of each request's dates and respondents; 0 and nulls if it selects nothing."""
     filters = _with_selection(requests, respondent_series, "respondent")
@@ -127,16 +150,12 @@ def key_figures_per_request(requests: DataFrame, respondent_series: DataFrame) -
     sums = (F.sum("total").alias("total"), F.min("peak").alias("peak"))
     listed = (
         _listed_blocks(selections, _blocks(respondent_series, "respondent"))
+        .withColumn("peak", F.col("peak").withField("name", F.col("name")))
         .groupBy("selection", "month_start")
         .agg(*sums, F.bit_count(F.bit_or("day_bits")).alias("days"))
         .drop("month_start")
     )
-    per_day = (
-        finite_values(respondent_series)
-        .groupBy("period")
-        .agg(F.sum("value").alias("total"), F.min(peak_candidate()).alias("peak"), F.lit(1).alias("days"))
-    )
-    unlisted = _unlisted_days(selections, per_day).select(*listed.columns)
+    unlisted = _unlisted_days(selections, _daily_figures(respondent_series)).select(*listed.columns)
     answers = listed.unionByName(unlisted).groupBy("selection").agg(*sums, F.sum("days").alias("days"))
     return _per_request(filters, answers, "left").select("request_id", *key_figure_columns())
 

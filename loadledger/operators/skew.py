@@ -1,8 +1,7 @@
-"""Bring the rows of each key together in one shuffle, without letting a flooded key swamp a task.
+"""Windows and joins in which a flooded key, one with very many rows, cannot swamp a task.
 
-Nearly every observation occurs once per snapshot, so aggregating all rows before a window would shuffle
-the table twice and shrink nothing. A counting pass finds the flooded keys instead, and only their rows
-take the longer way.
+Nearly every key has few rows, so aggregating or salting all of them would shuffle the table twice and gain
+nothing. A counting pass finds the flooded keys instead, and only their rows take the longer way.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loadledger.runtime import broadcast_if_small
+
 KEY_HASH = "_key_hash"
 
 _BUCKETS = 4096
@@ -57,3 +58,21 @@ def candidate_rows(rows: DataFrame, key: Sequence[str], is_candidate: Callable[[
     tested = gather(ordinary, key).withColumn("_passes", is_candidate(over_key(key)))
     candidates = tested.filter("_passes").select(*rows.columns)
     return candidates if flooded is None else candidates.unionByName(flooded)
+
+
+def salted_join(many: DataFrame, one: DataFrame, key: Sequence[str], flood_rows: int = _FLOOD_ROWS) -> DataFrame:
+    """Join each row of ``many`` to the row of ``one`` that has its ``key``.
+
+    A flooded key's rows are dealt out in shares of about ``flood_rows``, and its one row is copied to
+    each share.
+    """
+    cores = many.sparkSession.sparkContext.defaultParallelism
+    shares = F.least(F.ceil(F.count("*") / flood_rows), F.lit(cores)).alias("_shares")
+    flooded = many.groupBy(*key).agg(shares).filter(F.col("_shares") > 1)
+    if flooded.isEmpty():
+        return many.join(one.hint("merge"), list(key))
+
+    flooded, shares = broadcast_if_small(flooded), F.coalesce("_shares", F.lit(1))
+    dealt = many.join(flooded, list(key), "left").withColumn("_salt", F.pmod(F.xxhash64(*many.columns), shares))
+    copied = one.join(flooded, list(key), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copied.hint("merge"), [*key, "_salt"]).drop("_salt", "_shares")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadledger.operators.rows import stack
 from loadledger.operators.series import stack_kinds
 from loadledger.runtime import scratch_folder
 from loadledger.schemas import KINDS, response_schema
@@ -120,6 +121,11 @@ class Store:
         """Both series as ``(kind, name, period, value, snapshot_date, source, month_start)``."""
         return stack_kinds({kind: table.read() for kind, table in self.series.items()})
 
+    def read_snapshots(self) -> DataFrame:
+        """The daily runs' snapshots, and the imported archive's for the dates on which no run has one."""
+        archive_dates = set(self.archived_snapshots.partitions()) - set(self.snapshots.partitions())
+        return stack(self.snapshots.read(), self.archived_snapshots.read(archive_dates))
+
     def superseded_folders(self) -> list[str]:
         """The data folders that no table's latest version uses. Removing them is left to the store's owner."""
         tables = [*self.series.values(), *(table for table in vars(self).values() if isinstance(table, VersionedTable))]

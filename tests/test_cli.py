@@ -44,6 +44,19 @@ def test_from_responses_to_reports(spark, store, run, tmp_path, capsys):
     assert rows_of(exported, "name", "value") == [("B", 3), ("East", 10), ("East", 25)]
 
 
+def test_an_imported_archive_is_audited_and_merged_with_the_daily_runs(store, run, tmp_path):
+    (tmp_path / "archive").mkdir()
+    for number, value in ((1, 19), (2, 999)):
+        lines = f"period,respondent,timezone,type,value\n2024-01-01,A,East,D,5\n2024-01-02,A,East,D,{value}\n"
+        (tmp_path / "archive" / f"raw_{day(number)}.csv").write_text(lines)
+    run("import-snapshots --store {store} --files {out}/archive")
+    run("daily --store {store} --responses {data}/daily_responses.parquet")
+    run("audit --store {store}")
+    run("upsert --store {store}")
+    assert rows_of(store.revisions.read(), "value_old", "value_new") == [(19, 20), (20, 25)]
+    assert rows_of(store.series["respondent"].read(), "period", "value") == [(day(1), 5), (day(2), 25)]
+
+
 def test_stream_drains_its_backlog(store, run, tmp_path):
     write_parquet(tmp_path / "landing" / "1.parquet", "raw_snapshots", [observation(1, 1, 7)])
     run("stream --job ingest --input {out}/landing --store {store}")

@@ -9,7 +9,7 @@ from loadledger.jobs.series import adopt_series
 from loadledger.operators import ranking, revisions
 from loadledger.operators.rows import repeat_rows
 from loadledger.operators.series import within_dates
-from loadledger.operators.skew import split_flooded
+from loadledger.operators.skew import salted_join, split_flooded
 from loadledger.plans import analytics, quality, reports
 from loadledger.plans.catalog import all_queries, sql_of
 from loadledger.runtime import broadcast_if_small
@@ -119,3 +119,22 @@ def test_a_request_for_all_of_many_names_meets_each_name_once(spark, tmp_path):
     data_dir = write_tables(tmp_path, respondent_series=series, report_requests=requests)
     query = reports.filtered_market_share
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+
+def test_a_popular_join_key_is_spread_over_tasks_and_loses_no_rows(many_partitions):
+    many = many_partitions.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS name")
+    one = many_partitions.range(2000).selectExpr("id AS name", "id * 2 AS value")
+    joined = salted_join(many, one, ["name"], flood_rows=100)
+    assert rows_of(joined) == rows_of(many.join(one, "name"))
+    tasks = {task for name, task in joined.select("name", F.spark_partition_id()).collect() if name == 0}
+    assert len(tasks) > 1
+
+
+@pytest.mark.parametrize("name", ["job_demand_report", "monthly_market_share", "job_clean_series", "upsert_series"])
+def test_results_do_not_depend_on_partitions_row_order_or_session_settings(many_partitions, tmp_path, name):
+    many_partitions.conf.set("spark.sql.adaptive.enabled", "false")
+    many_partitions.conf.set("spark.sql.ansi.enabled", "false")
+    many_partitions.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    data_dir = write_tables(tmp_path, **{table: rows[::-1] for table, rows in awkward_tables().items()})
+    query = all_queries()[name]
+    assert_matches_sql(query(many_partitions, data_dir), sql_of(query), data_dir)
