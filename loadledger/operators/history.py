@@ -31,6 +31,7 @@ def varies_over_readings(value: Column) -> Column:
 
 
 def _snapshot_pairs(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot date beside the one before: at most one row per calendar day."""
     return pair_table(snapshots.sparkSession, neighbouring_pairs(distinct_days(snapshots, "snapshot_date")))
 
 
@@ -107,7 +108,7 @@ def missed_revisions(snapshots: DataFrame) -> DataFrame:
         compared_readings(snapshots)
         .filter(F.col("change") != 0)
         .withColumnsRenamed({"snapshot_date": "revision_date", "value": "value_new"})
-        .join(_snapshot_pairs(snapshots), ["revision_date", "previous_date"], "left_anti")
+        .join(F.broadcast(_snapshot_pairs(snapshots)), ["revision_date", "previous_date"], "left_anti")
         .select("revision_date", "previous_date", *OBSERVATION_KEY, "value_old", "value_new")
     )
 
@@ -123,7 +124,7 @@ def snapshot_diff_counts(snapshots: DataFrame) -> DataFrame:
     same_period = Window.partitionBy("period").orderBy("snapshot_date")
     shared_days = (
         compared_readings(snapshots)
-        .join(pairs, "snapshot_date", "left")
+        .join(F.broadcast(pairs), "snapshot_date", "left")
         .groupBy("snapshot_date", "neighbour_date", "period")
         .agg(
             F.count("*").alias("keys"),

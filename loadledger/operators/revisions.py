@@ -27,10 +27,10 @@ def neighbouring_pairs(snapshot_dates: Iterable[date]) -> list[SnapshotPair]:
 
 
 def pair_table(spark: SparkSession, pairs: Sequence[SnapshotPair]) -> DataFrame:
-    """``pairs`` as ``(previous_date, revision_date)``, broadcast: there is at most one per calendar day."""
+    """``pairs`` as ``(previous_date, revision_date)``. One row per day at most, so safe to broadcast."""
     rows = [{"previous_date": older, "revision_date": newer} for older, newer in pairs]
     constant = array_literal(rows, "struct<previous_date:date,revision_date:date>")
-    return F.broadcast(spark.range(0, 1, numPartitions=1).select(F.inline(constant)))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(constant))
 
 
 def previous_snapshot(snapshots: DataFrame, as_of: date) -> DataFrame:
@@ -46,7 +46,7 @@ def _counted(rows: DataFrame) -> DataFrame:
 
 def _matches(rows: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
     """The matches between the counted rows of paired snapshots, with the ``copies`` each stands for."""
-    calendar = pair_table(rows.sparkSession, pairs)
+    calendar = F.broadcast(pair_table(rows.sparkSession, pairs))
     rows = rows.select("*", key_hash(OBSERVATION_KEY))
     older = rows.withColumnRenamed("snapshot_date", "previous_date").join(calendar, "previous_date")
     newer = rows.withColumnRenamed("snapshot_date", "revision_date")

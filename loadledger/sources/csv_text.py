@@ -46,7 +46,8 @@ def parse_csv(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFra
     the header. Blank lines are skipped and not counted.
     """
     about_file = [name for name in files.columns if name != "content"]
-    content = F.ltrim(F.col("content"), F.lit(_BYTE_ORDER_MARK))
+    content = F.col("content")
+    content = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     padding = F.lit(f" \t\r{_BYTE_ORDER_MARK}")
     header = F.transform(_cells(F.get("lines", 0)), lambda cell: F.lower(F.btrim(_text(cell), padding)))
 
