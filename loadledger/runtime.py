@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import loadledger
+from loadledger.sources.folders import Folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 1_000_000
@@ -81,8 +82,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path under the shared folder that nothing has used before. It is removed when the application ends."""
+    parent = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    Folders(spark, parent).create_temporary(parent)
+    return f"{parent}/{label}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -42,6 +42,13 @@ class Folders:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def create_temporary(self, folder: str) -> None:
+        """Create a new folder that goes, with all it then holds, when the application ends."""
+        if self.exists(folder):
+            raise FileExistsError(f"{folder} is already there")
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+
     def create_atomically(self, path: str, text: str) -> None:
         """Create a small file that readers see whole or not at all. Fails if it is already there."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
