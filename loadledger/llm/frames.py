@@ -12,6 +12,7 @@ from loadledger.runtime import scratch_folder, ship_code
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_GROUP_BYTES = 16 << 20
 _HOT_KEYS = 20_000
 _ROWS_PER_SALT = 128
@@ -49,7 +50,7 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", text_column: str
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package, which executors need not have installed."""
     ship_code()
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: function(batches), schema)
 
 
 def column_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
@@ -59,10 +60,17 @@ def column_function(function: Callable[[pa.Array], pa.Array], result_type: str)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Nothing will read the shuffles behind the table again, so Spark is told to free their files at once.
+    """
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    path, cleans_up = scratch_folder(spark, label), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleans_up)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -71,15 +79,17 @@ def broadcast_if_few(stored_ids: DataFrame, max_rows: int = _BROADCAST_IDS) -> D
     return F.broadcast(stored_ids) if stored_ids.count() <= max_rows else stored_ids.hint("merge")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Join each of ``rows`` to the one row of ``table`` that has its ``key``, however many rows share a key.
 
     The rows of the most frequent keys are salted by ``spread_by``, and their table rows are copied to every salt.
     The list of these keys has a fixed length, so it can be broadcast, and no key beyond it can hold more than a
-    20,000th of the rows. ``rows`` is read twice.
+    20,000th of the rows. ``rows`` is read twice, unless ``counts`` already gives each key's ``count``.
     """
     salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(2 * shuffle_partitions(rows.sparkSession)))
-    frequent = rows.groupBy(key).count().filter(F.col("count") > _ROWS_PER_SALT)
+    frequent = (rows.groupBy(key).count() if counts is None else counts).filter(F.col("count") > _ROWS_PER_SALT)
     hot = F.broadcast(frequent.orderBy(F.desc("count"), key).limit(_HOT_KEYS).select(key, salts.alias("_salts")))
 
     salts = F.coalesce("_salts", F.lit(1))

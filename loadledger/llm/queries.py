@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from loadledger.llm.exact_dedup import mark_exact_duplicates
 from loadledger.llm.frames import stored
+from loadledger.llm.language_model import fit_language_model, score_documents
+from loadledger.llm.near_dedup import mark_near_duplicates
 from loadledger.llm.packing import pack_documents
-from loadledger.llm.tables import read_table, read_texts
+from loadledger.llm.substring_dedup import remove_repeated_passages
+from loadledger.llm.tables import in_fold, read_table, read_texts
 from loadledger.llm.warc import assemble_captures, read_warc, resolve_revisits, write_warc
 from loadledger.runtime import scratch_folder
 
@@ -42,6 +45,32 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a language model that learned from six documents in seven."""
+    docs, held_out = read_texts(spark, data_dir, "documents"), in_fold(7, 2)
+    model = fit_language_model(docs.filter(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_documents(model, docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, judged by pairs of words."""
+    return mark_near_duplicates(read_texts(spark, data_dir, "documents"), shingle_words=2)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document an earlier one already holds, and a digest of what remains."""
+    return remove_repeated_passages(read_texts(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one of its exact copies that stays."""
     marked = mark_exact_duplicates(read_table(spark, data_dir, "documents"))
