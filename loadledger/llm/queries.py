@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadledger.llm.decontamination import mark_contaminated
 from loadledger.llm.exact_dedup import mark_exact_duplicates
 from loadledger.llm.frames import stored
+from loadledger.llm.html_extraction import extract_main_text
 from loadledger.llm.language_model import fit_language_model, score_documents
 from loadledger.llm.near_dedup import mark_near_duplicates
 from loadledger.llm.packing import pack_documents
+from loadledger.llm.pii import find_personal_data
+from loadledger.llm.pii_labelers import BASE_KINDS
+from loadledger.llm.quality import KEEP_SCORE, fit_quality_model, quality_score
 from loadledger.llm.substring_dedup import remove_repeated_passages
-from loadledger.llm.tables import in_fold, read_table, read_texts
+from loadledger.llm.tables import in_fold, is_quality_test, read_table, read_texts, training_labels
 from loadledger.llm.warc import assemble_captures, read_warc, resolve_revisits, write_warc
 from loadledger.runtime import scratch_folder
 
@@ -75,3 +80,41 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one of its exact copies that stays."""
     marked = mark_exact_duplicates(read_table(spark, data_dir, "documents"))
     return marked.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, and the counts and a digest of those that the base patterns find."""
+    base = F.filter("spans", lambda span: span.is_base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_texts(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and the decision that follows from it."""
+    model = fit_quality_model(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    docs = read_texts(spark, data_dir, "documents")
+    scored = docs.select("doc_id", is_quality_test().alias("held_out"), quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes a benchmark item, and where."""
+    return mark_contaminated(read_texts(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -28,3 +28,13 @@ def read_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def in_fold(folds: int, fold: int) -> Column:
     """True for one document in ``folds``. The choice depends on the id alone, so it never changes as data is added."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def is_quality_test() -> Column:
+    """True for the documents whose labels the quality classifier never sees."""
+    return in_fold(5, 0)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the quality classifier may learn from."""
+    return read_table(spark, data_dir, "labels").filter(~is_quality_test())

@@ -74,3 +74,30 @@ def least_edits(pattern, text):
         for diagonal, upper, found in zip(above, above[1:], text):
             row.append(min(diagonal + (found != wanted), upper + 1, row[-1] + 1))
     return min(row)
+
+
+def passes_luhn(digits):
+    return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
+
+
+def base_spans(text):
+    """``(kind, start, end)`` by start and then by kind, from the patterns in their plainest form."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    checks = {
+        "email": lambda value, digits: True,
+        "ip": lambda value, digits: all(float(part) <= 255 for part in value.split(".")),
+        "card": lambda value, digits: 14 <= len(digits) <= 19 and passes_luhn(digits),
+        "phone": lambda value, digits: 10 <= len(digits) <= 15,
+    }
+    spans = [
+        (kind, *found.span())
+        for kind, pattern in patterns.items()
+        for found in re.finditer(pattern, text or "")
+        if checks[kind](found[0], re.sub("[^0-9]", "", found[0]))
+    ]
+    return sorted(spans, key=lambda span: span[1])
