@@ -11,6 +11,8 @@ from loadledger.functions.columns import ColumnOrName, as_column
 
 # The report's calendar levels and the unit that each truncates to. Weeks run from Monday to Sunday.
 TIME_GROUPS = {"Daily": None, "Weekly": "week", "Monthly": "month", "Yearly": "year"}
+# Stands in for the latest day of a table that has no rows; any day would give the same empty result.
+ANY_DAY = date(2000, 1, 1)
 
 
 def day_literal(day: date | None) -> Column:

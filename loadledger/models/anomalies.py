@@ -31,10 +31,13 @@ def _local_level(logs: np.ndarray) -> np.ndarray:
 
 
 def _expect(days: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Weekday and season by least squares on logarithms, and a running median for the level they leave."""
+    """Weekday and season by least squares on logarithms, and a running median for the level they leave.
+
+    A series too short for that is expected at its plain median.
+    """
     positive = values > 0
     if positive.sum() < _MIN_VALUES:
-        return np.full(len(days), np.nan)
+        return np.full(len(days), np.median(values) or np.nan)
     terms, logs = seasonal_terms(days), np.log(values[positive])
     distance = np.abs(logs - _local_level(logs))
     ordinary = distance <= np.quantile(distance, 0.98)
@@ -76,8 +79,8 @@ def anomaly_scores(series: DataFrame, key: str = "respondent", fault_score: floa
 
     ``expected`` comes from the series' own weekday, season and level. ``peer_swing`` is the median
     relative swing of its peers that day. ``score`` is the remaining swing in robust standard deviations,
-    and ``is_fault`` tells whether it is beyond ``fault_score``. A series too short to learn from has no
-    scores and no faults.
+    and ``is_fault`` tells whether it is beyond ``fault_score``. A series too short to learn from is
+    judged against its median. If that is 0, no swing can be measured, and both are null.
     """
     columns = f"periods array<int>, values array<double>, expected array<double>, {VECTOR_COLUMNS}"
     fitted = checkpointed(per_series(series, key, _fit, columns))
@@ -91,5 +94,5 @@ def anomaly_scores(series: DataFrame, key: str = "respondent", fault_score: floa
         .withColumn("is_peer", F.col("peer") != F.col(key))
         .groupBy(key)
         .applyInArrow(lambda circle: _score(circle, key), scores)
-        .withColumn("is_fault", F.coalesce(F.abs("score") > fault_score, F.lit(False)))
+        .withColumn("is_fault", F.abs("score") > fault_score)
     )

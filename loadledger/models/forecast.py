@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import finite_or_null
+from loadledger.functions.dates import ANY_DAY
 from loadledger.operators.analytics import with_weekday_factor
 from loadledger.operators.series import date_bounds, finite_values
 
 HORIZON_DAYS = 14
 # A series is active if it has this many values in this many days up to the cutoff.
 _ACTIVE_VALUES, _ACTIVE_DAYS = 28, 56
-_LEARNING_DAYS = 182
 # A recent swing, mostly weather, fades by this factor per day ahead.
 _SWING_DECAY = 0.8
 
@@ -22,11 +22,11 @@ _SWING_DECAY = 0.8
 def forecast(series: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS, key: str = "respondent") -> DataFrame:
     """A ``forecast`` for each active series and each of the ``horizon_days`` after ``cutoff``.
 
-    Nothing after the cutoff is read. The level starts at that of the last few days and settles to that
-    of the last two weeks; medians keep spikes and zeros out of it.
+    The weekday factors are learned from all rows up to the cutoff, and nothing later is read. The level starts at that
+    of the last few days and settles to that of the last two weeks; medians keep spikes and zeros out of it.
     """
     age = F.datediff(F.lit(cutoff), "period")
-    history = finite_values(series).filter(F.col("period").between(cutoff - timedelta(_LEARNING_DAYS - 1), cutoff))
+    history = finite_values(series).filter(F.col("period") <= cutoff)
     factor = F.when(F.col("weekday_factor") > 0, F.col("weekday_factor")).otherwise(1.0)
 
     def level(days: int) -> Column:
@@ -58,6 +58,6 @@ def forecast(series: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS,
 def backtest(series: DataFrame, horizon_days: int = HORIZON_DAYS, key: str = "respondent") -> DataFrame:
     """Hold out the table's last ``horizon_days`` and put each :func:`forecast` beside the ``actual`` value."""
     known = finite_values(series)
-    cutoff = (date_bounds(known).first()["max_date"] or date.today()) - timedelta(horizon_days)
+    cutoff = (date_bounds(known).first()["max_date"] or ANY_DAY) - timedelta(horizon_days)
     held_out = known.filter(F.col("period") > cutoff).select(key, "period", F.col("value").alias("actual"))
     return forecast(series, cutoff, horizon_days, key).join(held_out, [key, "period"], "left")

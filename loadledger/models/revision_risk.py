@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import key_digest, sum_or_zero
+from loadledger.functions.dates import ANY_DAY
 from loadledger.operators.history import compared_readings, varies_over_readings
 from loadledger.runtime import broadcast_if_small, checkpointed
 from loadledger.schemas import LOOKBACK_DAYS, OBSERVATION_KEY
@@ -68,5 +69,5 @@ def revision_probabilities(snapshots: DataFrame, cutoff: date) -> DataFrame:
 
 def backtest(snapshots: DataFrame, hold_out_days: int = HOLD_OUT_DAYS) -> DataFrame:
     """:func:`revision_probabilities` with the cutoff ``hold_out_days`` before the latest snapshot."""
-    latest = snapshots.agg(F.max("snapshot_date")).first()[0] or date.today()
+    latest = snapshots.agg(F.max("snapshot_date")).first()[0] or ANY_DAY
     return revision_probabilities(snapshots, latest - timedelta(hold_out_days))

@@ -77,8 +77,7 @@ def nearest_peers(vectors: DataFrame, key: str, peers: int = PEERS, block_size:
     count = max(vectors.count(), 1)
     blocks = math.ceil(count / block_size)
 
-    # With a single block every order holds the same series, so one order is already exact.
-    codes = vectors.select(key, F.posexplode("codes" if blocks > 1 else F.slice("codes", 1, 1)).alias("order", "code"))
+    codes = vectors.select(key, F.posexplode("codes").alias("order", "code"))
     block = F.expr(f"(row_number - 1) * {blocks} DIV {count}").alias("block")
     members = with_row_number(codes, ["order", "code", key]).select(key, block)
     candidates = (

@@ -48,6 +48,8 @@ def cluster_weekly_shapes(series: DataFrame, key: str = "respondent", clusters:
         model = KMeans(k=possible, seed=seed, initSteps=4, maxIter=200, tol=1e-9, predictionCol="cluster").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
             break
+    else:
+        raise RuntimeError(f"k-means left one of {possible} clusters empty from each of {len(_SEEDS)} starts")
 
     members = model.transform(points)
     centre = F.array(*(F.avg(F.col("profile")[day]) for day in _WEEKDAYS))

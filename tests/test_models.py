@@ -237,3 +237,16 @@ def test_faults_are_flagged_but_a_swing_that_peers_share_is_not(spark):
     scores = anomalies.anomaly_scores(frame(spark, "respondent_series", rows))
     assert scores.count() == len(rows) - 1
     assert set(rows_of(scores.filter("is_fault"), "respondent", "period")) == faults
+
+
+def test_a_short_series_is_judged_against_its_median_unless_that_is_zero(spark):
+    rows = series_rows("short", [100, 104, 98, 1000, 101]) + series_rows("zero", [0, 0, 5])
+    verdicts = rows_of(anomalies.anomaly_scores(frame(spark, "respondent_series", rows)), "respondent", "period", "is_fault")
+    assert [is_fault for *_, is_fault in verdicts] == [False, False, False, True, False, None, None, None]
+
+
+def test_forecast_learns_weekdays_from_all_of_the_history(spark):
+    # No recent week is whole, so only the weeks of more than a year ago show that Sundays are at half.
+    values = [14, 14, 14, 14, 14, 14, 7] * 8 + [14, 14, 14, 14, 14, 14, ...] * 60
+    week = forecast.forecast(frame(spark, "respondent_series", series_rows("A", values)), day(len(values)), 7)
+    assert [value for _, value in rows_of(week, "period", "forecast")] == pytest.approx([14] * 6 + [7])
