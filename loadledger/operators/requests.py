@@ -6,7 +6,8 @@ means all. Requests and series both grow, so they are never paired blindly:
 * Requests with equal filters share one *selection*, which is answered once.
 * A series is packed into one *block* per month. A selection meets only the blocks of its own names and
   months, and looks at single days only in the months that its range cuts.
-* For key figures and trends, a selection of all names reads the daily totals instead of the series.
+* For key figures and trends, a selection of all names reads the daily totals instead of the series. To rank all
+  names, it reads one row of monthly totals per name and opens only its first and last month.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import array_literal, key_digest
+from loadledger.functions.columns import array_literal, key_digest, once
 from loadledger.functions.dates import TIME_GROUPS, bucket_start_by_row, day_literal, day_of_month_bit, month_start
 from loadledger.operators.ranking import with_position
 from loadledger.operators.report import daily_totals, key_figure_columns, market_share_within, peak_candidate
@@ -26,6 +27,8 @@ from loadledger.schemas import TOP_N
 
 # A selection of all names meets a month's blocks in separate slices of about this many names.
 _NAMES_PER_SLICE = 500
+# An answer can have a row per calendar day, so few of the requests that share it are enough for one task.
+_REQUESTS_PER_SHARE = 50
 
 
 def _with_selection(requests: DataFrame, series: DataFrame, key: str, *settings: str) -> DataFrame:
@@ -105,13 +108,21 @@ def _listed_blocks(selections: DataFrame, blocks: DataFrame) -> DataFrame:
     return _cut_to_range(salted_join(members, blocks, ["name", "month_start"]))
 
 
-def _unlisted_blocks(selections: DataFrame, blocks: DataFrame, slices: int) -> DataFrame:
-    """The blocks of the selections that take all names."""
+def _unlisted_totals(selections: DataFrame, blocks: DataFrame, slices: int) -> DataFrame:
+    """For the selections that take all names, up to three parts of each name's ``total``: two ends and the middle."""
     every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
-    wanted = _by_month(selections.filter(F.col("names").isNull())).withColumn("slice", every_slice)
+    ends = F.array_distinct(F.array(F.trunc("first_day", "month"), F.trunc("last_day", "month")))
+    wanted = selections.filter(F.col("names").isNull()).drop("names", "months").withColumn("slice", every_slice)
     # A key that could be null would bring a filter of its own, and with it a second shuffle of the blocks.
     sliced = blocks.withColumn("slice", F.coalesce(F.pmod(F.hash("name"), F.lit(slices)), F.lit(0)))
-    return _cut_to_range(wanted.join(sliced.hint("merge"), ["slice", "month_start"])).drop("slice")
+    at_ends = wanted.withColumn("month_start", F.explode(ends)).join(sliced.hint("merge"), ["slice", "month_start"])
+
+    monthly = sliced.groupBy("slice", "name").agg(F.collect_list(F.struct("month_start", "total")).alias("months"))
+    inside = F.filter("months", lambda month: month["month_start"].between(ends[0] + 1, F.array_max(ends) - 1))
+    middles = wanted.join(monthly.hint("merge"), "slice").withColumn("totals", once(inside["total"]))
+    middle = F.aggregate(F.sort_array("totals"), F.lit(0.0), lambda total, more: total + more)
+    parts = middles.filter(F.size("totals") > 0).select("selection", "name", middle.alias("total"))
+    return parts.unionByName(_cut_to_range(at_ends).select(*parts.columns))
 
 
 def _unlisted_days(selections: DataFrame, per_day: DataFrame) -> DataFrame:
@@ -124,12 +135,14 @@ def _unlisted_days(selections: DataFrame, per_day: DataFrame) -> DataFrame:
 def _name_totals(filters: DataFrame, series: DataFrame, key: str) -> DataFrame:
     selections, blocks = _selections(filters), _blocks(series, key)
     slices = series.agg(F.approx_count_distinct(key)).first()[0] // _NAMES_PER_SLICE + 1
-    met = _listed_blocks(selections, blocks).unionByName(_unlisted_blocks(selections, blocks, slices))
+    unlisted = _unlisted_totals(selections, blocks, slices)
+    met = _listed_blocks(selections, blocks).select(*unlisted.columns).unionByName(unlisted)
     return met.groupBy("selection", "name").agg(F.sum("total").alias("total"))
 
 
 def _per_request(filters: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
-    return filters.select("request_id", "selection").join(answers, "selection", how).drop("selection")
+    asking = filters.select("request_id", "selection")
+    return salted_join(asking, answers, ["selection"], _REQUESTS_PER_SHARE, how).drop("selection")
 
 
 def _daily_figures(series: DataFrame) -> DataFrame:

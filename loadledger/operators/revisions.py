@@ -9,16 +9,16 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import array_literal, same_key
-from loadledger.operators.rows import repeat_rows
+from loadledger.functions.columns import array_literal
+from loadledger.operators.rows import stack_incoming
 from loadledger.operators.series import finite_values
-from loadledger.operators.skew import KEY_HASH, candidate_rows, key_hash
-from loadledger.runtime import checkpointed
+from loadledger.operators.skew import KEY_HASH, candidate_rows, join_every_pair, key_hash
+from loadledger.runtime import broadcast_if_small, checkpointed
 from loadledger.schemas import OBSERVATION_KEY
 
 SnapshotPair = tuple[date, date]
 
-_ROW = ("snapshot_date", *OBSERVATION_KEY, "value", "note")
+_SIDES = ("old", "new")
 
 
 def neighbouring_pairs(snapshot_dates: Iterable[date]) -> list[SnapshotPair]:
@@ -39,46 +39,58 @@ def previous_snapshot(snapshots: DataFrame, as_of: date) -> DataFrame:
     return snapshots.filter(F.col("snapshot_date") == day)
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    """Identical rows as one with their ``count``, so that a flood of copies joins as a single row."""
-    return rows.groupBy(*_ROW).count()
+def _comparable(snapshots: DataFrame, *more: str) -> DataFrame:
+    """The rows that can match. A map cannot be grouped, so ``extras``, where there are any, travel as JSON."""
+    extras = [F.to_json("extras").alias("extras")] if "extras" in snapshots.columns else []
+    return finite_values(snapshots).select("snapshot_date", *OBSERVATION_KEY, "value", "note", *extras, *more)
 
 
-def _matches(rows: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
-    """The matches between the counted rows of paired snapshots, with the ``copies`` each stands for."""
+def _varying(rows: DataFrame) -> DataFrame:
+    """Most keys never change, so they are set aside before the join."""
+    return checkpointed(
+        candidate_rows(rows, OBSERVATION_KEY, lambda key: F.min("value").over(key) != F.max("value").over(key))
+    )
+
+
+def _matches(rows: DataFrame, pairs: Sequence[SnapshotPair], keep: Column) -> DataFrame:
+    """The matches between comparable rows of paired snapshots, as far as ``keep`` holds for them."""
+    fields = [name for name in rows.columns if name not in ("snapshot_date", *OBSERVATION_KEY)]
+    key = F.struct("revision_date", *OBSERVATION_KEY).alias("key")
+    old, new = ([F.col(name).alias(f"{name}_{side}") for name in fields] for side in _SIDES)
     calendar = F.broadcast(pair_table(rows.sparkSession, pairs))
-    rows = rows.select("*", key_hash(OBSERVATION_KEY))
     older = rows.withColumnRenamed("snapshot_date", "previous_date").join(calendar, "previous_date")
     newer = rows.withColumnRenamed("snapshot_date", "revision_date")
-    condition = same_key("old", "new", [KEY_HASH, "revision_date", *OBSERVATION_KEY])
-    return (
-        older.alias("old")
-        .join(newer.alias("new").hint("merge"), condition)
-        .select(
-            "old.revision_date",
-            "old.previous_date",
-            *(f"new.{name}" for name in OBSERVATION_KEY),
-            *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("value", "note") for side in ("old", "new")),
-            (F.col("old.count") * F.col("new.count")).alias("copies"),
-        )
+    matches = join_every_pair(older.select(key, "previous_date", *old), newer.select(key, *new), "key", keep).select(
+        "key.revision_date",
+        "previous_date",
+        *(f"key.{name}" for name in OBSERVATION_KEY),
+        *(f"{name}_{side}" for name in fields for side in _SIDES),
     )
+    extras = [f"extras_{side}" for side in _SIDES if "extras" in fields]
+    return matches.withColumns({name: F.from_json(name, "map<string,string>") for name in extras})
 
 
 def match_snapshots(snapshots: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
     """Rows that both snapshots of a pair have under one key, side by side as ``_old`` and ``_new``.
 
-    All types count and null matches null. A row without a finite value matches nothing, and a key that
-    a snapshot repeats matches in every combination.
+    These are ``value``, ``note`` and, if the snapshots have them, ``extras``. All types count and null matches null.
+    A row without a finite value matches nothing, and a key that a snapshot repeats matches in every combination.
     """
-    return repeat_rows(_matches(_counted(finite_values(snapshots)), pairs), "copies")
+    return _matches(_comparable(snapshots), pairs, F.lit(True))
 
 
 def detect_revisions(snapshots: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
-    """The rows of :func:`match_snapshots` whose values differ by any amount.
+    """The rows of :func:`match_snapshots` whose values differ by any amount."""
+    return _matches(_varying(_comparable(snapshots)), pairs, F.col("value_old") != F.col("value_new"))
+
+
+def added_revisions(stored: DataFrame, incoming: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
+    """The revisions that ``incoming`` rows add to those among the ``stored`` ones.
 
-    Most keys never change, so they are set aside before the join.
+    Of the stored rows, only those with an incoming key are shuffled.
     """
-    rows = finite_values(snapshots).select(*_ROW)
-    varying = candidate_rows(rows, OBSERVATION_KEY, lambda key: F.min("value").over(key) != F.max("value").over(key))
-    matches = _matches(checkpointed(_counted(varying)), pairs)
-    return repeat_rows(matches.filter(F.col("value_old") != F.col("value_new")), "copies")
+    keys = broadcast_if_small(finite_values(incoming).select(key_hash(OBSERVATION_KEY)))
+    related = stored.select("*", key_hash(OBSERVATION_KEY)).join(keys, KEY_HASH, "left_semi")
+    rows = _varying(_comparable(stack_incoming(related, incoming), "is_incoming"))
+    is_added = (F.col("value_old") != F.col("value_new")) & (F.col("is_incoming_old") | F.col("is_incoming_new"))
+    return _matches(rows, pairs, is_added).drop("is_incoming_old", "is_incoming_new")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import ColumnOrName
+from loadledger.runtime import task_count
 
 _REPEATS_PER_ROW = 10_000
 
@@ -39,7 +40,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     share = F.least(F.col(times) - F.col("_done"), F.lit(_REPEATS_PER_ROW)).cast("int")
     return (
         rows.withColumn("_done", done)
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_done")
+        .repartition(task_count(rows.sparkSession), *rows.columns, "_done")
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), share)))
         .drop(times, "_done", "_copy")
     )

@@ -13,12 +13,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadledger.runtime import broadcast_if_small
+from loadledger.operators.rows import repeat_rows
+from loadledger.runtime import broadcast_if_small, checkpointed, task_count
 
 KEY_HASH = "_key_hash"
 
 _BUCKETS = 4096
 _FLOOD_ROWS = 10_000
+_TILE_ROWS = 200
 
 
 def split_flooded(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -60,19 +62,68 @@ def candidate_rows(rows: DataFrame, key: Sequence[str], is_candidate: Callable[[
     return candidates if flooded is None else candidates.unionByName(flooded)
 
 
-def salted_join(many: DataFrame, one: DataFrame, key: Sequence[str], flood_rows: int = _FLOOD_ROWS) -> DataFrame:
-    """Join each row of ``many`` to the row of ``one`` that has its ``key``.
+def _join_in_all_tasks(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    # Adaptive execution sizes tasks by their input, and would gather a join that fans out into one.
+    left, right = (rows.repartition(task_count(rows.sparkSession), *key) for rows in (left, right))
+    return left.join(right.hint("merge"), list(key), how)
 
-    A flooded key's rows are dealt out in shares of about ``flood_rows``, and its one row is copied to
+
+def salted_join(
+    many: DataFrame, few: DataFrame, key: Sequence[str], flood_rows: int = _FLOOD_ROWS, how: str = "inner"
+) -> DataFrame:
+    """Join each row of ``many`` to the rows of ``few`` that have its ``key``; their number per key is bounded.
+
+    A flooded key's rows are dealt out in shares of about ``flood_rows``, and its few rows are copied to
     each share.
     """
-    cores = many.sparkSession.sparkContext.defaultParallelism
-    shares = F.least(F.ceil(F.count("*") / flood_rows), F.lit(cores)).alias("_shares")
+    shares = F.least(F.ceil(F.count("*") / flood_rows), F.lit(task_count(many.sparkSession))).alias("_shares")
     flooded = many.groupBy(*key).agg(shares).filter(F.col("_shares") > 1)
     if flooded.isEmpty():
-        return many.join(one.hint("merge"), list(key))
+        return many.join(few.hint("merge"), list(key), how)
 
     flooded, shares = broadcast_if_small(flooded), F.coalesce("_shares", F.lit(1))
     dealt = many.join(flooded, list(key), "left").withColumn("_salt", F.pmod(F.xxhash64(*many.columns), shares))
-    copied = one.join(flooded, list(key), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(copied.hint("merge"), [*key, "_salt"]).drop("_salt", "_shares")
+    copied = few.join(flooded, list(key), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return _join_in_all_tasks(dealt.drop("_shares"), copied.drop("_shares"), [*key, "_salt"], how).drop("_salt")
+
+
+def _join_in_tiles(left: DataFrame, right: DataFrame, key: str, keep: Column) -> DataFrame:
+    """Fold identical rows, cut each key's pairs into a grid of tiles for different tasks, and unfold what is kept."""
+    sides = [checkpointed(rows.groupBy(*rows.columns).count()) for rows in (left, right)]
+    strips = F.least(F.ceil(F.count("*") / _TILE_ROWS), F.lit(task_count(left.sparkSession)))
+    across, down = (rows.groupBy(KEY_HASH).agg(strips.alias(f"_strips{n}")) for n, rows in enumerate(sides))
+    grid = broadcast_if_small(across.join(down, KEY_HASH))
+
+    def tiled(own: int, other: int) -> DataFrame:
+        return (
+            sides[own]
+            .join(grid, KEY_HASH)
+            .withColumn(f"_strip{own}", F.pmod(F.xxhash64(*sides[own].columns), F.col(f"_strips{own}")))
+            .withColumn(f"_strip{other}", F.explode(F.sequence(F.lit(0), F.col(f"_strips{other}") - 1)))
+            .withColumnRenamed("count", f"_copies{own}")
+            .drop("_strips0", "_strips1")
+        )
+
+    pairs = _join_in_all_tasks(tiled(0, 1), tiled(1, 0), [KEY_HASH, "_strip0", "_strip1", key]).filter(keep)
+    counted = pairs.withColumn("_copies", F.col("_copies0") * F.col("_copies1"))
+    return repeat_rows(counted.drop("_strip0", "_strip1", "_copies0", "_copies1"), "_copies")
+
+
+def join_every_pair(left: DataFrame, right: DataFrame, key: str, keep: Column) -> DataFrame:
+    """The inner join on column ``key``, filtered by ``keep``, where a key may have any number of rows on both sides.
+
+    Ordinary keys take a plain join. The pairs of a crowded key are shared out, and none is left out.
+    """
+    sides = [rows.select("*", key_hash([key])) for rows in (left, right)]
+
+    def plain_join(one: DataFrame, other: DataFrame) -> DataFrame:
+        return one.join(other.hint("merge"), [KEY_HASH, key]).filter(keep)
+
+    sizes = sides[0].select(KEY_HASH).union(sides[1].select(KEY_HASH)).groupBy(KEY_HASH).count()
+    crowded = sizes.filter(F.col("count") > _TILE_ROWS).select(KEY_HASH)
+    if crowded.isEmpty():
+        return plain_join(*sides).drop(KEY_HASH)
+    crowded = broadcast_if_small(crowded)
+    ordinary = plain_join(*(rows.join(crowded, KEY_HASH, "left_anti") for rows in sides))
+    tiled = _join_in_tiles(*(rows.join(crowded, KEY_HASH, "left_semi") for rows in sides), key, keep)
+    return ordinary.unionByName(tiled).drop(KEY_HASH)

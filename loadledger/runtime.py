@@ -113,6 +113,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to deal work to when its input size says nothing about its cost."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the scan of a few small files out to all cores. A larger scan is parallel as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

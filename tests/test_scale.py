@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadledger.jobs.series import adopt_series
-from loadledger.operators import ranking, revisions
+from loadledger.operators import ranking, requests, revisions
 from loadledger.operators.rows import repeat_rows
 from loadledger.operators.series import within_dates
 from loadledger.operators.skew import salted_join, split_flooded
@@ -16,7 +16,7 @@ from loadledger.runtime import broadcast_if_small
 from loadledger.schemas import OBSERVATION_KEY
 from loadledger.sources.tables import read_both_series, read_table
 from tests.awkward_tables import awkward_tables
-from tests.builders import day, frame, observation, rows_of, write_tables
+from tests.builders import day, frame, observation, rows_of, series_rows, write_tables
 from tests.comparison import assert_matches_sql
 
 
@@ -130,6 +130,34 @@ def test_a_popular_join_key_is_spread_over_tasks_and_loses_no_rows(many_partitio
     assert len(tasks) > 1
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def rows_per_task(result):
+    return [count for _, count in result.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+
+
+def test_equal_requests_are_answered_by_many_tasks(no_broadcast):
+    asked = frame(no_broadcast, "report_requests", [(n, None, None, None, None, "Daily") for n in range(2000)])
+    series = frame(no_broadcast, "respondent_series", series_rows("A", range(300)))
+    counts = rows_per_task(requests.trends_per_request(asked, series))
+    assert sum(counts) == 2000 * 300 and max(counts) < sum(counts) / 5
+
+
+def test_all_pairs_of_a_key_with_many_values_come_from_many_tasks(no_broadcast, monkeypatch):
+    # Every pair stands for one row here. Skipping the unfolding shows the tasks of the join itself.
+    monkeypatch.setattr("loadledger.operators.skew.repeat_rows", lambda rows, times: rows.drop(times))
+    rows = [observation(snapshot, 1, value + snapshot / 4) for snapshot in (1, 2) for value in range(1500)]
+    rows += [observation(1, 1, 5, "calm"), observation(2, 1, 6, "calm")]
+    counts = rows_per_task(revisions.detect_revisions(frame(no_broadcast, "raw_snapshots", rows), [(day(1), day(2))]))
+    assert sum(counts) == 1500 * 1500 + 1 and max(counts) < sum(counts) / 5
+
+
 @pytest.mark.parametrize("name", ["job_demand_report", "monthly_market_share", "job_clean_series", "upsert_series"])
 def test_results_do_not_depend_on_partitions_row_order_or_session_settings(many_partitions, tmp_path, name):
     many_partitions.conf.set("spark.sql.adaptive.enabled", "false")
