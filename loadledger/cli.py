@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loadledger.functions.dates import TIME_GROUPS
-from loadledger.jobs import archive, audit, backfill, clean, daily, fetch, lifecycle, report, series
+from loadledger.jobs import archive, audit, backfill, clean, daily, fetch, lifecycle, publish, report, series
+from loadledger.jobs.series_files import read_series_folder, update_series_files
 from loadledger.operators.demand import series_as_of
+from loadledger.operators.series import of_kind
 from loadledger.plans.catalog import all_queries
-from loadledger.runtime import build_session, local_session
+from loadledger.runtime import build_session, checkpointed, local_session
 from loadledger.schemas import KINDS, LOOKBACK_DAYS, OUTLIER_SIGMAS, TOP_N
 from loadledger.sources.outputs import save
+from loadledger.sources.paging import as_responses
 from loadledger.sources.series_export import export_series
 from loadledger.sources.store import Store
-from loadledger.sources.tables import read_as, read_both_series, stream_as
+from loadledger.sources.tables import read_as, read_both_series, read_landed, stream_as
 from loadledger.sources.text_files import read_csv_folder
 from loadledger.sources.web import Endpoint
 from loadledger.streaming import responses as response_streams
@@ -56,13 +59,15 @@ _OPTIONS = {
     "snapshots": {"help": "Parquet table of snapshot rows; by default the store's own, imported ones included"},
     "series": {"help": "Parquet table of (<kind>, period, value); give this or --store"},
     "files": {"help": "folder of CSV files, or a table <name>.parquet of (file_path, content)"},
+    "newer-files": {"nargs": "+", "default": [], "help": "further archives, oldest first"},
+    "folder": {"help": "working folder of series files <kind>/<name>.csv"},
     "requests": {"help": "Parquet table of report requests"},
     "input": {"help": "folder in which Parquet files arrive"},
     "run-date": {**_DAY, "help": "the run's day; today by default"},
-    "run-dates": {**_DAY, "nargs": "+", "help": "the runs to ingest; all that have landed by default"},
+    "run-dates": {**_DAY, "nargs": "+", "help": "the runs to work on; all by default"},
     "first-day": _DAY,
     "last-day": _DAY,
-    "snapshot-date": {**_DAY, "help": "audit only this snapshot"},
+    "snapshot-date": {**_DAY, "help": "only this snapshot; all by default"},
     "as-of": {**_DAY, "help": "let the history replace daily runs up to this date"},
     "dates": {**_DAY, "nargs": "+"},
     "lookback-days": {"type": int, "default": LOOKBACK_DAYS},
@@ -75,6 +80,7 @@ _OPTIONS = {
     "top-n": {"type": int, "default": TOP_N},
     "job": {"choices": list(_STREAMS)},
     "interval": {"help": "keep running with a batch every interval, such as '5 minutes'"},
+    "paged": {"action": "store_true", "help": "responses arrive page by page, as the fetch commands land them"},
     "files-per-batch": {"type": int},
     "name": {"choices": list(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
@@ -101,6 +107,8 @@ def _files(spark: SparkSession, path: str, table: str) -> DataFrame:
 def _snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.snapshots:
         return read_as(spark, args.snapshots, "raw_snapshots")
+    if not args.store:
+        raise SystemExit("Give --snapshots or --store")
     return Store.existing(spark, args.store).read_snapshots()
 
 
@@ -125,11 +133,13 @@ def _fetch_holes(spark: SparkSession, args: Namespace) -> None:
     fetch.fetch_holes(_feeds(spark, args), endpoint, Store.existing(spark, args.store), args.history)
 
 
-@_command("daily", "store responses", "run-dates")
+@_command("daily", "store responses", "run-dates folder")
 def _daily(spark: SparkSession, args: Namespace) -> None:
-    """Turn landed responses into snapshots, a revision log and both series."""
-    store, responses = Store(spark, args.store), read_as(spark, args.responses, "daily_responses")
+    """Turn landed responses into snapshots, a revision log and both series, and keep a folder of series files current."""
+    store, responses = Store(spark, args.store), read_landed(spark, args.responses, "daily_responses")
     daily.run_daily_ingest(store, responses, args.run_dates)
+    if args.folder:
+        update_series_files(store.snapshots.read(), args.folder, args.run_dates)
     store.rejected_responses.read(args.run_dates).groupBy("status").count().show()
     daily.quarantine_records(store, responses, args.run_dates).groupBy("reason").count().show()
 
@@ -137,7 +147,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 @_command("backfill", "store history first-day last-day", "as-of")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load landed history into both series and record the days that did not load."""
-    store, history = Store(spark, args.store), read_as(spark, args.history, "backfill_responses")
+    store, history = Store(spark, args.store), read_landed(spark, args.history, "backfill_responses")
     backfill.run_backfill(store, history, args.first_day, args.last_day, args.as_of)
     store.backfill_holes.read().groupBy("status").count().show()
 
@@ -145,8 +155,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 @_command("bootstrap", "store history responses output")
 def _bootstrap(spark: SparkSession, args: Namespace) -> None:
     """Run the history load and every daily run, then write weekly demand per series."""
-    history = read_as(spark, args.history, "backfill_responses")
-    responses = read_as(spark, args.responses, "daily_responses")
+    history = read_landed(spark, args.history, "backfill_responses")
+    responses = read_landed(spark, args.responses, "daily_responses")
     save(lifecycle.bootstrap_then_daily(Store(spark, args.store), history, responses), args.output, "weekly_demand")
 
 
@@ -156,10 +166,11 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     series.adopt_series(Store(spark, args.store), read_both_series(spark, args.data))
 
 
-@_command("import-series", "store files")
+@_command("import-series", "store files", "newer-files")
 def _import_series(spark: SparkSession, args: Namespace) -> None:
-    """Start a store from CSV files timezone/<name>.csv and respondent/<name>.csv."""
-    _summarise(archive.adopt_series_files(Store(spark, args.store), _files(spark, args.files, "series_files")))
+    """Start a store from CSV files timezone/<name>.csv and respondent/<name>.csv, or from an export."""
+    archives = (_files(spark, path, "series_files") for path in (args.files, *args.newer_files))
+    _summarise(archive.adopt_series_files(Store(spark, args.store), *archives))
 
 
 @_command("import-snapshots", "store files")
@@ -186,6 +197,24 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     print(f"revisions: {log.count()}")
 
 
+@_command("publish-revisions", "store output", "run-dates")
+def _publish_revisions(spark: SparkSession, args: Namespace) -> None:
+    """Write the revision log as dated CSV files, with every source field old and new."""
+    print(f"revisions: {publish.publish_revisions(Store.existing(spark, args.store), args.output, args.run_dates).count()}")
+
+
+@_command("publish-snapshots", "output", "store snapshots snapshot-date")
+def _publish_snapshots(spark: SparkSession, args: Namespace) -> None:
+    """Write the snapshots as dated CSV files."""
+    publish.publish_snapshots(_snapshots(spark, args), args.output, args.snapshot_date)
+
+
+@_command("update-files", "folder", "store snapshots run-dates")
+def _update_files(spark: SparkSession, args: Namespace) -> None:
+    """Merge the runs' confirmed demand into a folder of series files."""
+    update_series_files(_snapshots(spark, args), args.folder, args.run_dates)
+
+
 @_command("versions", "store", "snapshots")
 def _versions(spark: SparkSession, args: Namespace) -> None:
     """Compact the snapshots into a versioned history of every observation."""
@@ -217,10 +246,16 @@ def _clean_snapshots(spark: SparkSession, args: Namespace) -> None:
     cleaned.log.groupBy("issue", "action").count().show()
 
 
-@_command("report", "store", "output first-day last-day timezones respondents time-group top-n")
+@_command("report", "", "store folder output first-day last-day timezones respondents time-group top-n")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Show the demand report for one set of filters, and write its sections if asked to."""
-    tables = (table.read() for table in Store.existing(spark, args.store).series.values())
+    if bool(args.store) == bool(args.folder):
+        raise SystemExit("report needs either --store or --folder")
+    if args.folder:
+        both = checkpointed(read_series_folder(spark, args.folder))
+        tables = (of_kind(both, kind) for kind in KINDS)
+    else:
+        tables = (table.read() for table in Store.existing(spark, args.store).series.values())
     filters = args.first_day, args.last_day, args.timezones, args.respondents
     sections = report.run_demand_report(*tables, *filters, args.time_group, args.top_n)
     for name, rows in (sections.save(args.output) if args.output else sections)._asdict().items():
@@ -256,11 +291,14 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-@_command("stream", "job input store", "interval files-per-batch")
+@_command("stream", "job input store", "interval files-per-batch paged")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream until its backlog is done, or for good."""
     table, start = _STREAMS[args.job]
-    arriving = stream_as(spark, args.input, table, args.files_per_batch)
+    if args.paged and table != "daily_responses":
+        raise SystemExit(f"Stream {args.job} reads snapshots, not pages")
+    arriving = stream_as(spark, args.input, "source_pages" if args.paged else table, args.files_per_batch)
+    arriving = as_responses(arriving, "run_date") if args.paged else arriving
     start(arriving, Store(spark, args.store), args.interval).awaitTermination()
 
 

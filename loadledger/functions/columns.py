@@ -33,6 +33,12 @@ def is_one_of(text: Column, words: Iterable[str]) -> Column:
     return F.find_in_set(text, F.lit(",".join(words))) > 0
 
 
+def last_entry(fields: ColumnOrName, name: str) -> Column:
+    """A map's value for ``name``. Parsed JSON may repeat a name, and then the last counts, as it does for a struct."""
+    from_end = F.array_position(F.reverse(F.map_keys(fields)), name).cast("int")
+    return F.get(F.map_values(fields), F.size(fields) - from_end)
+
+
 def once(costly: Column) -> Column:
     """Evaluate an expression once per row.
 

@@ -1,4 +1,7 @@
-"""What the path of an archived CSV file says about its rows. Any other path gives null."""
+"""What the path of a CSV file says about its rows. Any other path gives null.
+
+A series lies in ``<kind>/<name>.csv`` or, encoded, in ``series/kind=<kind>/shard=<number>/name=<encoded name>/``.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +11,14 @@ from pyspark.sql import functions as F
 from loadledger.functions.columns import ColumnOrName
 from loadledger.functions.parsing import parse_day
 
-# Archive layouts: <any folder>/raw_<yyyy-MM-dd>.csv and <kind>/<name>.csv.
+FOLDER_NAME_LENGTH = 200
+# Fills the folder levels that a short name does not need. Encoding never leaves an "@".
+UNUSED_LEVEL = "@"
+
 _SNAPSHOT_FILE = r"(?:^|/)raw_(\d{4}-\d{2}-\d{2})\.csv\z"
-_SERIES_FILE = r"^(timezone|respondent)/([^/]+\.csv)\z"
+_SERIES_FILE = r"^(timezone|respondent)/([^/]+)\.csv\z"
+_ENCODED_FILE = r"(?:^|/)kind=(timezone|respondent)/shard=\d+((?:/name\d*=[^/]*)+)/[^/]+\.csv\z"
+_FILE_NAME_BYTES = 255
 
 
 def _group(path: ColumnOrName, pattern: str, index: int) -> Column:
@@ -22,11 +30,35 @@ def snapshot_file_date(path: ColumnOrName) -> Column:
     return parse_day(_group(path, _SNAPSHOT_FILE, 1))
 
 
+def encoded_name(name: Column) -> Column:
+    """Any name as plain ASCII: URL-encoded with ``~`` for ``%``, and tagged with a hash that tells cases apart."""
+    escaped = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
+    return F.concat(F.translate(escaped, "%", "~"), F.lit("."), F.substring(F.md5(name), 1, 8))
+
+
+def _decoded_name(path: ColumnOrName) -> Column:
+    tagged = F.regexp_replace(_group(path, _ENCODED_FILE, 2), rf"/name\d*=|{UNUSED_LEVEL}", "")
+    return F.url_decode(F.translate(F.regexp_replace(tagged, r"\.\w+\z", ""), "~", "%"))
+
+
 def series_file_kind(path: ColumnOrName) -> Column:
     """``timezone`` or ``respondent``: the folder of a series file."""
-    return _group(path, _SERIES_FILE, 1)
+    return F.coalesce(_group(path, _SERIES_FILE, 1), _group(path, _ENCODED_FILE, 1))
+
+
+def exact_series_name(path: ColumnOrName) -> Column:
+    """A series file's name without its last ``.csv``. Only the encoded layout is decoded."""
+    return F.coalesce(_group(path, _SERIES_FILE, 2), _decoded_name(path))
 
 
 def series_file_name(path: ColumnOrName) -> Column:
-    """A series file's name without any ``.csv`` in it. Nothing is decoded or trimmed."""
-    return F.replace(_group(path, _SERIES_FILE, 2), F.lit(".csv"))
+    """Like :func:`exact_series_name`, but an archive's ``A.csv.csv`` is series ``A``: every ``.csv`` goes."""
+    return F.coalesce(F.replace(_group(path, _SERIES_FILE, 2), F.lit(".csv")), _decoded_name(path))
+
+
+def series_file_path(kind: Column, name: Column) -> Column:
+    """Where a new series goes: under its own name if both readings give that name back, else under the encoded one."""
+    is_plain = F.octet_length(name).between(1, _FILE_NAME_BYTES - len(".csv")) & ~name.rlike(r"[/\x00]|\.csv")
+    levels = F.regexp_replace(encoded_name(name), f".{{1,{FOLDER_NAME_LENGTH}}}", "/name=$0")
+    encoded = F.concat(F.lit("series/kind="), kind, F.lit("/shard=0"), levels, F.lit("/series.csv"))
+    return F.when(is_plain, F.concat(kind, F.lit("/"), name, F.lit(".csv"))).otherwise(encoded)

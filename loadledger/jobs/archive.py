@@ -8,9 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.functions.file_names import snapshot_file_date
 from loadledger.jobs.series import adopt_series
 from loadledger.operators.report import with_report_names
-from loadledger.operators.rows import keep_latest
+from loadledger.operators.rows import distinct_days, keep_latest, stack
 from loadledger.operators.series import of_kind, stack_kinds
 from loadledger.runtime import cached, in_parallel
 from loadledger.schemas import KINDS
@@ -30,15 +31,16 @@ class Imported(NamedTuple):
 
 
 def import_snapshot_files(store: Store, files: DataFrame) -> Imported:
-    """Import CSV snapshots into the store's ``archived_snapshots``. A rerun replaces the dates it brings.
+    """Import CSV snapshots into the store's ``archived_snapshots``. A file replaces only its own earlier rows.
 
     Lines whose period is no date are quarantined. A value that is no number becomes null.
     """
-    reports = f"{store.root}/snapshot_import"
+    reports, dates = f"{store.root}/snapshot_import", distinct_days(files, snapshot_file_date("file_path"))
+    others = store.archived_snapshots.read(dates).join(files.select("file_path"), "file_path", "left_anti")
     with cached(snapshot_lines(files)) as lines:
         _, quarantined, skipped = in_parallel(
             store.spark,
-            lambda: store.archived_snapshots.replace(lines.filter(~F.col("bad_period"))),
+            lambda: store.archived_snapshots.replace(stack(others, lines.filter(~F.col("bad_period"))), dates),
             lambda: save(lines.filter("bad_period").select(*_LINE), reports, "quarantined_lines", "json"),
             lambda: save(skipped_snapshot_files(files), reports, "skipped_files", "json"),
         )
@@ -51,7 +53,7 @@ def import_series_files(files: DataFrame, output: str) -> Imported:
     Lines without a valid period are quarantined. Repeated periods stay, told apart by ``line_number``.
     """
     with cached(series_lines(files)) as lines:
-        dated = lines.dropna(subset="period").select("kind", "name", "period", "value", "file_path", "line_number")
+        dated = lines.dropna(subset="period").drop("line", "bad_period", "bad_value")
         quarantined, skipped, *tables = in_parallel(
             files.sparkSession,
             lambda: save(lines.filter(F.isnull("period")).select(*_LINE), output, "quarantined_lines", "json"),
@@ -61,8 +63,9 @@ def import_series_files(files: DataFrame, output: str) -> Imported:
     return Imported(stack_kinds(dict(zip(KINDS, tables))), quarantined, skipped)
 
 
-def adopt_series_files(store: Store, files: DataFrame) -> Imported:
-    """Start a store from a series archive. Where a file repeats a period, its last line counts."""
+def adopt_series_files(store: Store, *archives: DataFrame) -> Imported:
+    """Start a store from series archives or exports, oldest first. Where a period repeats, its last line counts."""
+    files = stack(*(archive.withColumn("archive", F.lit(number)) for number, archive in enumerate(archives)))
     imported = import_series_files(files, f"{store.root}/series_import")
-    adopt_series(store, keep_latest(imported.rows, ["kind", "name", "period"], ["file_path", "line_number"]))
+    adopt_series(store, keep_latest(imported.rows, ["kind", "name", "period"], ["archive", "file_path", "line_number"]))
     return imported

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.dates import day_literal, month_start
-from loadledger.jobs.series import BACKFILL, upsert_sums
+from loadledger.jobs.series import upsert_sums
 from loadledger.operators.demand import daily_sums_by_kind
 from loadledger.operators.rows import stack
 from loadledger.runtime import cached, in_parallel
+from loadledger.schemas import BACKFILL
 from loadledger.sources.responses import day_status, last_good, observations, parse_responses
 from loadledger.sources.store import Store
 

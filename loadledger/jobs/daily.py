@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.jobs.audit import refresh_revisions
-from loadledger.jobs.series import SNAPSHOT, upsert_sums
-from loadledger.operators.demand import current_series_by_kind
+from loadledger.jobs.series import upsert_runs
 from loadledger.runtime import cached, in_parallel
-from loadledger.sources.responses import GOOD, faulty_records, last_good, not_good, parse_responses, snapshot_rows
+from loadledger.schemas import GOOD
+from loadledger.sources.responses import faulty_records, last_good, not_good, parse_responses, snapshot_rows
 from loadledger.sources.store import Store
 
 
@@ -46,12 +46,11 @@ def quarantine_records(store: Store, responses: DataFrame, run_dates: Sequence[d
 def run_daily_ingest(store: Store, responses: DataFrame, run_dates: Sequence[date] | None = None) -> DataFrame:
     """Ingest one run or a backlog of runs in a single pass, and return both series as stored.
 
-    Every step replaces what it wrote before, so the job can be stopped anywhere and started again.
+    Every step replaces what it wrote before, so the job can be stopped anywhere and started again, and a rerun with
+    new answers ends in the same tables as if they had been there the first time.
     """
+    ingested = set(store.snapshots.partitions())
     dates = build_snapshots(store, responses, run_dates)
-    in_parallel(
-        store.spark,
-        lambda: refresh_revisions(store, dates),
-        lambda: upsert_sums(store, current_series_by_kind(store.snapshots.read(dates)), SNAPSHOT),
-    )
+    reruns = sorted(ingested.intersection(dates))
+    in_parallel(store.spark, lambda: refresh_revisions(store, dates), lambda: upsert_runs(store, dates, reruns))
     return store.read_series()

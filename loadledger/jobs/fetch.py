@@ -2,36 +2,44 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from loadledger.runtime import checkpointed
 from loadledger.schemas import LOOKBACK_DAYS
 from loadledger.sources.store import Store
 from loadledger.sources.web import Endpoint, fetch, history_requests, recent_requests, requests_for
 
 
-def land(requests: DataFrame, endpoint: Endpoint, day_column: str, landing: str) -> None:
-    """Send ``requests`` and add the responses to the Parquet folder ``landing``.
+def land(requests: DataFrame, endpoint: Endpoint, landing: str) -> None:
+    """Send ``requests`` and add their pages to the Parquet folder ``landing``.
 
-    Landing again does no harm: ingest takes only the last good response of a feed and day.
+    Requests go out in waves that are each committed, so a failed task repeats few of them and a stopped job keeps
+    what it has. Landing again does no harm: ingest takes only the last good answer of a feed and day.
     """
-    fetch(requests, endpoint, day_column).write.parquet(landing, mode="append")
+    requests = checkpointed(requests)
+    waves = math.ceil(requests.count() / (endpoint.connections * endpoint.requests_per_task))
+    for wave in range(waves):
+        in_wave = F.pmod(F.xxhash64("feed_id", "end_date"), F.lit(waves)) == wave
+        fetch(requests.filter(in_wave), endpoint).write.parquet(landing, mode="append")
 
 
 def fetch_recent(
     feeds: DataFrame, endpoint: Endpoint, run_date: date, landing: str, lookback_days: int = LOOKBACK_DAYS
 ) -> None:
     """Land the daily run's responses: ``run_date`` and the days before it, which may have been revised."""
-    land(recent_requests(feeds, run_date, lookback_days), endpoint, "run_date", landing)
+    land(recent_requests(feeds, run_date, lookback_days), endpoint, landing)
 
 
 def fetch_history(feeds: DataFrame, endpoint: Endpoint, first_day: date, last_day: date, landing: str) -> None:
-    """Land one response per feed and day of an inclusive range."""
-    land(history_requests(feeds, first_day, last_day), endpoint, "request_date", landing)
+    """Land one answer per feed and day of an inclusive range."""
+    land(history_requests(feeds, first_day, last_day), endpoint, landing)
 
 
 def fetch_holes(feeds: DataFrame, endpoint: Endpoint, store: Store, landing: str) -> None:
-    """Land a new response for each feed's day that the store's history load could not load."""
+    """Land a new answer for each feed's day that the store's history load could not load."""
     holes = store.backfill_holes.read().join(feeds, "feed_id")
-    land(requests_for(holes, "request_date"), endpoint, "request_date", landing)
+    land(requests_for(holes, "request_date"), endpoint, landing)

@@ -15,23 +15,21 @@ from loadledger.functions.dates import month_start
 from loadledger.operators.demand import current_series_by_kind
 from loadledger.operators.rows import distinct_days, stack
 from loadledger.operators.series import date_bounds, of_kind
-from loadledger.operators.upsert import merge_series
+from loadledger.operators.upsert import is_from_runs, merge_series, withdraw_runs
 from loadledger.runtime import checkpointed, in_parallel
-from loadledger.schemas import KINDS
+from loadledger.schemas import ADOPTED, KINDS, SNAPSHOT
 from loadledger.sources.store import Store
 from loadledger.sources.versioned import StreamBatch, VersionedTable
 
-# Where a stored value came from.
-ADOPTED, BACKFILL, SNAPSHOT = "adopted", "backfill", "snapshot"
-
 RETENTION_DAYS = 365
 
 
 class Incoming(NamedTuple):
-    """Daily sums that are ready to be merged, and the months that they touch."""
+    """Daily sums that are ready to be merged, the months that they touch, and the daily runs that they replace."""
 
     rows: DataFrame
     months: list[date]
+    replaced_runs: Sequence[date] = ()
 
     @classmethod
     def of(cls, sums: DataFrame, source: str) -> Incoming:
@@ -46,14 +44,14 @@ def merge_into(table: VersionedTable, incoming: Incoming, key: str, batch: Strea
     The sums of a stream ``batch`` may be parts of a snapshot; each batch is applied exactly once.
     """
     if incoming.months:
-        merged = merge_series(table.read(incoming.months), incoming.rows, key, in_pieces=batch is not None)
-        table.replace(merged.select("*", month_start()), batch=batch)
-
+        stored = table.read(incoming.months)
+        if incoming.replaced_runs:
+            stored = withdraw_runs(stored, incoming.replaced_runs)
+        merged = merge_series(stored, incoming.rows, key, in_pieces=batch is not None)
+        table.replace(merged.select("*", month_start()), incoming.months, batch)
 
-def upsert_sums(store: Store, sums: DataFrame, source: str, batch: StreamBatch | None = None) -> Incoming:
-    """Merge ``(kind, name, period, value, snapshot_date)`` rows into both series."""
-    incoming = Incoming.of(sums, source)
 
+def _merge_into_both(store: Store, incoming: Incoming, batch: StreamBatch | None = None) -> Incoming:
     def merge(kind: str) -> None:
         merge_into(store.series[kind], incoming._replace(rows=of_kind(incoming.rows, kind)), kind, batch)
 
@@ -61,6 +59,31 @@ def upsert_sums(store: Store, sums: DataFrame, source: str, batch: StreamBatch |
     return incoming
 
 
+def upsert_sums(store: Store, sums: DataFrame, source: str, batch: StreamBatch | None = None) -> Incoming:
+    """Merge ``(kind, name, period, value, snapshot_date)`` rows into both series."""
+    return _merge_into_both(store, Incoming.of(sums, source), batch)
+
+
+def upsert_runs(store: Store, run_dates: Sequence[date], reruns: Sequence[date]) -> None:
+    """Merge the stored snapshots of ``run_dates`` into both series. Those of ``reruns`` replace earlier snapshots.
+
+    A sum that a rerun no longer states is taken back. In its place comes the sum of the latest other snapshot, or else
+    the adopted or backfilled value, or else no row.
+    """
+    incoming = Incoming.of(current_series_by_kind(store.snapshots.read(run_dates)), SNAPSHOT)
+    if reruns:
+        day = ["kind", "name", "period"]
+        restated = incoming.rows.select(*day, F.col("snapshot_date").alias("restated_on"))
+        earlier = store.read_series().filter(is_from_runs(reruns)).join(restated, day, "left")
+        stale = checkpointed(earlier.filter("restated_on IS NULL OR restated_on < snapshot_date").select(day))
+        if periods := distinct_days(stale, "period"):
+            others = current_series_by_kind(store.snapshots.read().filter(F.col("period").isin(periods)))
+            sums = stack(incoming.rows.join(stale, day, "left_anti"), others.join(stale, day, "left_semi"))
+            months = sorted({*incoming.months, *(period.replace(day=1) for period in periods)})
+            incoming = Incoming(checkpointed(sums).withColumn("source", F.lit(SNAPSHOT)), months, reruns)
+    _merge_into_both(store, incoming)
+
+
 def adopt_series(store: Store, series: DataFrame, kinds: Sequence[str] = KINDS) -> None:
     """Start a store from ``(kind, name, period, value)`` series that were kept elsewhere.
 
@@ -85,7 +108,8 @@ def upsert_snapshots(store: Store, snapshots: DataFrame) -> DataFrame:
     touched = F.array_contains(array_literal(incoming.months, "date"), F.col("month_start"))
     merged = merge_series(before.filter(touched), incoming.rows, "kind", "name")
     # Merging with no rows needs no join, so the rest of the history is not shuffled.
-    return merged.unionByName(merge_series(before.filter(~touched), incoming.rows.limit(0), "kind", "name"))
+    untouched = merge_series(before.filter(~touched), incoming.rows.limit(0), "kind", "name")
+    return merged.unionByName(untouched).drop("fallback")
 
 
 def apply_retention(store: Store, kind: str = "respondent", days: int = RETENTION_DAYS) -> DataFrame:

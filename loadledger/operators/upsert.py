@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.schemas import SERIES_ENTRY, SNAPSHOT
+
 _ENTRY = ("value", "snapshot_date", "source")
 
 
@@ -15,19 +20,27 @@ def merge_series(stored: DataFrame, incoming: DataFrame, *key: str, in_pieces: b
     The later snapshot wins, an undated row is older than any snapshot, and the incoming row wins a tie.
     Nothing is deleted, so merging again or in another order ends in the same values.
 
+    Where a daily run's sum stands, ``fallback`` keeps the best entry from any other source, for :func:`withdraw_runs`.
+
     With ``in_pieces``, a source delivers its snapshots in several parts, and a sum from the same
     source and snapshot as the stored one is added to it.
     """
     old, new = F.col("old"), F.col("new")
+    if "fallback" not in stored.columns:
+        stored = stored.withColumn("fallback", F.lit(None).cast(f"struct<{SERIES_ENTRY}>"))
+
+    def side(rows: DataFrame, label: str, *more: str) -> DataFrame:
+        return rows.select(*key, "period", F.struct(*_ENTRY).alias(label), *more)
 
-    def side(rows: DataFrame, label: str) -> DataFrame:
-        return rows.select(*key, "period", F.struct(*_ENTRY).alias(label))
+    def is_not_older_than(entry: Column) -> Column:
+        return F.coalesce(new["snapshot_date"] >= entry["snapshot_date"], entry["snapshot_date"].isNull())
 
     def winning(field: str) -> Column:
         return F.when(wins, new[field]).otherwise(old[field]).alias(field)
 
-    not_older = F.coalesce(new["snapshot_date"] >= old["snapshot_date"], old["snapshot_date"].isNull())
-    wins = new.isNotNull() & not_older
+    wins = new.isNotNull() & is_not_older_than(old)
+    other = F.when(old["source"] != SNAPSHOT, old).otherwise(F.col("fallback"))
+    other = F.when((new["source"] != SNAPSHOT) & is_not_older_than(other), new).otherwise(other)
     value = winning("value")
     if in_pieces:
         continues = (new["snapshot_date"] == old["snapshot_date"]) & (new["source"] == old["source"])
@@ -39,7 +52,7 @@ def merge_series(stored: DataFrame, incoming: DataFrame, *key: str, in_pieces: b
         .otherwise("updated")
     )
     return (
-        side(stored, "old")
+        side(stored, "old", "fallback")
         .join(side(incoming, "new"), [*key, "period"], "full")
         .select(
             *key,
@@ -48,6 +61,20 @@ def merge_series(stored: DataFrame, incoming: DataFrame, *key: str, in_pieces: b
             old["value"].alias("value_before"),
             winning("snapshot_date"),
             winning("source"),
+            F.when(winning("source") == SNAPSHOT, other).alias("fallback"),
             action.alias("action"),
         )
     )
+
+
+def is_from_runs(run_dates: Collection[date]) -> Column:
+    """True for the stored rows whose value is the sum of one of these daily runs."""
+    return (F.col("source") == SNAPSHOT) & F.col("snapshot_date").isin(list(run_dates))
+
+
+def withdraw_runs(stored: DataFrame, run_dates: Collection[date]) -> DataFrame:
+    """A stored series without the sums of some daily runs: each gives way to its ``fallback``, or to no row."""
+    is_withdrawn = is_from_runs(run_dates)
+    restored = {field: F.when(is_withdrawn, F.col("fallback")[field]).otherwise(F.col(field)) for field in _ENTRY}
+    restored["fallback"] = F.when(~is_withdrawn, F.col("fallback"))
+    return stored.filter(~is_withdrawn | F.col("fallback").isNotNull()).withColumns(restored)

@@ -117,6 +117,38 @@ def winning_responses(table: str, day: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY feed_id, {day} ORDER BY fetched_at DESC, response_id DESC) = 1)"""
 
 
+def judged_pages(pages: str = "source_pages") -> str:
+    """Each distinct page with its ``records`` and ``status``."""
+    return f"""(
+        WITH parsed AS (
+            SELECT *, len([p FOR p IN [r ->> 'period' FOR r IN records] IF p IS NOT NULL AND {day_of("p")} IS NULL]) > 0
+                      AS has_bad_period
+            FROM {parsed_responses(f"(SELECT DISTINCT * FROM {pages})")}),
+        answers AS (
+            SELECT *, (SELECT max(o.fetched_at) FROM parsed o
+                       WHERE (o.feed_id, o.start_date, o.end_date) = (p.feed_id, p.start_date, p.end_date)
+                         AND o.page_number = 1 AND o.records IS NOT NULL AND o.fetched_at <= p.fetched_at) AS began
+            FROM parsed p WHERE records IS NOT NULL),
+        latest AS (
+            SELECT * FROM answers QUALIFY 1 = row_number() OVER (
+                PARTITION BY feed_id, start_date, end_date, began, page_number ORDER BY fetched_at DESC, page_id DESC)),
+        needed AS (
+            SELECT *, min(page_number) FILTER (len(records) < row_cap)
+                      OVER (PARTITION BY feed_id, start_date, end_date, began) AS last_page
+            FROM latest QUALIFY last_page IS NULL OR page_number <= last_page),
+        passes AS (
+            SELECT feed_id, start_date, end_date, began, list(page_id) AS page_ids,
+                   CASE WHEN count(*) IS DISTINCT FROM max(last_page) THEN 'capped'
+                        WHEN bool_or(has_bad_period) THEN 'bad_period'
+                        WHEN sum(len(records)) = 0 THEN 'empty' ELSE 'good' END AS verdict
+            FROM needed GROUP BY feed_id, start_date, end_date, began),
+        standing AS (
+            SELECT * FROM passes QUALIFY verdict <> 'good' OR 1 = row_number() OVER (
+                PARTITION BY feed_id, end_date, verdict ORDER BY began DESC, start_date DESC))
+        SELECT parsed.*, if(records IS NULL, 'failed', coalesce(verdict, 'superseded')) AS status
+        FROM parsed LEFT JOIN (SELECT unnest(page_ids) AS page_id, verdict FROM standing) s USING (page_id))"""
+
+
 def records_of(responses: str) -> str:
     """One row per record of ``responses``, with its fields as text and typed."""
     return f"""(

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.jobs import archive
+from loadledger.jobs.audit import refresh_revisions
 from loadledger.jobs.backfill import run_backfill
 from loadledger.jobs.daily import build_snapshots, quarantine_records, run_daily_ingest
 from loadledger.jobs.lifecycle import bootstrap_then_daily
-from loadledger.jobs.series import BACKFILL, adopt_series, apply_retention, upsert_snapshots
+from loadledger.jobs.publish import publish_revisions, publish_snapshots
+from loadledger.jobs.series import adopt_series, apply_retention, upsert_snapshots
+from loadledger.jobs.series_files import unpack_series_files, update_series_files
 from loadledger.operators import demand
+from loadledger.operators.rows import stack
 from loadledger.runtime import scratch_folder
+from loadledger.schemas import BACKFILL
+from loadledger.sources.paging import as_responses
 from loadledger.sources.responses import day_status, parse_responses
 from loadledger.sources.series_export import export_series, read_exported_series
 from loadledger.sources.store import Store
-from loadledger.sources.tables import read_both_series, read_table
+from loadledger.sources.tables import DAY_COLUMNS, read_both_series, read_table
 
 # The first and last day of the history load.
 HISTORY_RANGE = (date(2024, 1, 1), date(2024, 12, 31))
@@ -50,6 +56,51 @@ def job_bootstrap_then_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_then_daily(Store.scratch(spark), history, daily)
 
 
+def job_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both series from the answers that landed page by page: single days as history, longer ranges as daily runs."""
+    pages, span = read_table(spark, data_dir, "source_pages"), F.datediff("end_date", "start_date")
+    store, history = Store.scratch(spark), as_responses(pages.filter(span == 0), "request_date")
+    bootstrap_then_daily(store, history, as_responses(pages.filter(span > 0), "run_date"))
+    return store.read_series().select(*_SERIES)
+
+
+def fetch_source_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the fetch has landed: every distinct response and page, judged by its own row cap. Nothing is sent."""
+    landed = {table: read_table(spark, data_dir, table).withColumn("day", F.col(day)) for table, day in DAY_COLUMNS.items()}
+    landed["source_pages"] = as_responses(read_table(spark, data_dir, "source_pages"), "day")
+    parsed = stack(*(parse_responses(rows).withColumn("landed_in", F.lit(table)) for table, rows in landed.items()))
+    page_number, records = F.coalesce("page_number", F.lit(1)).alias("page_number"), F.array_size("records")
+    about = ["landed_in", "response_id", "feed_id", "day", page_number, "row_cap", "http_status"]
+    return parsed.select(*about, "status", records.alias("records")).distinct()
+
+
+def job_adopt_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both series of a store that was started from the old CSV archive and the working folder."""
+    store = Store.scratch(spark)
+    archives = (read_table(spark, data_dir, table) for table in ("series_files", "current_series_files"))
+    archive.adopt_series_files(store, *archives)
+    return store.read_series().select(*_SERIES)
+
+
+def job_update_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The working folder of series files after every snapshot was merged into it."""
+    folder = scratch_folder(spark, "series")
+    unpack_series_files(read_table(spark, data_dir, "current_series_files"), folder)
+    return update_series_files(read_table(spark, data_dir, "raw_snapshots"), folder)
+
+
+def job_publish_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily runs' revisions, published as dated CSV files and read back."""
+    store = Store.scratch(spark)
+    refresh_revisions(store, build_snapshots(store, read_table(spark, data_dir, "daily_responses")))
+    return publish_revisions(store, scratch_folder(spark, "published")).drop("other_fields_old", "other_fields_new")
+
+
+def export_snapshots_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All snapshots, published as dated CSV files and read back."""
+    return publish_snapshots(read_table(spark, data_dir, "raw_snapshots"), scratch_folder(spark, "published"))
+
+
 def build_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed snapshots that the daily responses amount to, as stored."""
     store = Store.scratch(spark)

@@ -82,3 +82,70 @@ SERIES_RETENTION = """
 
 ROWS_ON_CONFIRMED_DAYS = f"""
     SELECT * EXCLUDE (note) FROM {sql.USABLE_ROWS} u SEMI JOIN {sql.CONFIRMED_ROWS} c USING (snapshot_date, period)"""
+
+
+def _landed(table: str, day: str) -> str:
+    return f"""
+        SELECT DISTINCT '{table}' AS landed_in, response_id, feed_id, {day} AS day, 1 AS page_number, row_cap, http_status,
+               CASE WHEN r.records IS NULL THEN 'failed' WHEN len(r.records) = 0 THEN 'empty'
+                    WHEN len(r.records) >= row_cap THEN 'capped' WHEN good THEN 'good' ELSE 'bad_period' END AS status,
+               len(r.records)::INT AS records
+        FROM {sql.parsed_responses(table)} r"""
+
+
+def _paged_rows(requests: str, snapshot_date: str) -> str:
+    good = f"(SELECT * FROM {sql.judged_pages(f'(FROM source_pages WHERE {requests})')} WHERE status = 'good')"
+    return f"SELECT {snapshot_date} AS snapshot_date, {sql.KEY}, value FROM {sql.records_of(good)}"
+
+
+def _series_lines(table: str) -> str:
+    return rf"""
+        SELECT file_path, line_number, split_part(file_path, '/', 1) AS kind, split_part(file_path, '/', 2) AS file_name,
+               {sql.day_of("period_text")} AS period, {sql.number_of("value_text")} AS value
+        FROM {sql.csv_lines(table, {"period": "'period'", "value": "'value'"})}
+        WHERE regexp_full_match(file_path, '(timezone|respondent)/[^/]+\.csv') AND period IS NOT NULL"""
+
+
+FETCH_SOURCE_DAYS = f"""
+    {_landed("daily_responses", "run_date")} UNION ALL {_landed("backfill_responses", "request_date")}
+    UNION ALL
+    SELECT 'source_pages', page_id, feed_id, end_date, page_number, row_cap, http_status, status, len(records)::INT
+    FROM {sql.judged_pages()}"""
+
+JOB_INGEST_PAGES = f"""
+    WITH loaded AS (
+        {_paged_rows("start_date = end_date", "DATE '0001-01-01'")}
+        UNION ALL {_paged_rows("start_date < end_date", "end_date")})
+    SELECT kind, name, period, value FROM {sql.latest_by_kind("loaded")}"""
+
+JOB_ADOPT_SERIES_FILES = f"""
+    SELECT kind, replace(file_name, '.csv', '') AS name, period, value
+    FROM (SELECT *, 0 AS archive FROM ({_series_lines("series_files")})
+          UNION ALL SELECT *, 1 FROM ({_series_lines("current_series_files")}))
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY kind, name, period ORDER BY archive DESC, file_path DESC, line_number DESC)"""
+
+JOB_UPDATE_SERIES_FILES = f"""
+    WITH stored AS (
+        SELECT kind, file_name[:-5] AS name, period, value FROM ({_series_lines("current_series_files")})
+        QUALIFY 1 = row_number() OVER (PARTITION BY file_path, period ORDER BY line_number DESC))
+    SELECT kind, name, period, coalesce(n.value, o.value) AS value,
+           CASE WHEN count(n.value) OVER (PARTITION BY kind, name) > 0
+                THEN (row_number() OVER (PARTITION BY kind, name ORDER BY period))::INT END AS line_number
+    FROM stored o FULL JOIN {sql.latest_by_kind()} n USING (kind, name, period)"""
+
+_TEXT_KEY = "nullif(respondent, '') AS respondent, nullif(timezone, '') AS timezone, nullif(type, '') AS type"
+_OLD_AND_NEW_FIELDS = ", ".join(
+    f"nullif(note_{side} ->> '{field}', '') AS {field.replace('-', '_')}_{side}"
+    for field in ("respondent-name", "value-units", "note")
+    for side in ("old", "new")
+)
+
+JOB_PUBLISH_REVISIONS = f"""
+    WITH loaded AS (
+        SELECT run_date AS snapshot_date, {sql.KEY}, value, record AS note
+        FROM {sql.records_of(sql.winning_responses("daily_responses", "run_date"))} WHERE value IS NOT NULL)
+    SELECT revision_date, previous_date, period, {_TEXT_KEY}, value_old, value_new, {_OLD_AND_NEW_FIELDS}
+    FROM {sql.matches("loaded")} WHERE value_old <> value_new"""
+
+EXPORT_SNAPSHOTS_CSV = f"SELECT snapshot_date, period, {_TEXT_KEY}, value, nullif(note, '') AS note FROM raw_snapshots"

@@ -13,7 +13,8 @@ from loadledger.sources.tables import read_table
 
 def job_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of every value that changed between neighbouring snapshots."""
-    return audit_revisions(Store.scratch(spark), read_table(spark, data_dir, "raw_snapshots"))
+    log = audit_revisions(Store.scratch(spark), read_table(spark, data_dir, "raw_snapshots"))
+    return log.drop("extras_old", "extras_new")
 
 
 def snapshot_diff_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from loadledger.functions.columns import sum_or_zero
 from loadledger.jobs.audit import refresh_revisions
 from loadledger.jobs.clean import run_clean_series
 from loadledger.jobs.daily import build_snapshots
-from loadledger.jobs.series import RETENTION_DAYS, SNAPSHOT, Incoming, adopt_series, merge_into
+from loadledger.jobs.series import RETENTION_DAYS, Incoming, adopt_series, merge_into
 from loadledger.operators import cleaning, demand, report, revisions, rows, series
 from loadledger.runtime import scratch_folder
-from loadledger.schemas import LOOKBACK_DAYS, OBSERVATION_KEY, TOP_N
+from loadledger.schemas import LOOKBACK_DAYS, OBSERVATION_KEY, SNAPSHOT, TOP_N
 from loadledger.sources import archives, responses
 from loadledger.sources.series_export import export_series, read_exported_series
 from loadledger.sources.store import Store
@@ -48,6 +48,12 @@ def _with_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[rev
 # Reading and typing
 
 
+def source_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed observations that the history load landed: for each feed and day, those of its last good response."""
+    good = responses.last_good(_parsed(spark, data_dir, "backfill_responses"), "request_date")
+    return responses.observations(good, "feed_id", "request_date")
+
+
 def source_recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every snapshot that lie in its run's fetch window."""
     return _snapshots(spark, data_dir).filter(dates.in_fetch_window("period", "snapshot_date", LOOKBACK_DAYS))
@@ -187,14 +193,14 @@ def sink_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision log that the daily runs write."""
     store = Store.scratch(spark)
     refresh_revisions(store, build_snapshots(store, read_table(spark, data_dir, "daily_responses")))
-    return store.revisions.read()
+    return store.revisions.read().drop("extras_old", "extras_new")
 
 
 def _upserted(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     store = Store.scratch(spark)
     adopt_series(store, read_both_series(spark, data_dir), [kind])
     merge_into(store.series[kind], Incoming.of(_current(spark, data_dir, kind), SNAPSHOT), kind)
-    return store.series[kind].read().drop("month_start")
+    return store.series[kind].read().drop("fallback", "month_start")
 
 
 def upsert_timezone_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,10 @@ def _trend(unit: str) -> str:
 
 # Reading and typing
 
+SOURCE_BY_DAY = f"""
+    SELECT feed_id, snapshot_date AS request_date, {sql.KEY}, value, note
+    FROM {sql.loaded_rows("backfill_responses", "request_date")}"""
+
 SOURCE_RECENT_WINDOW = "SELECT * FROM raw_snapshots WHERE snapshot_date - period BETWEEN 0 AND 2"
 
 SOURCE_JSON_ENVELOPE = f"""

@@ -27,7 +27,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision log, kept as snapshots arrive."""
     store = _drain(spark, data_dir, "raw_snapshots", snapshots.start_revision_log)
-    return store.revisions.read().drop("note_old", "note_new")
+    return store.revisions.read().drop("note_old", "note_new", "extras_old", "extras_new")
 
 
 def stream_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import once
@@ -53,9 +55,9 @@ def skipped_snapshot_files(files: DataFrame) -> DataFrame:
     return files.filter(snapshot_file_date("file_path").isNull()).select("file_path")
 
 
-def series_lines(files: DataFrame) -> DataFrame:
-    """Every data line of the files ``<kind>/<name>.csv``, typed, with the ``kind`` and ``name``."""
-    named = files.withColumns({"kind": series_file_kind("file_path"), "name": series_file_name("file_path")})
+def series_lines(files: DataFrame, name_of: Callable[[str], Column] = series_file_name) -> DataFrame:
+    """Every data line of the files ``<kind>/<name>.csv`` and of exported series, typed, with ``kind`` and ``name``."""
+    named = files.withColumns({"kind": series_file_kind("file_path"), "name": name_of("file_path")})
     return _typed(parse_csv(named.dropna(subset="kind"), SERIES_HEADERS))
 
 

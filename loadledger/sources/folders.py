@@ -13,7 +13,6 @@ class Folders:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -30,23 +29,20 @@ class Folders:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
-    def matching(self, folder: str, pattern: str) -> list[str]:
-        """The qualified paths directly inside ``folder`` whose names match a glob pattern."""
-        if not self.exists(folder):
-            return []
-        entries = self._system.listStatus(self._path(folder), self._glob(pattern))
-        return [entry.getPath().toString() for entry in entries]
-
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def create(self, folder: str) -> None:
+        """Create a folder unless it is there."""
+        self._system.mkdirs(self._path(folder))
+
     def create_temporary(self, folder: str) -> None:
         """Create a new folder that goes, with all it then holds, when the application ends."""
         if self.exists(folder):
             raise FileExistsError(f"{folder} is already there")
-        self._system.mkdirs(self._path(folder))
+        self.create(folder)
         self._system.deleteOnExit(self._path(folder))
 
     def create_atomically(self, path: str, text: str) -> None:

@@ -10,12 +10,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import is_one_of, once
+from loadledger.functions.columns import is_one_of, last_entry, once
 from loadledger.functions.parsing import is_bad_day, parse_decimal, require_day
 from loadledger.operators.rows import keep_latest
-from loadledger.schemas import OBSERVATION_KEY
+from loadledger.schemas import GOOD, OBSERVATION_KEY, SUPERSEDED
+from loadledger.sources.paging import is_paged, page_statuses
 
-GOOD = "good"
 ATTEMPT_ORDER = ("fetched_at", "response_id")
 RECORD_FIELDS = (*OBSERVATION_KEY, "value", "note")
 
@@ -23,59 +23,92 @@ RECORD_FIELDS = (*OBSERVATION_KEY, "value", "note")
 _KNOWN_FIELDS = "struct<" + ",".join(f"{field}:string" for field in RECORD_FIELDS) + ">"
 _ALL_FIELDS = "map<string,string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A JSON string that is a name, or the two quotes of one that is a value.
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NAME_OR_QUOTES = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
 
 
-def _data_array(element: str) -> Column:
-    """The body's ``response.data`` array, or null unless the whole body is JSON that has one."""
-    # Spark keeps what it read before a syntax error and ignores trailing text. A marker placed after
-    # the body is reached only if all of the body parsed.
-    framed = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
-    schema = f"body struct<response:struct<data:array<{element}>>>, complete boolean"
-    parsed = F.array(F.from_json(framed, schema, _STRICT_JSON))
-    return F.transform(parsed, lambda frame: F.when(frame["complete"], frame["body"]["response"]["data"]))[0]
+def _data_array(element: str, body: Column | str = "body") -> Column:
+    """The body's ``response.data`` array, or null unless the whole body is one JSON value that has one."""
+    # Spark keeps what it read before a syntax error and ignores trailing text. So the body is parsed as the first
+    # of two values. The second holds the body's own hash, which no text inside the body can forge.
+    framed = F.concat(F.lit("["), body, F.lit(',{"body_hash":'), F.xxhash64(body).cast("string"), F.lit("}]"))
+    schema = f"array<struct<response:struct<data:array<{element}>>,body_hash:bigint>>"
+
+    def data_of(frame: Column) -> Column:
+        is_whole = (F.size(frame) == 2) & (F.get(frame, 1)["body_hash"] == F.xxhash64(body))
+        return F.when(is_whole, F.get(frame, 0)["response"]["data"])
+
+    return F.transform(F.array(F.from_json(framed, schema, _STRICT_JSON)), data_of)[0]
+
+
+def record_count() -> Column:
+    """The length of the body's data array; null if there is no such array."""
+    return F.array_size(_data_array("string"))
+
+
+def _mixed_record_texts() -> Column:
+    """Each element of the data array as JSON text, where some may be no objects."""
+    # Spark hands a string element over without its quotes. With all strings emptied, those are the empty elements.
+    emptied = _data_array("string", F.regexp_replace("body", _NAME_OR_QUOTES, "$1$2$3"))
+
+    def requoted(text: Column, shape: Column) -> Column:
+        return F.when(shape == "", F.btrim(F.to_json(F.array(text)), F.lit("[]"))).otherwise(text)
+
+    return F.zip_with(_data_array("string"), emptied, requoted)
 
 
 def record_texts() -> Column:
     """Each element of the body's data array as JSON text; null if there is no such array."""
-    return _data_array("string")
+    has_only_objects = _data_array("struct<period:string>").isNotNull()
+    return F.when(has_only_objects, _data_array("string")).otherwise(_mixed_record_texts())
 
 
 def _records(element: str) -> Column:
     # An element that is no object spoils the one-step parse. It stands for a record without fields.
-    one_by_one = F.transform(record_texts(), lambda text: F.from_json(text, element))
+    one_by_one = F.transform(_mixed_record_texts(), lambda text: F.from_json(text, element))
     return F.coalesce(_data_array(element), one_by_one)
 
 
+def _field(record: Column, name: str, is_map: bool) -> Column:
+    return last_entry(record, name) if is_map else record[name]
+
+
 def parse_responses(responses: DataFrame, keep_extras: bool = False) -> DataFrame:
     """Add each response's ``records`` and ``status``.
 
     ``status`` is ``failed`` (no data array), ``empty``, ``capped`` (a full page, which may have lost
-    records), ``bad_period`` or ``good``. The HTTP status plays no part. ``body`` stays only on
-    responses that are not good. Undeclared record fields are skipped unless ``keep_extras`` is set.
+    records), ``bad_period`` or ``good``. The HTTP status plays no part. Pages are judged together with the
+    rest of their answer; see :func:`page_statuses`. ``body`` stays only on responses that are not good.
+    Undeclared record fields are skipped unless ``keep_extras`` is set, and of a repeated field the last counts.
     """
     count = F.array_size("records")
+    has_bad_period = F.exists("records", lambda record: is_bad_day(_field(record, "period", keep_extras)))
     status = (
         F.when(F.col("records").isNull(), "failed")
         .when(count == 0, "empty")
         .when(count >= F.col("row_cap"), "capped")
-        .when(F.exists("records", lambda record: is_bad_day(record["period"])), "bad_period")
+        .when(has_bad_period, "bad_period")
         .otherwise(GOOD)
     )
-    return (
-        responses.withColumn("records", once(_records(_ALL_FIELDS if keep_extras else _KNOWN_FIELDS)))
-        .withColumn("status", once(status))
-        .withColumn("body", F.when(F.col("status") != GOOD, F.col("body")))
-    )
+    records = once(_records(_ALL_FIELDS if keep_extras else _KNOWN_FIELDS))
+    parsed = responses.withColumn("records", records).withColumn("status", once(status))
+    if is_paged(responses):
+        statuses = page_statuses(parsed.withColumn("has_bad_period", has_bad_period))
+        parsed = keep_latest(responses, ["response_id"], ["fetched_at"]).join(statuses.hint("merge"), "response_id")
+        parsed = parsed.withColumn("records", records)
+    return parsed.withColumn("body", F.when(F.col("status") != GOOD, F.col("body")))
 
 
 def last_good(parsed: DataFrame, day_column: str) -> DataFrame:
-    """The response that counts for each feed and day: a good rerun replaces, a failed one does not."""
-    return keep_latest(parsed.filter(F.col("status") == GOOD), ["feed_id", day_column], ATTEMPT_ORDER)
+    """The response, or the pages, that count for each feed and day: a good rerun replaces, a failed one does not."""
+    good = parsed.filter(F.col("status") == GOOD)
+    return good if is_paged(parsed) else keep_latest(good, ["feed_id", day_column], ATTEMPT_ORDER)
 
 
 def not_good(parsed: DataFrame) -> DataFrame:
     """Every response that cannot be loaded, once, with its body and ``status``."""
-    return parsed.filter(F.col("status") != GOOD).drop("records").distinct()
+    return parsed.filter(~F.col("status").isin(GOOD, SUPERSEDED)).drop("records").distinct()
 
 
 def text_records(parsed: DataFrame, *keep: str | Column) -> DataFrame:
@@ -83,9 +116,9 @@ def text_records(parsed: DataFrame, *keep: str | Column) -> DataFrame:
 
     If the responses were parsed with ``keep_extras``, the undeclared fields follow as map ``extras``.
     """
-    record = F.col("record")
-    fields = {field: record[field] for field in RECORD_FIELDS}
-    if parsed.schema["records"].dataType.elementType.typeName() == "map":
+    record, is_map = F.col("record"), parsed.schema["records"].dataType.elementType.typeName() == "map"
+    fields = {field: _field(record, field, is_map) for field in RECORD_FIELDS}
+    if is_map:
         fields["extras"] = F.map_filter(record, lambda field, _: ~is_one_of(field, RECORD_FIELDS))
     return parsed.select(*keep, F.explode("records").alias("record")).withColumns(fields).drop("record")
 

@@ -17,34 +17,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import once
+from loadledger.functions.file_names import (
+    FOLDER_NAME_LENGTH,
+    UNUSED_LEVEL,
+    encoded_name,
+    exact_series_name,
+    series_file_kind,
+)
 from loadledger.sources.archives import SERIES_HEADERS
 from loadledger.sources.csv_text import parse_csv
 
-_FOLDER_NAME_LENGTH = 200
-_SERIES_FOLDERS = r"/kind=([^/]+)/shard=\d+((?:/name\d*=[^/]*)+)/[^/]+\z"
-# Fills the folder levels that a short name does not need. Encoding never leaves an "@".
-_UNUSED_LEVEL = "@"
-
-
-def _encode(name: Column) -> Column:
-    escaped = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
-    return F.concat(F.translate(escaped, "%", "~"), F.lit("."), F.substring(F.md5(name), 1, 8))
-
-
-def _decode(folders: Column) -> Column:
-    tagged = F.regexp_replace(folders, rf"/name\d*=|{_UNUSED_LEVEL}", "")
-    return F.url_decode(F.translate(F.regexp_replace(tagged, r"\.\w+\z", ""), "~", "%"))
-
 
 def export_series(series: DataFrame, folder: str) -> None:
     """Write ``(kind, name, period, value)`` rows under ``folder``, in place of an earlier export."""
-    encoded = _encode(F.col("name"))
+    encoded = encoded_name(F.col("name"))
     count, longest = series.select("name").distinct().agg(F.count("*"), F.max(F.length(encoded))).first()
     shards = math.isqrt(count) + 1
     levels = {"kind": F.col("kind"), "shard": F.pmod(F.hash("name"), F.lit(shards))}
-    for level in range(math.ceil((longest or 1) / _FOLDER_NAME_LENGTH)):
-        piece = F.substring(encoded, level * _FOLDER_NAME_LENGTH + 1, _FOLDER_NAME_LENGTH)
-        levels[f"name{level + 1}" if level else "name"] = F.when(piece != "", piece).otherwise(_UNUSED_LEVEL)
+    for level in range(math.ceil((longest or 1) / FOLDER_NAME_LENGTH)):
+        piece = F.substring(encoded, level * FOLDER_NAME_LENGTH + 1, FOLDER_NAME_LENGTH)
+        levels[f"name{level + 1}" if level else "name"] = F.when(piece != "", piece).otherwise(UNUSED_LEVEL)
     # A series travels packed, so its name is shuffled and encoded once. The generator also hides a
     # constant kind from the optimizer, which would otherwise sort again and lose the date order.
     (
@@ -64,10 +56,9 @@ def export_series(series: DataFrame, folder: str) -> None:
 def read_exported_series(spark: SparkSession, folder: str) -> DataFrame:
     """An export as ``(kind, name, period, value, line_number)``, the names recovered from the paths."""
     stray = F.raise_error(F.concat(F.lit("Not a file of a series export: "), "path"))
-    path = F.when(F.col("path").rlike(_SERIES_FOLDERS), F.col("path")).otherwise(stray)
     files = spark.read.load(f"{folder}/series", "binaryFile", recursiveFileLookup=True).select(
-        F.regexp_extract(path, _SERIES_FOLDERS, 1).alias("kind"),
-        _decode(F.regexp_extract(path, _SERIES_FOLDERS, 2)).alias("name"),
+        F.coalesce(series_file_kind("path"), stray).alias("kind"),
+        F.coalesce(exact_series_name("path"), stray).alias("name"),
         F.col("content").cast("string"),
     )
     lines = parse_csv(files, SERIES_HEADERS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadledger.operators.rows import stack
 from loadledger.operators.series import stack_kinds
 from loadledger.runtime import scratch_folder
-from loadledger.schemas import KINDS, response_schema
+from loadledger.schemas import KINDS, SERIES_ENTRY, response_schema
 from loadledger.sources.folders import Folders
 from loadledger.sources.versioned import VersionedTable
 
@@ -19,8 +19,8 @@ _KEY = "period date, respondent string, timezone string, type string"
 class Store:
     """Handles on the tables under ``root``. A table comes into being with its first write.
 
-    Series are partitioned by month, not by name: a daily run touches every name but only a month or
-    two, so it rewrites a sliver of the history.
+    Series are partitioned by month, not by name: a daily run touches every name but only a few
+    months, so it rewrites a sliver of the history.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -39,7 +39,7 @@ class Store:
         self.revisions = self.table(
             "revisions",
             f"revision_date date, previous_date date, {_KEY}, value_old double, value_new double, "
-            "note_old string, note_new string",
+            "note_old string, note_new string, extras_old map<string,string>, extras_new map<string,string>",
             partition_by="revision_date",
         )
         self.series = {kind: self.series_table(f"{kind}_series", kind) for kind in KINDS}
@@ -113,13 +113,13 @@ class Store:
         return VersionedTable(self.spark, f"{self.root}/{name}", schema, partition_by, sort_by)
 
     def series_table(self, name: str, key: str) -> VersionedTable:
-        """A table of daily values per ``key``, each with the snapshot and the ``source`` it came from."""
-        schema = f"{key} string, period date, value double, snapshot_date date, source string, month_start date"
+        """A table of daily values per ``key``, as :func:`merge_series` keeps them."""
+        schema = f"{key} string, period date, {SERIES_ENTRY}, fallback struct<{SERIES_ENTRY}>, month_start date"
         return self.table(name, schema, partition_by="month_start", sort_by=(key, "period"))
 
     def read_series(self) -> DataFrame:
         """Both series as ``(kind, name, period, value, snapshot_date, source, month_start)``."""
-        return stack_kinds({kind: table.read() for kind, table in self.series.items()})
+        return stack_kinds({kind: table.read() for kind, table in self.series.items()}).drop("fallback")
 
     def read_snapshots(self) -> DataFrame:
         """The daily runs' snapshots, and the imported archive's for the dates on which no run has one."""

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loadledger.operators.series import stack_kinds
 from loadledger.runtime import spread
 from loadledger.schemas import INPUT_TABLES, KINDS
+from loadledger.sources.paging import as_responses
+
+DAY_COLUMNS = {"daily_responses": "run_date", "backfill_responses": "request_date"}
 
 # Tables whose rows are whole documents: parsing them costs far more than reading them.
-_DOCUMENT_TABLES = {"daily_responses", "backfill_responses", "snapshot_files", "series_files"}
+_DOCUMENT_TABLES = {table for table in INPUT_TABLES if table.endswith(("_responses", "_pages", "_files"))}
 _OPTIONAL_COLUMNS = {"note", "http_status"}
 
 
@@ -26,6 +29,13 @@ def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     return rows
 
 
+def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The responses at ``path``, whether they landed whole, as a response ``table``, or page by page."""
+    if "page_number" in spark.read.parquet(path).columns:
+        return as_responses(read_as(spark, path, "source_pages"), DAY_COLUMNS[table])
+    return read_as(spark, path, table)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table of ``data_dir``."""
     return _read(spark, f"{data_dir}/{table}.parquet", table)

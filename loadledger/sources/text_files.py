@@ -1,49 +1,99 @@
-"""Read a folder tree of CSV files as the ``(file_path, content)`` rows that the archive readers take."""
+"""Read and write folder trees of small text files as ``(file_path, content)`` rows.
+
+Spark's file sources pass over names that start with ``_`` or ``.``, cannot open names with a colon, and choose the
+names of what they write. Here the name is data, so executors list, read and write the files through ``pyarrow.fs``.
+"""
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Callable, Iterator
+from posixpath import dirname
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.runtime import ship_code
-from loadledger.schemas import KINDS
+from loadledger.runtime import ship_code, task_count
 from loadledger.sources.folders import Folders
 
+_ENTRY = pa.schema({"file_path": pa.string(), "is_file": pa.bool_()})
+# Checksums, success markers and unfinished drafts, which writers leave beside the data.
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.(crc|draft)", re.DOTALL)
+_FILES_PER_BATCH = 64
+
+
+def _in_folder(
+    rows: DataFrame, folder: str, work: Callable[[FileSystem, str, list[dict]], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Let executors ``work`` on a few rows at a time, with the file system of ``folder`` and its path in there."""
+    scheme, place = Folders(rows.sparkSession, folder).qualified(folder).split(":", 1)
+    uri = f"{scheme.replace('s3a', 's3')}:{quote(place, safe='/:@')}"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                yield work(system, root, batch.slice(start, _FILES_PER_BATCH).to_pylist())
+
+    ship_code()
+    return rows.mapInArrow(run, schema)
+
+
+def _open_folders(system: FileSystem, root: str, entries: list[dict]) -> pa.RecordBatch:
+    """Replace each folder by what it holds: the root by its own entries, any other by its whole tree."""
+    found = [entry for entry in entries if entry["is_file"]]
+    for path in (entry["file_path"] for entry in entries if not entry["is_file"]):
+        found += (
+            {"file_path": info.path[len(root) + 1 :], "is_file": info.is_file}
+            for info in system.get_file_info(FileSelector(f"{root}/{path}".rstrip("/"), recursive=path != ""))
+            if not _BOOKKEEPING.fullmatch(info.base_name)
+        )
+    return pa.RecordBatch.from_pylist(found, _ENTRY)
 
-def _read_directly(paths: pa.Array) -> pa.Array:
-    def read(path: str) -> bytes:
-        scheme, place = path.split(":", 1)
-        system, inside = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(place, safe='/:@')}")
-        with system.open_input_stream(inside) as stream:
-            return stream.readall()
 
-    return pa.array(map(read, paths.to_pylist()), pa.binary())
+def _read(system: FileSystem, root: str, files: list[dict]) -> pa.RecordBatch:
+    for file in files:
+        with system.open_input_stream(f"{root}/{file['file_path']}", compression=None) as stream:
+            file["content"] = stream.readall()
+    return pa.RecordBatch.from_pylist(files)
+
+
+def _write(system: FileSystem, root: str, files: list[dict]) -> pa.RecordBatch:
+    for file in files:
+        path = f"{root}/{file['file_path']}"
+        draft = f"{dirname(path)}/.{uuid.uuid4().hex}.draft"
+        system.create_dir(dirname(path))
+        with system.open_output_stream(draft, compression=None) as stream:
+            stream.write(file["content"])
+        system.move(draft, path)
+    return pa.record_batch({"files": [len(files)]})
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path``, relative to ``folder``, of every file below it. Its subfolders are listed in parallel."""
+    schema = "file_path string, is_file boolean"
+    root = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(False).alias("is_file"))
+    top = _in_folder(root, folder, _open_folders, schema).repartition(task_count(spark), "file_path")
+    return _in_folder(top, folder, _open_folders, schema).filter("is_file").select("file_path")
+
+
+def read_files(paths: DataFrame, folder: str) -> DataFrame:
+    """The ``content`` of each ``file_path`` below ``folder``."""
+    dealt = paths.select("file_path").repartition(task_count(paths.sparkSession), "file_path")
+    files = _in_folder(dealt, folder, _read, "file_path string, content binary")
+    return files.withColumn("content", F.col("content").cast("string"))
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``, with its path relative to it.
+    """Every file below ``folder``, whatever its name or its folders' names, with its path relative to it."""
+    return read_files(list_files(spark, folder), folder)
 
-    Spark's readers pass over names that start with ``_`` or ``.`` and cannot open names with a colon, yet
-    ``respondent/_A.csv`` is a series like any other. The executors read such files directly.
-    """
-    folders = Folders(spark, folder)
-    root = folders.qualified(folder)
-    listed = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    is_awkward = F.col("_metadata.file_name").rlike("^[_.]|:")
-    hidden = [path for kind in KINDS for path in folders.matching(f"{root}/{kind}", "[_.]*.csv")]
 
-    ship_code()
-    read_directly = (
-        spark.createDataFrame(pa.table({"path": pa.array(hidden, pa.string())}))
-        .union(listed.filter(is_awkward).select("path"))
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .distinct()
-        .withColumn("content", F.arrow_udf(_read_directly, "binary")("path"))
-    )
-    files = listed.filter(~is_awkward).select("path", "content").union(read_directly)
-    relative = F.substr("path", F.lit(len(root) + 2))
-    return files.select(relative.alias("file_path"), F.col("content").cast("string"))
+def write_files(files: DataFrame, folder: str) -> int:
+    """Write each row as a file below ``folder`` and return how many. A file changes whole or not at all."""
+    rows = files.select("file_path", F.col("content").cast("binary"))
+    return _in_folder(rows, folder, _write, "files long").agg(F.sum("files")).first()[0] or 0

@@ -64,9 +64,9 @@ class VersionedTable:
         reader = self.spark.read.schema(f"{self.schema}, load string").option("basePath", f"{self.path}/data")
         return self._conform(reader.parquet(*paths))
 
-    def append(self, rows: DataFrame, batch: StreamBatch | None = None) -> None:
-        """Add ``rows`` to what their partitions hold."""
-        self._change(rows, batch, cleared=(), keep_stored=True)
+    def append(self, rows: DataFrame, batch: StreamBatch | None = None, cleared: Iterable[date] = ()) -> None:
+        """Add ``rows`` to what their partitions hold, after emptying the ``cleared`` partitions."""
+        self._change(rows, batch, cleared, keep_stored=True)
 
     def replace(self, rows: DataFrame, partitions: Iterable[date] = (), batch: StreamBatch | None = None) -> None:
         """Replace the partitions that ``rows`` fall in. The named ``partitions`` go even if none do."""

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from http.client import HTTPException
+from itertools import count
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -32,7 +33,9 @@ Answer = tuple[int | None, str | None]
 _ATTEMPT = pa.schema(
     {
         "feed_id": pa.int64(),
-        "day": pa.date32(),
+        "start_date": pa.date32(),
+        "end_date": pa.date32(),
+        "page_number": pa.int32(),
         "attempt": pa.int32(),
         "fetched_at": pa.timestamp("us"),
         "row_cap": pa.int32(),
@@ -61,17 +64,18 @@ class Endpoint:
     """Where and how politely to fetch.
 
     The key is read on the executors from the environment variable ``key_variable``, so it never enters
-    a query plan. At most ``connections`` requests are open at once.
+    a query plan. At most ``connections`` requests are open at once, and a task sends about ``requests_per_task``.
+    ``row_cap`` is the size of a page, and each page gets up to ``attempts`` tries.
     """
 
     url: str
     key_variable: str | None = "LOADLEDGER_API_KEY"
     row_cap: int = ROW_CAP
-    max_pages: int = 100
     attempts: int = 3
     timeout_seconds: float = 60.0
     pause_seconds: float = 0.5
     connections: int = 4
+    requests_per_task: int = 200
     send: Callable[[str, Mapping[str, object], float], Answer] = http_get
 
 
@@ -88,8 +92,8 @@ def history_requests(feeds: DataFrame, first_day: date, last_day: date) -> DataF
 
 def requests_for(feed_days: DataFrame, day_column: str, lookback_days: int = 0) -> DataFrame:
     """One request for each given feed and day, such as the holes that a history load left."""
-    first_day = window_start(day_column, lookback_days).alias("first_day")
-    return feed_days.select("feed_id", "params", first_day, F.col(day_column).alias("day"))
+    first_day = window_start(day_column, lookback_days).alias("start_date")
+    return feed_days.select("feed_id", "params", first_day, F.col(day_column).alias("end_date"))
 
 
 def _records(body: str | None) -> list | None:
@@ -100,57 +104,39 @@ def _records(body: str | None) -> list | None:
     return records if isinstance(records, list) else None
 
 
-def _get_all_pages(endpoint: Endpoint, params: dict) -> tuple[int, int | None, str | None]:
-    """One attempt as ``(row_cap, http_status, body)``, its pages joined into one body.
+def _attempts(endpoint: Endpoint, key: str | None, request: dict) -> Iterator[dict]:
+    """Page through one request, however long, and report every try at every page as it comes.
 
-    If paging does not reach the end, the first page is returned as it came. Being full, it is never
-    loaded, so a day loads whole or not at all.
+    Paging ends with a page that is not full. It is given up if a page never comes, or if the source ignores the offset
+    and sends its first page again; such an answer lacks its end and never loads.
     """
-    size = endpoint.row_cap
-
-    def get(offset: int) -> Answer:
-        time.sleep(endpoint.pause_seconds)
-        return endpoint.send(endpoint.url, {**params, "offset": offset, "length": size}, endpoint.timeout_seconds)
-
-    status, body = get(0)
-    pages = [_records(body)]
-    while pages[-1] and len(pages[-1]) == size:
-        if len(pages) == endpoint.max_pages or (len(pages) > 1 and pages[-1] == pages[0]):
-            return size, status, body
-        later = get(len(pages) * size)
-        pages.append(_records(later[1]))
-        if pages[-1] is None:
-            return size, *later
-    if len(pages) > 1:
-        records = [record for page in pages for record in page]
-        body = json.dumps({"response": {"total": len(records), "data": records}})
-    return size * len(pages), status, body
-
-
-def _attempts(endpoint: Endpoint, key: str | None, request: dict) -> Iterator[dict]:
-    """Try one request until it brings a data array, and report every try."""
     # The source's query parameters.
-    params = {"frequency": "daily", "data[0]": "value", "start": str(request["first_day"]), "end": str(request["day"])}
+    params = {"frequency": "daily", "data[0]": "value", "start": str(request["start_date"])}
+    params |= {"end": str(request["end_date"]), "length": endpoint.row_cap}
     params |= dict(request["params"] or ()) | ({"api_key": key} if key else {})
-    for attempt in range(endpoint.attempts):
-        if attempt:
+    first_page = None
+    for page in count():
+        for attempt in range(endpoint.attempts):
             time.sleep(endpoint.pause_seconds * 2**attempt)
-        row_cap, status, body = _get_all_pages(endpoint, params)
-        yield {
-            "feed_id": request["feed_id"],
-            "day": request["day"],
-            "attempt": attempt,
-            "fetched_at": datetime.now(UTC).replace(tzinfo=None),
-            "row_cap": row_cap,
-            "http_status": status,
-            "body": body.replace(key, "<key>") if key and body else body,
-        }
-        if _records(body) is not None:
+            asked = {**params, "offset": page * endpoint.row_cap}
+            status, body = endpoint.send(endpoint.url, asked, endpoint.timeout_seconds)
+            yield request | {
+                "page_number": page + 1,
+                "attempt": attempt,
+                "fetched_at": datetime.now(UTC).replace(tzinfo=None),
+                "row_cap": endpoint.row_cap,
+                "http_status": status,
+                "body": body.replace(key, "<key>") if key and body else body,
+            }
+            if (records := _records(body)) is not None:
+                break
+        if records is None or len(records) < endpoint.row_cap or records == first_page:
             return
+        first_page = first_page or records
 
 
-def fetch(requests: DataFrame, endpoint: Endpoint, day_column: str) -> DataFrame:
-    """Send ``requests`` and return one response row per attempt, failed ones included.
+def fetch(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Send ``requests`` and return ``source_pages`` rows: one per attempt at a page, failed ones included.
 
     Each action on the result fetches again, so write it once and work from what was written.
     """
@@ -164,23 +150,13 @@ def fetch(requests: DataFrame, endpoint: Endpoint, day_column: str) -> DataFrame
             for row in _attempts(endpoint, key, request):
                 rows.append(row)
                 held += len(row["body"] or " ")
-            if held > _HAND_OVER_CHARACTERS:
-                yield pa.RecordBatch.from_pylist(rows, _ATTEMPT)
-                rows, held = [], 0
+                if held > _HAND_OVER_CHARACTERS:
+                    yield pa.RecordBatch.from_pylist(rows, _ATTEMPT)
+                    rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _ATTEMPT)
 
     ship_code()
     schema = from_arrow_schema(_ATTEMPT, prefer_timestamp_ntz=True)
-    return (
-        requests.repartition(endpoint.connections, "feed_id", "day")
-        .mapInArrow(send_all, schema)
-        .select(
-            F.xxhash64("feed_id", "day", "fetched_at", "attempt").alias("response_id"),
-            "feed_id",
-            F.col("day").alias(day_column),
-            "fetched_at",
-            "row_cap",
-            "http_status",
-            "body",
-        )
-    )
+    attempts = requests.repartition(endpoint.connections, "feed_id", "end_date").mapInArrow(send_all, schema)
+    page_id = F.xxhash64("feed_id", "end_date", "page_number", "fetched_at", "attempt").alias("page_id")
+    return attempts.select(page_id, "*").drop("attempt")

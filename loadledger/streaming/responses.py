@@ -13,14 +13,7 @@ from loadledger.functions.dates import month_start
 from loadledger.operators.rows import distinct_days, keep_latest, stack, stack_incoming
 from loadledger.runtime import cached, checkpointed, in_parallel, spread
 from loadledger.schemas import CONFIRMED
-from loadledger.sources.responses import (
-    ATTEMPT_ORDER,
-    GOOD,
-    not_good,
-    parse_responses,
-    record_texts,
-    snapshot_rows,
-)
+from loadledger.sources.responses import ATTEMPT_ORDER, last_good, not_good, parse_responses, record_count, snapshot_rows
 from loadledger.sources.store import Store
 from loadledger.sources.versioned import StreamBatch
 from loadledger.streaming.runner import start
@@ -33,7 +26,7 @@ def _accept(store: Store, good: DataFrame, run_dates: list[date]) -> None:
 
     The snapshots are written first. If the stream stops in between, the same responses win again.
     """
-    contenders = stack_incoming(store.accepted_responses.read(run_dates), good)
+    contenders = stack_incoming(store.accepted_responses.read(run_dates), good.select(*_FEED_RUN, *ATTEMPT_ORDER))
     with cached(keep_latest(contenders, _FEED_RUN, [*ATTEMPT_ORDER, "is_incoming"])) as winners:
         newcomers = winners.filter("is_incoming")
         dates = distinct_days(newcomers, "run_date")
@@ -41,12 +34,15 @@ def _accept(store: Store, good: DataFrame, run_dates: list[date]) -> None:
             return
         replaced = newcomers.select("feed_id", F.col("run_date").alias("snapshot_date"))
         kept = store.snapshots.read(dates).join(replaced, ["feed_id", "snapshot_date"], "left_anti")
-        store.snapshots.replace(stack(kept, snapshot_rows(newcomers)), dates)
+        store.snapshots.replace(stack(kept, snapshot_rows(good.join(newcomers, _FEED_RUN, "left_semi"))), dates)
         store.accepted_responses.replace(winners)
 
 
 def start_landing(responses: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Turn responses into stored snapshots as they land; a later good response replaces its feed's records."""
+    """Turn responses into stored snapshots as they land; a later good response replaces its feed's records.
+
+    The pages of one answer must arrive in one file, which is how the fetch lands them.
+    """
 
     def fold(rows: DataFrame, batch: StreamBatch) -> None:
         with cached(parse_responses(spread(rows), keep_extras=True)) as parsed:
@@ -55,7 +51,7 @@ def start_landing(responses: DataFrame, store: Store, interval: str | None = Non
             unseen = not_good(parsed).join(quarantine.read(run_dates), "response_id", "left_anti")
             in_parallel(
                 store.spark,
-                lambda: _accept(store, parsed.filter(F.col("status") == GOOD), run_dates),
+                lambda: _accept(store, last_good(parsed, "run_date"), run_dates),
                 lambda: quarantine.append(unseen, batch),
             )
 
@@ -79,7 +75,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     """Failed, empty and capped responses per clock hour, for a stream or a table. Each counts once."""
     records = F.col("records")
     return (
-        responses.select("response_id", "fetched_at", "row_cap", once(F.array_size(record_texts())).alias("records"))
+        responses.select("response_id", "fetched_at", "row_cap", once(record_count()).alias("records"))
         .distinct()
         .groupBy(F.col("fetched_at").cast("date").alias("fetch_date"), F.hour("fetched_at").alias("fetch_hour"))
         .agg(

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadledger.functions.dates import week_start
-from loadledger.jobs.audit import refresh_revisions
 from loadledger.jobs.series import Incoming, merge_into, upsert_sums
 from loadledger.operators.demand import confirmed, current_series, current_series_by_kind, daily_sums, usable
 from loadledger.operators.history import first_and_latest
 from loadledger.operators.outliers import outlier_alerts, series_norms
 from loadledger.operators.report import key_figures
+from loadledger.operators.revisions import added_revisions, detect_revisions, neighbouring_pairs
 from loadledger.operators.rows import distinct_days, stack
 from loadledger.runtime import checkpointed
 from loadledger.schemas import KINDS, OBSERVATION_KEY, OUTLIER_SIGMAS
@@ -40,11 +40,23 @@ def start_ingest(snapshots: DataFrame, store: Store, interval: str | None = None
 
 
 def start_revision_log(snapshots: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Store arriving snapshots and extend the revision log, repairing it when one comes out of order."""
+    """Store arriving snapshots and extend the revision log, repairing it when one comes out of order.
+
+    A batch compares only its own rows with their neighbours. A new date between two known ones voids their comparison.
+    """
 
     def fold(rows: DataFrame, batch: StreamBatch) -> None:
+        known, arriving = set(store.snapshots.partitions()), set(distinct_days(rows, "snapshot_date"))
+        all_pairs = neighbouring_pairs(known | arriving)
+        voided = [newer for _, newer in set(neighbouring_pairs(known)) - set(all_pairs)]
+        pairs = [pair for pair in all_pairs if arriving.intersection(pair)]
+        if neighbours := known.intersection(day for pair in pairs for day in pair):
+            revisions = added_revisions(store.snapshots.read(neighbours), rows, pairs)
+        else:
+            revisions = detect_revisions(rows, pairs)
+        # The log goes first: a batch that is replayed for it must not find its own rows among the stored ones.
+        store.revisions.append(revisions, batch, voided)
         store.snapshots.append(rows, batch)
-        refresh_revisions(store, distinct_days(rows, "snapshot_date"))
 
     return start(snapshots, store, "revision_log", fold, interval)
 

@@ -63,7 +63,7 @@ def _record(pick, run):
     value = pick.choice([*VALUE_TEXTS, 4, 4, 6.25, 1e7, True, [1]])
     key = pick.choice([*NAMES[:4], "", None]), pick.choice([*ZONES[:2], None]), pick.choice("DDDFd")
     fields = {field: content for field, content in record(period, value, *key).items() if pick.random() < 0.97}
-    return fields | pick.choice([{}, {"note": "n", "x": 1}])
+    return fields | pick.choice([{}, {"note": " n\r\n", "x": 1, "value-units": '"MW", or\rso'}])
 
 
 def _responses(pick, runs):
@@ -77,6 +77,17 @@ def _responses(pick, runs):
     return rows
 
 
+def _pages(pick):
+    rows = []
+    for page_id in pick.sample(range(10_000), 500):
+        run, number = pick.choice([3, 4, 5, 9]), pick.choice([1, 1, 2, 2, 3])
+        sound = body(*(_record(pick, run) for _ in range(pick.choice([0, 1, 2, 2, 2]))))
+        text = pick.choice(BROKEN_BODIES) if pick.random() < 0.2 else sound
+        _, feed, end, fetched_at, *_ = response(page_id, run, text, pick.randrange(12), pick.randrange(3))
+        rows += [(page_id, feed, day(run - pick.randrange(3)), end, number, 2, fetched_at, 200, text)] * pick.choice([1, 2])
+    return rows
+
+
 def _csv(pick, header, lines):
     text = io.StringIO()
     quoting = pick.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -150,4 +161,6 @@ def awkward_tables(seed=1):
         "snapshot_files": _snapshot_files(pick),
         "series_files": _series_files(pick),
         "report_requests": _requests(pick),
+        "current_series_files": _series_files(pick),
+        "source_pages": _pages(pick),
     }

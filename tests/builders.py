@@ -68,3 +68,9 @@ def body(*records):
 def response(response_id, run, text, feed=1, hour=12, row_cap=5000, status=200):
     fetched_at = datetime.combine(day(run), datetime.min.time()) + timedelta(hours=hour)
     return response_id, feed, day(run), fetched_at, row_cap, status, text
+
+
+def page(page_id, number, values, feed=1, hour=12, period=1):
+    """An attempt at one page, of two records at most, of the request for day 1. Without ``values`` it timed out."""
+    text = None if values is None else body(*(record(period, value) for value in values))
+    return page_id, feed, day(1), day(1), number, 2, response(page_id, 1, text, hour=hour)[3], 200, text

@@ -44,6 +44,17 @@ def test_from_responses_to_reports(spark, store, run, tmp_path, capsys):
     assert rows_of(exported, "name", "value") == [("B", 3), ("East", 10), ("East", 25)]
 
 
+def test_the_daily_run_keeps_plain_files_for_the_report_and_for_other_tools(run, tmp_path, capsys):
+    run("daily --store {store} --responses {data}/daily_responses.parquet --folder {out}/series")
+    assert (tmp_path / "series/respondent/A.csv").read_text() == "period,value\n2024-01-02,25.0\n"
+    run("report --folder {out}/series")
+    run("publish-revisions --store {store} --output {out}")
+    run("publish-snapshots --store {store} --output {out} --snapshot-date 2024-01-03")
+    shown = capsys.readouterr().out
+    assert "25 MW" in shown and "revisions: 1" in shown
+    assert [file.parent.name for file in tmp_path.glob("snapshots/*/*.csv")] == ["snapshot_date=2024-01-03"]
+
+
 def test_an_imported_archive_is_audited_and_merged_with_the_daily_runs(store, run, tmp_path):
     (tmp_path / "archive").mkdir()
     for number, value in ((1, 19), (2, 999)):

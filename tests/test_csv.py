@@ -81,9 +81,10 @@ def test_a_stray_file_in_an_export_is_not_read_as_a_nameless_series(spark, tmp_p
 
 
 def test_a_folder_tree_is_read_whatever_its_file_names(spark, tmp_path):
-    paths = ["2024/01/raw_2024-01-02 12:30.csv", "2024/01/raw_2024-01-02.csv", "raw_2024-01-03.csv"]
-    (tmp_path / "2024" / "01").mkdir(parents=True)
+    paths = ["2024/01/raw_2024-01-02 12:30.csv", "2024/01/raw_2024-01-02.csv", "2024/_late/.old/raw_2024-01-02.csv"]
+    paths += ["_feed_2/raw_2024-01-02.csv", "raw_2024-01-03.csv"]
     for path in paths:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_text(path)
     assert rows_of(read_csv_folder(spark, str(tmp_path))) == [(path, path) for path in paths]
 
@@ -111,3 +112,25 @@ def test_importing_snapshots_again_doubles_nothing(spark, store):
     assert rows_of(imported.rows) == [("f/raw_2024-01-02.csv", day(2), day(1), "NA", "East", "D", None)]
     assert rows_of(imported.quarantined_lines, "line") == [("2024-02-30,A,East,D,1",)]
     assert rows_of(imported.skipped_files) == [("f/raw_2024-01-02.csv.tmp",)]
+
+
+def test_a_second_import_replaces_only_its_own_files(spark, store):
+    for feed, lines in ((1, "2024-01-01,1"), (2, "2024-01-01,2"), (3, "2024-01-01,3"), (1, "2024-01-01,4"), (3, "")):
+        files = frame(spark, "snapshot_files", [(f"feed_{feed}/raw_2024-01-02.csv", f"period,value\n{lines}")])
+        imported = archive.import_snapshot_files(store, files)
+    assert rows_of(imported.rows, "value") == [(2,), (4,)]
+
+
+def test_the_last_line_of_the_newest_archive_counts_even_without_a_value(spark, store):
+    older = [("timezone/Z.csv.csv", "period,value\n2024-01-01,1\n2024-01-02,2\n2024-01-03,3")]
+    newer = [("timezone/Z.csv", "value,period\n5,2024-01-02\n6,2024-01-02\nn/a,2024-01-03")]
+    archive.adopt_series_files(store, *(frame(spark, "series_files", files) for files in (older, newer)))
+    assert rows_of(store.read_series(), "name", "period", "value") == series_rows("Z", [1, 6, None])
+
+
+def test_an_export_is_adopted_as_the_same_series(spark, store, tmp_path):
+    rows = [row for name in [*NAMES, "", "a/b", "x.csv"] for row in series_rows(name, [0.1, None, -6.35417e17])]
+    export_series(stack_kinds({"respondent": frame(spark, "respondent_series", rows)}), str(tmp_path / "export"))
+    imported = archive.adopt_series_files(store, read_csv_folder(spark, str(tmp_path / "export")))
+    assert_same_rows(store.read_series().select("name", "period", "value").collect(), rows)
+    assert imported.skipped_files.isEmpty()

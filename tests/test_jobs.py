@@ -1,6 +1,7 @@
 """The batch jobs: what they store, and that reruns and restarts end in the same tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadledger.jobs.audit import audit_revisions
 from loadledger.jobs.backfill import run_backfill
@@ -8,8 +9,11 @@ from loadledger.jobs.daily import run_daily_ingest
 from loadledger.jobs.lifecycle import bootstrap_then_daily
 from loadledger.jobs.series import adopt_series, apply_retention, upsert_snapshots
 from loadledger.operators.series import stack_kinds
+from loadledger.plans.ingest_sql import JOB_DAILY_INGEST
 from loadledger.sources.store import Store
+from loadledger.sources.tables import read_both_series, read_table
 from tests.builders import body, day, frame, observation, record, response, rows_of, series_rows
+from tests.comparison import assert_matches_sql
 from tests.stops import STOP, stop_at_commit
 
 # Made-up responses, some of them broken on purpose.
@@ -78,6 +82,43 @@ def test_a_rerun_with_a_new_answer_replaces_its_snapshot_and_its_revisions(store
     assert values(store) == {1: 100, 2: 110, 3: 120, 5: 130}
 
 
+@pytest.mark.parametrize("commits", [None, 2])
+def test_a_rerun_takes_back_the_sums_that_it_no_longer_states(spark, store, commits):
+    adopt(store, series_rows("adopted", [7]) + series_rows("earlier", [8]) + series_rows("unknown", [None]))
+    names = ["A", "adopted", "backfilled", "earlier", "new", "unknown"]
+    first = [
+        response(1, 2, body(record(1, 20, "earlier"))),
+        response(2, 3, body(*(record(1, 30, name) for name in names), record(-40, 31, "new"))),
+    ]
+    ingest(store, first)
+    history = frame(spark, "backfill_responses", [response(1, 1, body(record(1, 9, "backfilled")))])
+    run_backfill(store, history, day(1), day(1))
+
+    rerun = [*first, response(3, 3, body(record(1, 101)), hour=20)]
+    if commits:
+        with stop_at_commit(commits), pytest.raises(RuntimeError, match=STOP):
+            ingest(store, rerun, runs=[3])
+    ingest(store, rerun, runs=[3])
+    assert rows_of(store.read_series(), "name", "value", "snapshot_date", "source") == [
+        ("A", 101, day(3), "snapshot"),
+        ("East", 101, day(3), "snapshot"),
+        ("adopted", 7, None, "adopted"),
+        ("backfilled", 9, None, "backfill"),
+        ("earlier", 20, day(2), "snapshot"),
+        ("unknown", None, None, "adopted"),
+    ]
+
+
+def test_first_attempts_and_then_all_responses_give_the_series_of_one_call(spark, store, data_root):
+    sample = f"{data_root}/sf0.01"
+    landed = read_table(spark, sample, "daily_responses")
+    first_attempts = landed.groupBy("feed_id", "run_date").agg(F.min_by("response_id", "fetched_at").alias("response_id"))
+    adopt_series(store, read_both_series(spark, sample))
+    run_daily_ingest(store, landed.join(first_attempts, "response_id", "left_semi"))
+    series = run_daily_ingest(store, landed).drop("source", "month_start").withColumnRenamed("snapshot_date", "run_date")
+    assert_matches_sql(series, JOB_DAILY_INGEST, sample)
+
+
 def test_backfill_skips_bad_days_records_them_and_keeps_no_snapshots(spark, store):
     adopt(store, series_rows("A", [0.5, ..., None]))
     for last_day in (8, 4):

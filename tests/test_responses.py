@@ -1,8 +1,13 @@
 """Checking responses and turning them into daily sums. The bodies, broken ones too, are made up."""
 
+import json
+
+import pytest
+
 from loadledger.operators.demand import daily_sums_by_kind
 from loadledger.sources import responses
-from tests.builders import body, day, frame, record, response, rows_of
+from loadledger.sources.paging import as_responses
+from tests.builders import body, day, frame, page, record, response, rows_of
 
 
 def parsed(spark, rows, table="daily_responses"):
@@ -19,6 +24,10 @@ def test_each_kind_of_body_gets_its_status(spark):
         (body(record(1, 1), record("2024-02-30", 1)), "bad_period"),
         (sound[:-1], "failed"),
         (sound + "x", "failed"),
+        (sound + ',"x":1', "failed"),
+        (f"{sound},{sound}", "failed"),
+        (sound + ',{"body_hash":0}] ', "failed"),
+        (f"[{sound}]", "failed"),
         (sound.replace('"', "'"), "failed"),
         ('{"response":{"data":"later"}}', "failed"),
         (None, "failed"),
@@ -78,3 +87,37 @@ def test_day_status_covers_every_day_of_the_range(spark):
         (day(3), 0, "absent", None, None),
         (day(4), 1, "failed", None, None),
     ]
+
+
+def test_a_rejected_record_is_json_even_if_it_is_no_object(spark):
+    elements = ["abc", "[3]", 3, "", None, '{"value":1}', ['a"b'], {"note": 'x":'}]
+    faulty = responses.faulty_records(frame(spark, "daily_responses", [response(1, 1, body(*elements))]))
+    rows = rows_of(faulty, "record_number", "record", "reason")
+    assert [(json.loads(text), reason) for _, text, reason in rows] == [(each, "missing_value") for each in elements]
+
+
+@pytest.mark.parametrize("keep_extras", [False, True])
+def test_the_last_of_a_repeated_field_counts(spark, keep_extras):
+    text = '{"response":{"data":[{"period":"never","value":1,"period":"2024-01-02","value":2}]}}'
+    good = responses.parse_responses(frame(spark, "daily_responses", [response(1, 1, text)]), keep_extras)
+    assert rows_of(responses.observations(good, "status"), "status", "period", "value") == [("good", day(2), 2)]
+
+
+def test_only_the_last_complete_pass_through_the_pages_loads(spark):
+    expected = {
+        page(1, 1, [1, 2], hour=0): "superseded",
+        page(2, 2, [3, 4], hour=0): "superseded",
+        page(3, 3, [], hour=1): "superseded",
+        page(4, 1, None, hour=2): "failed",
+        page(5, 1, [10, 20], hour=3): "good",
+        page(6, 2, [99], hour=3): "superseded",
+        page(7, 2, [30], hour=4): "good",
+        page(8, 1, [7, 8], hour=5): "capped",
+        page(9, 3, [9], hour=5): "capped",
+        page(10, 1, [], feed=2): "empty",
+        page(11, 1, [5, 6], feed=3, period="never"): "bad_period",
+        page(12, 2, [7], feed=3): "bad_period",
+    }
+    pages = responses.parse_responses(as_responses(frame(spark, "source_pages", [*expected] * 2), "run_date"))
+    assert rows_of(pages, "response_id", "status") == [(row[0], status) for row, status in expected.items()]
+    assert rows_of(responses.snapshot_rows(responses.last_good(pages, "run_date")), "value") == [(10,), (20,), (30,)]

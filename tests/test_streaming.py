@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadledger.plans import streams_sql
+from loadledger.sources.paging import as_responses
 from loadledger.sources.tables import read_table, stream_as
 from loadledger.streaming import responses, snapshots
 from tests.awkward_tables import awkward_tables
-from tests.builders import body, day, observation, record, response, rows_of, write_parquet, write_tables
+from tests.builders import body, day, observation, page, record, response, rows_of, write_parquet, write_tables
 from tests.comparison import assert_matches_sql
 from tests.stops import STOP, stop_at_commit
 
@@ -18,7 +19,7 @@ STREAMS = {
     "STREAM_INGEST": (snapshots.start_ingest, lambda store: store.read_series().drop("source", "month_start")),
     "STREAM_REVISIONS": (
         snapshots.start_revision_log,
-        lambda store: store.revisions.read().drop("note_old", "note_new"),
+        lambda store: store.revisions.read().drop("note_old", "note_new", "extras_old", "extras_new"),
     ),
     "STREAM_LATEST_OBSERVATIONS": (
         snapshots.start_latest_observations,
@@ -84,6 +85,22 @@ def test_a_late_snapshot_voids_the_comparison_that_it_falls_into(store, tmp_path
     assert rows_of(store.revisions.read(), "previous_date", "revision_date") == [(day(1), day(2))]
 
 
+def test_a_batch_appends_only_the_revisions_of_its_own_rows(store, tmp_path):
+    landing = Landing(store, tmp_path, snapshots.start_revision_log)
+    landing.drain([observation(1, 1, 100), observation(2, 1, 105), observation(1, 1, 7, "B")])
+    landing.drain([observation(2, 1, 8, "B"), observation(1, 1, 101)])
+    assert rows_of(store.revisions.read(), "value_old", "value_new") == [(7, 8), (100, 105), (101, 105)]
+    assert store.revisions.superseded_folders() == []
+
+
+def test_a_rerun_with_fewer_pages_replaces_all_pages_of_its_feed(spark, store, tmp_path):
+    for number, pages in enumerate([[page(1, 1, [1, 2]), page(2, 2, [3])], [page(3, 1, [4], hour=13)]]):
+        write_parquet(tmp_path / "pages" / f"{number}.parquet", "source_pages", pages)
+        arriving = as_responses(stream_as(spark, str(tmp_path / "pages"), "source_pages"), "run_date")
+        responses.start_landing(arriving, store).awaitTermination()
+        assert rows_of(store.snapshots.read(), "value") == [[(1,), (2,), (3,)], [(4,)]][number]
+
+
 def test_a_later_response_replaces_only_its_own_feed_and_failures_are_quarantined_once(store, tmp_path):
     landing = Landing(store, tmp_path, responses.start_landing)
     failure = response(9, 1, None, hour=23)

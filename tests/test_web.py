@@ -9,9 +9,11 @@ from pyspark.errors import PythonException
 
 from loadledger.jobs.backfill import run_backfill
 from loadledger.jobs.fetch import fetch_history, fetch_holes, fetch_recent
+from loadledger.runtime import checkpointed
 from loadledger.sources import web
+from loadledger.sources.paging import as_responses
 from loadledger.sources.responses import last_good, observations, parse_responses
-from loadledger.sources.tables import read_as
+from loadledger.sources.tables import read_landed
 from tests.builders import day, frame, rows_of
 
 URL = "https://source.invalid/data"
@@ -40,12 +42,13 @@ def echo():
 
 
 def fetched(feeds, source):
-    return parse_responses(web.fetch(web.recent_requests(feeds, day(3)), source, "run_date"))
+    pages = checkpointed(web.fetch(web.recent_requests(feeds, day(3)), source))
+    return parse_responses(as_responses(pages, "run_date"))
 
 
 def test_daily_fetch_asks_for_the_run_day_and_the_two_before(spark, feeds, tmp_path):
     fetch_recent(feeds, endpoint(echo()), day(61), str(tmp_path))
-    (landed,) = read_as(spark, str(tmp_path), "daily_responses").collect()
+    (landed,) = read_landed(spark, str(tmp_path), "daily_responses").collect()
     sent = json.loads(landed.body)
     assert (landed.feed_id, landed.run_date, landed.row_cap, sent["wait"]) == (7, day(61), 5000, 60)
     assert sent["asked"].items() >= {"start": "2024-02-28", "end": "2024-03-01", "length": 5000}.items()
@@ -55,7 +58,7 @@ def test_daily_fetch_asks_for_the_run_day_and_the_two_before(spark, feeds, tmp_p
 def test_history_is_fetched_day_by_day_and_landing_twice_loads_once(spark, feeds, tmp_path):
     for _ in range(2):
         fetch_history(feeds, endpoint(source_of(1)), day(1), day(9), str(tmp_path))
-    landed = parse_responses(read_as(spark, str(tmp_path), "backfill_responses"))
+    landed = parse_responses(read_landed(spark, str(tmp_path), "backfill_responses"))
     assert landed.select("response_id").distinct().count() == 18
     assert rows_of(observations(last_good(landed, "request_date")), "period") == [(day(n),) for n in range(1, 10)]
 
@@ -63,26 +66,38 @@ def test_history_is_fetched_day_by_day_and_landing_twice_loads_once(spark, feeds
 def test_only_the_holes_of_a_history_load_are_fetched_again(spark, store, feeds, tmp_path):
     landing = str(tmp_path / "landing")
     fetch_history(feeds, endpoint(source_of(1)), day(1), day(2), landing)
-    run_backfill(store, read_as(spark, landing, "backfill_responses"), day(1), day(3))
+    run_backfill(store, read_landed(spark, landing, "backfill_responses"), day(1), day(3))
     fetch_holes(feeds, endpoint(source_of(1)), store, landing)
-    landed = read_as(spark, landing, "backfill_responses")
+    landed = read_landed(spark, landing, "backfill_responses")
     run_backfill(store, landed, day(1), day(3))
     assert rows_of(landed, "request_date") == [(day(1),), (day(2),), (day(3),)]
     assert store.backfill_holes.read().isEmpty()
 
 
-@pytest.mark.parametrize("count", [4999, 5000, 5001])
-def test_a_long_answer_is_paged_and_loads_in_full(feeds, count):
-    values = rows_of(observations(last_good(fetched(feeds, endpoint(source_of(count))), "run_date")), "value")
-    assert values == [(n,) for n in range(count)]
+@pytest.mark.parametrize(("count", "row_cap"), [(4999, 5000), (5000, 5000), (5001, 5000), (2505, 10)])
+def test_a_long_answer_is_paged_and_loads_in_full(feeds, count, row_cap):
+    pages = fetched(feeds, endpoint(source_of(count), row_cap=row_cap))
+    assert rows_of(observations(last_good(pages, "run_date")), "value") == [(n,) for n in range(count)]
+
+
+def test_a_stopped_fetch_keeps_the_waves_that_it_has_landed(spark, feeds, tmp_path):
+    landing, answer = tmp_path / "landing", source_of(1)
+
+    def send(url, params, timeout):
+        if (landing / "_SUCCESS").exists():
+            raise RuntimeError("made-up stop")
+        return answer(url, params, timeout)
+
+    with pytest.raises(Exception, match="made-up stop"):
+        fetch_history(feeds, endpoint(send, connections=2, requests_per_task=10), day(1), day(60), str(landing))
+    assert 0 < read_landed(spark, str(landing), "backfill_responses").count() < 60
 
 
 @pytest.mark.parametrize(
     ("source", "statuses"),
     [
-        (endpoint(source_of(25, pages=False), row_cap=10), ["capped"]),
-        (endpoint(source_of(25), row_cap=10, max_pages=2), ["capped"]),
-        (endpoint(source_of(25, fails_at=20), row_cap=10), ["failed"] * 3),
+        (endpoint(source_of(25, pages=False), row_cap=10), ["capped"] * 2),
+        (endpoint(source_of(25, fails_at=20), row_cap=10), ["capped"] * 2 + ["failed"] * 3),
     ],
 )
 def test_an_answer_that_cannot_be_completed_never_loads(feeds, source, statuses):
