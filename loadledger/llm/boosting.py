@@ -9,10 +9,10 @@ import numpy as np
 from loadledger.llm.arrays import sigmoid
 
 _BINS = 32
-_RIDGE = 5.0
+_RIDGE = 20.0
 _LEARNING_RATE = 0.3
 _MAX_LEAF = 3.0
-_ROWS_PER_TREE = 10_000
+_ROWS_PER_TREE = 12_000
 _FEATURES_PER_TREE = 0.7
 _ROWS_AT_ONCE = 8192
 

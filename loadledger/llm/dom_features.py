@@ -81,6 +81,11 @@ def node_features(nodes: Nodes) -> np.ndarray:
     preceding[following] = own
     _, shape, lookalikes = np.unique(parent * len(GROUPS) + nodes.group, return_inverse=True, return_counts=True)
     controls = below(nodes, is_a(nodes, "control"))
+    # The text that an element holds directly, not through a further container, marks the body of an article.
+    held = np.bincount(holder, own_plain * (in_furniture == 0), count)
+    held /= np.maximum(np.maximum.reduceat(held, roots)[page], 1)
+    is_article = is_a(nodes, "article") & (in_furniture == 0)
+    content_depth = above(nodes, has_content_hint & (in_furniture == 0))
 
     def beside(values: np.ndarray) -> list[np.ndarray]:
         return [np.append(values, -1)[neighbour] for neighbour in (preceding[:-1], following)]
@@ -117,11 +122,18 @@ def node_features(nodes: Nodes) -> np.ndarray:
     ]
     ancestors = [
         in_furniture,
+        in_header,
         has_headline[furniture] & (in_furniture > 0),
-        above(nodes, is_a(nodes, "article")),
-        above(nodes, has_content_hint),
+        np.where(below(nodes, is_article)[root] > 0, above(nodes, is_article), 0.5),
+        content_depth,
+        content_depth - np.maximum.reduceat(content_depth, roots)[page],
         below(nodes, has_content_hint & (in_furniture == 0))[root],
         below(nodes, is_furniture)[root],
+        above(nodes, is_a(nodes, "paragraph", "title", "heading", "quote")),
+        held[holder],
+        above(nodes, held == 1),
+        below(nodes, held == 1),
+        has_headline[holder],
         *profile(holder),
         *profile(branch),
     ]

@@ -27,7 +27,7 @@ MAX_TRAINING_PAGES = 2400
 NODES_PER_PAGE = 64
 SELF_LABELLED_PAGES = 400
 COMPOSED_PAGES = 2000
-TREES = 60
+TREES = 80
 TREE_DEPTH = 6
 
 _BATCH_BYTES = 1 << 20

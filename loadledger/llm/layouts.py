@@ -19,6 +19,8 @@ _MARKS = {
     "comments": ("aside", "comments comment-list discussion post-comments"),
     "article": ("article article article main", "post article-body entry-content story content main"),
 }
+# How often a page marks a part by its element and, failing that, by a name.
+_MARKING_HABITS = ((0.9, 1), (0.5, 1), (0.5, 1), (0, 1), (0.4, 0.7), (0.8, 0), (0, 0))
 _FRAME_NAMES = "page wrapper container row layout has-sidebar content-sidebar-wrap site-content nav-closed".split()
 _SYLLABLES = "ba de ki lo mu ran sen tor vel on is at".split()
 
@@ -28,8 +30,9 @@ class _Page:
 
     def __init__(self, seed: int):
         self._random, self.lines = Random(seed), []
-        self._by_element, self._by_name = self._random.choice([(0.8, 1), (0.5, 1), (0.5, 1), (0, 1), (0.4, 0.7), (0, 0)])
+        self._by_element, self._by_name = self._random.choice(_MARKING_HABITS)
         self._paragraph_words = self._random.choice([4, 15, 40, 60, 120, 300])
+        self._inline_share = self._random.choice([0, 0.2, 0.8])
         self._paragraph_tag = self._random.choice(["p"] * 6 + ["div", "div", "br"])
 
     def _maybe(self, chance: float) -> bool:
@@ -44,7 +47,7 @@ class _Page:
 
     def _prose(self, words: int) -> str:
         sentences = range(1 + int(self._random.expovariate(9 / words)))
-        return " ".join(self._words(1, 16) + self._random.choice([*"....,?", "", "!!"]) for _ in sentences)
+        return " ".join(self._words(1, self._random.choice([3, 16, 16])) + self._random.choice([*"....,?", "", "!!"]) for _ in sentences)
 
     def _link(self, most_words: int = 3) -> str:
         return f'<a href="/">{self._words(1, most_words)}</a>'
@@ -83,8 +86,8 @@ class _Page:
             case "menu":
                 inner = self._links()
             case "header":
-                name = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "<div>{}</div>", "{}"])
-                inner = name.format(self._link() if self._maybe(0.6) else self._words(1, 3)) + self._some(menu=0.6)
+                name = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"])
+                inner = name.format(self._link() if self._maybe(0.4) else self._words(1, 3)) + self._some(menu=0.6)
                 inner += self._blurb(5) if self._maybe(0.3) else ""
             case "side":
                 teasers = "".join(f"<div><h4>{self._link(8)}</h4>{self._blurb(15)}</div>" for _ in self._times(1, 4))
@@ -108,7 +111,7 @@ class _Page:
         # Only main text starts with a capital, so no line of furniture can equal it.
         self.lines.append(text := text.capitalize())
         words = text.split()
-        if len(words) > 3 and self._maybe(0.25):
+        if len(words) > 2 and self._maybe(self._inline_share):
             inline, start = self._random.choice(["a", "a", "b", "em"]), self._random.randrange(len(words) - 2)
             words[start : start + 2] = [f"<{inline}>{words[start]}", f"{words[start + 1]}</{inline}>"]
         if self._by_name and self._maybe(0.01):
@@ -124,15 +127,16 @@ class _Page:
             case "table":
                 rows = ("".join(self._line("td", self._words(1, 4)) for _ in range(2)) for _ in self._times(1, 3))
                 return f"<table><tr>{'<tr>'.join(rows)}</table>"
-            case "inset":
+            # Unless it is marked, furniture between two paragraphs cannot be told from them.
+            case "inset" if self._by_name == 1:
                 return self._furniture(self._random.choice(["advert", "advert", "side", "action", "notice"]))
-            case "text":
+            case "text" | "inset":
                 return self._line(self._paragraph_tag, self._prose(self._paragraph_words))
             case tag:
                 return f"<{tag}>{self._line(self._random.choice(['p', 'br']), self._prose(20))}</{tag}>"
 
     def _article(self) -> str:
-        headline = self._line("h1" if self._maybe(0.9) else "h2", self._prose(1)) if self._maybe(0.9) else ""
+        headline = self._line("h1" if self._maybe(0.9) else "h2", self._prose(1)) if self._maybe(0.8) else ""
         headline = self._part("header", headline) if self._maybe(0.15) else headline
         sections = [
             "".join(self._body_block() for _ in self._times(0, self._random.choice([0, 3, 8, 24])))
@@ -142,16 +146,24 @@ class _Page:
         body = "".join(f"<section>{section}</section>" for section in sections) if self._maybe(0.15) else "".join(sections)
         if self._maybe(0.25):
             body = f'<div class="{"entry-content" if self._by_name else "x"}">{body}</div>'
-        if self._maybe(0.07):
+        if self._maybe(0.06):
             return headline + self._part("article", body)
+        if self._maybe(0.1) and self._by_name == 1:
+            return headline + body
+        if self._maybe(0.08) and self._by_name == 1:
+            parts = (f'<div class="story">{part}</div>' for part in (headline + sections[0], *sections[1:]))
+            return self._furniture("advert").join(parts)
         ending = self._some(action=0.15, menu=0.1, side=0.1, footer=0.1, comments=0.12)
         return self._part("article", self._some(menu=0.08) + headline + body + ending)
 
     def compose(self) -> str:
         """The page's HTML. Its main text is then in ``lines``."""
+        if self._maybe(0.03):
+            return self._article()
         column = self._some(menu=0.15, advert=0.2) + self._article() + self._some(advert=0.15, side=0.2, comments=0.35)
         column = f"<main>{column}</main>" if self._maybe(self._by_element / 2) else self._frame(column)
-        middle = self._frame(self._some(side=0.2) + column + self._some(side=0.35))
+        columns = self._some(side=0.2), column, self._some(side=0.35)
+        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._maybe(0.08) else self._frame("".join(columns))
         top = self._some(notice=0.25, header=0.6, menu=0.6, advert=0.3)
         page = self._frame(top + middle + self._some(action=0.15, footer=0.9, notice=0.2))
         return f"<html><body>{f'<form>{page}</form>' if self._maybe(0.03) else page}</body></html>"
