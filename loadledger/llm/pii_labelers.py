@@ -127,10 +127,10 @@ def is_valid() -> Column:
     digits = F.length(_digits())
     parts_fit = F.forall(F.split("value", r"\."), lambda part: part.try_cast("double") <= 255)
     return _by_kind(
-        email=F.lit(True),
+        email=_if_so(F.col("value").contains("@")),
         ip=F.when(F.col("value").contains("."), parts_fit).otherwise(_matches("::|(:.+){7}")),
         card=F.when(digits.between(14, 19), _passes_luhn()).otherwise(False),
-        phone=digits.between(10, 15),
+        phone=F.when(F.col("value").startswith("+"), digits.between(10, 15)),
         national_id=~_matches("^(000|666|9)|-00-|0000$"),
         iban=_passes_mod_97(),
     )
@@ -167,8 +167,9 @@ def votes() -> dict[str, Column]:
     )
     before, after = F.col("before"), F.col("after")
     has_cue = _by_kind(**{kind: before.rlike(rf"(?iu)\b({cue})\b(\W+\w{{1,6}}){{0,3}}\W*$") for kind, cue in _CUES.items()})
-    is_announced = _if_so(has_cue).when(F.col("kind") == "birth_date", False)
     is_something_else = before.rlike(rf"(?i)\b({_COUNTER_CUES})(\W+(no|number|id))?\W*$")
+    is_announced = _if_so(is_something_else, False).when(has_cue, True).when(F.col("kind") == "birth_date", False)
+    is_inside_code = before.rlike(r"[\w/=#]\z") | after.rlike(r"^[\w/%]")
     return {
         "regex_form": _vote(usual_form),
         "regex_checksum": _vote(F.col("valid")),
@@ -176,5 +177,5 @@ def votes() -> dict[str, Column]:
         "gazetteer_known": _vote(known_part),
         "gazetteer_public": _vote(_if_so(is_public, False)),
         "context_cue": _vote(is_announced),
-        "context_other": _vote(_if_so(is_something_else | before.rlike(r"[\w/=#]\z") | after.rlike(r"^[\w/%]"), False)),
+        "context_code": _vote(_if_so(is_something_else | is_inside_code, False)),
     }
