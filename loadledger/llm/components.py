@@ -5,32 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.llm.frames import lookup, stored
+from loadledger.llm.frames import lookup_counted, stored
 
 
 def _downward(links: DataFrame, one: Column, other: Column) -> DataFrame:
-    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower"))
-    return stored(edges.filter("node != lower").distinct(), "edges")
+    return links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower")).filter("node != lower")
 
 
-def _is_stars(edges: DataFrame) -> bool:
-    """True if no node has two lower neighbours, or both a lower and a higher one."""
-    ends = edges.selectExpr("stack(2, node, 1, 0, lower, 0, 1) AS (id, down, up)")
-    return ends.groupBy("id").agg((F.sum("down") + F.max("up")).alias("roles")).filter("roles > 1").count() == 0
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Per node: its smallest lower neighbour as ``parent``, and how many edges lead ``down`` and ``up`` from it."""
+    ends = edges.selectExpr("stack(2, node, lower, lower, NULL) AS (id, below)").groupBy("id")
+    up = F.count_if(F.isnull("below")).alias("up")
+    return stored(ends.agg(F.min("below").alias("parent"), F.count("below").alias("down"), up), "neighbourhoods")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every linked node but the smallest of each component, which names it.
 
-    ``links`` has two id columns. In each step a node's smallest neighbour becomes its parent; the edge to it moves up
+    ``links`` is a stored table of two id columns. In each step a node's smallest neighbour becomes its parent; the edge to it moves up
     to the grandparent, and every other edge moves to the parents of its ends. The graph never grows, and the number of
     steps is polylogarithmic in its size (Liu and Tarjan, "Simple Concurrent Labeling Algorithms", 2019).
     """
     edges = _downward(links, links[0], links[1])
-    while not _is_stars(edges):
-        parents = edges.groupBy("node").agg(F.min("lower").alias("parent"))
-        step = lookup(edges, parents.toDF("lower", "lower_parent"), "lower", "node", "left")
-        step = lookup(step, parents, "node", "lower", counts=edges.groupBy("node").count())
+    # The graph is a set of stars once no node has two lower neighbours, or both a lower and a higher one.
+    while (nodes := _neighbourhoods(edges)).filter("down > 1 OR down = 1 AND up > 0").count():
+        children = nodes.filter("down > 0")
+        by_lower = children.selectExpr("id AS lower", "parent AS lower_parent", "up AS count")
+        by_node = children.selectExpr("id AS node", "parent", "down AS count")
+        step = lookup_counted(edges, by_lower.filter("count > 0"), "lower", "node", "left").drop("count")
+        step = lookup_counted(step, by_node, "node", "lower")
         upper_end = F.when(F.col("lower") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
-        edges = _downward(step, upper_end, F.coalesce("lower_parent", "lower"))
+        edges = stored(_downward(step, upper_end, F.coalesce("lower_parent", "lower")).distinct(), "edges")
     return edges.toDF("node", "component")

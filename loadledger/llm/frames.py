@@ -17,6 +17,7 @@ _ROW_GROUP_BYTES = 16 << 20
 _HOT_KEYS = 20_000
 _ROWS_PER_SALT = 128
 _BROADCAST_IDS = 1_000_000
+_BROADCAST_KEYS = 150_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -74,9 +75,9 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_few(stored_ids: DataFrame, max_rows: int = _BROADCAST_IDS) -> DataFrame:
+def broadcast_if_few(stored_ids: DataFrame) -> DataFrame:
     """Count a stored table of fixed-width rows and mark it for broadcast if it is small; else it is shuffled."""
-    return F.broadcast(stored_ids) if stored_ids.count() <= max_rows else stored_ids.hint("merge")
+    return F.broadcast(stored_ids) if stored_ids.count() <= _BROADCAST_IDS else stored_ids.hint("merge")
 
 
 def lookup(
@@ -96,3 +97,13 @@ def lookup(
     dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def lookup_counted(rows: DataFrame, counted: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """:func:`lookup` in a stored table of a few fixed-width columns, one of which is each key's ``count`` of rows.
+
+    If the table turns out to be small, it is broadcast and nothing is shuffled.
+    """
+    if counted.count() <= _BROADCAST_KEYS:
+        return rows.join(F.broadcast(counted), key, how)
+    return lookup(rows, counted, key, spread_by, how, counts=counted)

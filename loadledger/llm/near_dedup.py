@@ -35,7 +35,7 @@ from loadledger.llm.arrays import (
     split_words,
 )
 from loadledger.llm.components import connected_components
-from loadledger.llm.frames import broadcast_if_few, lookup, map_batches, one_row_per_id, stored, texts_of
+from loadledger.llm.frames import broadcast_if_few, lookup, lookup_counted, map_batches, one_row_per_id, stored, texts_of
 from loadledger.llm.setsketch import REGISTER_TYPE, estimate_jaccard, sketch_sets
 
 SHINGLE_WORDS = 5
@@ -104,7 +104,8 @@ def _ceil_share(size: Column, share: Fraction) -> Column:
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = rows.join(broadcast_if_few(components), "node", "left")
+    return placed.withColumn("component", F.coalesce("component", "node"))
 
 
 @dataclass(frozen=True)
@@ -126,13 +127,13 @@ class _Search:
         members = banded.select(F.xxhash64("band", values).alias("bucket"), "node")
         buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("count"))
         buckets = stored(buckets.filter("count > 1"), "buckets")
-        return stored(lookup(members, buckets, "bucket", "node", counts=buckets), "members")
+        return stored(lookup_counted(members, buckets, "bucket", "node"), "members")
 
     def texts(self, nodes: DataFrame) -> DataFrame:
         """``(node, text)`` for a stored column of nodes."""
         return self.docs.toDF("node", "text").join(broadcast_if_few(nodes), "node", "left_semi")
 
-    def _likely(self, pairs: DataFrame) -> DataFrame:
+    def _likely(self, pairs: DataFrame, degrees: DataFrame) -> DataFrame:
         threshold, registers = float(self.threshold), self.registers
         floor = threshold - _ESTIMATE_SIGMAS * math.sqrt(max(threshold * (1 - threshold), 0.1) / registers)
 
@@ -142,9 +143,9 @@ class _Search:
                 sizes = batch["a_n_shingles"].to_numpy(), batch["b_n_shingles"].to_numpy()
                 yield batch.select(["a", "b"]).filter(estimate_jaccard(a, b, *sizes) >= floor)
 
-        return map_batches(_with_both_ends(pairs, self.nodes), estimate, "a long, b long")
+        return map_batches(_with_both_ends(pairs, self.nodes, degrees), estimate, "a long, b long")
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, degrees: DataFrame) -> DataFrame:
         width, threshold = self.shingle_words, self.threshold
 
         def is_similar(one: pa.Scalar, other: pa.Scalar) -> bool:
@@ -157,13 +158,14 @@ class _Search:
                 similar = np.fromiter(map(is_similar, batch["a_text"], batch["b_text"]), bool)
                 yield batch.select(["a", "b"]).filter(similar)
 
-        texts = stored(self.texts(pairs.select(F.explode(F.array("a", "b")).alias("node"))), "texts")
-        return map_batches(_with_both_ends(pairs, texts), verify, "a long, b long")
+        texts = stored(self.texts(_ends(pairs)), "texts")
+        return map_batches(_with_both_ends(pairs, texts, degrees), verify, "a long, b long")
 
     def links(self, candidates: DataFrame) -> DataFrame:
         """The candidate pairs ``(a, b)`` that pass the sketches' estimate and then the comparison of their full sets."""
-        likely = stored(self._likely(stored(candidates.distinct(), "candidates")), "likely")
-        return stored(self._verified(likely), "links")
+        candidates = stored(candidates.distinct(), "candidates")
+        degrees = stored(_ends(candidates).groupBy("node").count().filter("count > 1"), "degrees")
+        return stored(self._verified(stored(self._likely(candidates, degrees), "likely"), degrees), "links")
 
     def prefixes(self, nodes: DataFrame) -> DataFrame:
         """The rarest shingles of some nodes, as far as two of the nodes have them.
@@ -182,7 +184,7 @@ class _Search:
         shingles = stored(map_batches(self.texts(nodes), explode, "node long, size long, shingle long"), "shingles")
         counts = stored(shingles.groupBy("shingle").count().filter("count > 1"), "frequencies")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-        ranked = lookup(shingles, counts, "shingle", "node", counts=counts)
+        ranked = lookup_counted(shingles, counts, "shingle", "node")
         ranked = ranked.withColumn("left", F.row_number().over(commonest_first))
         is_indexed = left >= _ceil_share(size, 2 * self.threshold / (1 + self.threshold))
         listed = ranked.filter(left >= _ceil_share(size, self.threshold))
@@ -204,13 +206,16 @@ def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
 
 
-def _with_both_ends(pairs: DataFrame, by_node: DataFrame) -> DataFrame:
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
+
+
+def _with_both_ends(pairs: DataFrame, by_node: DataFrame, degrees: DataFrame) -> DataFrame:
     """Add each column of ``by_node`` to the pairs twice, as ``a_<column>`` and ``b_<column>``."""
-    joined = pairs
     for end, other in ("ab", "ba"):
         side = by_node.toDF(*(end if name == "node" else f"{end}_{name}" for name in by_node.columns))
-        joined = lookup(joined, side, end, other, counts=pairs.groupBy(end).count())
-    return joined
+        pairs = lookup(pairs, side, end, other, counts=degrees.withColumnRenamed("node", end))
+    return pairs
 
 
 def _contested(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
@@ -223,7 +228,7 @@ def _contested(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
     home = F.max(F.struct("count", "component"))
     keys = shares.groupBy(key).agg(F.sum("count").alias("count"), home.component.alias("home"), F.count("*").alias("n"))
     keys = stored(keys.filter("n > 1").drop("n"), "contested-keys")
-    contested = lookup(placed, keys, key, "node", counts=keys)
+    contested = lookup_counted(placed, keys, key, "node")
     return stored(contested.withColumn("is_home", F.col("component") == F.col("home")).drop("home"), "contested")
 
 
@@ -232,7 +237,7 @@ def _crowded_candidates(search: _Search, nodes: DataFrame, components: DataFrame
 
     While those pairs are too many, they are mostly links, so rows are first compared with one more pivot per shingle.
     """
-    prefixes = search.prefixes(stored(nodes.distinct(), "crowded"))
+    prefixes = search.prefixes(nodes)
     for attempt in count():
         contested = _contested(prefixes, "shingle", components)
         pairs_per_row = contested.agg(F.avg(F.when(F.col("is_home"), 0).otherwise(F.col("count")))).first()[0]
@@ -286,8 +291,9 @@ def mark_near_duplicates(
     by_node = nodes.select("node", "n_shingles", "registers")
     search = _Search(docs, by_node, shingle_words, Fraction(threshold).limit_denominator(), registers)
 
-    placed = _with_components(nodes, _components(search)).select("fingerprint", "component")
-    marked = lookup(sketches.drop("registers"), placed, "fingerprint", "doc_id", "left", counts=nodes)
+    grouped = _with_components(nodes, _components(search)).filter("count > 1 OR component != node")
+    grouped = stored(grouped.select("fingerprint", "component", "count"), "groups")
+    marked = lookup_counted(sketches.drop("registers"), grouped, "fingerprint", "doc_id", "left")
     component_id = F.coalesce("component", "doc_id")
     kept = component_id == F.col("doc_id")
     return marked.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
