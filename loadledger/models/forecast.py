@@ -36,10 +36,9 @@ def forecast(series: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS,
     factors = (F.max(F.when(F.weekday("period") == weekday, F.col("weekday_factor"))) for weekday in range(7))
     fitted = (
         with_weekday_factor(history.select(key, "period", "value"), key)
-        .filter(age < _ACTIVE_DAYS)
         .groupBy(key)
         .agg(
-            F.count("*").alias("values"),
+            F.count_if(age < _ACTIVE_DAYS).alias("values"),
             settled.alias("settled"),
             F.coalesce(level(3), settled).alias("recent"),
             F.array(*factors).alias("factors"),
