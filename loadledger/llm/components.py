@@ -9,7 +9,8 @@ from loadledger.llm.frames import lookup_counted, stored
 
 
 def _downward(links: DataFrame, one: Column, other: Column) -> DataFrame:
-    return links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower")).filter("node != lower")
+    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower"))
+    return edges.filter("node != lower")
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -22,9 +23,9 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every linked node but the smallest of each component, which names it.
 
-    ``links`` is a stored table of two id columns. In each step a node's smallest neighbour becomes its parent; the edge to it moves up
-    to the grandparent, and every other edge moves to the parents of its ends. The graph never grows, and the number of
-    steps is polylogarithmic in its size (Liu and Tarjan, "Simple Concurrent Labeling Algorithms", 2019).
+    ``links`` is a stored table of two id columns. In each step a node's smallest neighbour becomes its parent; the
+    edge to it moves up to the grandparent, and every other edge moves to the parents of its ends. The graph never
+    grows, and long paths shrink geometrically (after Liu and Tarjan, "Simple Concurrent Labeling Algorithms", 2019).
     """
     edges = _downward(links, links[0], links[1])
     # The graph is a set of stars once no node has two lower neighbours, or both a lower and a higher one.

@@ -34,10 +34,10 @@ _TAGS = {
 _HINTS = {
     "content": "article body content entry main post story text prose",
     "header": "header masthead topbar head",
-    "menu": "nav navbar navigation topnav menu menubar breadcrumb breadcrumbs pagination pager tags toolbar skip crumbs",
+    "menu": "nav navbar navigation topnav menu menubar breadcrumb breadcrumbs pagination pager tags toolbar crumbs",
     "side": "sidebar side aside widget widgets complementary rail related recommended popular trending teaser more",
     "footer": "footer foot contentinfo copyright legal colophon bottom",
-    "notice": "cookie cookies consent gdpr notice alert alertdialog banner modal popup dialog overlay disclaimer paywall",
+    "notice": "cookie cookies consent gdpr notice alert banner modal popup dialog overlay disclaimer paywall",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle adslot sponsor sponsored promo promotion",
     "action": "share sharing social subscribe newsletter signup login search",
     "comments": "comment comments commentlist reply replies respond responses discussion disqus feedback",

@@ -45,7 +45,7 @@ def _nearest(nodes: Nodes, flags: np.ndarray) -> np.ndarray:
 
 
 def node_features(nodes: Nodes) -> np.ndarray:
-    """One row per node: its tag and attribute tokens, its subtree's density, its depth, its siblings and its ancestors."""
+    """One row per node: its tag and attribute tokens, subtree density, depth, siblings and ancestors."""
     count, page, roots = len(nodes.parent), pages_of(nodes), np.flatnonzero(nodes.parent < 0)
     own, root = np.arange(count), roots[page]
     parent = np.where(nodes.parent < 0, own, nodes.parent)
@@ -93,7 +93,8 @@ def node_features(nodes: Nodes) -> np.ndarray:
     def profile(of: np.ndarray) -> list[np.ndarray]:
         return [share[of], link_density[of], blocks[of], chars[of] / np.maximum(blocks[of], 1), controls[of]]
 
-    tokens = [*(nodes.group == number for number in range(len(GROUPS))), *(nodes.hints >> n & 1 for n in range(len(HINTS)))]
+    tokens = [nodes.group == number for number in range(len(GROUPS))]
+    tokens += [nodes.hints >> number & 1 for number in range(len(HINTS))]
     density = [
         *profile(own),
         chars,

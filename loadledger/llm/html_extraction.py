@@ -106,7 +106,9 @@ def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> B
     """
     labelled = labelled.select(*(text_or_empty(name).alias(name) for name in ("html", "text")))
     examples = map_batches(
-        labelled, lambda batches: map(_examples, small_batches(batches, "html", _BATCH_BYTES)), "count long, nodes binary"
+        labelled,
+        lambda batches: map(_examples, small_batches(batches, "html", _BATCH_BYTES)),
+        "count long, nodes binary",
     )
     examples = examples.orderBy(F.xxhash64("nodes")).limit(max_pages).toArrow()
     values, count = flat_values(examples["nodes"].combine_chunks(), "f4")[0], examples["count"].to_numpy().sum()

@@ -165,8 +165,9 @@ def fit_language_model(
 
     by_shape = counts.groupBy("shape").agg(F.sum("count"), F.count("*")).toArrow()
     shapes, tokens, words = (column.to_numpy() for column in by_shape.columns)
-    own_words, own_shares = common["word"][:word_symbols].combine_chunks(), common["count"][:word_symbols].to_numpy() + 1
-    shape_shares = 1 + np.bincount(shapes, tokens + words, _SHAPES) - np.bincount(_shapes(own_words), own_shares, _SHAPES)
+    own = common[:word_symbols]
+    own_shapes, own_shares = _shapes(own["word"].combine_chunks()), own["count"].to_numpy() + 1
+    shape_shares = 1 + np.bincount(shapes, tokens + words, _SHAPES) - np.bincount(own_shapes, own_shares, _SHAPES)
     shares = np.concatenate([shape_shares, own_shares])
 
     sequences, frequencies = stored(_symbol_sequences(docs, shared, word_symbols), "symbols"), shares / shares.sum()
@@ -209,7 +210,8 @@ def score_documents(model: LanguageModel, docs: DataFrame) -> DataFrame:
     """
     partial = stored(_score_but_for_rare_words(model, docs), "scores")
     rare = lookup(partial.select("row", F.explode("rare").alias("word")), model.counts.drop("shape"), "word", "row")
-    rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+    log_rare = F.sum(F.log10(F.col("count") + 1)).alias("log_rare")
+    rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), log_rare)
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
     log_total = math.log10(model.tokens + model.distinct_tokens + 1)
     return (

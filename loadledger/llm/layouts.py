@@ -47,7 +47,8 @@ class _Page:
 
     def _prose(self, words: int) -> str:
         sentences = range(1 + int(self._random.expovariate(9 / words)))
-        return " ".join(self._words(1, self._random.choice([3, 16, 16])) + self._random.choice([*"....,?", "", "!!"]) for _ in sentences)
+        bodies = (self._words(1, self._random.choice([3, 16, 16])) for _ in sentences)
+        return " ".join(body + self._random.choice([*"....,?", "", "!!"]) for body in bodies)
 
     def _link(self, most_words: int = 3) -> str:
         return f'<a href="/">{self._words(1, most_words)}</a>'
@@ -74,10 +75,12 @@ class _Page:
     def _comments(self) -> str:
         tag = self._random.choice(["div", "li", "article" if self._by_element else "div"])
         name = self._random.choice(["comment", "x", "text"]) if self._by_name else "x"
-        authors, words = self._random.choice(["<div>{}</div>", "<h4>{}</h4>", "{} ", ""]), self._random.choice([10, 30, 90])
+        authors = self._random.choice(["<div>{}</div>", "<h4>{}</h4>", "{} ", ""])
+        words = self._random.choice([10, 30, 90])
         author = self._link if self._maybe(0.6) else lambda: self._words(1, 3)
         return "".join(
-            f'<{tag} class="{name}">{authors.format(author())}<p>{self._prose(words)}</p></{tag}>' for _ in self._times(1, 7)
+            f'<{tag} class="{name}">{authors.format(author())}<p>{self._prose(words)}</p></{tag}>'
+            for _ in self._times(1, 7)
         )
 
     def _furniture(self, role: str) -> str:
@@ -92,10 +95,12 @@ class _Page:
             case "side":
                 teasers = "".join(f"<div><h4>{self._link(8)}</h4>{self._blurb(15)}</div>" for _ in self._times(1, 4))
                 teasers = teasers.replace("div>", "article>") if self._maybe(self._by_element / 2) else teasers
-                inner = heading + self._random.choice([self._links(8), teasers, self._blurb(50) + self._links(), self._blurb(60)])
+                fillings = [self._links(8), teasers, self._blurb(50) + self._links(), self._blurb(60)]
+                inner = heading + self._random.choice(fillings)
             case "action":
                 controls = f"<label>{self._words(1, 3)}</label><input><button>{self._words(1, 2)}</button>"
-                inner = (self._blurb(12) if self._maybe(0.6) else "") + (controls if self._maybe(0.7) else self._links(1))
+                inner = self._blurb(12) if self._maybe(0.6) else ""
+                inner += controls if self._maybe(0.7) else self._links(1)
             case "comments":
                 inner = heading + self._comments() + self._some(action=0.3)
             case "notice":
@@ -119,7 +124,8 @@ class _Page:
         return " ".join(words) + "<br>" if tag == "br" else f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _body_block(self) -> str:
-        match self._random.choices(["text", "h2", "ul", "table", "blockquote", "pre", "inset"], [40, 4, 2, 1, 2, 1, 4])[0]:
+        weights = {"text": 40, "h2": 4, "ul": 2, "table": 1, "blockquote": 2, "pre": 1, "inset": 4}
+        match self._random.choices(list(weights), weights.values())[0]:
             case "h2":
                 return self._line("h2", self._words(1, 8))
             case "ul":
@@ -143,7 +149,7 @@ class _Page:
             for _ in self._times(1, 3)
         ]
         sections[0] = self._line(self._paragraph_tag, self._prose(self._paragraph_words)) + sections[0]
-        body = "".join(f"<section>{section}</section>" for section in sections) if self._maybe(0.15) else "".join(sections)
+        body = "".join(map("<section>{}</section>".format, sections) if self._maybe(0.15) else sections)
         if self._maybe(0.25):
             body = f'<div class="{"entry-content" if self._by_name else "x"}">{body}</div>'
         if self._maybe(0.06):
@@ -163,7 +169,8 @@ class _Page:
         column = self._some(menu=0.15, advert=0.2) + self._article() + self._some(advert=0.15, side=0.2, comments=0.35)
         column = f"<main>{column}</main>" if self._maybe(self._by_element / 2) else self._frame(column)
         columns = self._some(side=0.2), column, self._some(side=0.35)
-        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._maybe(0.08) else self._frame("".join(columns))
+        table = f"<table><tr><td>{'<td>'.join(columns)}</table>"
+        middle = table if self._maybe(0.08) else self._frame("".join(columns))
         top = self._some(notice=0.25, header=0.6, menu=0.6, advert=0.3)
         page = self._frame(top + middle + self._some(action=0.15, footer=0.9, notice=0.2))
         return f"<html><body>{f'<form>{page}</form>' if self._maybe(0.03) else page}</body></html>"

@@ -78,7 +78,8 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
         .select("doc_id", "finder", F.inline_outer(F.transform("values", with_context)))
     )
     end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("doc_id", "finder").orderBy("place"))
-    kind, is_base = (F.lit([getattr(finder, name) for finder in FINDERS])[F.col("finder")] for name in ("kind", "is_base"))
+    kind = F.lit([finder.kind for finder in FINDERS])[F.col("finder")]
+    is_base = F.lit([finder.is_base for finder in FINDERS])[F.col("finder")]
     return (
         matches.withColumns({"end": end, "kind": kind})
         .withColumn("valid", is_valid())

@@ -18,9 +18,9 @@ _GIVEN_NAMES = """
     carol charles chloe chris christopher claire daniel david diego elena elizabeth emily emma eric eva fatima francisco
     frank george hannah hans helen isabel jack jacques james jan jane javier jean jennifer jessica john jorge jose josé
     joseph juan julia julie jürgen karen karl kevin klaus laura linda lisa louis lucas lucía luis manuel margaret maria
-    maría marie mark martin mary matthew michael michel miguel mohammed monika nancy nathalie nicolas oliver olivia pablo
-    patricia paul pedro peter philippe pierre priya richard robert sabine sandra sarah sofia sophie stefan steven susan
-    thomas ursula wei william wolfgang
+    maría marie mark martin mary matthew michael michel miguel mohammed monika nancy nathalie nicolas oliver olivia
+    pablo patricia paul pedro peter philippe pierre priya richard robert sabine sandra sarah sofia sophie stefan steven
+    susan thomas ursula wei william wolfgang
 """.split()
 _STREET_TYPES = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive Court Place Square Way".split()
 _PUBLIC_WORDS = """
@@ -63,13 +63,14 @@ class Finder(NamedTuple):
 # Repeated groups are possessive and runs are entered only at their start. That changes no match, but it keeps Java's
 # matcher linear and off the call stack however long a run is.
 _LOCAL_PART = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
+_SPELLED_AT, _SPELLED_DOT = r"[\[(](?i:at)[\])]", r"[\[(](?i:dot)[\])]"
 _WORD = r"\p{Lu}\p{Ll}++"
 FINDERS = (
     Finder("email", "@", rf"{_LOCAL_PART}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", True),
     Finder("ip", r"\d", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", True),
     Finder("card", r"\d", r"[0-9](?:[ -]?[0-9])++", True),
     Finder("phone", r"\d", r"\+[0-9][ ().0-9-]+[0-9]", True),
-    Finder("email", r"[\[(](?i:at)[\])]", rf"(?i){_LOCAL_PART} ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"),
+    Finder("email", _SPELLED_AT, rf"{_LOCAL_PART} ?{_SPELLED_AT} ?[\w-]++(?:(?: ?{_SPELLED_DOT} ?|\.)[\w-]++)++"),
     Finder("ip", ":", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){3,7}(?![\w:])"),
     Finder("phone", r"\d", r"(?=[(\d])(?<![\d+])(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}(?!\d)"),
     Finder("national_id", r"\d", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"),
@@ -166,7 +167,8 @@ def votes() -> dict[str, Column]:
         name=_matches(rf"(?i)\b{_any_of(_PUBLIC_WORDS)}\b"),
     )
     before, after = F.col("before"), F.col("after")
-    has_cue = _by_kind(**{kind: before.rlike(rf"(?iu)\b({cue})\b(\W+\w{{1,6}}){{0,3}}\W*$") for kind, cue in _CUES.items()})
+    shortly_before = r"(\W+\w{1,6}){0,3}\W*$"
+    has_cue = _by_kind(**{kind: before.rlike(rf"(?iu)\b({cue})\b{shortly_before}") for kind, cue in _CUES.items()})
     is_something_else = before.rlike(rf"(?i)\b({_COUNTER_CUES})(\W+(no|number|id))?\W*$")
     is_announced = _if_so(is_something_else, False).when(has_cue, True).when(F.col("kind") == "birth_date", False)
     is_inside_code = before.rlike(r"[\w/=#]\z") | after.rlike(r"^[\w/%]")

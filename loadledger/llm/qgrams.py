@@ -1,8 +1,8 @@
 """Find every place where a text holds one of many passages within an edit budget.
 
 By the q-gram lemma, a passage of ``m`` characters that occurs with ``k`` edits shares at least ``m + 1 - q (k + 1)``
-q-grams with the text, on at most ``k + 1`` neighbouring diagonals. So shared q-grams are counted in overlapping bands of
-diagonals, and only bands that reach the bound are aligned (Rasmussen, Stoye and Myers, 2006). The filter loses nothing.
+q-grams with the text, on at most ``k + 1`` neighbouring diagonals. So shared q-grams are counted in overlapping bands
+of diagonals, and only bands that reach the bound are aligned (Rasmussen, Stoye and Myers, 2006). Nothing is lost.
 """
 
 from __future__ import annotations

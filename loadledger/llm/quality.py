@@ -46,7 +46,8 @@ def fit_quality_model(
     examples = map_batches(labelled, excerpt, "doc_id long, label int, chunks binary").limit(max_examples).toArrow()
     examples = examples.sort_by([("doc_id", "ascending"), ("chunks", "ascending")])
     chunks, sizes = flat_values(examples["chunks"].combine_chunks())
-    return train_network(chunks.reshape(-1, CHUNK_BYTES), sizes // CHUNK_BYTES, examples["label"].to_numpy(), steps, seed)
+    targets = examples["label"].to_numpy()
+    return train_network(chunks.reshape(-1, CHUNK_BYTES), sizes // CHUNK_BYTES, targets, steps, seed)
 
 
 def quality_score(model: ByteNetwork, text_column: str = "text") -> Column:

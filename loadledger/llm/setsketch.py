@@ -50,7 +50,9 @@ def merge_sketches(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(left, right)
 
 
-def estimate_jaccard(left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+def estimate_jaccard(
+    left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
+) -> np.ndarray:
     """The most likely Jaccard similarity of each pair of sketches of non-empty sets, to within half a percent.
 
     The likelihood is joint: it uses how many registers are greater, smaller and equal, and both sets' sizes.

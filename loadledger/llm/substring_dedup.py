@@ -167,7 +167,8 @@ class _Route:
 
     def sort(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The last step: the repeated spans of one bucket after another."""
-        blocks = (block for batch in batches for row in range(0, len(batch), 64) for block in batch[row:][:64].to_pylist())
+        parts = (batch.slice(row, 64) for batch in batches for row in range(0, len(batch), 64))
+        blocks = (block for part in parts for block in part.to_pylist())
         for _, bucket in groupby(blocks, key=lambda block: block["target"]):
             for spans in self._sort_bucket(bucket):
                 yield pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in _SPAN.names})

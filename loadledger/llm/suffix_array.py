@@ -37,7 +37,7 @@ def _match_with_previous_smaller(positions: np.ndarray, common: np.ndarray, min_
 
 
 def longest_previous_factors(suffixes: np.ndarray, positions: np.ndarray, min_length: int) -> np.ndarray:
-    """For each suffix, the longest prefix that it shares with a suffix at a smaller position; 0 if under ``min_length``.
+    """For each suffix, the longest prefix that it shares with one at a smaller position; 0 if under ``min_length``.
 
     ``suffixes`` has one row of bytes each, padded with 0, which matches nothing. The best earlier match is always the
     previous or the next smaller position in suffix order, so only those two are looked at.

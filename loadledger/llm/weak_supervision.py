@@ -1,4 +1,4 @@
-"""Learn from votes without labels. Both steps work on counted vote patterns, a table whose size is fixed by the labelers."""
+"""Learn from votes without labels. Both steps work on counted vote patterns, whose number the labelers bound."""
 
 from __future__ import annotations
 

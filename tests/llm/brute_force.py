@@ -59,11 +59,11 @@ def without_repeats(texts, min_length):
 def unigram_scores(training, texts):
     counts = Counter(token for text in training for token in [*words(text), END])
     total = counts.total() + len(counts) + 1
-    return [
-        (doc_id, len(tokens), sum(t in counts for t in tokens), sum(math.log10((counts[t] + 1) / total) for t in tokens))
-        for doc_id, text in texts
-        for tokens in [[*words(text), END]]
-    ]
+    rows = []
+    for doc_id, text in texts:
+        seen = [counts[token] for token in [*words(text), END]]
+        rows.append((doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((count + 1) / total) for count in seen)))
+    return rows
 
 
 def least_edits(pattern, text):

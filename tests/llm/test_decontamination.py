@@ -51,7 +51,8 @@ def test_quotations_are_found_and_clean_documents_are_left_alone(spark, block_ch
     }
     texts = ODD_TEXTS | {doc: f"\U0001f600... {text} {prose(doc, 30)}" for doc, (text, _) in quotations.items()}
     texts |= {8: ITEMS[4][:45], 9: ITEMS[4][45:90]}
-    docs, benchmark = documents(spark, [*texts.items(), *STRAY_ROWS], 1), frame(spark, "item_id bigint, text string", BENCHMARK)
+    docs = documents(spark, [*texts.items(), *STRAY_ROWS], partitions=1)
+    benchmark = frame(spark, "item_id bigint, text string", BENCHMARK)
 
     marked = {row.doc_id: row for row in mark_contaminated(docs, benchmark, block_chars=block_chars).collect()}
     expected = dict.fromkeys(texts, []) | {doc: items for doc, (_, items) in quotations.items()}

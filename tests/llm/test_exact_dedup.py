@@ -34,7 +34,7 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
 
 
 def test_the_filter_holds_every_repeat_and_lets_nearly_all_other_rows_pass(spark):
-    digests = spark.range(20_100, numPartitions=5).select("id", F.unhex(F.sha2(F.expr("string(id % 20000)"), 256)).alias("digest"))
+    digests = spark.range(20_100, numPartitions=5).selectExpr("id", "unhex(sha2(string(id % 20000), 256)) AS digest")
     suspects = digests.filter(exact_dedup._repeat_test(digests, exact_dedup.MAX_FILTER_BYTES)(F.col("digest")))
     found = {number for (number,) in suspects.select("id").collect()}
     assert found >= {*range(100), *range(20_000, 20_100)} and len(found) < 260

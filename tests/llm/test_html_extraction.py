@@ -14,18 +14,24 @@ from tests.builders import frame, rows_of
 
 FIRST = "The council met on Tuesday, and after a long debate it voted to rebuild the old bridge across the river."
 SECOND = "Work starts in spring. Until then, buses will take the northern road, which adds ten minutes to the trip."
-OPINION = "I have lived here for thirty years, and I must say that this is the worst decision that I can remember so far."
+OPINION = "I have lived here for thirty years, and I must say that this is the worst decision that I can remember."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/s">Sport</a></ul>'
 STORY = f"<h1>A new bridge</h1><p>{FIRST}<p>{SECOND}"
 LAYOUTS = [
-    f"<header><h1>Daily</h1></header><nav>{MENU}</nav><main><article>{STORY}</article></main><footer>All rights</footer>",
-    f'<body class="has-sidebar"><div id=menu>{MENU}</div><div id=content>{STORY}</div><div id="sidebar"><p>{OPINION}</div>',
-    f'<article>{STORY}<section id="comments"><h2>Replies</h2>{f"<article><p>{OPINION}</p></article>" * 9}</section></article>',
+    f"<header><h1>Daily</h1></header><nav>{MENU}</nav><main><article>{STORY}</article></main>"
+    + "<footer>All rights</footer>",
+    f'<body class="has-sidebar"><div id=menu>{MENU}</div><div id=content>{STORY}</div>'
+    + f'<div id="sidebar"><p>{OPINION}</div>',
+    f'<article>{STORY}<section id="comments"><h2>Replies</h2>'
+    + f"<article><p>{OPINION}</p></article>" * 9
+    + "</section></article>",
     f'<div class="cookieNotice"><p>{OPINION}</p><button>OK</button></div><div class="post">{STORY}</div>',
-    f'<article><h1>A new bridge</h1><p>{FIRST}</p><div class="ad">{OPINION}</div><p>{SECOND}</p><form>Join<input></form></article>',
+    f'<article><h1>A new bridge</h1><p>{FIRST}</p><div class="ad">{OPINION}</div>'
+    + f"<p>{SECOND}</p><form>Join<input></form></article>",
     f"<table><tr><td>{MENU}<td>{STORY}</table><div><a href=/i>Imprint</a> | <a href=/p>Privacy</a></div>",
     f"<form><div>{MENU}</div><div><h1>A new bridge</h1>{FIRST}<br><br>{SECOND}</div></form>",
-    f"<ARTICLE>{STORY}<p hidden>{OPINION}<p style='display: none'>x</p><script>a='<p>b</p>'</script><!-- <p>c --></ARTICLE>",
+    f"<ARTICLE>{STORY}<p hidden>{OPINION}<p style='display: none'>x</p>"
+    + "<script>a='<p>b</p>'</script><!-- <p>c --></ARTICLE>",
     STORY,
 ]
 
@@ -46,12 +52,14 @@ def test_hand_written_layouts_give_the_same_article(extract):
 
 def test_held_out_layouts_are_extracted_nearly_line_for_line(extract):
     htmls, texts = zip(*map(example_page, range(10**6, 10**6 + 300)))
-    found, wanted = ({(n, line) for n, text in enumerate(side) for line in text.split("\n")} for side in (extract(htmls), texts))
+    sides = extract(htmls), texts
+    found, wanted = ({(n, line) for n, text in enumerate(side) for line in text.split("\n")} for side in sides)
     assert len(found & wanted) >= 0.97 * max(len(found), len(wanted))
 
 
 def test_references_white_space_and_inline_markup(extract):
-    html = f'<article><h1> Q&amp;A:\n&lt;b&gt; </h1><p title="a>b">{FIRST} <b>un</b><i>broken</i>&nbsp; 1 < 2 &#x1F600;</article>'
+    html = f'<article><h1> Q&amp;A:\n&lt;b&gt; </h1><p title="a>b">{FIRST} '
+    html += "<b>un</b><i>broken</i>&nbsp; 1 < 2 &#x1F600;</article>"
     assert extract([html]) == [f"Q&A: <b>\n{FIRST} unbroken 1 < 2 \U0001f600"]
 
 
@@ -59,7 +67,8 @@ def test_odd_pages(extract):
     long_page = f"<nav>{MENU}</nav><article><h1>Long</h1>{f'<p>{FIRST}' * 20_000}</article>"
     htmls = [None, "", "<p> </p>", "<script>never closed", long_page, "<div>" * 5000 + STORY]
     assert extract(htmls) == ["", "", "", "", "Long" + f"\n{FIRST}" * 20_000, f"A new bridge\n{FIRST}\n{SECOND}"]
-    assert len(extract(["<" * 50_000, '<a b="' * 20_000, f"&#{'9' * 9000};", "</html></div>x", "<b>" * 50_000 + "<p>x"])) == 5
+    hostile = ["<" * 50_000, '<a b="' * 20_000, f"&#{'9' * 9000};", "</html></div>x", "<b>" * 50_000 + "<p>x"]
+    assert len(extract(hostile)) == len(hostile)
 
 
 def test_decoding_finds_the_best_consistent_choice():

@@ -42,7 +42,8 @@ def test_expected_counts_weigh_all_paths(chain):
     for symbols in SEQUENCES:
         weights = paths(chain, symbols)
         for path, weight in weights.items():
-            cells = [(0, path[0]), *((1 + a, b) for a, b in pairwise(path)), *((4 + x, s) for x, s in zip(symbols, path))]
+            cells = [(0, path[0]), *((1 + before, after) for before, after in pairwise(path))]
+            cells += [(4 + symbol, state) for symbol, state in zip(symbols, path)]
             np.add.at(expected, tuple(zip(*cells)), weight / sum(weights.values()))
     assert chain.expected_counts(*PACKED) == pytest.approx(expected, abs=1e-5)
 

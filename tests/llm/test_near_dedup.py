@@ -41,7 +41,8 @@ def test_sketches_merge_and_do_not_depend_on_their_batch():
 def test_the_joint_estimate_is_close_to_the_true_similarity(shared, own):
     sets = np.random.default_rng(shared).integers(2**64, size=(100, shared + 2 * own), dtype=np.uint64)
     sizes = np.full(100, shared + own)
-    errors = estimate_jaccard(sketch(*sets[:, own:]), sketch(*sets[:, : shared + own]), sizes, sizes) - shared / sets.shape[1]
+    estimates = estimate_jaccard(sketch(*sets[:, own:]), sketch(*sets[:, : shared + own]), sizes, sizes)
+    errors = estimates - shared / sets.shape[1]
     assert abs(errors.mean()) < 0.015 and errors.std() < 0.045
 
 

@@ -11,7 +11,8 @@ from loadledger.llm.weak_supervision import fit_label_model
 from tests.llm.brute_force import base_spans
 from tests.llm.corpora import ODD_TEXTS, STRAY_ROWS, documents, prose
 
-PIECES = [*"@.. -+()_a07\n\U0001f600", "a@b.c", "1.2", "255.", "256", "4111111111111111", "4111 1111-", "+1 (555) ", "555-0199"]
+PIECES = [*"@.. -+()_a07\n\U0001f600", "a@b.c", "1.2", "255.", "256"]
+PIECES += ["4111111111111111", "4111 1111-", "+1 (555) ", "555-0199"]
 PLANTED = [
     ("name", "Dear {}, welcome", "Maria Invented"),
     ("name", "it was {} who wrote", "Thomas Madeup"),
@@ -23,7 +24,8 @@ PLANTED = [
     ("address", "lives at {}, so", "12 Imaginary Road"),
     ("ip", "client {} left", "2001:db8::8a2e:370:7334"),
 ]
-DECOYS = ["released on 2021-04-05", "the General Public License", "order no 555-555-0199", "a Kalo Kalo Kalo", "id=000-00-0000"]
+DECOYS = ["released on 2021-04-05", "the General Public License", "order no 555-555-0199"]
+DECOYS += ["a Kalo Kalo Kalo", "id=000-00-0000"]
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):

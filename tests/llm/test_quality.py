@@ -49,7 +49,8 @@ def test_chunks_show_every_stretch_of_a_text_to_the_filters(length):
 
 def test_the_gradient_is_the_slope_of_the_loss():
     chance, texts, labels = np.random.default_rng(0), pa.array([prose(n, 60)[:250] for n in range(2)]), np.array([0, 1])
-    network = byte_cnn.ByteNetwork(*(layer + chance.normal(0, 0.1, layer.shape) for layer in byte_cnn.untrained_network(chance)))
+    layers = byte_cnn.untrained_network(chance)
+    network = byte_cnn.ByteNetwork(*(layer + chance.normal(0, 0.1, layer.shape) for layer in layers))
 
     def loss(weights):
         return -np.log(np.abs(1 - labels - weights.probabilities(texts))).mean()

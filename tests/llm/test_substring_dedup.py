@@ -29,7 +29,8 @@ def test_longest_previous_factors_match_the_definition(text, min_length):
 
 def corpus():
     pick, source = random.Random(0), prose("source", 500)
-    texts = ODD_TEXTS | {900: "ab" * 40_000, 901: "ba" * 100, 902: "\0" * 70, 903: "\0" * 60, 904: ODD_TEXTS[2**40][999:]}
+    texts = ODD_TEXTS | {900: "ab" * 40_000, 901: "ba" * 100, 902: "\0" * 70, 903: "\0" * 60}
+    texts[904] = ODD_TEXTS[2**40][999:]
     for number in pick.sample(range(800), 300):
         quotes = (source[start:][: pick.choice([20, 44, 48, 60, 300])] for start in pick.sample(range(len(source)), 3))
         texts[number] = prose(number, 9).join([*quotes, f"{number}{COMMON_LINE[: 38 + number % 21]}{number}"])
@@ -38,7 +39,8 @@ def corpus():
 
 def test_the_first_copy_stays_and_the_limit_is_exact(spark):
     passage = "".join(map(chr, range(65, 115)))
-    texts = {1: f"{passage}-{passage}", 2: f"({passage[1:]})", 3: f"<{passage}{passage}>", 4: passage[:25], 5: passage[25:]}
+    texts = {1: f"{passage}-{passage}", 2: f"({passage[1:]})", 3: f"<{passage}{passage}>"}
+    texts |= {4: passage[:25], 5: passage[25:]}
     found = rows_of(substring_dedup.remove_repeated_passages(documents(spark, texts)), "doc_id", "removed", "kept")
     assert found == [(3, [(1, 101)], b"<>") if doc == 3 else (doc, [], text.encode()) for doc, text in texts.items()]
 
