@@ -135,7 +135,7 @@ def _fetch_holes(spark: SparkSession, args: Namespace) -> None:
 
 @_command("daily", "store responses", "run-dates folder")
 def _daily(spark: SparkSession, args: Namespace) -> None:
-    """Turn landed responses into snapshots, a revision log and both series, and keep a folder of series files current."""
+    """Turn landed responses into snapshots, a revision log, both series and, if asked, current series files."""
     store, responses = Store(spark, args.store), read_landed(spark, args.responses, "daily_responses")
     daily.run_daily_ingest(store, responses, args.run_dates)
     if args.folder:
@@ -200,7 +200,8 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 @_command("publish-revisions", "store output", "run-dates")
 def _publish_revisions(spark: SparkSession, args: Namespace) -> None:
     """Write the revision log as dated CSV files, with every source field old and new."""
-    print(f"revisions: {publish.publish_revisions(Store.existing(spark, args.store), args.output, args.run_dates).count()}")
+    published = publish.publish_revisions(Store.existing(spark, args.store), args.output, args.run_dates)
+    print(f"revisions: {published.count()}")
 
 
 @_command("publish-snapshots", "output", "store snapshots snapshot-date")

@@ -44,7 +44,7 @@ def _quarantine_files(lines: DataFrame) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("file_path", "line_number", "line")))
     content = F.concat(F.array_join(F.transform(entries, lambda entry: F.to_json(entry)), "\n"), F.lit("\n"))
     reports = lines.filter(F.isnull("period")).groupBy("file_path").agg(content.alias("content"))
-    return reports.withColumn("file_path", F.concat(F.lit(f"{QUARANTINE_FOLDER}/"), F.sha2("content", 224), F.lit(".json")))
+    return reports.withColumn("file_path", F.format_string(f"{QUARANTINE_FOLDER}/%s.json", F.sha2("content", 224)))
 
 
 def _merged_files(lines: DataFrame, sums: DataFrame, paths: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def job_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_source_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the fetch has landed: every distinct response and page, judged by its own row cap. Nothing is sent."""
-    landed = {table: read_table(spark, data_dir, table).withColumn("day", F.col(day)) for table, day in DAY_COLUMNS.items()}
+    landed = {name: read_table(spark, data_dir, name).withColumn("day", F.col(by)) for name, by in DAY_COLUMNS.items()}
     landed["source_pages"] = as_responses(read_table(spark, data_dir, "source_pages"), "day")
     parsed = stack(*(parse_responses(rows).withColumn("landed_in", F.lit(table)) for table, rows in landed.items()))
     page_number, records = F.coalesce("page_number", F.lit(1)).alias("page_number"), F.array_size("records")

@@ -86,7 +86,8 @@ ROWS_ON_CONFIRMED_DAYS = f"""
 
 def _landed(table: str, day: str) -> str:
     return f"""
-        SELECT DISTINCT '{table}' AS landed_in, response_id, feed_id, {day} AS day, 1 AS page_number, row_cap, http_status,
+        SELECT DISTINCT '{table}' AS landed_in, response_id, feed_id, {day} AS day, 1 AS page_number,
+               row_cap, http_status,
                CASE WHEN r.records IS NULL THEN 'failed' WHEN len(r.records) = 0 THEN 'empty'
                     WHEN len(r.records) >= row_cap THEN 'capped' WHEN good THEN 'good' ELSE 'bad_period' END AS status,
                len(r.records)::INT AS records
@@ -100,7 +101,8 @@ def _paged_rows(requests: str, snapshot_date: str) -> str:
 
 def _series_lines(table: str) -> str:
     return rf"""
-        SELECT file_path, line_number, split_part(file_path, '/', 1) AS kind, split_part(file_path, '/', 2) AS file_name,
+        SELECT file_path, line_number,
+               split_part(file_path, '/', 1) AS kind, split_part(file_path, '/', 2) AS file_name,
                {sql.day_of("period_text")} AS period, {sql.number_of("value_text")} AS value
         FROM {sql.csv_lines(table, {"period": "'period'", "value": "'value'"})}
         WHERE regexp_full_match(file_path, '(timezone|respondent)/[^/]+\.csv') AND period IS NOT NULL"""

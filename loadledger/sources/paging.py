@@ -27,7 +27,7 @@ def page_statuses(parsed: DataFrame) -> DataFrame:
     """``(response_id, status)`` for distinct pages that were each judged as if they stood alone.
 
     A page that failed stays ``failed``. The pages of a pass share its status, where ``capped`` means that a page never
-    came. Pages that were answered again, that lie beyond the end, or that a later good pass replaces are ``superseded``.
+    came. A page that was answered again, lies beyond the end, or gave way to a later good pass is ``superseded``.
     """
     request, number, status = ["feed_id", "end_date", "start_date"], F.col("page_number"), F.col("status")
     is_answered = status != "failed"
@@ -53,5 +53,6 @@ def page_statuses(parsed: DataFrame) -> DataFrame:
         .withColumn("last_page", last_page)
         .withColumn("counts", F.col("counts") & (number <= F.coalesce("last_page", number)))
         .withColumn("status", F.when(F.col("counts"), pass_status).when(is_answered, SUPERSEDED).otherwise(status))
-        .select("response_id", F.when((status == GOOD) & (this_pass != winner), SUPERSEDED).otherwise(status).alias("status"))
+        .withColumn("status", F.when((status == GOOD) & (this_pass != winner), SUPERSEDED).otherwise(status))
+        .select("response_id", "status")
     )

@@ -13,7 +13,14 @@ from loadledger.functions.dates import month_start
 from loadledger.operators.rows import distinct_days, keep_latest, stack, stack_incoming
 from loadledger.runtime import cached, checkpointed, in_parallel, spread
 from loadledger.schemas import CONFIRMED
-from loadledger.sources.responses import ATTEMPT_ORDER, last_good, not_good, parse_responses, record_count, snapshot_rows
+from loadledger.sources.responses import (
+    ATTEMPT_ORDER,
+    last_good,
+    not_good,
+    parse_responses,
+    record_count,
+    snapshot_rows,
+)
 from loadledger.sources.store import Store
 from loadledger.sources.versioned import StreamBatch
 from loadledger.streaming.runner import start

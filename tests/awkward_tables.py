@@ -84,7 +84,8 @@ def _pages(pick):
         sound = body(*(_record(pick, run) for _ in range(pick.choice([0, 1, 2, 2, 2]))))
         text = pick.choice(BROKEN_BODIES) if pick.random() < 0.2 else sound
         _, feed, end, fetched_at, *_ = response(page_id, run, text, pick.randrange(12), pick.randrange(3))
-        rows += [(page_id, feed, day(run - pick.randrange(3)), end, number, 2, fetched_at, 200, text)] * pick.choice([1, 2])
+        row = page_id, feed, day(run - pick.randrange(3)), end, number, 2, fetched_at, 200, text
+        rows += [row] * pick.choice([1, 2])
     return rows
 
 

@@ -112,10 +112,11 @@ def test_a_rerun_takes_back_the_sums_that_it_no_longer_states(spark, store, comm
 def test_first_attempts_and_then_all_responses_give_the_series_of_one_call(spark, store, data_root):
     sample = f"{data_root}/sf0.01"
     landed = read_table(spark, sample, "daily_responses")
-    first_attempts = landed.groupBy("feed_id", "run_date").agg(F.min_by("response_id", "fetched_at").alias("response_id"))
+    first_attempt = F.min_by("response_id", "fetched_at").alias("response_id")
+    first_attempts = landed.groupBy("feed_id", "run_date").agg(first_attempt)
     adopt_series(store, read_both_series(spark, sample))
     run_daily_ingest(store, landed.join(first_attempts, "response_id", "left_semi"))
-    series = run_daily_ingest(store, landed).drop("source", "month_start").withColumnRenamed("snapshot_date", "run_date")
+    series = run_daily_ingest(store, landed).selectExpr("kind", "name", "period", "value", "snapshot_date AS run_date")
     assert_matches_sql(series, JOB_DAILY_INGEST, sample)
 
 

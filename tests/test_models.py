@@ -241,7 +241,8 @@ def test_faults_are_flagged_but_a_swing_that_peers_share_is_not(spark):
 
 def test_a_short_series_is_judged_against_its_median_unless_that_is_zero(spark):
     rows = series_rows("short", [100, 104, 98, 1000, 101]) + series_rows("zero", [0, 0, 5])
-    verdicts = rows_of(anomalies.anomaly_scores(frame(spark, "respondent_series", rows)), "respondent", "period", "is_fault")
+    scores = anomalies.anomaly_scores(frame(spark, "respondent_series", rows))
+    verdicts = rows_of(scores, "respondent", "period", "is_fault")
     assert [is_fault for *_, is_fault in verdicts] == [False, False, False, True, False, None, None, None]
 
 

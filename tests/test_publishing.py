@@ -30,7 +30,8 @@ def records_in(folder):
 def test_snapshots_come_back_exactly_and_open_in_any_csv_reader(spark, tmp_path):
     texts = [*NAMES, " padded ", "a\nb", "a\r\nb", "a\rb", "ends\r", "back\\", '\\"', "#first", "\t", "x" * 50_000]
     rows = [observation(1, 1, 0.1, text, text, text, text) for text in texts]
-    rows += [observation(2, None, value, None, None, None) for value in (None, None, math.nan, math.inf, -math.inf, 1e-300)]
+    values = None, None, math.nan, math.inf, -math.inf, 1e-300
+    rows += [observation(2, None, value, None, None, None) for value in values]
     assert_same_rows(publish_snapshots(frame(spark, "raw_snapshots", rows), str(tmp_path)).collect(), rows)
     assert sorted(line["note"] for line in records_in(tmp_path)) == sorted([*texts, *[""] * 6])
 
@@ -50,7 +51,8 @@ def test_revisions_carry_every_source_field_and_a_rerun_leaves_no_stale_file(spa
         return publish_revisions(store, str(tmp_path / "out"), run_dates)
 
     old, new = {"value-units": "MW", "grade": "draft"}, {"value-units": "MWh", "respondent-name": "A, Inc."}
-    runs = [response(n, n, body(record(1, value, **extra))) for n, value, extra in ((1, 5, old), (2, 6, new), (3, 6, {}))]
+    records = record(1, 5, **old), record(1, 6, **new), record(1, 6)
+    runs = [response(run, run, body(each)) for run, each in enumerate(records, 1)]
     publish(runs)
     assert rows_of(store.revisions.read(), "extras_old", "extras_new") == [(old, new)]
     (line,) = records_in(tmp_path / "out")

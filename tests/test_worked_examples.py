@@ -52,7 +52,8 @@ def test_window_coverage_lists_missed_runs_and_stray_days(check):
 
 
 def test_duplicate_keys_match_nulls_but_not_other_snapshots(check):
-    rows = [observation(1, None, value, None, note=note) for value, note in ((2, None), (2, "x"), (-1, None), (NAN, None))]
+    readings = (2, None), (2, "x"), (-1, None), (NAN, None)
+    rows = [observation(1, None, value, None, note=note) for value, note in readings]
     rows += [observation(1, 1, 5), observation(1, 1, None), observation(2, 1, 5), observation(1, 1, 5, "a")]
     check("duplicate_key_audit", [(day(1), None, None, "East", "D", 3, 2, -1, 2, 3)], raw_snapshots=rows)
 
@@ -65,8 +66,9 @@ def test_reconciliation_shows_null_names_and_partial_restatements(check):
 
 
 def test_double_counting_looks_at_each_days_latest_snapshot(check):
-    rows = [observation(2, 1, 4), observation(2, 1, 4), observation(2, 1, 7, "A", None), observation(1, 1, 99, "A", "West")]
-    rows += [observation(2, 2, 5), observation(1, 1, 1, "B"), observation(1, 1, 1, "B", "West"), observation(2, 1, 1, "B")]
+    rows = [observation(2, 1, 4), observation(2, 1, 4), observation(2, 1, 7, "A", None)]
+    rows += [observation(1, 1, 99, "A", "West"), observation(2, 2, 5)]
+    rows += [observation(1, 1, 1, "B"), observation(1, 1, 1, "B", "West"), observation(2, 1, 1, "B")]
     check("timezone_double_count", [("A", 2, 1, 2, 20, 13)], raw_snapshots=rows)
 
 
@@ -162,7 +164,8 @@ def test_a_revision_is_missed_across_a_snapshot_but_not_across_days_without_a_ru
 
 
 def test_the_earliest_forecast_is_scored_against_the_latest_demand(check):
-    rows = [observation(1, 1, 12, kind="F"), observation(2, 1, 10, kind="F"), observation(2, 1, 99), observation(3, 1, 10)]
+    rows = [observation(1, 1, 12, kind="F"), observation(2, 1, 10, kind="F")]
+    rows += [observation(2, 1, 99), observation(3, 1, 10)]
     rows += [observation(1, 2, -16, "A", None, "F"), observation(2, 2, -10, "A", None), observation(1, 3, 5, kind="F")]
     rows += [observation(1, 1, value, name, kind=kind) for name in ("B", None) for value, kind in ((3, "F"), (0, "D"))]
     check("published_forecast_accuracy", [("A", 2, -2, 4, 40), ("B", 1, 3, 3, None)], raw_snapshots=rows)
