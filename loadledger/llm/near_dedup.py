@@ -35,7 +35,15 @@ from loadledger.llm.arrays import (
     split_words,
 )
 from loadledger.llm.components import connected_components
-from loadledger.llm.frames import broadcast_if_few, lookup, lookup_counted, map_batches, one_row_per_id, stored, texts_of
+from loadledger.llm.frames import (
+    broadcast_if_few,
+    lookup,
+    lookup_counted,
+    map_batches,
+    one_row_per_id,
+    stored,
+    texts_of,
+)
 from loadledger.llm.setsketch import REGISTER_TYPE, estimate_jaccard, sketch_sets
 
 SHINGLE_WORDS = 5
@@ -45,7 +53,7 @@ REGISTERS = 200
 _MISS_RATE = 1e-6
 _ESTIMATE_SIGMAS = 6
 _SMALL_BUCKET = 8
-_OPEN_PAIRS_PER_ROW = 32
+_MISSED_GROUP = 32
 _BATCH_BYTES = 1 << 20
 _BATCH_ROWS = 512
 
@@ -72,7 +80,7 @@ def _shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, registers: int = REGISTERS) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, a 128-bit ``fingerprint`` of its shingle set, and the set's ``registers``."""
+    """Per row: ``doc_id``, and its shingle set's ``n_shingles``, 128-bit ``fingerprint`` and ``registers``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in small_batches(batches, "text", _BATCH_BYTES):
@@ -99,8 +107,8 @@ def band_rows(threshold: float, registers: int) -> int:
     return max(safe)
 
 
-def _ceil_share(size: Column, share: Fraction) -> Column:
-    return F.ceil((size * share.numerator).cast("decimal(20,0)") / share.denominator).cast("long")
+def _reaches(number: Column, share: Fraction, whole: Column) -> Column:
+    return number * F.lit(share.denominator).cast("long") >= whole * share.numerator
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -162,7 +170,7 @@ class _Search:
         return map_batches(_with_both_ends(pairs, texts, degrees), verify, "a long, b long")
 
     def links(self, candidates: DataFrame) -> DataFrame:
-        """The candidate pairs ``(a, b)`` that pass the sketches' estimate and then the comparison of their full sets."""
+        """The candidate pairs ``(a, b)`` that pass the sketches' estimate and then the comparison of full sets."""
         candidates = stored(candidates.distinct(), "candidates")
         degrees = stored(_ends(candidates).groupBy("node").count().filter("count > 1"), "degrees")
         return stored(self._verified(stored(self._likely(candidates, degrees), "likely"), degrees), "links")
@@ -179,24 +187,27 @@ class _Search:
             for batch in small_batches(batches, "text", _BATCH_BYTES):
                 hashes, sizes = _shingle_hashes(batch["text"], width)
                 doc = owners_of(sizes)
-                yield pa.record_batch({"node": batch["node"].take(doc), "size": sizes[doc], "shingle": hashes.view("i8")})
+                columns = [batch["node"].take(doc), sizes[doc], hashes.view(np.int64)]
+                yield pa.record_batch(columns, ["node", "size", "shingle"])
 
         shingles = stored(map_batches(self.texts(nodes), explode, "node long, size long, shingle long"), "shingles")
         counts = stored(shingles.groupBy("shingle").count().filter("count > 1"), "frequencies")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
         ranked = lookup_counted(shingles, counts, "shingle", "node")
         ranked = ranked.withColumn("left", F.row_number().over(commonest_first))
-        is_indexed = left >= _ceil_share(size, 2 * self.threshold / (1 + self.threshold))
-        listed = ranked.filter(left >= _ceil_share(size, self.threshold))
+        is_indexed = _reaches(left, 2 * self.threshold / (1 + self.threshold), size)
+        listed = ranked.filter(_reaches(left, self.threshold, size))
         return stored(listed.select("shingle", "node", "size", "left", is_indexed.alias("is_indexed")), "prefixes")
 
     def prefix_pairs(self, contested: DataFrame) -> DataFrame:
         """The pairs in different components that the prefix filter cannot rule out. Two home rows never meet."""
+        overlap = self.threshold / (1 + self.threshold)
+        # A row with too few shingles left even for the smallest indexed set meets no one.
+        contested = contested.filter(_reaches(F.col("left"), overlap, F.col("size") + F.col("smallest")))
         a, b = contested.filter("is_indexed").alias("a"), contested.alias("b")
-        needed = _ceil_share(F.col("a.size") + F.col("b.size"), self.threshold / (1 + self.threshold))
         can_match = F.expr("a.shingle = b.shingle AND a.component != b.component")
         can_match &= F.expr("a.size < b.size OR a.size = b.size AND a.node < b.node")
-        can_match &= F.least("a.left", "b.left") >= needed
+        can_match &= _reaches(F.least("a.left", "b.left"), overlap, F.col("a.size") + F.col("b.size"))
         from_away = a.filter("NOT is_home").join(b.hint("merge"), can_match)
         from_home = a.filter("is_home").join(b.filter("NOT is_home").hint("merge"), can_match)
         return _ordered(from_away, "a.node", "b.node").union(_ordered(from_home, "a.node", "b.node"))
@@ -218,36 +229,41 @@ def _with_both_ends(pairs: DataFrame, by_node: DataFrame, degrees: DataFrame) ->
     return pairs
 
 
-def _contested(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
-    """The rows of the keys that span several components.
+def _contested(rows: DataFrame, key: str, components: DataFrame, **least: Column) -> DataFrame:
+    """The rows of the keys that span several components, each with its key's ``count`` of rows and ``least`` values.
 
-    A key's *home* is the component with most of its ``count`` rows, and ``is_home`` marks that component's rows.
+    A key's *home* is the component with most of its rows, and ``is_home`` marks that component's rows.
     """
     placed = _with_components(rows, components)
-    shares = placed.groupBy(key, "component").count()
-    home = F.max(F.struct("count", "component"))
-    keys = shares.groupBy(key).agg(F.sum("count").alias("count"), home.component.alias("home"), F.count("*").alias("n"))
-    keys = stored(keys.filter("n > 1").drop("n"), "contested-keys")
-    contested = lookup_counted(placed, keys, key, "node")
+    minima = (F.min(column).alias(name) for name, column in least.items())
+    shares = placed.groupBy(key, "component").agg(F.count("*").alias("count"), *minima)
+    keys = shares.groupBy(key).agg(
+        F.count("*").alias("components"),
+        F.sum("count").alias("count"),
+        F.max(F.struct("count", "component")).component.alias("home"),
+        *(F.min(name).alias(name) for name in least),
+    )
+    contested = lookup_counted(placed, stored(keys.filter("components > 1").drop("components"), "keys"), key, "node")
     return stored(contested.withColumn("is_home", F.col("component") == F.col("home")).drop("home"), "contested")
 
 
 def _crowded_candidates(search: _Search, nodes: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All pairs among ``nodes`` that may still join two components, and the components as they then are.
 
-    While those pairs are too many, they are mostly links, so rows are first compared with one more pivot per shingle.
+    Many unlinked nodes that share one of their very rarest shingles are a group that the first pivots missed. They are
+    compared with one more pivot per shingle, for as long as that joins them up.
     """
     prefixes = search.prefixes(nodes)
     for attempt in count():
-        contested = _contested(prefixes, "shingle", components)
-        pairs_per_row = contested.agg(F.avg(F.when(F.col("is_home"), 0).otherwise(F.col("count")))).first()[0]
-        if (pairs_per_row or 0) <= _OPEN_PAIRS_PER_ROW:
-            break
+        contested = _contested(prefixes, "shingle", components, smallest=F.when(F.col("is_indexed"), F.col("size")))
         pivot = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(attempt))).alias("pivot")
-        pivots = contested.filter("is_indexed AND NOT is_home").groupBy("shingle").agg(pivot)
+        strays = contested.filter("is_indexed AND NOT is_home").groupBy("shingle").agg(pivot, F.count("*").alias("n"))
+        pivots = strays.filter(F.col("n") > _MISSED_GROUP)
+        if pivots.count() == 0:
+            break
         stars = lookup(contested, pivots, "shingle", "node").filter("component != pivot.component")
         links = search.links(_ordered(stars, "node", "pivot.node"))
-        if links.isEmpty():
+        if links.count() < _MISSED_GROUP:
             break
         components = connected_components(components.union(links))
     return search.prefix_pairs(contested), components
@@ -299,8 +315,11 @@ def mark_near_duplicates(
     return marked.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that :func:`mark_near_duplicates` keeps, one of each group, with all their columns."""
     docs = one_row_per_id(docs)
-    dropped = stored(mark_near_duplicates(docs, shingle_words, threshold).filter("NOT kept").select("doc_id"), "dropped")
+    marked = mark_near_duplicates(docs, shingle_words, threshold)
+    dropped = stored(marked.filter("NOT kept").select("doc_id"), "dropped")
     return docs.join(broadcast_if_few(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
