@@ -23,7 +23,7 @@ from loadledger.sources.series_export import export_series
 from loadledger.sources.store import Store
 from loadledger.sources.tables import read_as, read_both_series, read_landed, stream_as
 from loadledger.sources.text_files import read_csv_folder
-from loadledger.sources.web import Endpoint
+from loadledger.sources.web import Endpoint, respondent_feeds
 from loadledger.streaming import responses as response_streams
 from loadledger.streaming import snapshots as snapshot_streams
 
@@ -52,7 +52,7 @@ _OPTIONS = {
     "output": {"help": "folder for the results"},
     "data": {"help": "folder that holds the input tables as <table>.parquet"},
     "url": {"help": "address of the web source; its key is read from LOADLEDGER_API_KEY on the executors"},
-    "feeds": {"help": f"Parquet table of {_FEEDS}; without it there is one unfiltered feed"},
+    "feeds": {"help": "Parquet table of feed_id and its respondents or a map of params; by default one feed of all"},
     "connections": {"type": int, "default": Endpoint.connections, "help": "most requests open at once"},
     "responses": {"help": "Parquet folder of landed daily responses"},
     "history": {"help": "Parquet folder of landed history responses"},
@@ -97,7 +97,8 @@ def _command(name: str, required: str, optional: str = "") -> Callable[[Handler]
 
 
 def _feeds(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(_FEEDS).parquet(args.feeds) if args.feeds else spark.createDataFrame([(0, {})], _FEEDS)
+    feeds = spark.read.parquet(args.feeds) if args.feeds else spark.createDataFrame([(0, {})], _FEEDS)
+    return feeds if "params" in feeds.columns else respondent_feeds(feeds)
 
 
 def _files(spark: SparkSession, path: str, table: str) -> DataFrame:

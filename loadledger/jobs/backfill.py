@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.dates import day_literal, month_start
@@ -12,7 +12,7 @@ from loadledger.jobs.series import upsert_sums
 from loadledger.operators.demand import daily_sums_by_kind
 from loadledger.operators.rows import stack
 from loadledger.runtime import cached, in_parallel
-from loadledger.schemas import BACKFILL
+from loadledger.schemas import BACKFILL, CONFIRMED
 from loadledger.sources.responses import day_status, last_good, observations, parse_responses
 from loadledger.sources.store import Store
 
@@ -26,6 +26,12 @@ def _record_holes(store: Store, statuses: DataFrame, first_day: date, last_day:
     table.replace(stack(outside, holes), months)
 
 
+def _summed_records() -> Column:
+    """What the sums need of a response's records, so that no more is shuffled to pick the last response."""
+    demand = F.filter("records", lambda record: record["type"] == CONFIRMED)
+    return F.transform(demand, lambda record: record.withField("note", F.lit(None).cast("string")))
+
+
 def run_backfill(
     store: Store, responses: DataFrame, first_day: date, last_day: date, as_of: date | None = None
 ) -> DataFrame:
@@ -38,7 +44,8 @@ def run_backfill(
     in_range = responses.filter(F.col("request_date").between(first_day, last_day))
     with cached(parse_responses(in_range).drop("body")) as parsed:
         statuses = day_status(parsed, responses, first_day, last_day)
-        loaded = observations(last_good(parsed, "request_date"), day_literal(as_of).alias("snapshot_date"))
+        good = last_good(parsed.withColumn("records", _summed_records()), "request_date")
+        loaded = observations(good, day_literal(as_of).alias("snapshot_date"))
         in_parallel(
             store.spark,
             lambda: _record_holes(store, statuses, first_day, last_day),

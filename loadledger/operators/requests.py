@@ -27,8 +27,9 @@ from loadledger.schemas import TOP_N
 
 # A selection of all names meets a month's blocks in separate slices of about this many names.
 _NAMES_PER_SLICE = 500
-# An answer can have a row per calendar day, so few of the requests that share it are enough for one task.
-_REQUESTS_PER_SHARE = 50
+_ANSWER_ROWS_PER_TASK = 50_000
+# The size of a long answer: a daily trend over some years, or the totals of all timezones.
+_LONG_ANSWER = 1000
 
 
 def _with_selection(requests: DataFrame, series: DataFrame, key: str, *settings: str) -> DataFrame:
@@ -140,9 +141,10 @@ def _name_totals(filters: DataFrame, series: DataFrame, key: str) -> DataFrame:
     return met.groupBy("selection", "name").agg(F.sum("total").alias("total"))
 
 
-def _per_request(filters: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
+def _per_request(filters: DataFrame, answers: DataFrame, rows_each: int, how: str = "inner") -> DataFrame:
+    """Hand each selection's answer, of about ``rows_each`` rows at most, to its requests, however many share it."""
     asking = filters.select("request_id", "selection")
-    return salted_join(asking, answers, ["selection"], _REQUESTS_PER_SHARE, how).drop("selection")
+    return salted_join(asking, answers, ["selection"], _ANSWER_ROWS_PER_TASK // rows_each + 1, how).drop("selection")
 
 
 def _daily_figures(series: DataFrame) -> DataFrame:
@@ -170,7 +172,7 @@ def key_figures_per_request(requests: DataFrame, respondent_series: DataFrame) -
     )
     unlisted = _unlisted_days(selections, _daily_figures(respondent_series)).select(*listed.columns)
     answers = listed.unionByName(unlisted).groupBy("selection").agg(*sums, F.sum("days").alias("days"))
-    return _per_request(filters, answers, "left").select("request_id", *key_figure_columns())
+    return _per_request(filters, answers, 1, "left").select("request_id", *key_figure_columns())
 
 
 def _has_known_time_group() -> Column:
@@ -196,18 +198,18 @@ def trends_per_request(requests: DataFrame, respondent_series: DataFrame) -> Dat
         .groupBy("selection", bucket_start_by_row("period", "time_group").alias("bucket_start"))
         .agg(F.sum("value").alias("total"))
     )
-    return _per_request(filters, answers)
+    return _per_request(filters, answers, _LONG_ANSWER)
 
 
 def region_totals_per_request(requests: DataFrame, timezone_series: DataFrame) -> DataFrame:
     """Each request's total per chosen timezone, with ``position`` 1 for the smallest."""
     filters = _with_selection(requests, timezone_series, "timezone")
     answers = with_position(_name_totals(filters, timezone_series, "timezone"), ["total", "name"], ["selection"])
-    return _per_request(filters, answers).withColumnRenamed("name", "timezone")
+    return _per_request(filters, answers, _LONG_ANSWER).withColumnRenamed("name", "timezone")
 
 
 def market_share_per_request(requests: DataFrame, respondent_series: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Each request's own largest respondents and ``Others``, with percentage shares."""
     filters = _with_selection(requests, respondent_series, "respondent")
     name_totals = _name_totals(filters, respondent_series, "respondent")
-    return _per_request(filters, market_share_within(name_totals, ["selection"], top_n))
+    return _per_request(filters, market_share_within(name_totals, ["selection"], top_n), top_n + 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,11 @@ class Folders:
         """``path`` with its scheme, spelled as Spark reports the files below it."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """``path`` as ``pyarrow.fs`` takes it, for tasks that open files themselves."""
+        scheme, place = self.qualified(path).split(":", 1)
+        return f"{scheme.replace('s3a', 's3')}:{quote(place, safe='/:@')}"
+
     def exists(self, path: str) -> bool:
         """True if there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))

@@ -10,7 +10,6 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from posixpath import dirname
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -30,8 +29,7 @@ def _in_folder(
     rows: DataFrame, folder: str, work: Callable[[FileSystem, str, list[dict]], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Let executors ``work`` on a few rows at a time, with the file system of ``folder`` and its path in there."""
-    scheme, place = Folders(rows.sparkSession, folder).qualified(folder).split(":", 1)
-    uri = f"{scheme.replace('s3a', 's3')}:{quote(place, safe='/:@')}"
+    uri = Folders(rows.sparkSession, folder).arrow_uri(folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)

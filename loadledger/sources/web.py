@@ -79,6 +79,12 @@ class Endpoint:
     send: Callable[[str, Mapping[str, object], float], Answer] = http_get
 
 
+def respondent_feeds(feeds: DataFrame) -> DataFrame:
+    """Feeds that are given by the ``respondents`` they cover, where null means all."""
+    facet = F.create_map(F.lit("facets[respondent][]"), F.array_compact("respondents"))
+    return feeds.select("feed_id", F.when(F.col("respondents").isNotNull(), facet).alias("params"))
+
+
 def recent_requests(feeds: DataFrame, run_date: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """One request per feed, for ``run_date`` and the ``lookback_days`` before it."""
     return requests_for(feeds.withColumn("run_date", F.lit(run_date)), "run_date", lookback_days)

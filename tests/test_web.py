@@ -55,6 +55,11 @@ def test_daily_fetch_asks_for_the_run_day_and_the_two_before(spark, feeds, tmp_p
     assert sent["asked"]["facet"] == ["A", "B"]
 
 
+def test_feeds_can_be_given_by_their_respondents(spark):
+    feeds = web.respondent_feeds(frame(spark, "feed_id bigint, respondents array<string>", [(1, ["A"]), (2, None)]))
+    assert rows_of(feeds) == [(1, {"facets[respondent][]": ["A"]}), (2, None)]
+
+
 def test_history_is_fetched_day_by_day_and_landing_twice_loads_once(spark, feeds, tmp_path):
     for _ in range(2):
         fetch_history(feeds, endpoint(source_of(1)), day(1), day(9), str(tmp_path))
