@@ -1,7 +1,7 @@
 """Find the documents that quote a benchmark, even with small changes.
 
 Texts are compared as lower-case letters and digits, with one space for everything between them. Each item is cut into
-half-overlapping passages, and a document is contaminated if it holds any passage within an edit budget. The search is
+overlapping passages, and a document is contaminated if it holds any passage within an edit budget. The search is
 the q-gram filter and banded alignment of :mod:`loadledger.llm.qgrams`. Documents are never shuffled: the benchmark goes
 to them, in blocks of a bounded size.
 """
@@ -26,7 +26,7 @@ from loadledger.llm.qgrams import PassageIndex, Q, index_passages
 PASSAGE_CHARS = 80
 MIN_ITEM_CHARS = 24
 ERROR_RATE = 0.1
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 
 _HITS = "doc_id long, item_id long, passage long, start long, end long, edits long"
 _SPACE = ord(" ")
@@ -57,7 +57,7 @@ def _passages(items: pa.Table, passage_chars: int, min_item_chars: int) -> dict[
     for item in items.to_pylist():
         text = _fold(item["text"].replace(_SEPARATOR, " "), folding)[0].tobytes().decode("utf-32-le").strip()
         last = max(len(text) - passage_chars, 0)
-        for start in (*range(0, last, passage_chars // 2), last) if len(text) >= min_item_chars else ():
+        for start in (*range(0, last, passage_chars // 4), last) if len(text) >= min_item_chars else ():
             passages[text[start : start + passage_chars]].add(item["item_id"])
     return passages
 
@@ -121,7 +121,7 @@ def benchmark_matches(
     ``passages`` counts the item's passages that were found and ``edits`` is the least that one needed. They lie
     between code points ``start`` and ``end`` of the document, give or take the edits. A passage has ``passage_chars``
     characters, about thirteen words, and may occur with ``error_rate`` edits per character, so any quotation of one and
-    a half passages is found. A shorter item must occur whole, and one under ``min_item_chars``, which any text could
+    a quarter passages is found. A shorter item must occur whole, and one under ``min_item_chars``, which any text could
     hold by chance, matches nothing; nor do null and empty texts. Other columns are ignored, and rows that share an id,
     or have none, are reported together. Each ``block_chars`` of benchmark cost one scan of ``docs``.
     """

@@ -44,7 +44,7 @@ def test_quotations_are_found_and_clean_documents_are_left_alone(spark, block_ch
         1: (ITEMS[0], [0, 7]),
         2: (ITEMS[1].upper().replace(" ", ",\n "), [1]),
         3: (garbled(random.Random(0), ITEMS[2], 20), [2]),
-        4: (f"{ITEMS[3][100:225]} and What is the capitol of Atlantis", [3, 6]),
+        4: (f"{ITEMS[3][101:201]} and What is the capitol of Atlantis", [3, 6]),
         5: (ITEMS[4][:50], []),
         6: (f"{prose(0, 200_000)} {ITEMS[5]}", [5]),
         7: (BENCHMARK[-1][1], [None]),
