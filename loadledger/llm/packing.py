@@ -7,122 +7,40 @@ multiples of the sequence length. No token is shuffled, and only the very last s
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
-from tokenizers import Tokenizer
-
-from loadledger.llm.arrays import (
-    binary_cells,
-    bounded_slices,
-    byte_lengths,
-    flat_values,
-    offsets_of,
-    owners_of,
-    ranges,
-    small_batches,
-)
+
+from loadledger.llm.arrays import binary_cells, flat_values, offsets_of, owners_of, ranges, small_batches
 from loadledger.llm.frames import map_batches, stored, texts_of
+from loadledger.llm.tokenising import ID_TYPE, Encoder
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Token ids travel as little-endian unsigned 32-bit numbers in one binary cell.
-ID_TYPE = "<u4"
-
 _TOKENISED = "doc_id long, shard int, shard_offset long, doc_tokens long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _BATCH_BYTES = 4 << 20
-_ENCODE_BYTES = 128 << 10
-_REMEMBERED_WORDS = 1 << 20
-
-
-class _Encoder:
-    """A tokenizer that encodes each distinct word once per task, where that cannot change the ids."""
-
-    def __init__(self, definition: str, by_word: bool):
-        self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words, self._ids, self._lengths = pa.array([], pa.large_string()), np.empty(0, ID_TYPE), np.empty(0, int)
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, ID_TYPE)], []
-        for part in bounded_slices(byte_lengths(texts), _ENCODE_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            each = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(each), ID_TYPE))
-            lengths += map(len, each)
-        return np.concatenate(ids), np.array(lengths, int)
-
-    def _slots(self, words: pa.Array) -> np.ndarray:
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        slots = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
-        ids, lengths = self._encode_whole(new)
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
-        return slots
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each text has."""
-        if not self._by_word:
-            return self._encode_whole(texts)
-        data, sizes = flat_values(texts)
-        edges = offsets_of(sizes)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[edges] = True
-        # A space after a visible ASCII character or before an ASCII letter always starts a new pre-token.
-        before, after = data[:-2], data[2:] | 0x20
-        is_safe = ((before > 0x20) & (before < 0x7F)) | ((after >= ord("a")) & (after <= ord("z")))
-        is_cut[1:-2] |= (data[1:-1] == 0x20) & is_safe
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        slots = self._slots(words.dictionary)[words.indices.to_numpy()]
-        lengths = self._lengths[slots]
-        ids = self._ids[ranges(offsets_of(self._lengths)[slots], lengths)]
-        return ids, np.diff(offsets_of(lengths)[np.searchsorted(cuts, edges)])
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    """True for a plain byte-level tokenizer, in which no token reaches across the start of a word."""
-    splitter = definition.get("pre_tokenizer") or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    affects_spaces = any(
-        " " in token["content"] or token["content"][:1].isalpha() or token["lstrip"] or token["rstrip"]
-        for token in definition.get("added_tokens", [])
-    )
-    return is_plain and not (splitter["add_prefix_space"] or definition.get("normalizer") or affects_spaces)
 
 
 def _tokenise(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    text = Path(tokenizer_path).read_text("utf-8")
-    definition, by_word = docs.sparkSession.sparkContext.broadcast(text), _splits_at_spaces(json.loads(text))
+    arguments = docs.sparkSession.sparkContext.broadcast(Encoder.arguments(Path(tokenizer_path).read_text("utf-8")))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, shard, position = None, TaskContext.get().partitionId(), 0
         for batch in small_batches(batches, "text", _BATCH_BYTES):
-            encoder = encoder or _Encoder(definition.value, by_word)
-            ids, lengths = encoder.encode(batch["text"])
-            ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+            encoder = encoder or Encoder(*arguments.value)
+            encoded, end = encoder.encode(batch["text"]), np.array([end_id], ID_TYPE)
+            ids = np.concatenate([part for own in encoded for part in (own, end)], dtype=ID_TYPE)
+            lengths = np.array([len(own) + 1 for own in encoded])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -163,11 +81,12 @@ def pack_documents(
 ) -> DataFrame:
     """One boundary record per piece of a document that lies in one sequence.
 
-    A piece holds ``length`` of its document's ``doc_tokens`` ids, from ``start`` on, as ``ids``, and lies at
-    ``offset`` in sequence ``sequence_id``. Every document ends in ``end_id``, so a null or empty text is that one
-    id. Each row is packed on its own, even if its id is null or repeats, and a long text spans as many sequences as
-    it needs. Other columns are ignored, and no rows give no pieces. Documents follow the order of the input's
-    partitions, which the stored first pass fixes for good.
+    A piece holds ``length`` of its document's ``doc_tokens`` ids, from ``start`` on, and lies at ``offset`` in
+    sequence ``sequence_id``. Its ``ids`` are little-endian unsigned 32-bit numbers in one binary cell.
+
+    Every document ends in ``end_id``, so a null or empty text is that one id. Each row is packed on its own, even if
+    its id is null or repeats, and a long text spans as many sequences as it needs. Other columns are ignored, and no
+    rows give no pieces. Documents follow the order of the input's partitions, which the stored first pass fixes.
 
     ``tokenizer_path`` names a ``tokenizers`` file on this machine; by default ``TOKENIZER_FILE`` in the folder
     ``$TOKENIZER_DIR``.
