@@ -17,7 +17,7 @@ from loadledger.llm.pii_labelers import BASE_KINDS
 from loadledger.llm.quality import KEEP_SCORE, fit_quality_model, quality_score
 from loadledger.llm.substring_dedup import remove_repeated_passages
 from loadledger.llm.tables import in_fold, is_quality_test, read_table, read_texts, training_labels
-from loadledger.llm.warc import assemble_captures, read_warc, resolve_revisits, write_warc
+from loadledger.llm.warc import assemble_captures, metadata_field, read_warc, resolve_revisits, write_warc
 from loadledger.runtime import scratch_folder
 
 
@@ -32,8 +32,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives, and describe each page by what the archives alone say about it."""
     folder = scratch_folder(spark, "warc")
     write_warc(read_texts(spark, data_dir, "pages"), folder)
-    records = stored(read_warc(spark, folder).withColumn("payload", F.lit(None).cast("binary")), "records")
-    page_id = F.get("metadata", 0).fields["page-id"].cast("long")
+    needed = ["record_id", "record_type", "concurrent_to", "refers_to", "payload_bytes", "payload_digest", "fields"]
+    records = stored(read_warc(spark, folder).select(needed), "records")
+    page_id = metadata_field("page-id").cast("long")
     captures = resolve_revisits(
         stored(assemble_captures(records), "captures"),
         page_id=page_id,
@@ -46,7 +47,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "original.payload_digest",
         "response.record_type",
         F.when(F.col("response.record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
-        "target_uri",
     )
 
 

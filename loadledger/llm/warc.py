@@ -25,14 +25,15 @@ from pyspark.taskcontext import TaskContext
 
 from loadledger.llm.arrays import small_batches
 from loadledger.llm.frames import broadcast_if_few, lookup, map_batches, one_row_per_id, stored, text_or_empty
+from loadledger.operators.rows import stack
 from loadledger.sources.folders import Folders
 
 MAX_FILE_BYTES = 1 << 30
 
 RECORD_SCHEMA = (
     "file string, record_id string, record_type string, target_uri string, date string, concurrent_to array<string>, "
-    "refers_to string, headers string, http_status int, http_headers string, fields map<string,string>, "
-    "payload binary, payload_bytes long, payload_digest string, error string"
+    "refers_to string, headers string, http_status int, http_headers string, payload binary, payload_bytes long, "
+    "payload_digest string, fields array<struct<name:string,value:string>>, error string"
 )
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -119,7 +120,7 @@ def write_warc(
     folders = Folders(pages.sparkSession, folder)
     if folders.names(folder):
         raise FileExistsError(f"{folder} is not empty")
-    crawl = quote(folders.qualified(folder), "/:@")
+    crawl = folders.arrow_uri(folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     pages = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
     pages = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
@@ -166,7 +167,7 @@ def _parse_record(head: str, pairs: list[tuple[str, str]], block: bytes) -> dict
         record["http_headers"] = http_head.decode("latin-1")
         record["http_status"] = int(status) if http_head.startswith(b"HTTP/") and status.isdigit() else None
     elif content_type.startswith("application/warc-fields"):
-        record["fields"] = dict(_named_values(block.decode(errors="replace")))
+        record["fields"] = _named_values(block.decode(errors="replace"))
 
     record |= {"payload": payload, "payload_bytes": len(payload)}
     algorithm, _, declared = headers.get("warc-payload-digest", "").upper().partition(":")
@@ -232,49 +233,59 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 def _capture_ids(records: DataFrame) -> DataFrame:
     """``(record_id, capture_id)`` for the records that a link in either direction ties to a response or revisit."""
-    links = records.select("record_id", F.explode("concurrent_to").alias("other_id"))
-    links = links.union(links.select("other_id", "record_id"))
-    anchors = records.filter(F.col("record_type").isin(*_ANCHOR_TYPES))
-    anchors = anchors.select("record_id", F.col("record_id").alias("capture_id")).distinct()
-
-    def neighbours(placed: DataFrame, hops: int) -> DataFrame:
-        reached = lookup(links, placed.withColumnRenamed("record_id", "other_id"), "other_id", "record_id")
-        return reached.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"), F.lit(hops).alias("hops"))
+    is_anchor, target = F.col("record_type").isin(*_ANCHOR_TYPES), F.explode("concurrent_to").alias("other_id")
+    anchors = records.filter(is_anchor).select(F.col("record_id").alias("other_id")).distinct()
+    links = records.filter(~is_anchor).select("record_id", target)
+    anchors = anchors.withColumn("capture_id", F.col("other_id"))
+    links = stored(lookup(links, anchors, "other_id", "record_id", "left"), "links")
+    named_by_anchor = records.filter(is_anchor).select(target, "record_id")
+    direct = links.dropna(subset="capture_id").select("record_id", "capture_id").union(named_by_anchor)
 
     # Some crawlers tie the metadata to the request, and only the request to the response.
-    direct = stored(neighbours(anchors, 1), "links")
-    reached = direct.union(neighbours(direct.drop("hops"), 2))
-    return reached.groupBy("record_id").agg(F.min_by("capture_id", "hops").alias("capture_id"))
+    loose = links.filter("capture_id IS NULL").select("record_id", "other_id")
+    placed = direct.groupBy(F.col("record_id").alias("other_id")).agg(F.min("capture_id").alias("capture_id"))
+    if loose.isEmpty():
+        return placed.withColumnRenamed("other_id", "record_id")
+    indirect = lookup(loose.union(loose.select("other_id", "record_id")), placed, "other_id", "record_id")
+    reached = stack(direct, indirect.selectExpr("record_id", "capture_id AS indirect_id"))
+    return reached.groupBy("record_id").agg(F.coalesce(F.min("capture_id"), F.min("indirect_id")).alias("capture_id"))
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: ``capture_id``, ``target_uri``, ``request``, ``response`` and ``metadata``.
+    """One nested row per capture: ``capture_id``, ``request``, ``response`` and ``metadata``.
+
+    ``records`` has ``record_id``, ``record_type``, ``concurrent_to`` and whichever other columns of :func:`read_warc`
+    the nested records should carry. It is read several times, so store it first.
 
     ``response`` is the response or revisit record, whose id is the capture's. ``metadata`` lists records in the
     order of their ids, and of several requests the first by id counts. A record that is tied to no response is a
-    capture of its own with a null ``response``; one that is tied to several goes to the smallest id. Records that
-    repeat an id count once, and those without an id or of another type belong to no capture. ``records`` is read
-    several times, so store it first.
+    capture of its own with a null ``response``; one that is tied to several goes to the smallest id. Repeated
+    records count once, and those without an id or of another type belong to no capture.
     """
     kind = F.col("record_type")
-    records = records.select(StructType.fromDDL(RECORD_SCHEMA).names)
-    records = records.filter(F.col("record_id").isNotNull() & kind.isin("request", "metadata", *_ANCHOR_TYPES))
+    carried = [name for name in StructType.fromDDL(RECORD_SCHEMA).names if name in records.columns]
+    record = F.struct(*(name for name in carried if name not in ("file", "concurrent_to"))).alias("record")
+    records = records.filter(F.isnotnull("record_id") & kind.isin("request", "metadata", *_ANCHOR_TYPES))[carried]
     # Responses, which hold the bulk of the bytes, know their capture and are shuffled only once.
-    answers = records.filter(kind.isin(*_ANCHOR_TYPES)).withColumn("capture_id", F.col("record_id"))
-    others = records.filter(~kind.isin(*_ANCHOR_TYPES)).dropDuplicates(["record_id"])
-    others = others.join(_capture_ids(records), "record_id", "left")
-    placed = answers.unionByName(others.withColumn("capture_id", F.coalesce("capture_id", "record_id")))
-
-    def first(*types: str) -> Column:
-        return F.min_by(F.struct(*records.columns), F.when(kind.isin(*types), F.struct("record_id", "error", "file")))
-
-    notes = F.collect_list(F.when(kind == "metadata", F.struct("record_id", "date", "fields", "payload", "error")))
-    by_id = F.array_sort(notes, lambda a, b: F.when(a.record_id < b.record_id, -1).otherwise(1))
-    captures = placed.groupBy("capture_id").agg(
-        first("request").alias("request"), first(*_ANCHOR_TYPES).alias("response"), by_id.alias("metadata")
+    answers = records.filter(kind.isin(*_ANCHOR_TYPES)).select(F.col("record_id").alias("capture_id"), record)
+    others = records.filter(~kind.isin(*_ANCHOR_TYPES)).join(_capture_ids(records), "record_id", "left")
+    placed = answers.union(others.select(F.coalesce("capture_id", "record_id"), record))
+
+    def of_type(*types: str) -> Column:
+        return F.filter("records", lambda each: each.record_type.isin(*types))
+
+    captures = placed.groupBy("capture_id").agg(F.sort_array(F.collect_set("record")).alias("records"))
+    return captures.select(
+        "capture_id",
+        F.get(of_type("request"), 0).alias("request"),
+        F.get(of_type(*_ANCHOR_TYPES), 0).alias("response"),
+        of_type("metadata").alias("metadata"),
     )
-    target_uri = F.coalesce("response.target_uri", "request.target_uri").alias("target_uri")
-    return captures.select("capture_id", target_uri, "request", "response", "metadata")
+
+
+def metadata_field(name: str) -> Column:
+    """The first value that a capture's metadata records give for a lower-case field ``name``."""
+    return F.get(F.filter(F.flatten("metadata.fields"), lambda field: field["name"] == name), 0).value
 
 
 def resolve_revisits(captures: DataFrame, **wanted: Column) -> DataFrame:
@@ -284,6 +295,7 @@ def resolve_revisits(captures: DataFrame, **wanted: Column) -> DataFrame:
     read several times, so store it first.
     """
     original = F.struct(*(column.alias(name) for name, column in wanted.items())).alias("original")
-    originals = captures.filter("response.record_type = 'response'").select(F.col("capture_id").alias("_holder"), original)
+    responses = captures.filter("response.record_type = 'response'")
+    originals = responses.select(F.col("capture_id").alias("_holder"), original)
     holders = captures.drop("original").withColumn("_holder", F.coalesce("response.refers_to", "capture_id"))
     return lookup(holders, originals, "_holder", "capture_id", "left").drop("_holder")
