@@ -43,8 +43,8 @@ def byte_ranks(definition: str) -> dict[bytes, int] | None:
 class Encoder:
     """The tokenizer of a ``definition``, without added special tokens, truncation or padding.
 
-    Given its :func:`byte_ranks`, ``tiktoken`` makes the same merges five times as fast. Texts with a special token or
-    anything else unusual are left to ``tokenizers`` itself.
+    Given its :func:`byte_ranks`, ``tiktoken`` makes the same merges several times as fast. Texts with a special token
+    or anything else unusual are left to ``tokenizers`` itself.
     """
 
     def __init__(self, definition: str, ranks: dict[bytes, int] | None, special_tokens: list[str]):
