@@ -1,9 +1,9 @@
 """Exact deduplication that shuffles only the rows whose hash may be repeated.
 
-The first pass builds a Bloom filter of the hashes that were seen twice. Each task summarises its hashes as two
-bit sets, *seen* and *seen again*, and these merge associatively, one range of the filter per task. The second pass
-tests every row against the merged filter. It has no false negatives, so a row that misses it is unique and passes
-straight through; the others are grouped by their full SHA-256.
+In the first pass each task summarises its hashes as two sparse Bloom filters, *seen* and *seen again*. These merge
+associatively, one range of the filter per task, and only the hashes seen again are folded into the small filter that is
+broadcast. The second pass tests every row against that. It has no false negatives, so a row that misses it is unique
+and passes straight through; the others are grouped by their full SHA-256.
 """
 
 from __future__ import annotations
@@ -28,12 +28,10 @@ from loadledger.llm.frames import (
     text_or_empty,
 )
 
-MAX_FILTER_BYTES = 512 << 20
+MAX_FILTER_BYTES = 256 << 20
 
-# A blocked filter: a hash picks one 64-bit word and sets this many bits in it.
-_PROBES = 6
-_HASHES_PER_WORD = 2
-_WORD = np.dtype([("index", "<u4"), ("seen", "<u8"), ("again", "<u8")])
+# A split-block filter: a hash picks one 64-bit word and sets one bit in each of its bytes.
+_WORD = np.dtype([("index", "<i8"), ("seen", "<i8"), ("again", "<i8")])
 
 
 def _digests(texts: pa.Array) -> pa.Array:
@@ -47,9 +45,9 @@ def _text_digest() -> Column:
 
 def _probe(digests: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The filter word of each digest, and its bits there."""
-    numbers = flat_values(digests, "<u8")[0].reshape(-1, 4)
-    positions = (numbers[:, 1, None] >> np.arange(0, 6 * _PROBES, 6, dtype=np.uint64)) & np.uint64(63)
-    return (numbers[:, 0] % np.uint64(words)).astype(int), np.bitwise_or.reduce(np.uint64(1) << positions, axis=1)
+    data = flat_values(digests)[0].reshape(-1, 32)
+    masks = np.uint8(1) << (data[:, 8:16] & 7)
+    return data.view("<i8")[:, 0] % words, masks.view("<i8").ravel()
 
 
 def _merge(words: np.ndarray) -> np.ndarray:
@@ -63,11 +61,9 @@ def _merge(words: np.ndarray) -> np.ndarray:
     return words[run_starts(index)]
 
 
-def _repeat_test(digests: DataFrame, max_filter_bytes: int) -> Callable[[Column], Column]:
-    """The first pass. It returns a test that holds for every digest that occurs twice, and for few others."""
-    spark = digests.sparkSession
-    size = max(1, min(digests.count() // _HASHES_PER_WORD, max_filter_bytes // 8))
-    words_per_range = -(-size // (4 * shuffle_partitions(spark)))
+def _words_seen_again(digests: DataFrame, size: int) -> DataFrame:
+    """``(index, bits)`` of the words of a filter of ``size`` words in which a whole hash may have been seen twice."""
+    words_per_range = -(-size // (4 * shuffle_partitions(digests.sparkSession)))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [np.empty(0, _WORD)]
@@ -75,25 +71,32 @@ def _repeat_test(digests: DataFrame, max_filter_bytes: int) -> Callable[[Column]
             parts.append(np.zeros(len(batch), _WORD))
             parts[-1]["index"], parts[-1]["seen"] = _probe(batch["digest"], size)
         words = _merge(np.concatenate(parts))
-        numbers, counts = np.unique(words["index"].astype(int) // words_per_range, return_counts=True)
+        numbers, counts = np.unique(words["index"] // words_per_range, return_counts=True)
         yield pa.record_batch({"range": numbers, "words": binary_cells(words, counts)})
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = np.empty(0, _WORD)
         for batch in batches:
             words = _merge(np.concatenate([words, flat_values(batch["words"], _WORD)[0]]))
-        words = words[words["again"] != 0]
-        yield pa.record_batch({"indexes": [words["index"].tobytes()], "bits": [words["again"].tobytes()]})
+        words = words[words["again"].copy().view(np.uint8).reshape(-1, 8).all(axis=1)]
+        yield pa.record_batch({"index": words["index"].copy(), "bits": words["again"].copy()})
 
     partial = map_batches(digests.select("digest"), summarise, "range long, words binary")
-    bits = np.zeros(size, np.uint64)
-    for part in map_batches(partial.repartition("range"), combine, "indexes binary, bits binary").collect():
-        bits[np.frombuffer(part.indexes, "<u4")] = np.frombuffer(part.bits, "<u8")
-    shared = spark.sparkContext.broadcast(bits)
+    return map_batches(partial.repartition("range"), combine, "index long, bits long")
+
+
+def _repeat_test(digests: DataFrame, max_filter_bytes: int) -> Callable[[Column], Column]:
+    """The first pass. It returns a test that holds for every digest that occurs twice, and for few others."""
+    size = digests.count() + 1
+    again = stored(_words_seen_again(digests, size), "filter")
+    bits = np.zeros(max(1, min(again.count(), max_filter_bytes // 8)), np.int64)
+    folded = again.groupBy(F.col("index") % len(bits)).agg(F.bit_or("bits")).toArrow()
+    bits[folded[0].to_numpy()] = folded[1].to_numpy()
+    shared = digests.sparkSession.sparkContext.broadcast(bits)
 
     def may_repeat(values: pa.Array) -> pa.Array:
         index, mask = _probe(values, size)
-        return pa.array((shared.value[index] & mask) == mask)
+        return pa.array((shared.value[index % len(shared.value)] & mask) == mask)
 
     return column_function(may_repeat, "boolean")
 
@@ -113,8 +116,8 @@ def mark_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
     texts, the one with the largest id stays. Null and repeated ids follow :func:`one_row_per_id`, other columns are
     ignored, and no rows give no rows.
 
-    The filter takes four bytes per document, up to ``max_filter_bytes``, which bounds the broadcast. Past that, more
-    unique rows are shuffled needlessly, and the result is the same.
+    The broadcast filter takes eight bytes per repeated text, up to ``max_filter_bytes``. Past that, more unique rows
+    are shuffled needlessly, and the result is the same.
     """
     digests = _stored_digests(one_row_per_id(docs.select("doc_id", "text")))
     may_repeat = _repeat_test(digests, max_filter_bytes)(F.col("digest"))
