@@ -251,17 +251,17 @@ def _crowded_candidates(search: _Search, nodes: DataFrame, components: DataFrame
     """All pairs among ``nodes`` that may still join two components, and the components as they then are.
 
     Many unlinked nodes that share one of their very rarest shingles are a group that the first pivots missed. They are
-    compared with one more pivot per shingle, for as long as that joins them up.
+    compared with one of their own per shingle, for as long as that joins them up.
     """
     prefixes = search.prefixes(nodes)
     for attempt in count():
         contested = _contested(prefixes, "shingle", components, smallest=F.when(F.col("is_indexed"), F.col("size")))
         pivot = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(attempt))).alias("pivot")
-        strays = contested.filter("is_indexed AND NOT is_home").groupBy("shingle").agg(pivot, F.count("*").alias("n"))
-        pivots = strays.filter(F.col("n") > _MISSED_GROUP)
+        strays = contested.filter("is_indexed AND NOT is_home")
+        pivots = strays.groupBy("shingle").agg(pivot, F.count("*").alias("n")).filter(F.col("n") > _MISSED_GROUP)
         if pivots.count() == 0:
             break
-        stars = lookup(contested, pivots, "shingle", "node").filter("component != pivot.component")
+        stars = lookup(strays, pivots, "shingle", "node").filter("component != pivot.component")
         links = search.links(_ordered(stars, "node", "pivot.node"))
         if links.count() < _MISSED_GROUP:
             break
