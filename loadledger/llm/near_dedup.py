@@ -7,6 +7,8 @@ and the pairs of a bucket are settled without listing them all:
 2. In small buckets, the members that are still in different components are compared.
 3. Crowded buckets that still hold several components come from a shared passage. Their members are paired again by
    their rarest shingles. This prefix filter misses no similar pair, and keeps apart what shares only the passage.
+4. Where many members share a rare shingle, they take turns, the most typical first, and in growing rounds. One link
+   joins a node to a group, so it meets only a few of the group before it drops out.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -53,9 +54,11 @@ REGISTERS = 200
 _MISS_RATE = 1e-6
 _ESTIMATE_SIGMAS = 6
 _SMALL_BUCKET = 8
-_MISSED_GROUP = 32
+_ONE_ROUND_ROWS = 32
+_ROUND_GROWTH = 4
 _BATCH_BYTES = 1 << 20
 _BATCH_ROWS = 512
+_PREFIX = ("shingle", "node", "size", "left", "is_indexed")
 
 
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -199,18 +202,44 @@ class _Search:
         listed = ranked.filter(_reaches(left, self.threshold, size))
         return stored(listed.select("shingle", "node", "size", "left", is_indexed.alias("is_indexed")), "prefixes")
 
-    def prefix_pairs(self, contested: DataFrame) -> DataFrame:
-        """The pairs in different components that the prefix filter cannot rule out. Two home rows never meet."""
+    def in_turn(self, contested: DataFrame) -> DataFrame:
+        """The contested prefix rows that can meet another, each with its ``turn`` among the rows of its shingle.
+
+        Those that can spare the most shingles come first. Turns are counted off a histogram, so that no task has to
+        sort the rows of a frequent shingle. All rows of an infrequent one have the first turn.
+        """
+        overlap = self.threshold / (1 + self.threshold)
+        rows = contested.filter(_reaches(F.col("left"), overlap, F.col("size") + F.col("smallest")))
+        spare = F.col("left") * F.lit(overlap.denominator).cast("long") - F.col("size") * overlap.numerator
+        rows = rows.withColumn("level", F.struct("shingle", spare.alias("spare")))
+        levels = rows.filter(F.col("count") > _ONE_ROUND_ROWS).groupBy("level").count()
+        ahead = F.sum("count").over(Window.partitionBy("level.shingle").orderBy(F.desc("level.spare"))) - F.col("count")
+        levels = stored(levels.withColumn("ahead", ahead), "levels")
+        ranked = lookup_counted(rows.withColumnRenamed("count", "rows"), levels, "level", "node", "left")
+        turn = F.coalesce(F.col("ahead") + F.pmod(F.xxhash64("node"), F.col("count")), F.lit(0))
+        return ranked.select(*_PREFIX, turn.alias("turn"), "component", "is_home", "away", F.col("rows").alias("count"))
+
+    def prefix_pairs(self, rows: DataFrame, turns: Column) -> DataFrame:
+        """The pairs across components that the prefix filter allows, and of which a row has one of the first ``turns``.
+
+        Two home rows never meet: in one lane the due away rows meet all rows, and in another the due home rows meet
+        the waiting away rows. The larger side of a lane is dealt out over tasks, and the smaller one is copied.
+        """
+        is_due, is_home = F.col("turn") < turns, F.col("is_home")
+        is_larger = is_home == (turns > F.col("away"))
+
+        def side(name: str, *lanes: Column) -> DataFrame:
+            keys = F.array(*(F.when(takes, F.xxhash64("shingle", F.lit(n))) for n, takes in enumerate(lanes)))
+            row = F.struct(*_PREFIX, "component").alias(name)
+            return rows.select(F.explode(keys).alias("lane"), row).filter("lane IS NOT NULL")
+
+        dealt = side("a", F.lit(True), (is_due == is_home) & is_larger)
+        copied = side("b", is_due & ~is_home, (is_due == is_home) & ~is_larger)
         overlap = self.threshold / (1 + self.threshold)
-        # A row with too few shingles left even for the smallest indexed set meets no one.
-        contested = contested.filter(_reaches(F.col("left"), overlap, F.col("size") + F.col("smallest")))
-        a, b = contested.filter("is_indexed").alias("a"), contested.alias("b")
-        can_match = F.expr("a.shingle = b.shingle AND a.component != b.component")
-        can_match &= F.expr("a.size < b.size OR a.size = b.size AND a.node < b.node")
+        can_match = F.expr("a.component != b.component")
+        can_match &= F.expr("IF(a.size < b.size OR a.size = b.size AND a.node < b.node, a.is_indexed, b.is_indexed)")
         can_match &= _reaches(F.least("a.left", "b.left"), overlap, F.col("a.size") + F.col("b.size"))
-        from_away = a.filter("NOT is_home").join(b.hint("merge"), can_match)
-        from_home = a.filter("is_home").join(b.filter("NOT is_home").hint("merge"), can_match)
-        return _ordered(from_away, "a.node", "b.node").union(_ordered(from_home, "a.node", "b.node"))
+        return _ordered(lookup(dealt, copied, "lane", "a.node").filter(can_match), "a.node", "b.node")
 
 
 def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -232,7 +261,8 @@ def _with_both_ends(pairs: DataFrame, by_node: DataFrame, degrees: DataFrame) ->
 def _contested(rows: DataFrame, key: str, components: DataFrame, **least: Column) -> DataFrame:
     """The rows of the keys that span several components, each with its key's ``count`` of rows and ``least`` values.
 
-    A key's *home* is the component with most of its rows, and ``is_home`` marks that component's rows.
+    A key's *home* is the component with most of its rows, and ``is_home`` marks that component's rows. ``away``
+    counts the others.
     """
     placed = _with_components(rows, components)
     minima = (F.min(column).alias(name) for name, column in least.items())
@@ -240,6 +270,7 @@ def _contested(rows: DataFrame, key: str, components: DataFrame, **least: Column
     keys = shares.groupBy(key).agg(
         F.count("*").alias("components"),
         F.sum("count").alias("count"),
+        (F.sum("count") - F.max("count")).alias("away"),
         F.max(F.struct("count", "component")).component.alias("home"),
         *(F.min(name).alias(name) for name in least),
     )
@@ -247,26 +278,25 @@ def _contested(rows: DataFrame, key: str, components: DataFrame, **least: Column
     return stored(contested.withColumn("is_home", F.col("component") == F.col("home")).drop("home"), "contested")
 
 
-def _crowded_candidates(search: _Search, nodes: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All pairs among ``nodes`` that may still join two components, and the components as they then are.
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    return components if links.isEmpty() else connected_components(components.union(links))
+
 
-    Many unlinked nodes that share one of their very rarest shingles are a group that the first pivots missed. They are
-    compared with one of their own per shingle, for as long as that joins them up.
+def _settle_crowded(search: _Search, nodes: DataFrame, components: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The components after all links among ``nodes``. The ``waiting`` pairs are compared with the first round.
+
+    A round gives a shingle as many turns as keep its pairs within a multiple of its rows, and that multiple grows.
+    A row that has had its turn is done, and so is a shingle whose other rows lie in one component.
     """
-    prefixes = search.prefixes(nodes)
-    for attempt in count():
-        contested = _contested(prefixes, "shingle", components, smallest=F.when(F.col("is_indexed"), F.col("size")))
-        pivot = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(attempt))).alias("pivot")
-        strays = contested.filter("is_indexed AND NOT is_home")
-        pivots = strays.groupBy("shingle").agg(pivot, F.count("*").alias("n")).filter(F.col("n") > _MISSED_GROUP)
-        if pivots.count() == 0:
-            break
-        stars = lookup(strays, pivots, "shingle", "node").filter("component != pivot.component")
-        links = search.links(_ordered(stars, "node", "pivot.node"))
-        if links.count() < _MISSED_GROUP:
-            break
-        components = connected_components(components.union(links))
-    return search.prefix_pairs(contested), components
+    smallest, pairs_per_row = F.when(F.col("is_indexed"), F.col("size")), _ROUND_GROWTH
+    rows = search.in_turn(_contested(search.prefixes(nodes), "shingle", components, smallest=smallest))
+    while True:
+        turns = F.col("count") / F.col("away") * pairs_per_row
+        components = _joined(components, search.links(search.prefix_pairs(rows, turns).union(waiting)))
+        rest = rows.filter(F.col("turn") >= turns).select(*_PREFIX, "turn")
+        if rest.isEmpty() or (rows := _contested(rest, "shingle", components)).isEmpty():
+            return components
+        waiting, pairs_per_row = waiting.limit(0), pairs_per_row * _ROUND_GROWTH
 
 
 def _components(search: _Search) -> DataFrame:
@@ -277,11 +307,9 @@ def _components(search: _Search) -> DataFrame:
     small, crowded = contested.filter(f"count <= {_SMALL_BUCKET}"), contested.filter(f"count > {_SMALL_BUCKET}")
     across = small.alias("a").join(small.alias("b"), F.expr("a.bucket = b.bucket AND a.component < b.component"))
     candidates = _ordered(across, "a.node", "b.node")
-    if not crowded.isEmpty():
-        more, components = _crowded_candidates(search, crowded.select("node"), components)
-        candidates = candidates.union(more)
-    links = search.links(candidates)
-    return components if links.isEmpty() else connected_components(components.union(links))
+    if crowded.isEmpty():
+        return _joined(components, search.links(candidates))
+    return _settle_crowded(search, crowded.select("node"), components, candidates)
 
 
 def mark_near_duplicates(

@@ -67,19 +67,33 @@ def test_groups_are_those_of_all_pairs(spark, width, join_plan):
     assert [component for doc, _, component, _ in found if doc in (3001, 3002)] == [3000, 3002]
 
 
-def test_a_large_group_behind_unlike_pivots_is_not_compared_pair_by_pair(spark, monkeypatch):
-    template, compared, links = prose("template", 200), [], near_dedup._Search.links
-    texts = {n: f"{template} {prose(n, 58)}" for n in range(40)} | {n: edited(template, n, 1) for n in range(40, 640)}
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each round of the search compared."""
+    counts, links = [], near_dedup._Search.links
 
     def counted_links(search, candidates):
-        compared.append(candidates.distinct().count())
+        counts.append(candidates.distinct().count())
         return links(search, candidates)
 
     monkeypatch.setattr(near_dedup._Search, "links", counted_links)
+    return counts
+
+
+def test_a_large_group_behind_unlike_pivots_is_not_compared_pair_by_pair(spark, compared):
+    template = prose("template", 200)
+    texts = {n: f"{template} {prose(n, 58)}" for n in range(40)} | {n: edited(template, n, 1) for n in range(40, 640)}
     assert rows_of(near_dedup.mark_near_duplicates(documents(spark, texts), 2)) == brute_force.near_duplicates(texts, 2)
     assert sum(compared) < 600 * 600 / 8
 
 
+def test_the_fringe_of_a_large_group_meets_only_a_few_of_its_members(spark, compared):
+    template = prose("template", 150)
+    texts = {n: edited(template, n, 1 + (n + 1) % 3) for n in range(900)}
+    assert rows_of(near_dedup.mark_near_duplicates(documents(spark, texts))) == brute_force.near_duplicates(texts, 5)
+    assert sum(compared) < 30 * len(texts)
+
+
 def test_no_documents_give_no_rows_and_hopeless_settings_are_refused(spark):
     assert near_dedup.mark_near_duplicates(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="too few"):
