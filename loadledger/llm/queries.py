@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadledger.llm.bpe import decode_documents, encode_documents, load_vocabulary
 from loadledger.llm.decontamination import mark_contaminated
 from loadledger.llm.exact_dedup import mark_exact_duplicates
-from loadledger.llm.frames import stored
+from loadledger.llm.frames import lookup_counted, stored
+from loadledger.llm.hard_negatives import mine_hard_negatives
 from loadledger.llm.html_extraction import extract_main_text
 from loadledger.llm.language_model import fit_language_model, score_documents
 from loadledger.llm.near_dedup import mark_near_duplicates
@@ -17,6 +21,7 @@ from loadledger.llm.pii_labelers import BASE_KINDS
 from loadledger.llm.quality import KEEP_SCORE, fit_quality_model, quality_score
 from loadledger.llm.substring_dedup import remove_repeated_passages
 from loadledger.llm.tables import in_fold, is_quality_test, read_table, read_texts, training_labels
+from loadledger.llm.vector_codes import compress_vectors
 from loadledger.llm.warc import assemble_captures, metadata_field, read_warc, resolve_revisits, write_warc
 from loadledger.runtime import scratch_folder
 
@@ -118,3 +123,34 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes a benchmark item, and where."""
     return mark_contaminated(read_texts(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
+    vocabulary = load_vocabulary()
+    encoded = encode_documents(read_texts(spark, data_dir, "documents"), vocabulary)
+    return decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triplets for every fiftieth embedding against all, after every seventh was given the next of ten labels."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
+    embeddings = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 50 == 0)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code, the error of the row and of its label, and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    # Inside a struct, a null label joins like any other.
+    codes = codes.withColumn("label", F.struct("label"))
+    totals = codes.groupBy("label").agg(F.count("*").alias("count"), F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return lookup_counted(codes, stored(totals, "label-errors"), "label", "vec_id").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

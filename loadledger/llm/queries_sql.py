@@ -23,3 +23,57 @@ NEAR_DUPLICATES = rf"""
         UNION SELECT reach.doc_id, links.other FROM reach JOIN links ON links.doc_id = reach.other)
     SELECT doc_id, max(len(shingles)) AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
     FROM sets JOIN reach USING (doc_id) GROUP BY doc_id"""
+
+_INTEGER_VECTORS = """(
+    SELECT vec_id, label, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))"""
+
+HARD_NEGATIVES = f"""
+    WITH labelled AS (
+        SELECT vec_id, vector, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label
+        FROM {_INTEGER_VECTORS} v WHERE v.label IS NOT NULL),
+    scored AS (
+        SELECT a.vec_id AS anchor_id, r.vec_id, a.label = r.label AS is_same,
+               list_sum([pair[1] * pair[2] FOR pair IN list_zip(a.vector, r.vector)])::BIGINT AS score
+        FROM labelled a JOIN labelled r ON a.vec_id <> r.vec_id WHERE a.vec_id % 50 = 0),
+    positives AS (
+        FROM scored WHERE is_same QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+    SELECT anchor_id, p.vec_id AS positive_id,
+           (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+           n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+    FROM positives p JOIN scored n USING (anchor_id)
+    WHERE NOT n.is_same AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score QUALIFY rank <= 3"""
+
+
+def _nearest(codebooks: str) -> str:
+    return f"""(
+        SELECT vec_id, label, part, piece, entry,
+               list_sum([(pair[1] - pair[2]) * (pair[1] - pair[2]) FOR pair IN list_zip(piece, centre)]) AS distance
+        FROM pieces JOIN {codebooks} USING (part)
+        QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1)"""
+
+
+def _improved(codebooks: str) -> str:
+    return f"""(
+        SELECT part, entry, coalesce(mean, centre) AS centre FROM {codebooks} LEFT JOIN (
+            SELECT part, entry, list(component ORDER BY place) AS mean
+            FROM (SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS component
+                  FROM (SELECT *, unnest(piece) AS x, generate_subscripts(piece, 1) AS place FROM {_nearest(codebooks)})
+                  GROUP BY ALL)
+            GROUP BY ALL) USING (part, entry))"""
+
+
+VECTOR_CODES = f"""
+    WITH pieces AS (
+        SELECT vec_id, label, part, vector[part * len(vector) // 16 + 1 : (part + 1) * len(vector) // 16] AS piece
+        FROM {_INTEGER_VECTORS}, range(16) AS parts(part)),
+    untrained AS (
+        SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, piece AS centre
+        FROM pieces QUALIFY entry < 64),
+    halfway AS {_improved("untrained")},
+    trained AS {_improved("halfway")}
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error,
+           (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+           (SELECT sha256(string_agg(array_to_string(centre, ','), ',' ORDER BY part, entry)) FROM trained)
+               AS codebooks_sha256
+    FROM {_nearest("trained")} GROUP BY vec_id, label"""

@@ -39,11 +39,12 @@ def fold(doc_id, folds):
     return crc32(str(doc_id).encode()) % folds
 
 
-@pytest.mark.parametrize("name", ["exact_duplicates", "near_duplicates"])
-def test_duplicates_match_their_statement(spark, sample, name):
+@pytest.mark.parametrize("name", ["exact_duplicates", "near_duplicates", "hard_negatives", "vector_codes"])
+def test_a_query_matches_its_statement(spark, sample, name):
     result = getattr(queries, name)(spark, sample)
     with duckdb.connect() as connection:
-        connection.sql(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
+        for table in ("documents", "embeddings"):
+            connection.sql(f"CREATE VIEW {table} AS FROM '{sample}/{table}.parquet'")
         expected = connection.sql(getattr(queries_sql, name.upper()))
         assert result.columns == expected.columns
         assert_same_rows(result.collect(), expected.fetchall())
@@ -111,3 +112,12 @@ def test_the_contaminated_documents_are_those_that_hold_an_item(spark, sample, t
     items = by_id(sample, "benchmark", "text").values()
     expected = [(doc, any(item in text for item in items)) for doc, text in texts.items()]
     assert rows_of(queries.benchmark_contamination(spark, sample), "doc_id", "contaminated") == expected
+
+
+def test_token_digests_are_those_of_the_librarys_ids_and_of_the_text(spark, sample, texts):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    ids = {doc: tokenizer.encode(text, add_special_tokens=False).ids for doc, text in texts.items()}
+    assert rows_of(queries.token_round_trips(spark, sample)) == [
+        (doc, len(ids[doc]), *(sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids[doc])), text)))
+        for doc, text in texts.items()
+    ]
