@@ -1,15 +1,15 @@
 """Find the documents that quote a benchmark, even with small changes.
 
-Texts are compared as lower-case letters and digits, with one space for everything between them. Each item is cut into
-overlapping passages, and a document is contaminated if it holds any passage within an edit budget. The search is
-the q-gram filter and banded alignment of :mod:`loadledger.llm.qgrams`. Documents are never shuffled: the benchmark goes
-to them, in blocks of a bounded size.
+Texts are compared as lower-case letters and digits, with one space for everything between them. Every stretch of an
+item of a given length is a *passage*, and a document is contaminated if it holds any passage within an edit budget. The
+search is the q-gram filter and banded alignment of :mod:`loadledger.llm.qgrams`. Documents are never shuffled: the
+benchmark's texts go to the executors, in blocks that a memory budget bounds, and each worker indexes a block once.
 """
 
 from __future__ import annotations
 
+import math
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -19,19 +19,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.llm.arrays import offsets_of, owners_of, ranges, small_batches
+from loadledger.llm.arrays import offsets_of, small_batches
 from loadledger.llm.frames import broadcast_if_few, map_batches, one_row_per_id, stored, text_or_empty, texts_of
-from loadledger.llm.qgrams import PassageIndex, Q, index_passages
+from loadledger.llm.qgrams import ItemIndex
 
 PASSAGE_CHARS = 80
-MIN_ITEM_CHARS = 24
+EXACT_BELOW = 24
 ERROR_RATE = 0.1
-BLOCK_CHARS = 1 << 19
+INDEX_BYTES = 512 << 20
 
-_HITS = "doc_id long, item_id long, passage long, start long, end long, edits long"
+_MATCHES = "doc_id long, item_id long, passages long, edits long, start long, end long"
 _SPACE = ord(" ")
 # A noncharacter keeps the texts of a batch apart. It folds to 0, which matches nothing.
 _SEPARATOR = "\uffff"
+# Where the scripts without spaces between words start and stop: Thai to Myanmar, Khmer, kana and ideographs.
+_UNSPACED_SCRIPTS = (0x0E00, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA4D0, 0xF900, 0xFB00, 0xFF66, 0xFFA0)
+# The most memory that an index takes while it is built.
+_INDEX_BYTES_PER_CHAR = 64
 _BATCH_BYTES = 1 << 20
 
 
@@ -51,59 +55,80 @@ def _fold(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return chars[is_kept], is_kept
 
 
-def _passages(items: pa.Table, passage_chars: int, min_item_chars: int) -> dict[str, set[int | None]]:
-    """Each distinct passage, and the items that hold it."""
-    passages, folding = defaultdict(set), _folding()
-    for item in items.to_pylist():
-        text = _fold(item["text"].replace(_SEPARATOR, " "), folding)[0].tobytes().decode("utf-32-le").strip()
-        last = max(len(text) - passage_chars, 0)
-        for start in (*range(0, last, passage_chars // 4), last) if len(text) >= min_item_chars else ():
-            passages[text[start : start + passage_chars]].add(item["item_id"])
-    return passages
-
-
-def _search(batch: pa.RecordBatch, index: PassageIndex, items: pa.Array, folding: np.ndarray) -> pa.RecordBatch:
-    gap, sizes = index.chars.shape[1], pc.utf8_length(batch["text"]).to_numpy().astype(int)
-    text, is_kept = _fold((_SEPARATOR * gap).join([*batch["text"].to_pylist(), ""]), folding)
-    passage, end, edits = index.search(text).T
-    source, edges = np.flatnonzero(is_kept), offsets_of(sizes + gap)
-    first, last = source.take(end - index.lengths[passage], mode="clip"), source.take(end - 1, mode="clip")
-    doc = np.searchsorted(edges, source.take(end - index.lengths[passage] // 2, mode="clip"), "right") - 1
-    holders = items.value_lengths().to_numpy()[passage]
-    hit = owners_of(holders)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].take(doc[hit]),
-            "item_id": items.values.take(ranges(items.offsets.to_numpy()[passage], holders)),
-            "passage": passage[hit],
-            "start": np.maximum(first - edges[doc], 0)[hit],
-            "end": np.minimum(last + 1 - edges[doc], sizes[doc])[hit],
-            "edits": edits[hit],
-        }
-    )
-
-
-def _block_hits(docs: DataFrame, passages: dict[str, set[int | None]], error_rate: float) -> DataFrame:
-    item_ids = pa.array([list(holders) for holders in passages.values()], pa.list_(pa.int64()))
-    block = docs.sparkSession.sparkContext.broadcast((tuple(index_passages(list(passages), error_rate)), item_ids))
+def _is_inside_word(text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each place lies between two letters or digits of scripts that mark the ends of their words."""
+    sides = text.take([places - 1, places], mode="wrap")
+    return ((sides > _SPACE) & (sides < ord(_SEPARATOR)) & (np.digitize(sides, _UNSPACED_SCRIPTS) % 2 == 0)).all(axis=0)
+
+
+class _Searcher:
+    """The index of one block of the benchmark, as a worker holds it."""
+
+    def __init__(self, items: pa.Table, passage_chars: int, error_rate: float, exact_below: int):
+        self._folding, self._exact_below, self._gap = _folding(), exact_below, passage_chars // 4 + 1
+        texts = pc.replace_substring(items["text"], _SEPARATOR, " ").to_pylist()
+        chars = _fold(f" {_SEPARATOR} ".join(["", *texts, ""]), self._folding)[0]
+        separators = np.flatnonzero(chars == 0)
+        starts, lengths = separators[:-1] + 2, np.diff(separators) - 3
+        has_text = lengths > 0
+        self._item_ids, starts, lengths = items["item_id"].filter(has_text), starts[has_text], lengths[has_text]
+        self._index = ItemIndex(chars, starts, lengths, passage_chars, error_rate * (lengths >= exact_below))
+
+    def _hits(self, texts: pa.Array) -> Iterator[pa.Table]:
+        """The passages that were found, each with its ``row`` among ``texts`` and its place in that text."""
+        sizes = pc.utf8_length(texts).to_numpy().astype(int)
+        text, is_kept = _fold((_SEPARATOR * self._gap).join([*texts.to_pylist(), ""]), self._folding)
+        source, edges = np.flatnonzero(is_kept), offsets_of(sizes + self._gap)
+        for found in self._index.search(text):
+            item, passage, end, edits = found.T
+            width = self._index.widths[item]
+            first, middle, last = source.take([end - width, end - 1 - width // 2, end - 1], mode="clip")
+            row = np.searchsorted(edges, middle, "right") - 1
+            span = {"start": np.maximum(first - edges[row], 0), "end": np.minimum(last + 1 - edges[row], sizes[row])}
+            cuts_word = (width < self._exact_below) & (_is_inside_word(text, end - width) | _is_inside_word(text, end))
+            yield pa.table({"row": row, "item": item, "passage": passage, "edits": edits, **span}).filter(~cuts_word)
+
+    def matches(self, docs: pa.RecordBatch) -> list[pa.RecordBatch]:
+        """One row for each of ``docs`` and item that it quotes."""
+        extremes = [("edits", "min"), ("start", "min"), ("end", "max")]
+
+        def merged(*parts: pa.Table) -> pa.Table:
+            by_passage = pa.concat_tables(parts).group_by(["row", "item", "passage"], use_threads=False)
+            return by_passage.aggregate(extremes).rename_columns(parts[0].column_names)
+
+        hits = self._hits(docs["text"])
+        if (first := next(hits, None)) is None:
+            return []
+        by_item = reduce(merged, hits, first).group_by(["row", "item"], use_threads=False)
+        row, item, *figures = by_item.aggregate([("passage", "count_distinct"), *extremes]).columns
+        columns = [docs["doc_id"].take(row), self._item_ids.take(item), *figures]
+        return pa.table(columns, ["doc_id", "item_id", "passages", "edits", "start", "end"]).to_batches()
+
+
+def _block_matches(docs: DataFrame, items: pa.Table, *settings: float) -> DataFrame:
+    block = docs.sparkSession.sparkContext.broadcast({"items": items})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, items, folding = PassageIndex(*block.value[0]), block.value[1], _folding()
-        return (_search(batch, index, items, folding) for batch in small_batches(batches, "text", _BATCH_BYTES))
+        for batch in small_batches(batches, "text", _BATCH_BYTES):
+            # A worker keeps a broadcast value from task to task, and with it the index.
+            if "searcher" not in block.value:
+                block.value["searcher"] = _Searcher(block.value["items"], *settings)
+            yield from block.value["searcher"].matches(batch)
 
     try:
-        return stored(map_batches(docs, search, _HITS), "benchmark-hits")
+        return stored(map_batches(docs, search, _MATCHES), "benchmark-matches")
     finally:
         block.destroy()
 
 
 def _blocks(items: DataFrame, block_chars: int, depth: int = 0) -> Iterator[pa.Table]:
-    """Halve the benchmark by a hash until each part is one item or measures at most ``block_chars``."""
-    count, chars = items.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
+    """Split the benchmark by a hash until each part is one item or measures at most ``block_chars``."""
+    count, chars = items.agg(F.count("*"), F.sum(F.length("text") + 3)).first()
     if count > 1 and chars > block_chars:
-        is_first_half = F.xxhash64("item_id", "text", F.lit(depth)) < 0
-        for half in (is_first_half, ~is_first_half):
-            yield from _blocks(items.filter(half), block_chars, depth + 1)
+        parts = math.ceil(1.1 * chars / block_chars)
+        for part in range(parts):
+            is_inside = F.pmod(F.xxhash64("item_id", "text", F.lit(depth)), F.lit(parts)) == part
+            yield from _blocks(items.filter(is_inside), block_chars, depth + 1)
     elif count:
         yield items.toArrow()
 
@@ -113,33 +138,30 @@ def benchmark_matches(
     benchmark: DataFrame,
     passage_chars: int = PASSAGE_CHARS,
     error_rate: float = ERROR_RATE,
-    min_item_chars: int = MIN_ITEM_CHARS,
-    block_chars: int = BLOCK_CHARS,
+    exact_below: int = EXACT_BELOW,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """One row per document and item of ``benchmark(item_id, text)`` that it quotes.
 
-    ``passages`` counts the item's passages that were found and ``edits`` is the least that one needed. They lie
-    between code points ``start`` and ``end`` of the document, give or take the edits. A passage has ``passage_chars``
-    characters, about thirteen words, and may occur with ``error_rate`` edits per character, so any quotation of one and
-    a quarter passages is found. A shorter item must occur whole, and one under ``min_item_chars``, which any text could
-    hold by chance, matches nothing; nor do null and empty texts. Other columns are ignored, and rows that share an id,
-    or have none, are reported together. Each ``block_chars`` of benchmark cost one scan of ``docs``.
+    A passage is any ``passage_chars`` characters of an item, about thirteen words, or the whole of a shorter item. It
+    may occur with ``error_rate`` edits per character. An item of fewer than ``exact_below`` characters must occur
+    exactly and, in scripts that have them, between word boundaries. ``passages`` counts those that were found and
+    ``edits`` is the least that one needed. They lie between code points ``start`` and ``end`` of the document, give or
+    take the edits.
+
+    Texts and items of any length are searched whole. One that is null, or has no letter or digit, matches nothing.
+    Other columns are ignored, and rows that share an id, or have none, are reported together. A worker spends up to
+    ``index_bytes`` on its index. That is 8 million characters of benchmark by default, and each such block costs one
+    scan of ``docs``.
     """
-    if not Q <= min_item_chars <= passage_chars <= 10_000:
-        raise ValueError(f"Expected {Q} <= min_item_chars <= passage_chars <= 10000")
+    if not 1 <= exact_below <= passage_chars <= 10_000:
+        raise ValueError("Expected 1 <= exact_below <= passage_chars <= 10000")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_or_empty().alias("text")).distinct()
-    blocks = (_passages(block, passage_chars, min_item_chars) for block in _blocks(items, block_chars))
-    hits = [_block_hits(texts_of(docs), passages, error_rate) for passages in blocks if passages]
-    return (
-        reduce(lambda found, more: found.union(more), hits or [docs.sparkSession.createDataFrame([], _HITS)])
-        .groupBy("doc_id", "item_id")
-        .agg(
-            F.size(F.collect_set("passage")).alias("passages"),
-            F.min("edits").alias("edits"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-        )
-    )
+    blocks = _blocks(items, max(index_bytes // _INDEX_BYTES_PER_CHAR, 1))
+    found = [_block_matches(texts_of(docs), block, passage_chars, error_rate, exact_below) for block in blocks]
+    figures = {"passages": F.max, "edits": F.min, "start": F.min, "end": F.max}
+    matches = reduce(lambda some, more: some.union(more), found or [docs.sparkSession.createDataFrame([], _MATCHES)])
+    return matches.groupBy("doc_id", "item_id").agg(*(extreme(name).alias(name) for name, extreme in figures.items()))
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:

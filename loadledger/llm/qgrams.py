@@ -1,100 +1,134 @@
-"""Find every place where a text holds one of many passages within an edit budget.
+"""Find every place where a text holds any window of many items within an edit budget.
 
-By the q-gram lemma, a passage of ``m`` characters that occurs with ``k`` edits shares at least ``m + 1 - q (k + 1)``
-q-grams with the text, on at most ``k + 1`` neighbouring diagonals. So shared q-grams are counted in overlapping bands
-of diagonals, and only bands that reach the bound are aligned (Rasmussen, Stoye and Myers, 2006). Nothing is lost.
+By the q-gram lemma, a window of ``m`` characters that occurs with ``k`` edits shares at least ``m + 1 - q (k + 1)``
+q-grams with the text, on at most ``k + 1`` neighbouring diagonals. Each item is indexed once. Shared q-grams are sorted
+into overlapping bands of diagonals, and a count slides along each band (Rasmussen, Stoye and Myers, 2006). Only where
+it reaches the bound are windows aligned, within that band. Nothing is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 
-from loadledger.llm.arrays import bounded_slices, eight_bytes_at, offsets_of, owners_of, ranges, run_starts
+from loadledger.llm.arrays import bounded_slices, eight_bytes_at, offsets_of, owners_of, ranges
 
 Q = 8
 
 _HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 4096
-
-
-def _slots(chars: np.ndarray, slot_count: int) -> np.ndarray:
-    """The hash slot of the q-gram at each position. Unequal q-grams in one slot only let more bands through."""
-    grams = eight_bytes_at((chars ^ (chars >> 8)).astype(np.uint8)) * np.uint64(0x9E3779B97F4A7C15)
-    return (grams >> np.uint64(65 - slot_count.bit_length())).view(np.int64)
+_ALIGNMENTS_AT_ONCE = 4096
+_POSITION = 0xFFFFFFFF
+
+
+class _GramTable:
+    """A hash table of the q-grams at some positions of ``chars``. Collisions only let more bands through."""
+
+    def __init__(self, chars: np.ndarray, positions: np.ndarray, q: int):
+        self._q, self._bits = q, len(positions).bit_length() + (3 if len(positions) < 1 << 20 else 0)
+        slots = self._slots(chars)[positions]
+        counts = np.bincount(slots, minlength=1 << self._bits)
+        self._is_used, self._starts = counts > 0, offsets_of(counts).astype(np.int32)
+        self._positions = np.sort(slots << 32 | positions).astype(np.int32)
+
+    def _slots(self, chars: np.ndarray) -> np.ndarray:
+        grams = eight_bytes_at(np.pad((chars ^ (chars >> 8)).astype(np.uint8), (0, 7)))
+        # The multiplier's low zero bits push out the bytes beyond the q-gram.
+        hashes = grams * np.uint64((0x9E3779B97F4A7C15 << 8 * (8 - self._q)) % 2**64)
+        return (hashes >> np.uint64(64 - self._bits)).view(np.int64)
+
+    def hits(self, text: np.ndarray, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions of shared q-grams in ``text`` and in ``chars``, in bounded portions that ``overlap``."""
+        slots = self._slots(text)
+        found = np.flatnonzero(self._is_used.take(slots))
+        first = self._starts[slots[found]]
+        counts = self._starts[slots[found] + 1] - first
+        for part in bounded_slices(counts, _HITS_AT_ONCE):
+            part = slice(part.start, part.stop + overlap)
+            yield np.repeat(found[part], counts[part]), self._positions[ranges(first[part], counts[part])]
 
 
-class PassageIndex(NamedTuple):
-    """Passages as rows of code points, and a hash table of their q-grams.
+class ItemIndex:
+    """Items that lie in the code points ``chars`` at ascending ``starts``, with their ``lengths``.
 
-    The q-grams of slot ``s`` are ``entries[starts[s]:starts[s + 1]]``. Adding a text position to an entry gives the
-    passage in the upper 32 bits and, in the lower ones, the diagonal plus the width of ``chars``.
+    An item's windows are all its stretches of ``window`` characters, or the whole of a shorter item. They may occur
+    with the item's ``rates`` of edits per character, or with as many as still leave one q-gram whole.
     """
 
-    chars: np.ndarray
-    lengths: np.ndarray
-    budgets: np.ndarray
-    is_used: np.ndarray
-    starts: np.ndarray
-    entries: np.ndarray
-
-    @property
-    def _band_bits(self) -> int:
-        return int(self.budgets.max()).bit_length()
-
-    def _bands(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """The passage and first diagonal of each band that, with the next band, meets the lemma's bound."""
-        slots, needed = _slots(text, len(self.is_used)), self.lengths + 1 - Q * (self.budgets + 1)
-        positions = np.flatnonzero(self.is_used.take(slots))
-        first = self.starts[slots[positions]]
-        counts = self.starts[slots[positions] + 1] - first
-        for part in bounded_slices(counts, _HITS_AT_ONCE):
-            part = slice(part.start, part.stop + 2 * self.chars.shape[1])
-            hits = self.entries[ranges(first[part], counts[part])] + np.repeat(positions[part], counts[part])
-            hits = np.sort(hits >> self._band_bits)
-            starts = run_starts(hits)
-            bands, shared = hits[starts], np.diff(starts, append=len(hits))
-            shared[:-1] += shared[1:] * (np.diff(bands) == 1)
-            bands <<= self._band_bits
-            yield bands[shared >= needed[bands >> 32]]
-
-    def _align(self, text: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Banded edit distance for all bands at once; rows are diagonals and columns are bands."""
-        passage, margin, longest = bands >> 32, int(self.budgets.max()), self.chars.shape[1]
-        width, lowest = (1 << self._band_bits) + 2 * margin, (bands & 0xFFFFFFFF) - longest - margin
-        places = lowest + np.arange(width + longest)[:, None]
-        window = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), 0)
-        slope, lengths = np.arange(width, dtype=np.int16)[:, None], self.lengths[passage]
-        costs, final = np.zeros((2, width, len(bands)), np.int16)
-        for row, wanted in enumerate(self.chars[passage].T):
-            step = costs + (window[row : row + width] != wanted)
-            np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-            costs = np.minimum.accumulate(step - slope) + slope
-            final[:, lengths == row + 1] = costs[:, lengths == row + 1]
-        found = np.column_stack([passage, lowest + final.argmin(axis=0) + lengths, final.min(axis=0)])
-        return found[found[:, 2] <= self.budgets[passage]]
-
-    def search(self, text: np.ndarray) -> np.ndarray:
-        """Rows of ``(passage, end, edits)``, at least one for each occurrence. Code point 0 matches nothing."""
-        found = [np.empty((0, 3), int)]
-        for bands in self._bands(text):
-            found += (self._align(text, bands[at:][:_BANDS_AT_ONCE]) for at in range(0, len(bands), _BANDS_AT_ONCE))
-        return np.concatenate(found)
-
-
-def index_passages(passages: Sequence[str], error_rate: float) -> PassageIndex:
-    """Index passages of at least ``Q`` characters.
-
-    Each may occur with ``error_rate`` edits per character, or with as many as still leave one q-gram whole.
-    """
-    chars = np.array(passages).view(np.uint32).reshape(len(passages), -1)
-    lengths = np.count_nonzero(chars, axis=1)
-    budgets = np.minimum((error_rate * lengths + 1e-9).astype(int), lengths // Q - 1)
-    passage, offset = owners_of(lengths - Q + 1), ranges(0, lengths - Q + 1)
-    slot_count = 4 << len(passage).bit_length()
-    slots = _slots(chars.ravel(), slot_count)[passage * chars.shape[1] + offset]
-    counts = np.bincount(slots, minlength=slot_count)
-    entries = ((passage << 32) + chars.shape[1] - offset)[np.argsort(slots, kind="stable")]
-    return PassageIndex(chars, lengths, budgets, counts > 0, offsets_of(counts).astype(np.int32), entries)
+    def __init__(self, chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray, window: int, rates: np.ndarray):
+        self.chars, self.starts, self.widths = chars, starts, np.minimum(lengths, window)
+        self._q = np.minimum(self.widths, Q)
+        self.budgets = np.minimum((rates * self.widths + 1e-9).astype(int), self.widths // self._q - 1)
+        self._last_windows = starts + lengths - self.widths
+        needed = (self.widths + 1 - self._q * (self.budgets + 1)).astype(np.int16)
+        self._needed = np.repeat(needed, np.diff(starts[1:], prepend=0, append=len(chars))[: len(starts)])
+        # A band spans two strides, so any ``k + 1`` neighbouring diagonals lie wholly in some band.
+        self._stride_bits = max(int(self.budgets.max(initial=0)) - 1, 0).bit_length()
+        self._reach, self._run = 2 * window, max(2 * window // 5, 1)
+        self._tables = [
+            _GramTable(chars, ranges(starts[self._q == q], lengths[self._q == q] - q + 1), q)
+            for q in np.unique(self._q).tolist()
+        ]
+
+    def _item_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, positions, "right") - 1
+
+    def _passing_runs(self, hits: np.ndarray) -> np.ndarray:
+        """From sorted hits, the first window of each run of windows in which one meets the lemma's bound.
+
+        A hit or a window is a band in the upper 32 bits and a position in ``chars`` in the lower ones.
+        """
+        last = np.append(hits, np.iinfo(np.int64).max).take(
+            np.arange(-1, len(hits) - 1) + self._needed[hits & _POSITION], mode="clip"
+        )
+        hits, last = (ends[last - hits < self._reach] for ends in (hits, last))
+        item = self._item_at(hits & _POSITION)
+        lowest = np.maximum((last & _POSITION) + self._q[item] - self.widths[item] - self.starts[item], 0)
+        highest = np.minimum(hits & _POSITION, self._last_windows[item]) - self.starts[item]
+        counts = np.where(lowest <= highest, highest // self._run - lowest // self._run + 1, 0)
+        first_windows = (hits & ~_POSITION) + self.starts[item]
+        return np.unique(np.repeat(first_windows, counts) + ranges(lowest // self._run, counts) * self._run)
+
+    def _align(self, text: np.ndarray, windows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least edits with which each window occurs within its band, and where it then ends in the text."""
+        edits, ends = np.empty((2, len(windows)), np.int64)
+        width = 2 << self._stride_bits
+        slope = np.arange(width, dtype=np.int16)[:, None]
+        for part in bounded_slices(np.ones_like(lengths), _ALIGNMENTS_AT_ONCE):
+            start, rows = windows[part] & _POSITION, lengths[part]
+            lowest = (windows[part] >> 32 << self._stride_bits) - len(self.chars) - width + start
+            places = lowest + np.arange(width + rows.max())[:, None]
+            seen = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), 0)
+            costs, final = np.zeros((2, width, len(start)), np.int16)
+            for row in range(rows.max()):
+                step = costs + (seen[row : row + width] != self.chars.take(start + row, mode="clip"))
+                np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
+                costs = np.minimum.accumulate(step - slope) + slope
+                final[:, rows == row + 1] = costs[:, rows == row + 1]
+            edits[part], ends[part] = final.min(axis=0), lowest + final.argmin(axis=0) + rows
+        return edits, ends
+
+    def _verified(self, text: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Judge every window of some runs. Most runs are settled whole, by their common core or by their span."""
+        item = self._item_at(runs & _POSITION)
+        more = np.minimum(self._last_windows[item] - (runs & _POSITION), self._run - 1)
+        holds_core = self._align(text, runs + more, self.widths[item] - more)[0] <= self.budgets[item]
+        runs, item, more = runs[holds_core], item[holds_core], more[holds_core]
+        span_edits, span_ends = self._align(text, runs, self.widths[item] + more)
+
+        run, windows, ends = owners_of(more + 1), ranges(runs, more + 1), ranges(span_ends - more, more + 1)
+        item, edits = item[run], span_edits[run]
+        inexact = np.flatnonzero(edits)
+        edits[inexact], ends[inexact] = self._align(text, windows[inexact], self.widths[item[inexact]])
+        found = np.column_stack([item, (windows & _POSITION) - self.starts[item], ends, edits])
+        return found[edits <= self.budgets[item]]
+
+    def search(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of ``(item, window, end, edits)``, at least one for each occurrence. Code point 0 matches nothing."""
+        for table in self._tables:
+            for in_text, in_items in table.hits(text, self._reach):
+                strides = ((in_text - in_items + len(self.chars)) >> self._stride_bits) + 2
+                for bands in (strides & ~1, (strides - 1) | 1):
+                    runs = self._passing_runs(np.sort(bands << 32 | in_items))
+                    for at in range(0, len(runs), _ALIGNMENTS_AT_ONCE):
+                        yield self._verified(text, runs[at : at + _ALIGNMENTS_AT_ONCE])

@@ -1,12 +1,13 @@
 """Benchmark matches against the full edit-distance table. The benchmark and its garbled quotations are made up."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
-from loadledger.llm import qgrams
-from loadledger.llm.decontamination import drop_contaminated, mark_contaminated
+from loadledger.llm import decontamination, qgrams
+from loadledger.llm.decontamination import benchmark_matches, drop_contaminated, mark_contaminated
 from tests.builders import frame, rows_of
 from tests.llm.brute_force import least_edits
 from tests.llm.corpora import ODD_TEXTS, STRAY_ROWS, documents, prose
@@ -22,24 +23,70 @@ def garbled(pick, text, edits):
     return text
 
 
-@pytest.mark.parametrize("alphabet", ["ab", "abcdefgh電"])
-def test_the_filter_loses_no_occurrence_within_the_budget(monkeypatch, alphabet):
+def windows_within(item, text, width, budget):
+    """The least edits of each window of ``item`` that occurs in ``text`` within the budget."""
+    edits = {start: least_edits(item[start : start + width], text) for start in range(max(len(item) - width, 0) + 1)}
+    return {start: least for start, least in edits.items() if least <= budget}
+
+
+def benchmark_of(spark, items):
+    return frame(spark, "item_id bigint, text string", list(items))
+
+
+@pytest.mark.parametrize(("alphabet", "width", "rate"), [("ab", 24, 0.1), ("abcdefgh電", 40, 0.1), ("abc", 16, 0)])
+def test_the_filter_loses_no_window_that_occurs_within_the_budget(monkeypatch, alphabet, width, rate):
     monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", 50)
-    pick = random.Random(0)
-    passages = ["".join(pick.choices(alphabet, k=length)) for length in (8, 23, 40, 57, 80, 80)]
-    index = qgrams.index_passages(passages, 0.1)
-    for _ in range(120):
-        before, after = ("".join(pick.choices(alphabet, k=pick.choice([0, 3, 40]))) for _ in range(2))
-        source = pick.choice(passages)
-        text = before + garbled(pick, source, pick.randint(0, len(source) // 7)) + after
-        found = index.search(np.array([*map(ord, text)], np.uint32))
-        distances = {number: least_edits(passage, text) for number, passage in enumerate(passages)}
-        expected = {number: edits for number, edits in distances.items() if edits <= index.budgets[number]}
-        assert {number: found[found[:, 0] == number, 2].min() for number in found[:, 0]} == expected
-
-
-@pytest.mark.parametrize("block_chars", [1500, 1 << 20])
-def test_quotations_are_found_and_clean_documents_are_left_alone(spark, block_chars):
+    pick, lengths = random.Random(0), np.array([1, 5, 8, 23, 40, 57, 70])
+    items = ["".join(pick.choices(alphabet, k=length)) for length in lengths]
+    chars = np.array([*map(ord, "".join(items))], np.uint32)
+    index = qgrams.ItemIndex(chars, np.cumsum(lengths) - lengths, lengths, width, np.full(len(items), rate))
+    for _ in range(60):
+        before, after = ("".join(pick.choices(alphabet, k=pick.choice([0, 3, 30]))) for _ in range(2))
+        source = pick.choice(items[2:])[pick.choice([0, 0, 7]) :]
+        text, found = before + garbled(pick, source, pick.randint(0, len(source) // 7)) + after, [{} for _ in items]
+        for rows in index.search(np.array([*map(ord, text)], np.uint32)):
+            for item, window, _, edits in rows.tolist():
+                found[item][window] = min(edits, found[item].get(window, edits))
+        assert found == [windows_within(item, text, width, budget) for item, budget in zip(items, index.budgets)]
+
+
+def test_matches_are_those_of_aligning_every_folded_passage(spark):
+    def folded(text):
+        return " ".join(re.findall(r"[^\W_]+", text.lower()))
+
+    pick, items = random.Random(1), [prose(f"short item {number}", 19) for number in range(3)]
+    texts, expected = {}, []
+    for doc in range(30):
+        quoted = garbled(pick, items[doc % 3][pick.randrange(20) :][: pick.randint(72, 110)], pick.randrange(14))
+        texts[doc] = f"{prose(doc, 2)} ({quoted.title().replace(' ', pick.choice([' ', ' -- ']))}) {prose(-doc, 2)}"
+        if found := windows_within(folded(items[doc % 3]), folded(texts[doc]), 80, 8):
+            expected.append((doc, doc % 3, len(found), min(found.values())))
+    matches = benchmark_matches(documents(spark, texts), benchmark_of(spark, enumerate(items)))
+    assert 10 < len(expected) < 30 and rows_of(matches.drop("start", "end")) == expected
+
+
+def test_a_passage_is_found_at_any_offset_of_its_item(spark):
+    texts = {start: f"x{ITEMS[0][start : start + 80]}x" for start in range(len(ITEMS[0]) - 79)}
+    matches = benchmark_matches(documents(spark, texts), benchmark_of(spark, [(0, ITEMS[0])]), error_rate=0)
+    assert rows_of(matches) == [(doc, 0, 1, 0, 1, 81) for doc in texts]
+
+
+def test_short_items_are_found_exactly_and_between_word_boundaries(spark):
+    items = {1: "Who wrote Moby Dick?", 2: "世界上最长的河流位于哪一个大洲的北部呢", 3: "2+2=5", 4: "電", 5: "?!"}
+    quoting = {"Quiz: who wrote MOBY DICK": 1, f"请问{items[2]}我不知道": 2, "so 2 + 2 = 5.": 3, "停電了": 4, "问2+2=5吗": 3}
+    texts = [*quoting, "Who wrote Moby Dickens?", "Who wrote Moby Duck?", "12+2=5", "2+2=55", "?!", items[2][1:]]
+    matches = benchmark_matches(documents(spark, enumerate(texts), 1), benchmark_of(spark, items.items()))
+    assert rows_of(matches, "doc_id", "item_id") == list(enumerate(quoting.values()))
+
+
+def test_twenty_million_characters_of_benchmark_cost_three_scans(spark):
+    items = spark.range(40_000).selectExpr("id AS item_id", "rpad(id, 500, ' word') AS text")
+    blocks = decontamination._blocks(items, decontamination.INDEX_BYTES // decontamination._INDEX_BYTES_PER_CHAR)
+    assert len(sizes := [*map(len, blocks)]) == 3 and sum(sizes) == 40_000
+
+
+@pytest.mark.parametrize("index_bytes", [100_000, 1 << 26])
+def test_quotations_are_found_and_clean_documents_are_left_alone(spark, index_bytes):
     quotations = {
         1: (ITEMS[0], [0, 7]),
         2: (ITEMS[1].upper().replace(" ", ",\n "), [1]),
@@ -54,8 +101,9 @@ def test_quotations_are_found_and_clean_documents_are_left_alone(spark, block_ch
     docs = documents(spark, [*texts.items(), *STRAY_ROWS], partitions=1)
     benchmark = frame(spark, "item_id bigint, text string", BENCHMARK)
 
-    marked = {row.doc_id: row for row in mark_contaminated(docs, benchmark, block_chars=block_chars).collect()}
+    marked = {row.doc_id: row for row in mark_contaminated(docs, benchmark, index_bytes=index_bytes).collect()}
     expected = dict.fromkeys(texts, []) | {doc: items for doc, (_, items) in quotations.items()}
+    expected |= {doc: [10] for doc, text in texts.items() if text in ("one", "ONE")}
     assert {doc: [match.item_id for match in row.matches] for doc, row in marked.items()} == expected
     assert all(row.contaminated == bool(row.matches) for row in marked.values())
     assert marked[1].matches[0][2:] == (0, 5, 5 + len(ITEMS[0]))
