@@ -23,13 +23,11 @@ from pyspark.sql import functions as F
 
 from loadledger.llm.arrays import (
     binary_cells,
-    bounded_slices,
     flat_values,
     list_cells,
     mix64,
     offsets_of,
     owners_of,
-    ranges,
     small_batches,
     split_words,
 )
@@ -46,8 +44,6 @@ _END = "\n"
 _SHAPES = 2048
 _BROADCAST_WORD_BYTES = 48
 _BATCH_BYTES = 8 << 20
-_SEGMENT_TOKENS = 256
-_TRAINING_BATCH_TOKENS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -128,12 +124,7 @@ def _expected_counts(sequences: DataFrame, chain: HiddenMarkovModel) -> np.ndarr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
         for batch in batches:
-            symbols, lengths = flat_values(batch["symbols"], "<u2")
-            pieces = -(-lengths // _SEGMENT_TOKENS)
-            segments = np.minimum(np.repeat(lengths, pieces) - ranges(0, pieces) * _SEGMENT_TOKENS, _SEGMENT_TOKENS)
-            edges = offsets_of(segments)
-            for part in bounded_slices(segments, _TRAINING_BATCH_TOKENS):
-                counts += chain.expected_counts(symbols[edges[part.start] : edges[part.stop]], segments[part])
+            counts += chain.expected_counts(*flat_values(batch["symbols"], "<u2"))
         yield pa.record_batch({"cell": np.arange(counts.size), "count": counts.ravel()})
 
     summed = map_batches(sequences, count, "cell long, count double").groupBy("cell").sum("count").toArrow()
@@ -152,8 +143,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and run ``iterations`` passes of Baum-Welch over all of them.
 
-    Every row counts, even a repeated one or one without an id, and a null or empty text is just the end token. To bound
-    memory, training restarts the chain every 256 tokens; scoring does not. No rows give a model that knows no word.
+    Every row counts, even a repeated one or one without an id, and a null or empty text is just the end token. A text
+    of any length is one unbroken chain. No rows give a model that knows no word.
     The counts of up to ``broadcast_words`` frequent words go to every task, and the rest are joined.
     """
     if _SHAPES + word_symbols > 1 << 16:

@@ -1,29 +1,51 @@
-"""The forward and backward recursions of a hidden Markov model, over many sequences at once."""
+"""The forward and backward recursions of a hidden Markov model, over many sequences at once.
+
+A long sequence is laid out as segments that advance side by side, which bounds both memory and the number of steps.
+That changes no result: each segment is first reduced to one matrix, and these carry the exact forward and backward
+vectors from segment to segment.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from loadledger.llm.arrays import offsets_of, owners_of, ranges
+from loadledger.llm.arrays import bounded_slices, offsets_of, owners_of, ranges
 
 _FIRST_STAY = 0.9
 _PRIOR_TOKENS = 2000.0
 _PRIOR_MOVES = 0.1
+_SEGMENT_SYMBOLS = 1024
+_SYMBOLS_AT_ONCE = 1 << 18
+
+
+class _Segments(NamedTuple):
+    """Stretches of sequences, longest first.
+
+    ``entering`` is the distribution of a segment's first state, given all before it. ``ahead`` is, up to a factor, the
+    likelihood of all after it, given the state that follows it.
+    """
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    sequence: np.ndarray
+    is_first: np.ndarray
+    is_last: np.ndarray
+    entering: np.ndarray
+    ahead: np.ndarray
 
 
-def _by_step(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """Lay sequences out step by step, longest first, so that each step is a prefix of the one before.
+def _by_step(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+    """Lay segments of descending sizes out step by step, so that each step is a prefix of the one before.
 
-    Returns the position of every symbol in that layout, and the slice of each step.
+    Returns the position and the segment of every symbol in that layout, and the slice of each step.
     """
-    longest_first = np.argsort(-lengths, kind="stable")
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    positions = offsets_of(lengths)[longest_first[ranges(0, running)]] + owners_of(running)
-    edges = offsets_of(running).tolist()
-    return positions, list(map(slice, edges, edges[1:]))
+    running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+    segment, edges = ranges(0, running), offsets_of(running).tolist()
+    return starts[segment] + owners_of(running), segment, list(map(slice, edges, edges[1:]))
 
 
 @dataclass(frozen=True)
@@ -41,9 +63,43 @@ class HiddenMarkovModel:
         transitions = _FIRST_STAY * np.eye(states) + (1 - _FIRST_STAY) / states
         return HiddenMarkovModel(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=0))
 
-    def _forward(self, symbols: np.ndarray, steps: list[slice]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Up to a factor, the probability of each segment and of the state that follows it, given its first state."""
+        (positions, _, steps), states = _by_step(starts, sizes), len(self.initial)
+        products = np.tile(np.eye(states, dtype=self.initial.dtype), (len(sizes), 1, 1))
+        for step in steps:
+            running = products[: step.stop - step.start]
+            emitted = self.emissions.take(symbols[positions[step]], axis=0)
+            emitted /= running.reshape(len(running), -1).sum(axis=1, keepdims=True)
+            np.matmul((running * emitted[:, None]).reshape(-1, states), self.transitions, running.reshape(-1, states))
+        return products
+
+    def _segments(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Segments]:
+        """The segments of sequences that lie end to end, in portions of a bounded size."""
+        counts = -(-lengths // _SEGMENT_SYMBOLS)
+        sequence, number = owners_of(counts), ranges(0, counts)
+        starts = offsets_of(lengths)[sequence] + number * _SEGMENT_SYMBOLS
+        sizes, is_last = np.diff(starts, append=len(symbols)), number == counts[sequence] - 1
+        longest_first = np.argsort(-sizes, kind="stable")
+
+        linked, transfers = longest_first[counts[sequence[longest_first]] > 1], {}
+        for part in (linked[part] for part in bounded_slices(sizes[linked], _SYMBOLS_AT_ONCE)):
+            transfers.update(zip(part.tolist(), self._transfers(symbols, starts[part], sizes[part])))
+        entering = np.tile(self.initial, (len(sizes), 1))
+        ahead, followed = np.ones_like(entering), np.flatnonzero(~is_last).tolist()
+        for early, late in zip(followed, reversed(followed)):
+            forward, backward = entering[early] @ transfers[early], transfers[late + 1] @ ahead[late + 1]
+            entering[early + 1], ahead[late] = forward / forward.sum(), backward / backward.sum()
+
+        columns = starts, sizes, sequence, number == 0, is_last, entering, ahead
+        for part in bounded_slices(sizes[longest_first], _SYMBOLS_AT_ONCE):
+            yield _Segments(*(column[longest_first[part]] for column in columns))
+
+    def _forward(
+        self, symbols: np.ndarray, steps: list[slice], predicted: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """The scaled forward recursion: each step's state distribution, and its symbol's probability given the past."""
-        predicted, ones = self.initial[None], np.ones_like(self.initial)
+        ones = np.ones_like(self.initial)
         for step in steps:
             joint = self.emissions.take(symbols[step], axis=0)
             joint *= predicted[: len(joint)]
@@ -54,30 +110,38 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each sequence, summed over all state paths. Sequences lie end to end."""
-        positions, steps = _by_step(lengths)
-        scales = np.empty(len(symbols))
-        for step, _, scale in self._forward(symbols[positions], steps):
-            scales[step] = scale
-        return np.bincount(owners_of(lengths)[positions], np.log10(scales), len(lengths))
-
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The Baum-Welch counts, which add up across batches: starts, transitions and emissions, stacked by rows."""
-        model = HiddenMarkovModel(*(p.astype(np.float32) for p in (self.initial, self.transitions, self.emissions)))
-        (positions, steps), states = _by_step(lengths), len(self.initial)
+        totals = np.zeros(len(lengths))
+        for segments in self._segments(symbols, lengths):
+            positions, segment, steps = _by_step(segments.starts, segments.sizes)
+            scales = [scale for *_, scale in self._forward(symbols[positions], steps, segments.entering)]
+            totals += np.bincount(segments.sequence[segment], np.log10(np.concatenate(scales)), len(lengths))
+        return totals
+
+    def _counts(self, symbols: np.ndarray, segments: _Segments) -> np.ndarray:
+        (positions, _, steps), states = _by_step(segments.starts, segments.sizes), len(self.initial)
         symbols = symbols[positions].astype(np.intp)
         posterior, scales = np.empty((len(symbols), states), np.float32), np.empty(len(symbols), np.float32)
-        for step, filtered, scale in model._forward(symbols, steps):
+        for step, filtered, scale in self._forward(symbols, steps, segments.entering):
             posterior[step], scales[step] = filtered, scale
 
-        backward, moves = np.ones((len(lengths), states), np.float32), np.zeros((states, states))
+        ends = np.array([step.start for step in steps])[segments.sizes - 1] + np.arange(len(segments.sizes))
+        ahead = segments.ahead / (posterior[ends] @ self.transitions * segments.ahead).sum(axis=1, keepdims=True)
+        moves = (posterior[ends[~segments.is_last]].T @ ahead[~segments.is_last]).astype(float)
+        backward = ahead @ self.transitions.T
+        posterior[ends] *= backward
         for before, step in reversed(list(zip(steps, steps[1:]))):
             running = step.stop - step.start
-            evidence = model.emissions.take(symbols[step], axis=0) * backward[:running] / scales[step, None]
+            evidence = self.emissions.take(symbols[step], axis=0) * backward[:running] / scales[step, None]
             moves += posterior[before][:running].T @ evidence
-            backward[:running] = evidence @ model.transitions.T
+            backward[:running] = evidence @ self.transitions.T
             posterior[before][:running] *= backward[:running]
         emitted = np.column_stack([np.bincount(symbols, weights, len(self.emissions)) for weights in posterior.T])
-        return np.vstack([posterior[steps[0]].sum(axis=0), moves * self.transitions, emitted])
+        return np.vstack([posterior[steps[0]][segments.is_first].sum(axis=0), moves * self.transitions, emitted])
+
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The Baum-Welch counts, which add up across batches: starts, transitions and emissions, stacked by rows."""
+        model = HiddenMarkovModel(*(p.astype(np.float32) for p in (self.initial, self.transitions, self.emissions)))
+        return sum(model._counts(symbols, segments) for segments in model._segments(symbols, lengths))
 
     def reestimated(self, counts: np.ndarray, frequencies: np.ndarray) -> HiddenMarkovModel:
         """The model that summed counts suggest. Emissions lean towards ``frequencies``, so nothing is impossible."""

@@ -1,15 +1,18 @@
 """The hidden Markov language model against sums over all state paths, and on held-out text."""
 
 import math
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from loadledger.llm import language_model, markov
 from loadledger.llm.language_model import fit_language_model, score_documents
 from loadledger.llm.markov import HiddenMarkovModel
 from tests.comparison import assert_same_rows
-from tests.llm.brute_force import unigram_scores
+from tests.llm.brute_force import unigram_scores, words
 from tests.llm.corpora import ODD_TEXTS, STRAY_ROWS, documents, prose
 
 SEQUENCES = [[0, 3, 1], [2], [1, 1, 0, 3, 2], [3, 0, 0]]
@@ -48,6 +51,53 @@ def test_expected_counts_weigh_all_paths(chain):
     assert chain.expected_counts(*PACKED) == pytest.approx(expected, abs=1e-5)
 
 
+def uncut_pass(chain, symbols):
+    """The log10 likelihood and the expected counts of one sequence, symbol by symbol."""
+    states, forward, scales = len(chain.initial), [], []
+    for symbol in symbols:
+        joint = (forward[-1] @ chain.transitions if forward else chain.initial) * chain.emissions[symbol]
+        scales.append(joint.sum())
+        forward.append(joint / joint.sum())
+    counts, backward = np.zeros((1 + states + len(chain.emissions), states)), np.ones(states)
+    for place in reversed(range(len(symbols))):
+        counts[0] = forward[place] * backward
+        counts[1 + states + symbols[place]] += counts[0]
+        evidence = chain.emissions[symbols[place]] * backward / scales[place]
+        counts[1 : 1 + states] += np.outer(forward[place - 1], evidence) * chain.transitions * (place > 0)
+        backward = chain.transitions @ evidence
+    return np.log10(scales).sum(), counts
+
+
+@pytest.mark.parametrize("segment", [1, 7, 256, 1024])
+def test_long_sequences_are_one_chain_however_they_are_laid_out(monkeypatch, segment):
+    monkeypatch.setattr(markov, "_SEGMENT_SYMBOLS", segment)
+    monkeypatch.setattr(markov, "_SYMBOLS_AT_ONCE", 1500)
+    sticky, lengths = HiddenMarkovModel.first_guess(np.full(4, 0.25), 3, seed=0), np.array([1000, 3, 2049, 1024, 1])
+    symbols = np.random.default_rng(0).integers(4, size=lengths.sum())
+    likelihoods, counts = zip(*(uncut_pass(sticky, own) for own in np.split(symbols, np.cumsum(lengths)[:-1])))
+    assert sticky.log10_likelihoods(symbols, lengths) == pytest.approx(likelihoods, rel=1e-12)
+    assert sticky.expected_counts(symbols, lengths) == pytest.approx(sum(counts), rel=1e-4)
+
+
+def test_a_score_is_the_chains_likelihood_times_each_words_share_of_its_symbol(spark):
+    training, scored = {n: prose(n, 300) for n in range(9)}, {1: prose(1, 3000), 2: None, 3: "Never seen KA"}
+    model = fit_language_model(documents(spark, training), states=3, iterations=1, word_symbols=20, broadcast_words=90)
+    counts, frequent = Counter(), model.common.value["word"].to_pylist()[:20]
+    counts.update(token for text in training.values() for token in [*words(text), "\n"])
+
+    def symbol(word):
+        shape = language_model._shapes(pa.array([word]))[0]
+        return language_model._SHAPES + frequent.index(word) if word in frequent else shape
+
+    shares = Counter(range(language_model._SHAPES))
+    for word, count in counts.items():
+        shares[symbol(word)] += count + 1
+    for row in score_documents(model, documents(spark, scored)).collect():
+        tokens = [*words(scored[row.doc_id]), "\n"]
+        of_words = sum(math.log10((counts[token] + 1) / shares[symbol(token)]) for token in tokens)
+        assert row.score == pytest.approx(uncut_pass(model.chain, [*map(symbol, tokens)])[0] + of_words, rel=1e-10)
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 40])
 def test_counts_and_base_scores_are_exact_whether_words_are_broadcast_or_joined(spark, broadcast_words):
     training = [*ODD_TEXTS.items(), *STRAY_ROWS]
