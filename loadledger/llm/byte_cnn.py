@@ -17,6 +17,7 @@ from loadledger.llm.arrays import flat_values, offsets_of, owners_of, ranges, si
 
 CHUNK_BYTES = 192
 FILTER_BYTES = 6
+CHUNKS_PER_DRAW = 2
 
 # UTF-8 never holds this byte, so it can fill up the chunk of a short text.
 _PADDING = 0xFF
@@ -26,20 +27,19 @@ _FILTERS = 32
 _HIDDEN = 32
 _CHUNKS_AT_ONCE = 32
 _BATCH_DOCUMENTS = 32
-_CHUNKS_PER_DRAW = 2
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.2
 _DROPOUT = 0.2
 
 
-def cut_chunks(texts: pa.Array, at_most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Evenly spaced chunks of all texts, and how many each has. An empty text has one chunk of padding.
 
-    Unless ``at_most`` thins them out, chunks overlap so that a filter meets every stretch of the text.
+    Chunks overlap so that a filter meets every stretch of the text.
     """
     data, sizes = flat_values(texts)
     slack = np.maximum(sizes - CHUNK_BYTES, 0)
-    counts = (1 - (-slack // (CHUNK_BYTES - FILTER_BYTES + 1))).clip(1, at_most)
+    counts = 1 - (-slack // (CHUNK_BYTES - FILTER_BYTES + 1))
     doc = owners_of(counts)
     starts = offsets_of(sizes)[doc] + ranges(0, counts) * slack[doc] // np.maximum(counts - 1, 1)[doc]
     chunks = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts]
@@ -129,26 +129,29 @@ def untrained_network(random: np.random.Generator) -> ByteNetwork:
     return ByteNetwork(*(layer.astype(np.float32) for layer in weights))
 
 
-def train_network(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
-    """Train with AdamW on documents that have ``counts`` of ``chunks`` each.
+def draw_batches(labels: np.ndarray, steps: int, seed: int) -> np.ndarray:
+    """The examples of each training step. Both labels are drawn equally often; without both there are no steps."""
+    random, classes = np.random.default_rng(seed), [np.flatnonzero(labels == label) for label in (0, 1)]
+    shape = steps if all(map(len, classes)) else 0, _BATCH_DOCUMENTS // 2
+    return np.hstack([random.choice(members, shape) for members in classes])
 
-    Both labels are drawn equally often, and their true odds are put back at the end. Without examples of both, every
-    text scores the smoothed share of label 1.
+
+def train_network(batches: np.ndarray, chunks: np.ndarray, labels: np.ndarray, seed: int) -> ByteNetwork:
+    """Train with AdamW on the drawn ``batches``, given ``CHUNKS_PER_DRAW`` ``chunks`` for each draw, in their order.
+
+    The true odds of the labels are put back at the end, so without steps every text scores their smoothed share.
     """
     random = np.random.default_rng(seed)
-    network, first_chunks = untrained_network(random), offsets_of(counts)
-    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+    network = untrained_network(random)
     moments = [np.zeros((2, *layer.shape)) for layer in network]
-    for step in range(1, steps + 1) if all(map(len, classes)) else ():
-        docs = np.concatenate([random.choice(members, _BATCH_DOCUMENTS // 2) for members in classes])
-        draws = np.repeat(docs, _CHUNKS_PER_DRAW)
-        batch = chunks[first_chunks[draws] + random.integers(counts[draws])]
+    by_step = chunks.reshape(len(batches), _BATCH_DOCUMENTS * CHUNKS_PER_DRAW, CHUNK_BYTES)
+    for step, (docs, batch) in enumerate(zip(batches, by_step), 1):
         mask = (random.random((len(batch), _FILTERS)) > _DROPOUT) / np.float32(1 - _DROPOUT)
-        rate = _LEARNING_RATE * min(1, 2 * (1 - step / steps))
+        rate = _LEARNING_RATE * min(1, 2 * (1 - step / len(batches)))
         for layer, slope, moment in zip(network, network.gradient(batch, labels[docs].astype("f4"), mask), moments):
             moment[0] += 0.1 * (slope - moment[0])
             moment[1] += 0.01 * (slope**2 - moment[1])
             spread = np.sqrt(moment[1] / (1 - 0.99**step)) + 1e-6
             layer -= rate * (moment[0] / (1 - 0.9**step) / spread + _WEIGHT_DECAY * layer)
-    network.output_bias[:] += np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
+    network.output_bias[:] += np.log((np.sum(labels == 1) + 1) / (np.sum(labels == 0) + 1))
     return network

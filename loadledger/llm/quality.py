@@ -12,54 +12,65 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.llm.arrays import binary_cells, bounded_slices, byte_lengths, flat_values
-from loadledger.llm.byte_cnn import CHUNK_BYTES, ByteNetwork, cut_chunks, train_network
-from loadledger.llm.frames import column_function, map_batches, stored, text_or_empty, texts_of
+from loadledger.llm.arrays import bounded_slices, byte_lengths, flat_values
+from loadledger.llm.byte_cnn import CHUNK_BYTES, CHUNKS_PER_DRAW, ByteNetwork, cut_chunks, draw_batches, train_network
+from loadledger.llm.frames import column_function, map_batches, text_or_empty, texts_of
 
 MAX_EXAMPLES = 8000
-CHUNKS_PER_EXAMPLE = 16
 TRAINING_STEPS = 600
 KEEP_SCORE = 0.3
 
 _BATCH_BYTES = 4 << 20
 
 
+def _drawn_chunks(docs: DataFrame, ids: np.ndarray, draws: np.ndarray, seed: int) -> np.ndarray:
+    """For each of ``draws``, which are places in ``ids``, fresh random chunks from anywhere in that document."""
+    wanted = pa.table({"doc_id": ids, "example": np.arange(len(ids)), "draws": np.bincount(draws, minlength=len(ids))})
+
+    def pick(text: pa.Scalar, example: int, count: int) -> bytes:
+        chunks = cut_chunks(pa.array([text]))[0]
+        return np.random.default_rng([seed, example]).choice(chunks, count * CHUNKS_PER_DRAW).tobytes()
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks = map(pick, batch["text"], batch["example"].to_pylist(), batch["draws"].to_pylist())
+            yield pa.record_batch({"example": batch["example"], "chunks": pa.array(chunks, pa.binary())})
+
+    asked = docs.join(F.broadcast(docs.sparkSession.createDataFrame(wanted).filter("draws > 0")), "doc_id")
+    drawn = map_batches(asked, draw, "example long, chunks binary").groupBy("example").agg(F.max("chunks")).toArrow()
+    by_example = flat_values(drawn.sort_by("example")[1].combine_chunks())[0].reshape(-1, CHUNKS_PER_DRAW, CHUNK_BYTES)
+    return by_example[np.argsort(np.argsort(draws, kind="stable"))]
+
+
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, steps: int = TRAINING_STEPS, seed: int = 0
 ) -> ByteNetwork:
     """Learn ``labels.quality`` from the texts of ``docs``, and from nothing else.
 
-    At most ``max_examples`` labelled documents are chosen by a hash of their id, and at most ``CHUNKS_PER_EXAMPLE``
-    chunks spread over each are gathered for training: 25 MB by default. Labels other than 0 and 1, and those of absent
-    documents, are ignored; of a document's conflicting labels, 0 counts. Without labels every text scores one half.
+    At most ``max_examples`` labelled documents are chosen by a hash of their id. Every step draws its own chunks from
+    their whole texts, on the executors, so what is gathered depends only on ``steps``: 7 MB by default. Labels other
+    than 0 and 1, and those of absent documents, are ignored; of a document's conflicting labels, 0 counts, and of rows
+    that share an id, one. Without labels the network scores every text one half.
     """
     docs = texts_of(docs)
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
     chosen = known.join(docs, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_examples)
-
-    def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks, counts = cut_chunks(batch["text"], CHUNKS_PER_EXAMPLE)
-            yield batch.drop_columns("text").append_column("chunks", binary_cells(chunks.ravel(), counts * CHUNK_BYTES))
-
-    labelled = docs.join(F.broadcast(stored(chosen, "examples")), "doc_id").withColumn("label", F.expr("int(label)"))
-    examples = map_batches(labelled, excerpt, "doc_id long, label int, chunks binary").limit(max_examples).toArrow()
-    examples = examples.sort_by([("doc_id", "ascending"), ("chunks", "ascending")])
-    chunks, sizes = flat_values(examples["chunks"].combine_chunks())
-    targets = examples["label"].to_numpy()
-    return train_network(chunks.reshape(-1, CHUNK_BYTES), sizes // CHUNK_BYTES, targets, steps, seed)
+    ids, targets = (column.to_numpy() for column in chosen.toArrow().sort_by("doc_id").columns)
+    batches = draw_batches(targets, steps, seed)
+    return train_network(batches, _drawn_chunks(docs, ids, batches.ravel(), seed), targets, seed)
 
 
 def quality_score(model: ByteNetwork, text_column: str = "text") -> Column:
     """The probability, from 0 to 1, that a whole text is of good quality.
 
-    A null text scores as the empty one. The score depends on the text alone, so repeated rows score alike, and a long
-    text just has more chunks.
+    A null or empty text has nothing to learn from and scores 0. The score depends on the text alone, so repeated rows
+    score alike, and a long text just has more chunks.
     """
 
     def score(texts: pa.Array) -> pa.Array:
         parts = bounded_slices(byte_lengths(texts) + CHUNK_BYTES, _BATCH_BYTES)
-        return pa.array(np.concatenate([np.empty(0), *(model.probabilities(texts[part]) for part in parts)]))
+        scores = np.concatenate([np.empty(0), *(model.probabilities(texts[part]) for part in parts)])
+        return pa.array(scores * (byte_lengths(texts) > 0))
 
     return column_function(score, "double")(text_or_empty(text_column))
 

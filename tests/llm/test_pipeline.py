@@ -38,7 +38,7 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_odd_rows_without_labels_or_benchmark(spark, tmp_path):
     rows = [(None, "no id"), (1, None), (2, ""), (3, " "), (4, "a"), (4, "a")]
     pieces = corpus_pipeline.run(spark, write_text_tables(tmp_path, documents=rows))
-    assert sorted((piece.doc_id, piece.length) for piece in pieces.collect()) == [(2, 1), (3, 2), (4, 2)]
+    assert sorted((piece.doc_id, piece.length) for piece in pieces.collect()) == [(3, 2), (4, 2)]
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

@@ -1,10 +1,12 @@
 """The quality classifier on held-out documents. The junk texts are corrupted on purpose."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from loadledger.llm import byte_cnn
+from loadledger.llm import byte_cnn, quality
 from loadledger.llm.quality import drop_low_quality, fit_quality_model, quality_score
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, STRAY_ROWS, documents, prose
@@ -47,6 +49,34 @@ def test_chunks_show_every_stretch_of_a_text_to_the_filters(length):
     assert set().union(*(stretches(chunk.tobytes()) for chunk in chunks)) >= stretches(text)
 
 
+def test_any_part_of_a_long_text_can_reach_the_training(spark):
+    texts, draws = {5: "".join(f"{number:05d}" for number in range(2000)), 9: "z" * 300}, np.array([0, 1, 0] * 200)
+    chunks = quality._drawn_chunks(documents(spark, texts).select("doc_id", "text"), np.array([5, 9]), draws, seed=0)
+    assert (chunks[draws == 1] == ord("z")).all()
+    seen, whole = chunks[draws == 0].reshape(-1, byte_cnn.CHUNK_BYTES), byte_cnn.cut_chunks(pa.array([texts[5]]))[0]
+    assert len(whole) > 50 and set(map(bytes, seen)) == set(map(bytes, whole))
+
+
+@pytest.mark.parametrize("text", ["é", "abcd abcd abcd", prose(3, 90)])
+def test_the_forward_pass_equals_plain_loops(text):
+    chance = np.random.default_rng(1)
+    net = byte_cnn.ByteNetwork(*(x + chance.normal(0, 0.1, x.shape) for x in byte_cnn.untrained_network(chance)))
+    data, logits = text.encode(), []
+    slack = max(len(data) - 192, 0)
+    gaps = math.ceil(slack / 187)
+    for start in (number * slack // max(gaps, 1) for number in range(gaps + 1)):
+        chunk, inputs = data[start : start + 192].ljust(192, b"\xff"), []
+        for place, byte in enumerate(chunk):
+            earlier = (chunk[before : before + 4] for before in range(max(place - 24, 0), place))
+            inputs += [net.embedding[byte, 0] + (byte != 0xFF and chunk[place : place + 4] in earlier)]
+            inputs += net.embedding[byte, 1:].tolist()
+        patches = [inputs[8 * place : 8 * place + 48] for place in range(187)]
+        pooled = [max(np.dot(patch, weights) for patch in patches) for weights in net.filters.T] + net.filter_bias
+        hidden = [max(np.dot(pooled, weights) + bias, 0) for weights, bias in zip(net.hidden.T, net.hidden_bias)]
+        logits.append(np.dot(hidden, net.output) + net.output_bias[0])
+    assert net.probabilities(pa.array([text]))[0] == pytest.approx(1 / (1 + math.exp(-np.mean(logits))))
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     chance, texts, labels = np.random.default_rng(0), pa.array([prose(n, 60)[:250] for n in range(2)]), np.array([0, 1])
     layers = byte_cnn.untrained_network(chance)
@@ -65,7 +95,7 @@ def test_every_odd_row_gets_a_score(spark, model):
     rows = [*ODD_TEXTS.items(), *STRAY_ROWS]
     scores = documents(spark, rows).select("text", quality_score(model)).collect()
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
-    assert dict(scores)[None] == pytest.approx(dict(scores)[""])
+    assert dict(scores)[None] == dict(scores)[""] == 0
 
 
 def test_without_labels_every_text_scores_one_half(spark):
