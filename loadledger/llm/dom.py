@@ -42,11 +42,14 @@ _HINTS = {
     "action": "share sharing social subscribe newsletter signup login search",
     "comments": "comment comments commentlist reply replies respond responses discussion disqus feedback",
 }
+# Words that names of any part of a page have. Beside another word, as in "side-effects", a hint is loose.
+_LAYOUT_WORDS = "area bar block box container inner left list page right section site slot top wrap wrapper"
 GROUPS = ("text", "inline", *_TAGS)
-HINTS = tuple(_HINTS)
+HINTS = (*_HINTS, "loose", "only_in_id")
 
 _GROUP_OF = {tag: GROUPS.index(group) for group, tags in _TAGS.items() for tag in tags.split()}
 _HINT_BIT = {word: 1 << number for number, words in enumerate(_HINTS.values()) for word in words.split()}
+_NAMING_WORDS = {*_HINT_BIT, *_LAYOUT_WORDS.split()}
 _BLOCKS = {"br", *_GROUP_OF} - set(_TAGS["control"].split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = {"template", "svg", "object", "audio", "video", "canvas"}
@@ -55,7 +58,7 @@ _ENDS = {"li": "p li", "dt": "p dt dd", "dd": "p dt dd", "td": "p td th", "th":
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)"""
-    r"""|(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
+    r"""|(script|style|title|textarea|noscript|iframe)(?=[\s/>])(?![^<>]*+(?<=/)>).*?(?:</\1\s*>|\Z)"""
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
     r"""|[!?/][^>]*+(?:>|\Z))""",
     re.DOTALL | re.IGNORECASE,
@@ -85,13 +88,18 @@ class Nodes(NamedTuple):
 
 def _read_attributes(attributes: str) -> tuple[int, bool]:
     """An element's hint bits, and whether it is hidden."""
-    hints, is_hidden = 0, False
-    for name, value in _ATTRIBUTE.findall(attributes):
-        if (name := name.lower()) in ("class", "id", "role", "itemprop", "aria-label"):
-            for word in _NAME_WORD.findall(value):
-                hints |= _HINT_BIT.get(word.lower(), 0)
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
+    hints, is_hidden, is_loose, is_only_in_id = 0, False, True, True
+    for attribute, value in _ATTRIBUTE.findall(attributes):
+        if (attribute := attribute.lower()) in ("class", "id", "role", "itemprop", "aria-label"):
+            for name in value.split() if attribute == "class" else [value]:
+                words = set(map(str.lower, _NAME_WORD.findall(name)))
+                hints |= (own := sum({_HINT_BIT.get(word, 0) for word in words}))
+                is_loose &= own <= 1 or not words <= _NAMING_WORDS
+                is_only_in_id &= own <= 1 or attribute == "id"
+        elif attribute == "hidden" or attribute == "style" and _INVISIBLE.search(value):
             is_hidden = True
+    if hints > 1:
+        hints |= is_loose << HINTS.index("loose") | is_only_in_id << HINTS.index("only_in_id")
     return hints, is_hidden
 
 

@@ -25,6 +25,10 @@ def is_marked(nodes: Nodes) -> np.ndarray:
     return is_a(nodes, "header", "furniture", "form", "control") | (nodes.hints > 1)
 
 
+def _has_hint(nodes: Nodes, hint: str) -> np.ndarray:
+    return nodes.hints >> HINTS.index(hint) & 1 > 0
+
+
 def below(nodes: Nodes, values: np.ndarray) -> np.ndarray:
     """The sum of ``values`` over each node's subtree."""
     running = offsets_of(values)
@@ -94,7 +98,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
         return [share[of], link_density[of], blocks[of], chars[of] / np.maximum(blocks[of], 1), controls[of]]
 
     tokens = [nodes.group == number for number in range(len(GROUPS))]
-    tokens += [nodes.hints >> number & 1 for number in range(len(HINTS))]
+    tokens += [_has_hint(nodes, hint) for hint in HINTS]
     density = [
         *profile(own),
         chars,
@@ -138,7 +142,21 @@ def node_features(nodes: Nodes) -> np.ndarray:
         *profile(holder),
         *profile(branch),
     ]
-    return np.array([*tokens, *density, *place, *among_siblings, *ancestors], np.float32).T.copy()
+    # A name says less on a word within a line, on a heading, or as an anchor that was made from a heading.
+    is_inline, is_loose = is_a(nodes, "inline"), _has_hint(nodes, "loose")
+    rest_of_line = np.bincount(nodes.block, own_chars * (above(nodes, is_inline) == 0))[nodes.block]
+    in_line = is_inline & ((rest_of_line > 0) | (above(nodes, is_a(nodes, "quote")) > 0))
+    is_anchor = is_a(nodes, "title", "heading") | (is_loose & _has_hint(nodes, "only_in_id"))
+    is_doubtful = is_anchor | (in_line & (is_loose | ~_has_hint(nodes, "advert")))
+    naming = [
+        above(nodes, is_furniture & ~is_doubtful),
+        above(nodes, is_furniture & ~is_doubtful & ~is_loose),
+        above(nodes, in_line),
+        above(nodes, is_furniture & is_anchor),
+        *(np.where(in_furniture > 0, figure, -1) for figure in profile(furniture)),
+        np.where(in_furniture > 0, below(nodes, is_a(nodes, "heading"))[furniture], -1),
+    ]
+    return np.array([*tokens, *density, *place, *among_siblings, *ancestors, *naming], np.float32).T.copy()
 
 
 def decode(nodes: Nodes, log_odds: np.ndarray) -> np.ndarray:

@@ -50,8 +50,10 @@ def _texts(nodes: Nodes, is_kept: np.ndarray) -> list[str]:
 
 
 def _at_most(pages: DataFrame, limit: int) -> DataFrame:
-    """A random sample of at most ``limit`` rows."""
-    return pages.sample(min(1.0, limit / max(pages.count(), 1)), seed=0).limit(limit)
+    """The ``limit`` distinct pages with the smallest hashes, whatever the input's partitions."""
+    hashed = pages.withColumn("hash", F.xxhash64("html"))
+    largest = hashed.select("hash").distinct().orderBy("hash").limit(limit).agg(F.max("hash")).first()[0]
+    return hashed.filter(F.col("hash") <= largest).select("html").distinct()
 
 
 def self_labelled_pages(pages: DataFrame, max_pages: int = SELF_LABELLED_PAGES) -> DataFrame:
@@ -81,7 +83,7 @@ def default_training_pages(pages: DataFrame, composed_pages: int = COMPOSED_PAGE
     return composed.union(self_labelled_pages(pages))
 
 
-def _examples(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _examples(batch: pa.RecordBatch, nodes_per_page: int) -> pa.RecordBatch:
     """Per page, the features of evenly spread nodes, each followed by whether main text lies below it."""
     nodes = read_pages(batch["html"].to_pylist())
     page, lines = pages_of(nodes), [set(text.split("\n")) for text in batch["text"].to_pylist()]
@@ -92,22 +94,24 @@ def _examples(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows = np.column_stack([node_features(nodes), below(nodes, is_main) > 0])
 
     sizes = np.bincount(page)
-    counts = np.minimum(sizes, NODES_PER_PAGE)
+    counts = np.minimum(sizes, nodes_per_page)
     steps = ranges(0, counts) * np.repeat(sizes, counts) // np.repeat(counts, counts)
     chosen = rows[np.repeat(np.flatnonzero(nodes.parent < 0), counts) + steps]
     return pa.record_batch({"count": counts, "nodes": binary_cells(chosen.ravel(), counts * rows.shape[1])})
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> BoostedTrees:
+def fit_extractor(
+    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, nodes_per_page: int = NODES_PER_PAGE
+) -> BoostedTrees:
     """Train on ``(html, text)`` rows, where ``text`` has the blocks of the main text, one per line.
 
-    Executors compute the features. At most ``NODES_PER_PAGE`` nodes of at most ``max_pages`` pages, chosen by a hash,
+    Executors compute the features. At most ``nodes_per_page`` nodes of at most ``max_pages`` pages, chosen by a hash,
     are gathered to grow the trees: 40 MB by default. Nulls count as empty. Without rows, the model keeps nothing.
     """
     labelled = labelled.select(*(text_or_empty(name).alias(name) for name in ("html", "text")))
     examples = map_batches(
         labelled,
-        lambda batches: map(_examples, small_batches(batches, "html", _BATCH_BYTES)),
+        lambda batches: (_examples(batch, nodes_per_page) for batch in small_batches(batches, "html", _BATCH_BYTES)),
         "count long, nodes binary",
     )
     examples = examples.orderBy(F.xxhash64("nodes")).limit(max_pages).toArrow()

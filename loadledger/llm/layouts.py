@@ -22,6 +22,8 @@ _MARKS = {
 # How often a page marks a part by its element and, failing that, by a name.
 _MARKING_HABITS = ((0.9, 1), (0.5, 1), (0.5, 1), (0, 1), (0.4, 0.7), (0.8, 0), (0, 0))
 _FRAME_NAMES = "page wrapper container row layout has-sidebar content-sidebar-wrap site-content nav-closed".split()
+# Words that also name furniture, as they turn up in the anchors and classes of an article's own parts.
+_MISLEADING = "alert banner comment cookie discussion head legal menu more related response search share side social"
 _SYLLABLES = "ba de ki lo mu ran sen tor vel on is at".split()
 
 
@@ -34,6 +36,7 @@ class _Page:
         self._paragraph_words = self._random.choice([4, 15, 40, 60, 120, 300])
         self._inline_share = self._random.choice([0, 0.2, 0.8])
         self._paragraph_tag = self._random.choice(["p"] * 6 + ["div", "div", "br"])
+        self._misleading_share = self._random.choice([0, 0, 0.1, 0.4])
 
     def _maybe(self, chance: float) -> bool:
         return self._random.random() < chance
@@ -50,6 +53,17 @@ class _Page:
         bodies = (self._words(1, self._random.choice([3, 16, 16])) for _ in sentences)
         return " ".join(body + self._random.choice([*"....,?", "", "!!"]) for body in bodies)
 
+    def _compound(self, word: str) -> str:
+        return "-".join(self._random.sample([word, self._words(1, 1)], 2))
+
+    def _misleading(self, attribute: str, alone: float = 0) -> str:
+        """Now and then, an attribute with a word that suggests furniture, mostly as part of a longer name."""
+        if not self._maybe(self._misleading_share):
+            return ""
+        word = self._random.choice(_MISLEADING.split())
+        name = word if self._maybe(alone) else self._compound("ad" if self._maybe(0.05) else word)
+        return f' {attribute}="{name}"'
+
     def _link(self, most_words: int = 3) -> str:
         return f'<a href="/">{self._words(1, most_words)}</a>'
 
@@ -65,7 +79,9 @@ class _Page:
         elements, names = (self._random.choice(words.split()) for words in _MARKS[role])
         if self._maybe(self._by_element) and (role not in ("comments", "advert") or self._maybe(0.2)):
             return f"<{elements}>{inner}</{elements}>"
-        return f'<div class="{names if self._maybe(self._by_name) else "x"}">{inner}</div>'
+        names = self._compound(names) if self._maybe(0.2) else names
+        attribute = "id" if self._maybe(0.2) else "class"
+        return f'<div {attribute}="{names if self._maybe(self._by_name) else "x"}">{inner}</div>'
 
     def _frame(self, inner: str) -> str:
         for _ in self._times(0, 2) if self._maybe(0.6) else ():
@@ -116,12 +132,22 @@ class _Page:
         # Only main text starts with a capital, so no line of furniture can equal it.
         self.lines.append(text := text.capitalize())
         words = text.split()
-        if len(words) > 2 and self._maybe(self._inline_share):
-            inline, start = self._random.choice(["a", "a", "b", "em"]), self._random.randrange(len(words) - 2)
-            words[start : start + 2] = [f"<{inline}>{words[start]}", f"{words[start + 1]}</{inline}>"]
-        if self._by_name and self._maybe(0.01):
+        named = self._misleading("class", alone=0.3)
+        if len(words) > 2 and (named or self._maybe(self._inline_share)):
+            inline, start = self._random.choice(["a", "a", "b", "em", "span"]), self._random.randrange(len(words) - 2)
+            stop = min(start + self._random.choice([1, 1, 3, 7]), len(words) - 1 - (start == 0))
+            words[start], words[stop] = f"<{inline}{named}>{words[start]}", f"{words[stop]}</{inline}>"
+        elif self._by_name and self._maybe(0.02):
             words.insert(1, f'<span class="ad">{self._words(2, 8)}</span>')
-        return " ".join(words) + "<br>" if tag == "br" else f"<{tag}>{' '.join(words)}</{tag}>"
+        anchor = self._misleading("id", alone=0.3) if tag in ("h1", "h2") else ""
+        return " ".join(words) + "<br>" if tag == "br" else f"<{tag}{anchor}>{' '.join(words)}</{tag}>"
+
+    def _anchored_section(self) -> str:
+        """Now and then, a section whose anchor was made from its heading."""
+        if not (anchor := self._misleading("id")):
+            return ""
+        paragraphs = (self._line(self._paragraph_tag, self._prose(self._paragraph_words)) for _ in self._times(1, 4))
+        return f"<section{anchor}>{self._line('h2', self._words(1, 4))}{''.join(paragraphs)}</section>"
 
     def _body_block(self) -> str:
         weights = {"text": 40, "h2": 4, "ul": 2, "table": 1, "blockquote": 2, "pre": 1, "inset": 4}
@@ -136,6 +162,8 @@ class _Page:
             # Unless it is marked, furniture between two paragraphs cannot be told from them.
             case "inset" if self._by_name == 1:
                 return self._furniture(self._random.choice(["advert", "advert", "side", "action", "notice"]))
+            case "inset" if self._by_name:
+                return f'<a class="{self._random.choice(["share", "comments", "more"])}">{self._words(1, 3)}</a><br>'
             case "text" | "inset":
                 return self._line(self._paragraph_tag, self._prose(self._paragraph_words))
             case tag:
@@ -146,6 +174,7 @@ class _Page:
         headline = self._part("header", headline) if self._maybe(0.15) else headline
         sections = [
             "".join(self._body_block() for _ in self._times(0, self._random.choice([0, 3, 8, 24])))
+            + self._anchored_section()
             for _ in self._times(1, 3)
         ]
         sections[0] = self._line(self._paragraph_tag, self._prose(self._paragraph_words)) + sections[0]

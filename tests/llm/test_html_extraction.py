@@ -8,7 +8,7 @@ import pytest
 from loadledger.llm.boosting import fit_trees
 from loadledger.llm.dom import read_pages
 from loadledger.llm.dom_features import decode
-from loadledger.llm.html_extraction import default_training_pages, extract_main_text, fit_extractor
+from loadledger.llm.html_extraction import default_training_pages, extract_main_text, fit_extractor, self_labelled_pages
 from loadledger.llm.layouts import example_page
 from tests.builders import frame, rows_of
 
@@ -50,6 +50,26 @@ def test_hand_written_layouts_give_the_same_article(extract):
     assert extract(LAYOUTS) == [f"A new bridge\n{FIRST}\n{SECOND}"] * len(LAYOUTS)
 
 
+def test_misleading_names_inside_an_article_cost_no_text_and_real_furniture_still_goes(extract):
+    cases = {
+        '<p>It costs <span class="price-alert">40 million</span> euros.</p>': "It costs 40 million euros.",
+        '<p>See <a class="related-link">the earlier report</a> for details.</p>': "See the earlier report for details.",
+        '<pre><code>x = 1 <span class="token comment"># set the counter</span></code></pre>': "x = 1 # set the counter",
+        '<h2 id="social-impact">Social impact</h2>': "Social impact",
+        f'<section id="side-effects"><h2>Side effects</h2><p>{SECOND}</p></section>': f"Side effects\n{SECOND}",
+    }
+    top = f'<header><svg><title/><style a="b" /></svg>{MENU}</header><article><h1>A new bridge</h1><p>{FIRST}</p>'
+    end = f'<div class="ad">{OPINION}</div><p>{SECOND}</p></article><div id="comments"><p>{OPINION}</p></div>'
+    expected = [f"A new bridge\n{FIRST}\n{text}\n{SECOND}" for text in cases.values()]
+    assert extract([top + markup + end for markup in cases]) == expected
+
+
+def test_the_training_sample_does_not_depend_on_partitions(spark):
+    crawl = pages(spark, [f"<article><p>{number % 40} {FIRST}</article>" for number in range(90)])
+    one, many = (rows_of(self_labelled_pages(crawl.repartition(parts), 10)) for parts in (1, 7))
+    assert one == many and len(set(one)) == 10
+
+
 def test_held_out_layouts_are_extracted_nearly_line_for_line(extract):
     htmls, texts = zip(*map(example_page, range(10**6, 10**6 + 300)))
     sides = extract(htmls), texts
