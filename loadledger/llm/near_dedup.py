@@ -9,14 +9,19 @@ and the pairs of a bucket are settled without listing them all:
    their rarest shingles. This prefix filter misses no similar pair, and keeps apart what shares only the passage.
 4. Where many members share a rare shingle, they take turns, the most typical first, and in growing rounds. One link
    joins a node to a group, so it meets only a few of the group before it drops out.
+
+Texts from one template have no rare shingles. So each node also has a bitmap of the parities of its shingles, which
+bounds how much two sets differ (Sandes et al., 2020) and rules most pairs out inside the join. No pair is compared
+twice.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +61,7 @@ _ESTIMATE_SIGMAS = 6
 _SMALL_BUCKET = 8
 _ONE_ROUND_ROWS = 32
 _ROUND_GROWTH = 4
+_BITMAP_WORDS = 8
 _BATCH_BYTES = 1 << 20
 _BATCH_ROWS = 512
 _PREFIX = ("shingle", "node", "size", "left", "is_indexed")
@@ -128,6 +134,7 @@ class _Search:
     shingle_words: int
     threshold: Fraction
     registers: int
+    compared: list[DataFrame] = field(default_factory=list)
 
     def shared_buckets(self) -> DataFrame:
         """``(bucket, node, pivot, count)`` for the members of every bucket that has more than one."""
@@ -175,16 +182,17 @@ class _Search:
     def links(self, candidates: DataFrame) -> DataFrame:
         """The candidate pairs ``(a, b)`` that pass the sketches' estimate and then the comparison of full sets."""
         candidates = stored(candidates.distinct(), "candidates")
+        self.compared.append(candidates)
         degrees = stored(_ends(candidates).groupBy("node").count().filter("count > 1"), "degrees")
         return stored(self._verified(stored(self._likely(candidates, degrees), "likely"), degrees), "links")
 
-    def prefixes(self, nodes: DataFrame) -> DataFrame:
-        """The rarest shingles of some nodes, as far as two of the nodes have them.
+    def not_compared(self, candidates: DataFrame) -> DataFrame:
+        """The candidate pairs that :meth:`links` has not seen yet."""
+        return candidates.join(reduce(lambda some, more: some.union(more), self.compared), ["a", "b"], "left_anti")
 
-        Each has its node's ``size`` and the number of shingles ``left`` from it on, in order of frequency. Two similar
-        sets share a shingle that is listed for the larger and ``is_indexed`` for the smaller (Xiao et al., WWW 2008).
-        """
-        width, size, left = self.shingle_words, F.col("size"), F.col("left")
+    def shingles(self, nodes: DataFrame) -> DataFrame:
+        """``(node, size, shingle)`` for the whole sets of some nodes."""
+        width = self.shingle_words
 
         def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text", _BATCH_BYTES):
@@ -193,7 +201,15 @@ class _Search:
                 columns = [batch["node"].take(doc), sizes[doc], hashes.view(np.int64)]
                 yield pa.record_batch(columns, ["node", "size", "shingle"])
 
-        shingles = stored(map_batches(self.texts(nodes), explode, "node long, size long, shingle long"), "shingles")
+        return stored(map_batches(self.texts(nodes), explode, "node long, size long, shingle long"), "shingles")
+
+    def prefixes(self, shingles: DataFrame) -> DataFrame:
+        """The rarest of some nodes' ``shingles``, as far as two of the nodes have them.
+
+        Each has its node's ``size`` and the number of shingles ``left`` from it on, in order of frequency. Two similar
+        sets share a shingle that is listed for the larger and ``is_indexed`` for the smaller (Xiao et al., WWW 2008).
+        """
+        size, left = F.col("size"), F.col("left")
         counts = stored(shingles.groupBy("shingle").count().filter("count > 1"), "frequencies")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
         ranked = lookup_counted(shingles, counts, "shingle", "node")
@@ -230,7 +246,7 @@ class _Search:
 
         def side(name: str, *lanes: Column) -> DataFrame:
             keys = F.array(*(F.when(takes, F.xxhash64("shingle", F.lit(n))) for n, takes in enumerate(lanes)))
-            row = F.struct(*_PREFIX, "component").alias(name)
+            row = F.struct(*_PREFIX, "component", "bitmap").alias(name)
             return rows.select(F.explode(keys).alias("lane"), row).filter("lane IS NOT NULL")
 
         dealt = side("a", F.lit(True), (is_due == is_home) & is_larger)
@@ -238,10 +254,20 @@ class _Search:
         overlap = self.threshold / (1 + self.threshold)
         can_match = F.expr("a.component != b.component")
         can_match &= F.expr("IF(a.size < b.size OR a.size = b.size AND a.node < b.node, a.is_indexed, b.is_indexed)")
-        can_match &= _reaches(F.least("a.left", "b.left"), overlap, F.col("a.size") + F.col("b.size"))
+        sizes = F.col("a.size") + F.col("b.size")
+        can_match &= _reaches(F.least("a.left", "b.left"), overlap, sizes)
+        unshared = sum(F.expr(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])") for word in range(_BITMAP_WORDS))
+        can_match &= _reaches(sizes - unshared, 2 * overlap, sizes)
         return _ordered(lookup(dealt, copied, "lane", "a.node").filter(can_match), "a.node", "b.node")
 
 
+def _bitmaps(shingles: DataFrame) -> DataFrame:
+    """Each shingle flips one bit of its node's ``bitmap``, so two bitmaps differ in no more bits than their sets do."""
+    word, bit = F.expr(f"pmod(shiftright(shingle, 6), {_BITMAP_WORDS})"), F.expr("shiftleft(1L, int(shingle & 63))")
+    words = (F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(_BITMAP_WORDS))
+    return stored(shingles.groupBy("node").agg(F.array(*words).alias("bitmap")), "bitmaps")
+
+
 def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
 
@@ -289,10 +315,13 @@ def _settle_crowded(search: _Search, nodes: DataFrame, components: DataFrame, wa
     A row that has had its turn is done, and so is a shingle whose other rows lie in one component.
     """
     smallest, pairs_per_row = F.when(F.col("is_indexed"), F.col("size")), _ROUND_GROWTH
-    rows = search.in_turn(_contested(search.prefixes(nodes), "shingle", components, smallest=smallest))
+    shingles = search.shingles(nodes)
+    bitmaps = _bitmaps(shingles).hint("merge")
+    rows = search.in_turn(_contested(search.prefixes(shingles), "shingle", components, smallest=smallest))
     while True:
         turns = F.col("count") / F.col("away") * pairs_per_row
-        components = _joined(components, search.links(search.prefix_pairs(rows, turns).union(waiting)))
+        candidates = search.prefix_pairs(rows.join(bitmaps, "node", "left"), turns).union(waiting)
+        components = _joined(components, search.links(search.not_compared(candidates)))
         rest = rows.filter(F.col("turn") >= turns).select(*_PREFIX, "turn")
         if rest.isEmpty() or (rows := _contested(rest, "shingle", components)).isEmpty():
             return components
@@ -308,7 +337,7 @@ def _components(search: _Search) -> DataFrame:
     across = small.alias("a").join(small.alias("b"), F.expr("a.bucket = b.bucket AND a.component < b.component"))
     candidates = _ordered(across, "a.node", "b.node")
     if crowded.isEmpty():
-        return _joined(components, search.links(candidates))
+        return _joined(components, search.links(search.not_compared(candidates)))
     return _settle_crowded(search, crowded.select("node"), components, candidates)
 
 

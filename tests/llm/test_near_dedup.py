@@ -94,6 +94,25 @@ def test_the_fringe_of_a_large_group_meets_only_a_few_of_its_members(spark, comp
     assert sum(compared) < 30 * len(texts)
 
 
+def test_texts_from_one_template_are_not_compared_pair_by_pair_and_no_pair_twice(spark, monkeypatch):
+    pick, pairs, links = random.Random(0), [], near_dedup._Search.links
+
+    def listed_links(search, candidates):
+        pairs.extend(candidates.distinct().collect())
+        return links(search, candidates)
+
+    monkeypatch.setattr(near_dedup._Search, "links", listed_links)
+    phrases = [" ".join(f"w{slot}-{word}" for word in range(8)) for slot in range(25)]
+    fillings = [pick.choices(range(8), k=25) for _ in range(800)]
+    fillings += [[*fillings[n][: 10 + n % 5], *pick.choices(range(8), k=25)] for n in range(40)]
+    texts = {
+        doc: " ".join(f"{phrase} v{slot}-{values[slot]}" for slot, phrase in enumerate(phrases))
+        for doc, values in enumerate(fillings)
+    }
+    assert rows_of(near_dedup.mark_near_duplicates(documents(spark, texts), 2)) == brute_force.near_duplicates(texts, 2)
+    assert len(set(pairs)) == len(pairs) < 50 * len(texts)
+
+
 def test_no_documents_give_no_rows_and_hopeless_settings_are_refused(spark):
     assert near_dedup.mark_near_duplicates(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="too few"):
