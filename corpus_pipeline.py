@@ -19,27 +19,48 @@ from loadledger.llm.tables import read_table, read_texts, training_labels
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without labels it rejects none."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null and empty texts go; without labels, nothing else does. Long texts are scored whole, and each row on its own,
+    even if it repeats or has no id. Other columns stay as they are, and no rows give no rows.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A-Z, keep the one with the largest id."""
+    """Of texts that differ only in the case of A-Z, keep the one with the largest id.
+
+    Null and empty texts are copies of each other, and long texts are hashed whole. Rows without an id go, and of rows
+    that share one, that with the greatest text stands for them. Other columns stay, and no rows give no rows.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by five-word shingles at a similarity of 0.8 or more, keep the one with the smallest id."""
+    """Of texts linked by five-word shingles at a similarity of 0.8 or more, keep the one with the smallest id.
+
+    A null text or one without words is linked with nothing and stays. Long texts are compared whole. Rows without an id
+    go, and of rows that share one, that with the greatest text stands for them. Other columns stay; no rows give none.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Long texts are searched whole. Rows
+    without an id go, and of rows that share one, that with the greatest text stands for them. Other columns stay, and
+    no rows give no rows.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the remaining documents into the pieces of 2,048-token sequences, each with its token ids."""
+    """Cut the remaining documents into the pieces of 2,048-token sequences, each with its token ids.
+
+    A null or empty text is just the end token, and a long one spans several sequences. Each row is packed on its own,
+    even if it repeats or has no id. Other columns are ignored, and no rows give no pieces.
+    """
     return pack_documents(docs)
 
 

@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 
 from loadledger.llm import queries, queries_sql
 from loadledger.llm.packing import TOKENIZER_FILE
-from tests.builders import rows_of
+from loadledger.llm.tables import TEXT_TABLES
+from tests.builders import rows_of, write_parquet
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 
@@ -66,6 +67,19 @@ def test_archived_pages_describe_their_payloads(spark, sample):
     ]
 
 
+def test_archived_copies_revisit_the_page_with_the_smallest_id(spark, tmp_path):
+    pages = [(9, "u", "<p>é"), (3, "u", "<p>é"), (4, None, None), (5, "v", ""), (6, "w", "<p>é")]
+    write_parquet(tmp_path / "pages.parquet", TEXT_TABLES["pages"], pages)
+    full, empty = ((len(data), b32encode(sha1(data).digest()).decode()) for data in ("<p>é".encode(), b""))
+    assert rows_of(queries.archived_pages(spark, str(tmp_path))) == [
+        (3, *full, "response", None),
+        (4, *empty, "response", None),
+        (5, *empty, "revisit", 4),
+        (6, *full, "revisit", 3),
+        (9, *full, "revisit", 3),
+    ]
+
+
 def test_the_language_model_beats_its_base_on_held_out_documents(spark, sample, texts):
     rows = queries.language_model_scores(spark, sample).collect()
     expected = brute_force.unigram_scores([text for doc, text in texts.items() if fold(doc, 7) != 2], texts.items())
