@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from loadledger.llm.frames import texts_of
-from loadledger.llm.pii import candidate_spans, find_personal_data
+from loadledger.llm.pii import candidate_spans, find_personal_data, fit_span_classifier
 from loadledger.llm.weak_supervision import fit_label_model
 from tests.llm.brute_force import base_spans
 from tests.llm.corpora import ODD_TEXTS, STRAY_ROWS, documents, prose
@@ -51,6 +51,42 @@ def test_the_classifier_adds_planted_spans_and_leaves_decoys_and_base_spans_alon
     assert {doc: [span[:3] for span in spans] for doc, spans in rows} == expected
 
 
+def varied_corpus(seed, count):
+    """Texts with one random value each, and the true spans. A third of the values are announced by no cue."""
+    pick, texts, spans = random.Random(seed), {}, set()
+
+    def digits(pattern):
+        return "".join(str(pick.randint(1, 7)) if sign == "#" else sign for sign in pattern)
+
+    for doc in range(count):
+        word, day = f"K{prose((seed + 1) * count + doc, 1)}", digits("19##-0#-1#")
+        kind, cue, value = pick.choice(
+            [
+                ("name", "signed by", f"{pick.choice(['Anna', 'Pablo', 'Wei', 'Olivia', 'Zorba'])} {word}"),
+                ("phone", "call", digits("(5##) 555-01##")),
+                ("national_id", "SSN", digits("1##-##-####")),
+                ("birth_date", "born", day),
+                ("address", "ship to", digits(f"## {word} Lane")),
+                ("email", "write to", f"{word} (at) example (dot) com"),
+                (None, pick.choice(["invoice", "ticket no"]), digits(pick.choice(["5##-555-01##", "1##-##-####"]))),
+                (None, "printed", day),
+                (None, "near", f"{word} {pick.choice(['Museum', 'Station', 'Heights'])}"),
+            ]
+        )
+        before = f"{prose(doc, 9)} {cue if kind is None or pick.random() < 2 / 3 else 'and'} "
+        texts[doc] = f"{before}{value}, {prose(-doc, 9)}"
+        spans |= {(doc, kind, len(before), len(before) + len(value))} if kind else set()
+    return texts, spans
+
+
+def test_precision_and_recall_of_added_spans_on_texts_that_the_classifier_never_saw(spark):
+    classifier = fit_span_classifier(candidate_spans(texts_of(documents(spark, varied_corpus(1, 1500)[0]))))
+    texts, wanted = varied_corpus(2, 900)
+    rows = find_personal_data(documents(spark, texts), classifier).collect()
+    found = {(doc, *span[:3]) for doc, spans in rows for span in spans}
+    assert len(found & wanted) > 0.9 * len(found) and len(found & wanted) > 0.8 * len(wanted)
+
+
 def test_expectation_maximisation_recovers_reliabilities_without_labels():
     chance, accuracies = np.random.default_rng(0), np.array([0.97, 0.85, 0.7, 0.55])
     truth = np.where(chance.random((20_000, 1)) < 0.3, 1, -1)
