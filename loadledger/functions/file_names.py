@@ -56,9 +56,19 @@ def series_file_name(path: ColumnOrName) -> Column:
     return F.coalesce(F.replace(_group(path, _SERIES_FILE, 2), F.lit(".csv")), _decoded_name(path))
 
 
+def _literal_path(kind: Column, name: Column) -> Column:
+    """``<kind>/<name>.csv``, or null if no file can have that name."""
+    fits = F.octet_length(name).between(1, _FILE_NAME_BYTES - len(".csv")) & ~name.rlike(r"[/\x00]")
+    return F.when(fits, F.concat(kind, F.lit("/"), name, F.lit(".csv")))
+
+
 def series_file_path(kind: Column, name: Column) -> Column:
     """Where a new series goes: under its own name if both readings give that name back, else under the encoded one."""
-    is_plain = F.octet_length(name).between(1, _FILE_NAME_BYTES - len(".csv")) & ~name.rlike(r"[/\x00]|\.csv")
     levels = F.regexp_replace(encoded_name(name), f".{{1,{FOLDER_NAME_LENGTH}}}", "/name=$0")
     encoded = F.concat(F.lit("series/kind="), kind, F.lit("/shard=0"), levels, F.lit("/series.csv"))
-    return F.when(is_plain, F.concat(kind, F.lit("/"), name, F.lit(".csv"))).otherwise(encoded)
+    return F.coalesce(F.when(~name.contains(".csv"), _literal_path(kind, name)), encoded)
+
+
+def possible_series_paths(kind: Column, name: Column) -> Column:
+    """The paths at which a working folder can hold a series: under its own name, and where a new one would go."""
+    return F.array_distinct(F.array_compact(F.array(_literal_path(kind, name), series_file_path(kind, name))))

@@ -1,4 +1,9 @@
-"""Keep a folder of per-series CSV files current, for teams whose report reads plain files and no store."""
+"""Keep a folder of per-series CSV files current, for teams whose report reads plain files and no store.
+
+A file says nothing of where its values came from, so a *ledger* beside the files does. It holds every merged run's
+sums, each with what the file had for that day before any run. A day's line is always worked out anew from the ledger.
+So runs may come late, twice or with new answers, each on its own, and the files end as if all had come at once.
+"""
 
 from __future__ import annotations
 
@@ -8,35 +13,61 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.functions.file_names import exact_series_name, series_file_kind, series_file_path
-from loadledger.operators.demand import current_series_by_kind
-from loadledger.operators.rows import distinct_days, keep_latest, stack
-from loadledger.runtime import checkpointed
+from loadledger.functions.file_names import exact_series_name, series_file_path
+from loadledger.operators.demand import daily_sums_by_kind
+from loadledger.operators.rows import distinct_days, stack
+from loadledger.runtime import checkpointed, in_parallel
 from loadledger.sources.archives import series_lines
-from loadledger.sources.folders import Folders
-from loadledger.sources.text_files import list_files, read_csv_folder, read_files, write_files
+from loadledger.sources.series_folder import SERIES, look_up_files, read_series_folder, with_series_names
+from loadledger.sources.text_files import LEDGER_FOLDER, write_files
+from loadledger.sources.versioned import VersionedTable
 
 QUARANTINE_FOLDER = "_quarantine"
 
-_MERGED_RUNS_FOLDER = "_merged_runs"
-_SERIES = ["kind", "name"]
+_DAY = [*SERIES, "period"]
+_LEDGER = (
+    "snapshot_date date, kind string, name string, period date, value double, "
+    "original struct<has_line:boolean,value:double>"
+)
 
 
-def _named(files: DataFrame) -> DataFrame:
-    names = {"kind": series_file_kind("file_path"), "name": exact_series_name("file_path")}
-    return files.withColumns(names).dropna(subset="kind")
+def run_ledger(spark: SparkSession, folder: str) -> VersionedTable:
+    """Each merged run's sums, with the ``original`` state of their days. A sum that a rerun took back has no value."""
+    return VersionedTable(spark, f"{folder}/{LEDGER_FOLDER}", _LEDGER, "snapshot_date", sort_by=["period"])
 
 
 def unpack_series_files(files: DataFrame, folder: str) -> None:
     """Lay the series files of a ``(file_path, content)`` table out in ``folder``, unchanged."""
-    write_files(_named(files).withColumn("file_path", series_file_path(F.col("kind"), F.col("name"))), folder)
+    write_files(with_series_names(files).withColumn("file_path", series_file_path(*map(F.col, SERIES))), folder)
+
+
+def _stated_sums(snapshots: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The runs' sums, and without a value those that only an ``earlier`` attempt at the same runs stated."""
+    sums = stack(daily_sums_by_kind(snapshots), earlier.drop("value"))
+    return sums.groupBy("snapshot_date", *_DAY).agg(F.max("value").alias("value"))
 
 
-def read_series_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``(kind, name, period, value, line_number)`` from a folder of series files. A period's last line counts."""
-    lines = series_lines(read_csv_folder(spark, folder), exact_series_name).dropna(subset="period")
-    last = keep_latest(lines, [*_SERIES, "period"], ["file_path", "line_number"])
-    return last.select(*_SERIES, "period", "value", "line_number")
+def _settled_days(stated: DataFrame, recorded: DataFrame, lines: DataFrame, runs: list[date]) -> DataFrame:
+    """Per series and day: the ``sums`` that the runs state, its ``original`` state and its ``final`` one.
+
+    A day that the runs do not touch keeps its last line. Any other takes the latest sum that still stands, from these
+    runs or from the other ``recorded`` ones, or else goes back to its original state.
+    """
+    run_sum = F.struct("snapshot_date", "value")
+    standing = F.when(F.col("value").isNotNull(), run_sum)
+    evidence = stack(
+        stated.select(*_DAY, run_sum.alias("sum"), standing.alias("standing")),
+        recorded.select(*_DAY, "original", F.when(~F.col("snapshot_date").isin(runs), standing).alias("standing")),
+        lines.dropna(subset="period").select(*_DAY, F.struct("file_path", "line_number", "value").alias("line")),
+    )
+    in_file, from_runs = (
+        F.struct(F.max(entry).isNotNull().alias("has_line"), F.max(entry)["value"].alias("value"))
+        for entry in ("line", "standing")
+    )
+    original = F.coalesce(F.max("original"), in_file)
+    final = F.when(F.count("sum") == 0, in_file).when(from_runs["has_line"], from_runs).otherwise(original)
+    figures = F.collect_list("sum").alias("sums"), original.alias("original"), final.alias("final")
+    return evidence.repartition(*SERIES).groupBy(*_DAY).agg(*figures)
 
 
 def _quarantine_files(lines: DataFrame) -> DataFrame:
@@ -47,40 +78,54 @@ def _quarantine_files(lines: DataFrame) -> DataFrame:
     return reports.withColumn("file_path", F.format_string(f"{QUARANTINE_FOLDER}/%s.json", F.sha2("content", 224)))
 
 
-def _merged_files(lines: DataFrame, sums: DataFrame, paths: DataFrame) -> DataFrame:
-    """The new content of each series that has ``sums``. The calendar bounds the lines that one cell gathers."""
-    rows = stack(lines.dropna(subset="period"), sums).repartition(*_SERIES)
-    days = keep_latest(rows, [*_SERIES, "period"], ["snapshot_date", "file_path", "line_number"])
-    line = F.concat("period", F.lit(","), F.coalesce(F.col("value").cast("string"), F.lit("")), F.lit("\n"))
-    content = F.concat(F.lit("period,value\n"), F.array_join(F.sort_array(F.collect_list(line)), ""))
-    files = days.groupBy(*_SERIES).agg(content.alias("content")).join(paths, _SERIES, "left")
-    return files.withColumn("file_path", F.coalesce("file_path", series_file_path(F.col("kind"), F.col("name"))))
+def _changed_files(days: DataFrame, files: DataFrame) -> DataFrame:
+    """The new content of each series whose file must change. The calendar bounds the lines that one cell gathers."""
+    line = F.concat("period", F.lit(","), F.coalesce(F.col("final.value").cast("string"), F.lit("")), F.lit("\n"))
+    lines = F.sort_array(F.collect_list(F.when(F.col("final.has_line"), line)))
+    return (
+        days.groupBy(*SERIES)
+        .agg(F.concat(F.lit("period,value\n"), F.array_join(lines, "")).alias("content"))
+        .join(with_series_names(files).withColumnRenamed("content", "before").hint("merge"), SERIES, "left")
+        .filter(~F.col("content").eqNullSafe(F.col("before")))
+        .withColumn("file_path", F.coalesce("file_path", series_file_path(*map(F.col, SERIES))))
+    )
 
 
-def update_series_files(snapshots: DataFrame, folder: str, run_dates: Sequence[date] | None = None) -> DataFrame:
-    """Merge the confirmed demand of some or all runs into the series files of ``folder``, and read all of them back.
+def merge_runs(snapshots: DataFrame, folder: str, run_dates: Sequence[date] | None = None) -> DataFrame:
+    """Merge the confirmed demand of some or all runs into ``folder``; return the ``(kind, name)`` of their series.
+
+    Only these series' files are opened, and none of their folders is listed. Each is created or rewritten with each
+    period once and in order, unless it already is as it should be. Lines that this drops for a bad period go to
+    ``QUARANTINE_FOLDER`` first. A rerun takes back the sums that it no longer states; a series left without a day keeps
+    a file with just the header. A run date that ``snapshots`` lack changes nothing.
 
-    A series with new sums gets its file created or rewritten, each period once and in order; the lines that this drops
-    for a bad period go to ``QUARANTINE_FOLDER`` first. Other files are not even read for the merge, and their rows have
-    no ``line_number``. Each file changes at once, so a stop loses no day. The folder notes the runs that it has merged,
-    so repeating an old run cannot undo a later one. The file system must tell upper from lower case.
+    The ledger is committed before any file changes, and each file changes at once. So a stop loses no day, and merging
+    the same run dates again finishes the work. The file system must tell upper from lower case.
     """
-    spark, notes = snapshots.sparkSession, f"{folder}/{_MERGED_RUNS_FOLDER}"
-    folders = Folders(spark, folder)
-    folders.create(notes)
-    merged_runs = {date.fromisoformat(name) for name in folders.names(notes) if "." not in name}
-    runs = set(distinct_days(snapshots, "snapshot_date") if run_dates is None else run_dates)
-    later_runs = {day for day in merged_runs if day > min(runs, default=day)}
-    sums = checkpointed(current_series_by_kind(snapshots.filter(F.col("snapshot_date").isin(runs | later_runs))))
-
-    touched = sums.select(*_SERIES).distinct()
-    paths = checkpointed(_named(list_files(spark, folder)).join(touched, _SERIES, "left_semi"))
+    spark, ledger = snapshots.sparkSession, run_ledger(snapshots.sparkSession, folder)
+    if run_dates is not None:
+        snapshots = snapshots.filter(F.col("snapshot_date").isin(list(run_dates)))
+    runs = distinct_days(snapshots, "snapshot_date")
+    stated = checkpointed(_stated_sums(snapshots, ledger.read(runs)))
     # A retried task must not see files that another task has already rewritten.
-    lines = series_lines(checkpointed(read_files(paths, folder)), exact_series_name)
-    write_files(_quarantine_files(lines), folder)
-    write_files(_merged_files(lines, sums, paths), folder)
-    for day in runs - merged_runs:
-        folders.create(f"{notes}/{day}")
+    files, periods = in_parallel(
+        spark, lambda: checkpointed(look_up_files(stated, folder)), lambda: distinct_days(stated, "period")
+    )
+    lines = series_lines(files, exact_series_name)
+    recorded = ledger.read().filter(F.col("period").isin(periods)).join(stated.hint("merge"), _DAY, "left_semi")
+    days = checkpointed(_settled_days(stated, recorded, lines, runs))
+
+    in_parallel(
+        spark,
+        lambda: ledger.replace(days.select(*_DAY, "original", F.inline("sums"))),
+        lambda: write_files(_quarantine_files(lines), folder),
+    )
+    write_files(_changed_files(days, files), folder)
+    return stated.select(*SERIES).distinct()
 
-    stored = read_series_folder(spark, folder).join(touched.withColumn("is_touched", F.lit(True)), _SERIES, "left")
+
+def update_series_files(snapshots: DataFrame, folder: str, run_dates: Sequence[date] | None = None) -> DataFrame:
+    """:func:`merge_runs`, and then all files read back. Rows of the series that it left alone have no line number."""
+    touched = merge_runs(snapshots, folder, run_dates).withColumn("is_touched", F.lit(True))
+    stored = read_series_folder(snapshots.sparkSession, folder).join(touched, SERIES, "left")
     return stored.withColumn("line_number", F.when(F.col("is_touched"), F.col("line_number"))).drop("is_touched")

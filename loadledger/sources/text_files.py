@@ -2,87 +2,130 @@
 
 Spark's file sources pass over names that start with ``_`` or ``.``, cannot open names with a colon, and choose the
 names of what they write. Here the name is data, so executors list, read and write the files through ``pyarrow.fs``.
+Whatever a task finds is handed on in small batches as it comes, so a folder of any size can be read.
 """
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
-from collections.abc import Callable, Iterator
-from posixpath import dirname
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from functools import partial
+from posixpath import dirname, join
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loadledger.runtime import ship_code, task_count
 from loadledger.sources.folders import Folders
 
-_ENTRY = pa.schema({"file_path": pa.string(), "is_file": pa.bool_()})
-# Checksums, success markers and unfinished drafts, which writers leave beside the data.
-_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.(crc|draft)", re.DOTALL)
-_FILES_PER_BATCH = 64
+# Where a folder of series files keeps its record of the merged runs.
+LEDGER_FOLDER = "_run_ledger"
+
+# Checksums, success markers, unfinished drafts and the ledger, which writers leave beside the data.
+_BOOKKEEPING = re.compile(rf"_SUCCESS|{LEDGER_FOLDER}|\..*\.(crc|draft)", re.DOTALL)
+_ROWS_PER_BATCH = 1024
+_BYTES_PER_BATCH = 8 << 20
+
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.get("content", b""))
+        if len(held) == _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
 
 
 def _in_folder(
-    rows: DataFrame, folder: str, work: Callable[[FileSystem, str, list[dict]], pa.RecordBatch], schema: str
+    rows: DataFrame, folder: str, work: Callable[[FileSystem, str, dict], Iterable[dict]], schema: str
 ) -> DataFrame:
-    """Let executors ``work`` on a few rows at a time, with the file system of ``folder`` and its path in there."""
+    """Let executors ``work`` on each row, with the file system of ``folder`` and its path in there."""
     uri = Folders(rows.sparkSession, folder).arrow_uri(folder)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for start in range(0, len(batch), _FILES_PER_BATCH):
-                yield work(system, root, batch.slice(start, _FILES_PER_BATCH).to_pylist())
+        given = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        return _in_batches((result for row in given for result in work(system, root, row)), arrow_schema)
 
     ship_code()
     return rows.mapInArrow(run, schema)
 
 
-def _open_folders(system: FileSystem, root: str, entries: list[dict]) -> pa.RecordBatch:
-    """Replace each folder by what it holds: the root by its own entries, any other by its whole tree."""
-    found = [entry for entry in entries if entry["is_file"]]
-    for path in (entry["file_path"] for entry in entries if not entry["is_file"]):
-        found += (
-            {"file_path": info.path[len(root) + 1 :], "is_file": info.is_file}
-            for info in system.get_file_info(FileSelector(f"{root}/{path}".rstrip("/"), recursive=path != ""))
-            if not _BOOKKEEPING.fullmatch(info.base_name)
-        )
-    return pa.RecordBatch.from_pylist(found, _ENTRY)
+def _entries(system: FileSystem, root: str, path: str) -> Iterator[dict]:
+    """What one folder holds. A mounted folder is read entry by entry; other file systems list a folder at once."""
+    if isinstance(system, LocalFileSystem):
+        found = ((entry.name, not entry.is_dir()) for entry in os.scandir(join(root, path)))
+    else:
+        found = ((info.base_name, info.is_file) for info in system.get_file_info(FileSelector(join(root, path))))
+    for name, is_file in found:
+        if not _BOOKKEEPING.fullmatch(name):
+            yield {"file_path": join(path, name), "is_file": is_file}
+
+
+def _fan_out(system: FileSystem, root: str, top: dict, folders: int) -> Iterator[dict]:
+    """The files near the top of a tree, and then the subfolders, as soon as there are enough of them to share out."""
+    waiting = deque([top])
+    while 0 < len(waiting) < folders:
+        for entry in _entries(system, root, waiting.popleft()["file_path"]):
+            if entry["is_file"] or len(waiting) == folders:
+                yield entry
+            else:
+                waiting.append(entry)
+    yield from waiting
+
+
+def _files_below(system: FileSystem, root: str, entry: dict) -> Iterator[dict]:
+    if entry["is_file"]:
+        yield entry
+    else:
+        for inner in _entries(system, root, entry["file_path"]):
+            yield from _files_below(system, root, inner)
+
+
+def _read(system: FileSystem, root: str, file: dict) -> list[dict]:
+    with system.open_input_stream(f"{root}/{file['file_path']}", compression=None) as stream:
+        return [file | {"content": stream.readall()}]
 
 
-def _read(system: FileSystem, root: str, files: list[dict]) -> pa.RecordBatch:
-    for file in files:
-        with system.open_input_stream(f"{root}/{file['file_path']}", compression=None) as stream:
-            file["content"] = stream.readall()
-    return pa.RecordBatch.from_pylist(files)
+def _read_if_there(system: FileSystem, root: str, file: dict) -> list[dict]:
+    with suppress(FileNotFoundError):
+        return _read(system, root, file)
+    return []
 
 
-def _write(system: FileSystem, root: str, files: list[dict]) -> pa.RecordBatch:
-    for file in files:
-        path = f"{root}/{file['file_path']}"
-        draft = f"{dirname(path)}/.{uuid.uuid4().hex}.draft"
-        system.create_dir(dirname(path))
-        with system.open_output_stream(draft, compression=None) as stream:
-            stream.write(file["content"])
-        system.move(draft, path)
-    return pa.record_batch({"files": [len(files)]})
+def _write(system: FileSystem, root: str, file: dict) -> list[dict]:
+    path = f"{root}/{file['file_path']}"
+    draft = f"{dirname(path)}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(dirname(path))
+    with system.open_output_stream(draft, compression=None) as stream:
+        stream.write(file["content"])
+    system.move(draft, path)
+    return [{"file_path": file["file_path"]}]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path``, relative to ``folder``, of every file below it. Its subfolders are listed in parallel."""
-    schema = "file_path string, is_file boolean"
+    schema, tasks = "file_path string, is_file boolean", task_count(spark)
     root = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(False).alias("is_file"))
-    top = _in_folder(root, folder, _open_folders, schema).repartition(task_count(spark), "file_path")
-    return _in_folder(top, folder, _open_folders, schema).filter("is_file").select("file_path")
+    top = _in_folder(root, folder, partial(_fan_out, folders=2 * tasks), schema).repartition(tasks, "file_path")
+    return _in_folder(top, folder, _files_below, "file_path string")
 
 
-def read_files(paths: DataFrame, folder: str) -> DataFrame:
-    """The ``content`` of each ``file_path`` below ``folder``."""
+def read_files(paths: DataFrame, folder: str, missing_ok: bool = False) -> DataFrame:
+    """The ``content`` of each ``file_path`` below ``folder``. With ``missing_ok``, an absent file gives no row."""
     dealt = paths.select("file_path").repartition(task_count(paths.sparkSession), "file_path")
-    files = _in_folder(dealt, folder, _read, "file_path string, content binary")
+    files = _in_folder(dealt, folder, _read_if_there if missing_ok else _read, "file_path string, content binary")
     return files.withColumn("content", F.col("content").cast("string"))
 
 
@@ -94,4 +137,4 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row as a file below ``folder`` and return how many. A file changes whole or not at all."""
     rows = files.select("file_path", F.col("content").cast("binary"))
-    return _in_folder(rows, folder, _write, "files long").agg(F.sum("files")).first()[0] or 0
+    return _in_folder(rows, folder, _write, "file_path string").count()
