@@ -6,8 +6,8 @@ means all. Requests and series both grow, so they are never paired blindly:
 * Requests with equal filters share one *selection*, which is answered once.
 * A series is packed into one *block* per month. A selection meets only the blocks of its own names and
   months, and looks at single days only in the months that its range cuts.
-* For key figures and trends, a selection of all names reads the daily totals instead of the series. To rank all
-  names, it reads one row of monthly totals per name and opens only its first and last month.
+* For key figures and trends, a selection of all names reads the daily totals instead of the series. Its totals per
+  name come from prefix sums, and its leaders from upper bounds on those (:mod:`loadledger.operators.range_totals`).
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import array_literal, key_digest, once
+from loadledger.functions.columns import array_literal, key_digest
 from loadledger.functions.dates import TIME_GROUPS, bucket_start_by_row, day_literal, day_of_month_bit, month_start
+from loadledger.operators.range_totals import leading_totals, name_totals
 from loadledger.operators.ranking import with_position
 from loadledger.operators.report import daily_totals, key_figure_columns, market_share_within, peak_candidate
 from loadledger.operators.rows import distinct_days
@@ -25,8 +26,6 @@ from loadledger.operators.skew import salted_join
 from loadledger.runtime import checkpointed
 from loadledger.schemas import TOP_N
 
-# A selection of all names meets a month's blocks in separate slices of about this many names.
-_NAMES_PER_SLICE = 500
 _ANSWER_ROWS_PER_TASK = 50_000
 # The size of a long answer: a daily trend over some years, or the totals of all timezones.
 _LONG_ANSWER = 1000
@@ -109,21 +108,13 @@ def _listed_blocks(selections: DataFrame, blocks: DataFrame) -> DataFrame:
     return _cut_to_range(salted_join(members, blocks, ["name", "month_start"]))
 
 
-def _unlisted_totals(selections: DataFrame, blocks: DataFrame, slices: int) -> DataFrame:
-    """For the selections that take all names, up to three parts of each name's ``total``: two ends and the middle."""
-    every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
-    ends = F.array_distinct(F.array(F.trunc("first_day", "month"), F.trunc("last_day", "month")))
-    wanted = selections.filter(F.col("names").isNull()).drop("names", "months").withColumn("slice", every_slice)
-    # A key that could be null would bring a filter of its own, and with it a second shuffle of the blocks.
-    sliced = blocks.withColumn("slice", F.coalesce(F.pmod(F.hash("name"), F.lit(slices)), F.lit(0)))
-    at_ends = wanted.withColumn("month_start", F.explode(ends)).join(sliced.hint("merge"), ["slice", "month_start"])
+def _listed_totals(selections: DataFrame, series: DataFrame, key: str) -> DataFrame:
+    met = _listed_blocks(selections, _blocks(series, key))
+    return met.groupBy("selection", "name").agg(F.sum("total").alias("total"))
+
 
-    monthly = sliced.groupBy("slice", "name").agg(F.collect_list(F.struct("month_start", "total")).alias("months"))
-    inside = F.filter("months", lambda month: month["month_start"].between(ends[0] + 1, F.array_max(ends) - 1))
-    middles = wanted.join(monthly.hint("merge"), "slice").withColumn("totals", once(inside["total"]))
-    middle = F.aggregate(F.sort_array("totals"), F.lit(0.0), lambda total, more: total + more)
-    parts = middles.filter(F.size("totals") > 0).select("selection", "name", middle.alias("total"))
-    return parts.unionByName(_cut_to_range(at_ends).select(*parts.columns))
+def _unlisted_ranges(selections: DataFrame) -> DataFrame:
+    return selections.filter(F.col("names").isNull()).select("selection", "first_day", "last_day")
 
 
 def _unlisted_days(selections: DataFrame, per_day: DataFrame) -> DataFrame:
@@ -133,14 +124,6 @@ def _unlisted_days(selections: DataFrame, per_day: DataFrame) -> DataFrame:
     return wanted.join(days, "month_start").filter(_in_range(F.col("period")))
 
 
-def _name_totals(filters: DataFrame, series: DataFrame, key: str) -> DataFrame:
-    selections, blocks = _selections(filters), _blocks(series, key)
-    slices = series.agg(F.approx_count_distinct(key)).first()[0] // _NAMES_PER_SLICE + 1
-    unlisted = _unlisted_totals(selections, blocks, slices)
-    met = _listed_blocks(selections, blocks).select(*unlisted.columns).unionByName(unlisted)
-    return met.groupBy("selection", "name").agg(F.sum("total").alias("total"))
-
-
 def _per_request(filters: DataFrame, answers: DataFrame, rows_each: int, how: str = "inner") -> DataFrame:
     """Hand each selection's answer, of about ``rows_each`` rows at most, to its requests, however many share it."""
     asking = filters.select("request_id", "selection")
@@ -204,12 +187,17 @@ def trends_per_request(requests: DataFrame, respondent_series: DataFrame) -> Dat
 def region_totals_per_request(requests: DataFrame, timezone_series: DataFrame) -> DataFrame:
     """Each request's total per chosen timezone, with ``position`` 1 for the smallest."""
     filters = _with_selection(requests, timezone_series, "timezone")
-    answers = with_position(_name_totals(filters, timezone_series, "timezone"), ["total", "name"], ["selection"])
+    selections = _selections(filters)
+    unlisted = name_totals(_unlisted_ranges(selections), timezone_series, "timezone")
+    totals = _listed_totals(selections, timezone_series, "timezone").unionByName(unlisted)
+    answers = with_position(totals, ["total", "name"], ["selection"])
     return _per_request(filters, answers, _LONG_ANSWER).withColumnRenamed("name", "timezone")
 
 
 def market_share_per_request(requests: DataFrame, respondent_series: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Each request's own largest respondents and ``Others``, with percentage shares."""
     filters = _with_selection(requests, respondent_series, "respondent")
-    name_totals = _name_totals(filters, respondent_series, "respondent")
-    return _per_request(filters, market_share_within(name_totals, ["selection"], top_n), top_n + 1)
+    selections = _selections(filters)
+    unlisted = leading_totals(_unlisted_ranges(selections), respondent_series, "respondent", top_n)
+    totals = _listed_totals(selections, respondent_series, "respondent").unionByName(unlisted)
+    return _per_request(filters, market_share_within(totals, ["selection"], top_n), top_n + 1)
