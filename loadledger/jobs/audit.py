@@ -20,11 +20,11 @@ def audit_revisions(store: Store, snapshots: DataFrame, snapshot_date: date | No
 
     A date without revisions gets no partition, and a rerun replaces the dates it covers.
     """
-    pairs = neighbouring_pairs(distinct_days(snapshots, "snapshot_date"))
     if snapshot_date is None:
-        store.revisions.overwrite(detect_revisions(snapshots, pairs))
+        store.revisions.overwrite(detect_revisions(snapshots))
         return store.revisions.read()
-    pairs = [(older, newer) for older, newer in pairs if newer == snapshot_date]
+    dates = distinct_days(snapshots.filter(F.col("snapshot_date") <= snapshot_date), "snapshot_date")
+    pairs = [(older, newer) for older, newer in neighbouring_pairs(dates) if newer == snapshot_date]
     both = snapshots.filter(F.col("snapshot_date").isin([day for pair in pairs for day in pair]))
     store.revisions.replace(detect_revisions(both, pairs), [snapshot_date])
     return store.revisions.read([snapshot_date])

@@ -6,14 +6,14 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import array_literal
 from loadledger.operators.rows import stack_incoming
 from loadledger.operators.series import finite_values
-from loadledger.operators.skew import KEY_HASH, candidate_rows, join_every_pair, key_hash
-from loadledger.runtime import broadcast_if_small, checkpointed
+from loadledger.operators.skew import KEY_HASH, join_every_pair, key_hash, stored_candidates, take_census
+from loadledger.runtime import broadcast_if_small
 from loadledger.schemas import OBSERVATION_KEY
 
 SnapshotPair = tuple[date, date]
@@ -45,14 +45,12 @@ def _comparable(snapshots: DataFrame, *more: str) -> DataFrame:
     return finite_values(snapshots).select("snapshot_date", *OBSERVATION_KEY, "value", "note", *extras, *more)
 
 
-def _varying(rows: DataFrame) -> DataFrame:
+def _varies(key: WindowSpec) -> Column:
     """Most keys never change, so they are set aside before the join."""
-    return checkpointed(
-        candidate_rows(rows, OBSERVATION_KEY, lambda key: F.min("value").over(key) != F.max("value").over(key))
-    )
+    return F.min("value").over(key) != F.max("value").over(key)
 
 
-def _matches(rows: DataFrame, pairs: Sequence[SnapshotPair], keep: Column) -> DataFrame:
+def _matches(rows: DataFrame, pairs: Sequence[SnapshotPair], keep: Column, may_crowd: bool = True) -> DataFrame:
     """The matches between comparable rows of paired snapshots, as far as ``keep`` holds for them."""
     fields = [name for name in rows.columns if name not in ("snapshot_date", *OBSERVATION_KEY)]
     key = F.struct("revision_date", *OBSERVATION_KEY).alias("key")
@@ -60,7 +58,8 @@ def _matches(rows: DataFrame, pairs: Sequence[SnapshotPair], keep: Column) -> Da
     calendar = F.broadcast(pair_table(rows.sparkSession, pairs))
     older = rows.withColumnRenamed("snapshot_date", "previous_date").join(calendar, "previous_date")
     newer = rows.withColumnRenamed("snapshot_date", "revision_date")
-    matches = join_every_pair(older.select(key, "previous_date", *old), newer.select(key, *new), "key", keep).select(
+    sides = older.select(key, "previous_date", *old), newer.select(key, *new)
+    matches = join_every_pair(*sides, "key", keep, may_crowd).select(
         "key.revision_date",
         "previous_date",
         *(f"key.{name}" for name in OBSERVATION_KEY),
@@ -79,9 +78,16 @@ def match_snapshots(snapshots: DataFrame, pairs: Sequence[SnapshotPair]) -> Data
     return _matches(_comparable(snapshots), pairs, F.lit(True))
 
 
-def detect_revisions(snapshots: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
-    """The rows of :func:`match_snapshots` whose values differ by any amount."""
-    return _matches(_varying(_comparable(snapshots)), pairs, F.col("value_old") != F.col("value_new"))
+def detect_revisions(snapshots: DataFrame, pairs: Sequence[SnapshotPair] | None = None) -> DataFrame:
+    """The rows of :func:`match_snapshots` whose values differ by any amount; by default, of all neighbouring snapshots.
+
+    The snapshots are scanned twice: for flooded keys, and for the keys that vary. Their dates and the size of the most
+    crowded key are observed during these scans.
+    """
+    census = take_census(snapshots, OBSERVATION_KEY, "snapshot_date" if pairs is None else None)
+    rows, may_crowd = stored_candidates(_comparable(snapshots), OBSERVATION_KEY, _varies, census)
+    pairs = neighbouring_pairs(census.days) if pairs is None else pairs
+    return _matches(rows, pairs, F.col("value_old") != F.col("value_new"), may_crowd)
 
 
 def added_revisions(stored: DataFrame, incoming: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
@@ -91,6 +97,7 @@ def added_revisions(stored: DataFrame, incoming: DataFrame, pairs: Sequence[Snap
     """
     keys = broadcast_if_small(finite_values(incoming).select(key_hash(OBSERVATION_KEY)))
     related = stored.select("*", key_hash(OBSERVATION_KEY)).join(keys, KEY_HASH, "left_semi")
-    rows = _varying(_comparable(stack_incoming(related, incoming), "is_incoming"))
+    comparable = _comparable(stack_incoming(related, incoming), "is_incoming")
+    rows, may_crowd = stored_candidates(comparable, OBSERVATION_KEY, _varies)
     is_added = (F.col("value_old") != F.col("value_new")) & (F.col("is_incoming_old") | F.col("is_incoming_new"))
-    return _matches(rows, pairs, is_added).drop("is_incoming_old", "is_incoming_new")
+    return _matches(rows, pairs, is_added, may_crowd).drop("is_incoming_old", "is_incoming_new")

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 import loadledger
@@ -94,6 +94,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, object]:
+    """:func:`checkpointed`, and an aggregate ``figure`` of the rows that is observed on the way, without a pass.
+
+    A retried task may be observed twice, so use a figure that repeats cannot change, such as a maximum or a set.
+    """
+    observation = Observation()
+    return checkpointed(rows.observe(observation, figure.alias("figure"))), observation.get["figure"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` and keep them on the executors while several writes read them.
