@@ -1,25 +1,39 @@
-"""Fetch from the web source and land the responses for the ingest jobs and streams."""
+"""Fetch from the web source and land the responses for the ingest jobs and streams.
+
+Every fetch first looks at what its landing folder already holds and asks only for the pages that are still owed, so a
+stopped or partly failed fetch is finished by running it again. With ``refetch`` it asks for everything anew instead,
+to pick up revised figures. Landed pages are never changed: ingest takes the last good answer of a feed and day.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.operators.rows import distinct_days, stack
+from loadledger.operators.skew import salted_join
 from loadledger.runtime import checkpointed
-from loadledger.schemas import LOOKBACK_DAYS
+from loadledger.schemas import LOOKBACK_DAYS, ROW_CAP
+from loadledger.sources.frontier import owed_pages
 from loadledger.sources.store import Store
-from loadledger.sources.web import Endpoint, fetch, history_requests, recent_requests, requests_for
+from loadledger.sources.tables import read_pages
+from loadledger.sources.web import Endpoint, fetch, history_requests, planned_requests, recent_requests, requests_for
+
 
+def owed_requests(requests: DataFrame, landing: str, row_cap: int = ROW_CAP) -> DataFrame:
+    """``requests`` cut down to the stretches of pages that the folder ``landing`` lacks, each with its ``params``."""
+    landed = read_pages(requests.sparkSession, landing)
+    owed = owed_pages(requests, landed.filter(F.col("end_date").isin(distinct_days(requests, "end_date"))), row_cap)
+    feeds = requests.select("feed_id", "params").dropDuplicates(["feed_id"])
+    return salted_join(checkpointed(owed), feeds, ["feed_id"])
 
-def land(requests: DataFrame, endpoint: Endpoint, landing: str) -> None:
-    """Send ``requests`` and add their pages to the Parquet folder ``landing``.
 
-    Requests go out in waves that are each committed, so a failed task repeats few of them and a stopped job keeps
-    what it has. Landing again does no harm: ingest takes only the last good answer of a feed and day.
-    """
+def _send_in_waves(requests: DataFrame, endpoint: Endpoint, landing: str) -> None:
+    """Each wave is committed on its own, so a failed task repeats few requests and a stopped job keeps what it has."""
     requests = checkpointed(requests)
     waves = math.ceil(requests.count() / (endpoint.connections * endpoint.requests_per_task))
     for wave in range(waves):
@@ -27,19 +41,46 @@ def land(requests: DataFrame, endpoint: Endpoint, landing: str) -> None:
         fetch(requests.filter(in_wave), endpoint).write.parquet(landing, mode="append")
 
 
+def land(requests: DataFrame, endpoint: Endpoint, landing: str, refetch: bool = False) -> None:
+    """Add the pages that ``requests`` still owe, or with ``refetch`` all of them, to the Parquet folder ``landing``."""
+    _send_in_waves(requests if refetch else owed_requests(requests, landing, endpoint.row_cap), endpoint, landing)
+
+
 def fetch_recent(
-    feeds: DataFrame, endpoint: Endpoint, run_date: date, landing: str, lookback_days: int = LOOKBACK_DAYS
+    feeds: DataFrame,
+    endpoint: Endpoint,
+    run_date: date,
+    landing: str,
+    lookback_days: int = LOOKBACK_DAYS,
+    refetch: bool = False,
 ) -> None:
     """Land the daily run's responses: ``run_date`` and the days before it, which may have been revised."""
-    land(recent_requests(feeds, run_date, lookback_days), endpoint, landing)
+    land(recent_requests(feeds, run_date, lookback_days), endpoint, landing, refetch)
 
 
-def fetch_history(feeds: DataFrame, endpoint: Endpoint, first_day: date, last_day: date, landing: str) -> None:
+def fetch_history(
+    feeds: DataFrame, endpoint: Endpoint, first_day: date, last_day: date, landing: str, refetch: bool = False
+) -> None:
     """Land one answer per feed and day of an inclusive range."""
-    land(history_requests(feeds, first_day, last_day), endpoint, landing)
+    land(history_requests(feeds, first_day, last_day), endpoint, landing, refetch)
+
+
+def resume_fetch(
+    feeds: DataFrame,
+    endpoint: Endpoint,
+    history: tuple[date, date] | None,
+    run_dates: Sequence[date],
+    landing: str,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Finish the fetch of a ``history`` range and of some daily runs, and return the pages that are owed even then."""
+    requests = planned_requests(feeds, history, run_dates, lookback_days)
+    land(requests, endpoint, landing)
+    return owed_requests(requests, landing, endpoint.row_cap).drop("params")
 
 
 def fetch_holes(feeds: DataFrame, endpoint: Endpoint, store: Store, landing: str) -> None:
-    """Land a new answer for each feed's day that the store's history load could not load."""
-    holes = store.backfill_holes.read().join(feeds, "feed_id")
-    land(requests_for(holes, "request_date"), endpoint, landing)
+    """Finish each feed's day that the store's history load could not load. A day that came back empty is asked anew."""
+    holes, was_empty = store.backfill_holes.read().join(feeds, "feed_id"), F.col("status") == "empty"
+    anew, unfinished = (requests_for(holes.filter(which), "request_date") for which in (was_empty, ~was_empty))
+    _send_in_waves(stack(anew, owed_requests(unfinished, landing, endpoint.row_cap)), endpoint, landing)

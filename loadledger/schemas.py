@@ -17,6 +17,7 @@ SUPERSEDED = "superseded"
 # Where a stored value came from: a hand-over, the history load or a daily run. A stream names itself.
 ADOPTED, BACKFILL, SNAPSHOT = "adopted", "backfill", "snapshot"
 SERIES_ENTRY = "value double, snapshot_date date, source string"
+SERIES_STATE = f"{SERIES_ENTRY}, fallback struct<{SERIES_ENTRY}>"
 
 # Defaults: days a daily fetch looks back, most records per request, standard deviations that make an
 # outlier, names a report shows on their own, and the label of all the other names.
@@ -43,6 +44,7 @@ INPUT_TABLES = {
     "timezone_series": "timezone string, period date, value double",
     "daily_responses": response_schema("run_date"),
     "backfill_responses": response_schema("request_date"),
+    "feeds": "feed_id bigint, respondents array<string>",
     "source_pages": (
         "page_id bigint, feed_id bigint, start_date date, end_date date, page_number int, row_cap int, "
         "fetched_at timestamp_ntz, http_status int, body string"
@@ -50,6 +52,7 @@ INPUT_TABLES = {
     "snapshot_files": "file_path string, content string",
     "series_files": "file_path string, content string",
     "current_series_files": "file_path string, content string",
+    "day_reviews": "respondent string, period date, verdict string",
     "report_requests": (
         "request_id bigint, start_date date, end_date date, timezones array<string>, "
         "respondents array<string>, time_group string"

@@ -1,17 +1,20 @@
 """Decide which landed pages make up a feed's answer for a day. Only a few columns per page take part.
 
-A *pass* through a request starts when its first page is answered, and lasts until that page is answered again. Of
-several answers for one page of a pass, the last counts. The pass is complete if it has every page up to the first that
-is not full. Of a feed's and day's passes, the last good one loads, whole.
+A *pass* through a request starts with a sound first page that has records, and lasts until the next such page. It takes
+only pages of that page's size. Of several answers for one page the last sound one counts, or else the last. The pass is
+complete if it has every page up to the first that is not full. Of a feed's and day's passes, the last good one loads,
+whole. So the pages that a resumed fetch adds complete the pass that they were owed to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.schemas import GOOD, SUPERSEDED
 
+REQUEST = ("feed_id", "start_date", "end_date")
+
 
 def as_responses(pages: DataFrame, day_column: str) -> DataFrame:
     """Landed ``source_pages`` as the responses that the jobs take, each under the last day that it asked for."""
@@ -23,18 +26,25 @@ def is_paged(responses: DataFrame) -> bool:
     return "page_number" in responses.columns
 
 
+def is_sound() -> Column:
+    """True for a read body that has a data array, no more records than were asked for, and no bad period."""
+    return F.coalesce((F.col("record_count") <= F.col("row_cap")) & ~F.col("has_bad_period"), F.lit(False))
+
+
 def page_statuses(parsed: DataFrame) -> DataFrame:
-    """``(response_id, status)`` for distinct pages that were each judged as if they stood alone.
+    """``(response_id, first_row, copies, status)`` for numbered ``row``s that were each judged as if they stood alone.
 
     A page that failed stays ``failed``. The pages of a pass share its status, where ``capped`` means that a page never
-    came. A page that was answered again, lies beyond the end, or gave way to a later good pass is ``superseded``.
+    came. A page that does not count, lies beyond the end, or gave way to a later good pass is ``superseded``.
     """
-    request, number, status = ["feed_id", "end_date", "start_date"], F.col("page_number"), F.col("status")
+    number, status = F.col("page_number"), F.col("status")
     is_answered = status != "failed"
-    started = F.max(F.when(is_answered & (number == 1), F.col("fetched_at")))
-    same_page = Window.partitionBy(*request, "pass", "page_number")
-    place = F.row_number().over(same_page.orderBy(is_answered.desc(), F.desc("fetched_at"), F.desc("response_id")))
-    of_pass = Window.partitionBy(*request, "pass")
+    is_preferred = is_sound() & ((number != 1) | (F.col("record_count") > 0))
+    opening = F.max(F.when(is_preferred & (number == 1), F.struct("fetched_at", "response_id", "row_cap")))
+    fits = is_answered & F.coalesce(F.col("row_cap") == F.col("pass.row_cap"), F.lit(True))
+    same_page = Window.partitionBy(*REQUEST, "pass", "page_number")
+    place = F.row_number().over(same_page.orderBy(*map(F.desc, (fits, is_preferred, "fetched_at", "response_id"))))
+    of_pass = Window.partitionBy(*REQUEST, "pass")
     last_page = F.min(F.when(F.col("counts") & (status != "capped"), number)).over(of_pass)
     pass_status = (
         F.when(~F.count_if("counts").over(of_pass).eqNullSafe(F.col("last_page")), "capped")
@@ -42,17 +52,18 @@ def page_statuses(parsed: DataFrame) -> DataFrame:
         .when((F.col("last_page") == 1) & (status == "empty"), "empty")
         .otherwise(GOOD)
     )
-    this_pass = F.struct("pass", "start_date")
+    this_pass = F.struct("pass.fetched_at", "start_date")
     winner = F.max(F.when(status == GOOD, this_pass)).over(Window.partitionBy("feed_id", "end_date"))
+    about = ["page_number", "fetched_at", "row_cap", "status", "record_count", "has_bad_period"]
     return (
-        parsed.select("response_id", *request, "page_number", "fetched_at", "status", "has_bad_period")
+        parsed.groupBy("response_id", *REQUEST, *about)
+        .agg(F.min("row").alias("first_row"), F.count("*").alias("copies"))
         .repartition("feed_id", "end_date")
-        .distinct()
-        .withColumn("pass", started.over(Window.partitionBy(*request).orderBy("fetched_at")))
-        .withColumn("counts", is_answered & (place == 1))
+        .withColumn("pass", opening.over(Window.partitionBy(*REQUEST).orderBy("fetched_at")))
+        .withColumn("counts", fits & (place == 1))
         .withColumn("last_page", last_page)
         .withColumn("counts", F.col("counts") & (number <= F.coalesce("last_page", number)))
         .withColumn("status", F.when(F.col("counts"), pass_status).when(is_answered, SUPERSEDED).otherwise(status))
         .withColumn("status", F.when((status == GOOD) & (this_pass != winner), SUPERSEDED).otherwise(status))
-        .select("response_id", "status")
+        .select("response_id", "first_row", "copies", "status")
     )

@@ -5,6 +5,7 @@ A body looks like ``{"response": {"data": [{"period": ..., "respondent": ..., "v
 
 from __future__ import annotations
 
+import secrets
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import is_one_of, last_entry, once
 from loadledger.functions.parsing import is_bad_day, parse_decimal, require_day
-from loadledger.operators.rows import keep_latest
-from loadledger.schemas import GOOD, OBSERVATION_KEY, SUPERSEDED
+from loadledger.operators.rows import keep_latest, stack
+from loadledger.runtime import broadcast_if_small, checkpointed
+from loadledger.schemas import BACKFILL, GOOD, OBSERVATION_KEY, SUPERSEDED
 from loadledger.sources.paging import is_paged, page_statuses
 
 ATTEMPT_ORDER = ("fetched_at", "response_id")
@@ -26,20 +28,26 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A JSON string that is a name, or the two quotes of one that is a value.
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_QUOTES = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
+_END_MARK = secrets.randbits(63)
 
 
-def _data_array(element: str, body: Column | str = "body") -> Column:
-    """The body's ``response.data`` array, or null unless the whole body is one JSON value that has one."""
-    # Spark keeps what it read before a syntax error and ignores trailing text. So the body is parsed as the first
-    # of two values. The second holds the body's own hash, which no text inside the body can forge.
-    framed = F.concat(F.lit("["), body, F.lit(',{"body_hash":'), F.xxhash64(body).cast("string"), F.lit("}]"))
-    schema = f"array<struct<response:struct<data:array<{element}>>,body_hash:bigint>>"
+def _framed(element: str, body: Column | str = "body") -> Column:
+    """The body, parsed as the first of two values.
+
+    Spark keeps what it read before a syntax error and ignores trailing text. The second value is a mark that no body
+    can guess, and the parser reaches it as such only if the body was exactly one JSON value.
+    """
+    text = F.concat(F.lit("["), body, F.lit(f',{{"end_mark":{_END_MARK}}}]'))
+    return F.from_json(text, f"array<struct<response:struct<data:array<{element}>>,end_mark:bigint>>", _STRICT_JSON)
 
-    def data_of(frame: Column) -> Column:
-        is_whole = (F.size(frame) == 2) & (F.get(frame, 1)["body_hash"] == F.xxhash64(body))
-        return F.when(is_whole, F.get(frame, 0)["response"]["data"])
 
-    return F.transform(F.array(F.from_json(framed, schema, _STRICT_JSON)), data_of)[0]
+def _response_in(frame: Column) -> Column:
+    return F.when(F.get(frame, 1)["end_mark"] == _END_MARK, F.get(frame, 0)["response"])
+
+
+def _data_array(element: str, body: Column | str = "body") -> Column:
+    """The body's ``response.data`` array, or null unless the whole body is one JSON value that has one."""
+    return F.transform(F.array(_framed(element, body)), lambda frame: _response_in(frame)["data"])[0]
 
 
 def record_count() -> Column:
@@ -64,14 +72,34 @@ def record_texts() -> Column:
     return F.when(has_only_objects, _data_array("string")).otherwise(_mixed_record_texts())
 
 
-def _records(element: str) -> Column:
-    # An element that is no object spoils the one-step parse. It stands for a record without fields.
+def _field(record: Column, name: str, is_map: bool) -> Column:
+    return last_entry(record, name) if is_map else record[name]
+
+
+def read_bodies(responses: DataFrame, keep_extras: bool = False) -> DataFrame:
+    """Add each body's ``records``, their ``record_count`` and ``has_bad_period``; all null without a data array.
+
+    Sound and broken bodies alike are parsed once. Only a well-formed response whose data is no array of objects is
+    looked at again, because an element that is no object stands for a record without fields.
+    """
+    element, response = _ALL_FIELDS if keep_extras else _KNOWN_FIELDS, _response_in(F.col("_frame"))
     one_by_one = F.transform(_mixed_record_texts(), lambda text: F.from_json(text, element))
-    return F.coalesce(_data_array(element), one_by_one)
+    records = F.when(response.isNotNull(), F.coalesce(response["data"], one_by_one))
+    periods = F.transform("records", lambda record: last_entry(record, "period")) if keep_extras else "records.period"
+    return (
+        responses.withColumn("_frame", once(_framed(element)))
+        .select(*responses.columns, once(records).alias("records"))
+        .withColumn("record_count", F.array_size("records"))
+        .withColumn("has_bad_period", once(F.exists(F.array_distinct(periods), lambda period: is_bad_day(period))))
+    )
 
 
-def _field(record: Column, name: str, is_map: bool) -> Column:
-    return last_entry(record, name) if is_map else record[name]
+def _with_page_statuses(parsed: DataFrame) -> DataFrame:
+    """Each distinct page with its status within its answer. Only pages that repeat or are not good are joined."""
+    pages = checkpointed(parsed.withColumn("row", F.monotonically_increasing_id()))
+    exceptions = page_statuses(pages).filter((F.col("status") != GOOD) | (F.col("copies") > 1))
+    judged = pages.drop("status").join(broadcast_if_small(exceptions), "response_id", "left")
+    return judged.filter(F.col("row") == F.coalesce("first_row", "row")).fillna({"status": GOOD}).select(parsed.columns)
 
 
 def parse_responses(responses: DataFrame, keep_extras: bool = False) -> DataFrame:
@@ -82,22 +110,19 @@ def parse_responses(responses: DataFrame, keep_extras: bool = False) -> DataFram
     rest of their answer; see :func:`page_statuses`. ``body`` stays only on responses that are not good.
     Undeclared record fields are skipped unless ``keep_extras`` is set, and of a repeated field the last counts.
     """
-    count = F.array_size("records")
-    has_bad_period = F.exists("records", lambda record: is_bad_day(_field(record, "period", keep_extras)))
+    count = F.col("record_count")
     status = (
-        F.when(F.col("records").isNull(), "failed")
+        F.when(count.isNull(), "failed")
         .when(count == 0, "empty")
         .when(count >= F.col("row_cap"), "capped")
-        .when(has_bad_period, "bad_period")
+        .when(F.col("has_bad_period"), "bad_period")
         .otherwise(GOOD)
     )
-    records = once(_records(_ALL_FIELDS if keep_extras else _KNOWN_FIELDS))
-    parsed = responses.withColumn("records", records).withColumn("status", once(status))
+    parsed = read_bodies(responses, keep_extras).withColumn("status", status)
     if is_paged(responses):
-        statuses = page_statuses(parsed.withColumn("has_bad_period", has_bad_period))
-        parsed = keep_latest(responses, ["response_id"], ["fetched_at"]).join(statuses.hint("merge"), "response_id")
-        parsed = parsed.withColumn("records", records)
-    return parsed.withColumn("body", F.when(F.col("status") != GOOD, F.col("body")))
+        parsed = _with_page_statuses(parsed)
+    body = F.when(F.col("status") != GOOD, F.col("body"))
+    return parsed.withColumn("body", body).drop("record_count", "has_bad_period")
 
 
 def last_good(parsed: DataFrame, day_column: str) -> DataFrame:
@@ -138,6 +163,16 @@ def snapshot_rows(good: DataFrame) -> DataFrame:
     return observations(good, F.col("run_date").alias("snapshot_date"), "feed_id")
 
 
+def traced_observations(backfill_responses: DataFrame, daily_responses: DataFrame) -> DataFrame:
+    """The observations that both kinds of load bring, each with its response's id, ``source``, feed and run date."""
+    history = last_good(parse_responses(backfill_responses), "request_date")
+    runs = last_good(parse_responses(daily_responses), "run_date")
+    return stack(
+        observations(history, "response_id", F.lit(BACKFILL).alias("source"), "feed_id"),
+        observations(runs, "response_id", F.lit("daily").alias("source"), "feed_id", "run_date"),
+    )
+
+
 def faulty_records(responses: DataFrame, day_column: str = "run_date") -> DataFrame:
     """Each record that cannot be typed or keyed, with its place in the response and the first reason."""
     fields = F.col("fields")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadledger.operators.series import stack_kinds
 from loadledger.runtime import spread
 from loadledger.schemas import INPUT_TABLES, KINDS
+from loadledger.sources.folders import Folders
 from loadledger.sources.paging import as_responses
 
 DAY_COLUMNS = {"daily_responses": "run_date", "backfill_responses": "request_date"}
@@ -36,6 +37,13 @@ def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_as(spark, path, table)
 
 
+def read_pages(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``source_pages`` in the folder ``landing``; none if no fetch has made it yet."""
+    if not Folders(spark, landing).exists(landing):
+        return spark.createDataFrame([], INPUT_TABLES["source_pages"]).limit(0)
+    return _read(spark, landing, "source_pages")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table of ``data_dir``."""
     return _read(spark, f"{data_dir}/{table}.parquet", table)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from http.client import HTTPException
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from loadledger.functions.columns import array_literal
 from loadledger.functions.dates import window_start
 from loadledger.runtime import ship_code
 from loadledger.schemas import LOOKBACK_DAYS, ROW_CAP
@@ -96,6 +97,15 @@ def history_requests(feeds: DataFrame, first_day: date, last_day: date) -> DataF
     return requests_for(feeds.withColumn("request_date", days), "request_date")
 
 
+def planned_requests(
+    feeds: DataFrame, history: tuple[date, date] | None, run_dates: Sequence[date], lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The requests of some daily runs and, given its first and last day, of a ``history`` load."""
+    runs = feeds.withColumn("run_date", F.explode(array_literal(run_dates, "date")))
+    daily = requests_for(runs, "run_date", lookback_days)
+    return daily.unionByName(history_requests(feeds, *history)) if history else daily
+
+
 def requests_for(feed_days: DataFrame, day_column: str, lookback_days: int = 0) -> DataFrame:
     """One request for each given feed and day, such as the holes that a history load left."""
     first_day = window_start(day_column, lookback_days).alias("start_date")
@@ -113,38 +123,43 @@ def _records(body: str | None) -> list | None:
 def _attempts(endpoint: Endpoint, key: str | None, request: dict) -> Iterator[dict]:
     """Page through one request, however long, and report every try at every page as it comes.
 
-    Paging ends with a page that is not full. It is given up if a page never comes, or if the source ignores the offset
-    and sends its first page again; such an answer lacks its end and never loads.
+    Paging ends with a page that is not full. Without a ``last_page`` it is given up if a page never comes, and always
+    if the source ignores the offset and sends the same page again; such an answer lacks its end and does not load.
     """
+    first, last = request.get("first_page") or 1, request.get("last_page")
+    row_cap = request.get("row_cap") or endpoint.row_cap
     # The source's query parameters.
     params = {"frequency": "daily", "data[0]": "value", "start": str(request["start_date"])}
-    params |= {"end": str(request["end_date"]), "length": endpoint.row_cap}
+    params |= {"end": str(request["end_date"]), "length": row_cap}
     params |= dict(request["params"] or ()) | ({"api_key": key} if key else {})
-    first_page = None
-    for page in count():
+    first_records = None
+    for page in range(first, last + 1) if last else count(first):
         for attempt in range(endpoint.attempts):
             time.sleep(endpoint.pause_seconds * 2**attempt)
-            asked = {**params, "offset": page * endpoint.row_cap}
+            asked = {**params, "offset": (page - 1) * row_cap}
             status, body = endpoint.send(endpoint.url, asked, endpoint.timeout_seconds)
             yield request | {
-                "page_number": page + 1,
+                "page_number": page,
                 "attempt": attempt,
                 "fetched_at": datetime.now(UTC).replace(tzinfo=None),
-                "row_cap": endpoint.row_cap,
+                "row_cap": row_cap,
                 "http_status": status,
                 "body": body.replace(key, "<key>") if key and body else body,
             }
             if (records := _records(body)) is not None:
                 break
-        if records is None or len(records) < endpoint.row_cap or records == first_page:
+        if records is None and last:
+            continue
+        if records is None or len(records) < row_cap or records == first_records:
             return
-        first_page = first_page or records
+        first_records = first_records or records
 
 
 def fetch(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Send ``requests`` and return ``source_pages`` rows: one per attempt at a page, failed ones included.
 
-    Each action on the result fetches again, so write it once and work from what was written.
+    A request may name the stretch of pages that it wants, by ``first_page``, ``last_page`` and ``row_cap``. Each action
+    on the result fetches again, so write it once and work from what was written.
     """
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from tests.builders import body, day, record, response, series_rows
 NAMES = ["A", "a", "A ", "NA", "null", "0071", "Others", "_x", "B, C", 'Q "R"', "9%", "x+y", "k=v", "\u00e9", "e\u0301"]
 NAMES += ["\uff5e", "\U0001f50c", "__HIVE_DEFAULT_PARTITION__", "~41", "a*[b]{c}:d", "電" * 90]
 ZONES = ["East", "east", "West", "NA", "Outer Isles"]
+VERDICTS = ["fault", "real", "unsure", None]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 VALUE_TEXTS = ["7", " 8 ", "+9.50", "1.2e+01", ".5", "5.", "-3", "0", "", " ", "n/a", "NaN", "inf", "1e999", "1,234"]
 VALUE_TEXTS += ["12d", "0x1F", None]
@@ -79,12 +80,13 @@ def _responses(pick, runs):
 
 def _pages(pick):
     rows = []
-    for page_id in pick.sample(range(10_000), 500):
-        run, number = pick.choice([3, 4, 5, 9]), pick.choice([1, 1, 2, 2, 3])
-        sound = body(*(_record(pick, run) for _ in range(pick.choice([0, 1, 2, 2, 2]))))
+    for page_id in pick.sample(range(10_000), 700):
+        run, number = pick.choice([3, 366, 367]), pick.choice([1, 1, 1, 2, 2, 3, 5, 8])
+        sound = body(*(_record(pick, run) for _ in range(pick.choice([0, 1, 2, 2, 2, 2, 3]))))
         text = pick.choice(BROKEN_BODIES) if pick.random() < 0.2 else sound
         _, feed, end, fetched_at, *_ = response(page_id, run, text, pick.randrange(12), pick.randrange(3))
-        row = page_id, feed, day(run - pick.randrange(3)), end, number, 2, fetched_at, 200, text
+        start, row_cap = day(run - pick.choice([0, 0, 1, 2, 2])), pick.choice([2] * 6 + [3])
+        row = page_id, feed, start, end, number, row_cap, fetched_at, 200, text
         rows += [row] * pick.choice([1, 2])
     return rows
 
@@ -164,4 +166,6 @@ def awkward_tables(seed=1):
         "report_requests": _requests(pick),
         "current_series_files": _series_files(pick),
         "source_pages": _pages(pick),
+        "feeds": [(feed, pick.choice([None, [], NAMES[:3]])) for feed in range(1, 13)],
+        "day_reviews": [(name, day(n), pick.choice(VERDICTS)) for name in NAMES for n in (1, 9, 25, 999)],
     }

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import PythonException
 
 from loadledger.jobs.backfill import run_backfill
-from loadledger.jobs.fetch import fetch_history, fetch_holes, fetch_recent
+from loadledger.jobs.fetch import fetch_history, fetch_holes, fetch_recent, resume_fetch
 from loadledger.runtime import checkpointed
 from loadledger.sources import web
+from loadledger.sources.frontier import owed_pages
 from loadledger.sources.paging import as_responses
 from loadledger.sources.responses import last_good, observations, parse_responses
-from loadledger.sources.tables import read_landed
-from tests.builders import day, frame, rows_of
+from loadledger.sources.tables import read_landed, read_pages
+from tests.builders import day, frame, page, rows_of, write_parquet
 
 URL = "https://source.invalid/data"
 
@@ -62,7 +63,7 @@ def test_feeds_can_be_given_by_their_respondents(spark):
 
 def test_history_is_fetched_day_by_day_and_landing_twice_loads_once(spark, feeds, tmp_path):
     for _ in range(2):
-        fetch_history(feeds, endpoint(source_of(1)), day(1), day(9), str(tmp_path))
+        fetch_history(feeds, endpoint(source_of(1)), day(1), day(9), str(tmp_path), refetch=True)
     landed = parse_responses(read_landed(spark, str(tmp_path), "backfill_responses"))
     assert landed.select("response_id").distinct().count() == 18
     assert rows_of(observations(last_good(landed, "request_date")), "period") == [(day(n),) for n in range(1, 10)]
@@ -85,7 +86,7 @@ def test_a_long_answer_is_paged_and_loads_in_full(feeds, count, row_cap):
     assert rows_of(observations(last_good(pages, "run_date")), "value") == [(n,) for n in range(count)]
 
 
-def test_a_stopped_fetch_keeps_the_waves_that_it_has_landed(spark, feeds, tmp_path):
+def test_a_stopped_fetch_keeps_its_waves_and_a_restart_sends_only_the_rest(spark, feeds, tmp_path):
     landing, answer = tmp_path / "landing", source_of(1)
 
     def send(url, params, timeout):
@@ -96,6 +97,8 @@ def test_a_stopped_fetch_keeps_the_waves_that_it_has_landed(spark, feeds, tmp_pa
     with pytest.raises(Exception, match="made-up stop"):
         fetch_history(feeds, endpoint(send, connections=2, requests_per_task=10), day(1), day(60), str(landing))
     assert 0 < read_landed(spark, str(landing), "backfill_responses").count() < 60
+    fetch_history(feeds, endpoint(answer), day(1), day(60), str(landing))
+    assert rows_of(read_pages(spark, str(landing)), "end_date") == [(day(n),) for n in range(1, 61)]
 
 
 @pytest.mark.parametrize(
@@ -132,3 +135,46 @@ def test_http_errors_and_timeouts_become_answers(monkeypatch):
     monkeypatch.setattr(web, "urlopen", refuse)
     assert web.http_get(URL, {"facet": ["A B", "C"]}, 5) == (429, f"{URL}?facet=A+B&facet=C")
     assert web.http_get(URL, {}, 0.1) == (None, None)
+
+
+def test_owed_pages_follow_from_the_last_opening_page(spark):
+    full, short = [1, 2], [1]
+    landed_and_owed = [
+        ([], [(1, None, 5000)]),
+        ([(1, None, 0), (2, short, 0)], [(1, None, 5000)]),
+        ([(1, [], 0), (1, None, 1), (3, full, 1)], []),
+        ([(1, short, 0), (4, full, 0)], []),
+        ([(1, full, 0), (1, [], 1)], [(2, None, 2)]),
+        ([(1, full, 0), (2, full, 0), (5, full, 0), (7, short, 0), (9, full, 0)], [(3, 4, 2), (6, 6, 2)]),
+        ([(1, full, 0), (2, short, 0), (1, full, 1), (3, full, 1)], [(2, 2, 2), (4, None, 2)]),
+        ([(1, full, 0), (2, short, 0), (2, full, 1), (2, None, 2), (3, [1, 2, 3], 2)], [(3, None, 2)]),
+        ([(1, full, 0), (2**31 - 1, [], 0)], [(2, 2**31 - 2, 2)]),
+    ]
+    attempts = [(feed, *attempt) for feed, (landed, _) in enumerate(landed_and_owed) for attempt in landed]
+    pages = [page(n, number, values, feed, hour) for n, (feed, number, values, hour) in enumerate(attempts)]
+    pages += [page(90, 1, full, feed=99), page(91, 2, short, feed=4, period="never"), pages[-1]]
+    pages.append((*page(92, 2, short, feed=4)[:5], 3, *page(92, 2, short)[6:]))
+    asked = [(feed, day(1), day(1)) for feed in range(len(landed_and_owed))]
+    requests = frame(spark, "feed_id bigint, start_date date, end_date date", asked * 2)
+    owed = owed_pages(requests, frame(spark, "source_pages", pages)).drop("start_date", "end_date")
+    assert rows_of(owed) == [(feed, *stretch) for feed, (_, gaps) in enumerate(landed_and_owed) for stretch in gaps]
+
+
+def test_a_resumed_fetch_asks_only_for_owed_pages_and_completes_the_answer(spark, tmp_path):
+    def send(url, params, timeout):
+        assert params["facets[respondent][]"] == ["A"]
+        return answer(url, params, timeout)
+
+    landed = [page(1, 1, [0, 1]), page(2, 4, [6, 7]), page(3, 5, None), page(4, 1, [], hour=13)]
+    write_parquet(tmp_path / "first.parquet", "source_pages", landed)
+    before = (tmp_path / "first.parquet").read_bytes()
+    feeds, history = web.respondent_feeds(frame(spark, "feeds", [(1, ["A"])])), (day(1), day(1))
+
+    for answer, still_owed in ((source_of(11, fails_at=2), [(2, 2)]), (source_of(11), []), (source_of(11), [])):
+        owed = resume_fetch(feeds, endpoint(send, attempts=1), history, [], str(tmp_path))
+        assert rows_of(owed, "first_page", "last_page") == still_owed
+    added = read_pages(spark, str(tmp_path)).filter("page_id NOT BETWEEN 1 AND 4")
+    assert rows_of(added, "page_number", "http_status") == [(2, 200), (2, 503), (3, 200), (5, 200), (6, 200)]
+    assert (tmp_path / "first.parquet").read_bytes() == before
+    good = last_good(parse_responses(read_landed(spark, str(tmp_path), "backfill_responses")), "request_date")
+    assert rows_of(observations(good), "value") == [(n,) for n in range(11)]
