@@ -2,58 +2,81 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import array_literal
 from loadledger.functions.dates import month_start
 from loadledger.operators.demand import current_series_by_kind
 from loadledger.operators.rows import distinct_days, stack
 from loadledger.operators.series import date_bounds, of_kind
-from loadledger.operators.upsert import is_from_runs, merge_series, withdraw_runs
-from loadledger.runtime import checkpointed, in_parallel
+from loadledger.operators.upsert import is_from_runs, merge_series, restatements, withdraw_runs
+from loadledger.runtime import checkpointed, checkpointed_with, in_parallel
 from loadledger.schemas import ADOPTED, KINDS, SNAPSHOT
-from loadledger.sources.store import Store
-from loadledger.sources.versioned import StreamBatch, VersionedTable
+from loadledger.sources.store import SeriesTable, Store
+from loadledger.sources.versioned import StreamBatch
 
 RETENTION_DAYS = 365
 
 
 class Incoming(NamedTuple):
-    """Daily sums that are ready to be merged, the months that they touch, and the daily runs that they replace."""
+    """Daily sums that are ready to be merged, the days that they touch, and the daily runs that they replace."""
 
     rows: DataFrame
-    months: list[date]
+    periods: list[date]
     replaced_runs: Sequence[date] = ()
 
     @classmethod
     def of(cls, sums: DataFrame, source: str) -> Incoming:
         """Compute ``sums``, which have a ``snapshot_date``, and mark them as coming from ``source``."""
-        rows = checkpointed(sums).withColumn("source", F.lit(source))
-        return cls(rows, distinct_days(rows, month_start()))
+        rows, periods = checkpointed_with(sums, F.collect_set("period").cast("array<string>"))
+        return cls(rows.withColumn("source", F.lit(source)), sorted(map(date.fromisoformat, periods)))
 
+    @property
+    def months(self) -> list[date]:
+        """The months of the touched days."""
+        return sorted({period.replace(day=1) for period in self.periods})
 
-def merge_into(table: VersionedTable, incoming: Incoming, key: str, batch: StreamBatch | None = None) -> None:
-    """Merge ``incoming`` into a series table, rewriting only the months that it touches.
+
+def _is_among(column: str, days: Collection[date]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(f'DATE {str(day)!r}' for day in sorted(days))})" if days else "false")
+
+
+def merge_into(table: SeriesTable, incoming: Incoming, batch: StreamBatch | None = None) -> None:
+    """Merge ``incoming`` into a series table. Only touched days are joined, and only changed months are rewritten.
 
     The sums of a stream ``batch`` may be parts of a snapshot; each batch is applied exactly once.
     """
-    if incoming.months:
-        stored = table.read(incoming.months)
-        if incoming.replaced_runs:
-            stored = withdraw_runs(stored, incoming.replaced_runs)
-        merged = merge_series(stored, incoming.rows, key, in_pieces=batch is not None)
-        table.replace(merged.select("*", month_start()), incoming.months, batch)
+    if not (months := set(incoming.months)):
+        return
+    current, is_touched = table.read_current(months), _is_among("period", incoming.periods)
+    touched = current.filter(is_touched)
+    if incoming.replaced_runs:
+        touched = withdraw_runs(touched, incoming.replaced_runs)
+    merged = merge_series(touched, incoming.rows, table.key, in_pieces=batch is not None).select("*", month_start())
+
+    changed = months
+    if months.intersection(table.partitions()) and not incoming.replaced_runs:
+        changed_month = F.when(F.col("action").isin("inserted", "updated"), F.col("month_start"))
+        merged, seen = checkpointed_with(merged, F.collect_set(changed_month).cast("array<string>"))
+        changed = set(map(date.fromisoformat, seen))
+    after = stack(current.filter(~is_touched), merged)
+
+    # A batch is noted even if no month changes, or else its replay would add its sums to their own restatement.
+    if changed or batch:
+        table.replace(after.filter(_is_among("month_start", changed)), changed, batch)
+    if (unchanged := months - changed) or months.intersection(table.restatements.partitions()):
+        restated = restatements(table.read(unchanged), after.filter(_is_among("month_start", unchanged)), table.key)
+        table.restatements.replace(restated, months, batch)
 
 
 def _merge_into_both(store: Store, incoming: Incoming, batch: StreamBatch | None = None) -> Incoming:
     def merge(kind: str) -> None:
-        merge_into(store.series[kind], incoming._replace(rows=of_kind(incoming.rows, kind)), kind, batch)
+        merge_into(store.series[kind], incoming._replace(rows=of_kind(incoming.rows, kind)), batch)
 
     in_parallel(store.spark, *(partial(merge, kind) for kind in KINDS))
     return incoming
@@ -79,8 +102,8 @@ def upsert_runs(store: Store, run_dates: Sequence[date], reruns: Sequence[date])
         if periods := distinct_days(stale, "period"):
             others = current_series_by_kind(store.snapshots.read().filter(F.col("period").isin(periods)))
             sums = stack(incoming.rows.join(stale, day, "left_anti"), others.join(stale, day, "left_semi"))
-            months = sorted({*incoming.months, *(period.replace(day=1) for period in periods)})
-            incoming = Incoming(checkpointed(sums).withColumn("source", F.lit(SNAPSHOT)), months, reruns)
+            touched = sorted({*incoming.periods, *periods})
+            incoming = Incoming(checkpointed(sums).withColumn("source", F.lit(SNAPSHOT)), touched, reruns)
     _merge_into_both(store, incoming)
 
 
@@ -105,7 +128,7 @@ def upsert_snapshots(store: Store, snapshots: DataFrame) -> DataFrame:
     """
     before = store.read_series()
     incoming = upsert_sums(store, current_series_by_kind(snapshots), SNAPSHOT)
-    touched = F.array_contains(array_literal(incoming.months, "date"), F.col("month_start"))
+    touched = _is_among("month_start", incoming.months)
     merged = merge_series(before.filter(touched), incoming.rows, "kind", "name")
     # Merging with no rows needs no join, so the rest of the history is not shuffled.
     untouched = merge_series(before.filter(~touched), incoming.rows.limit(0), "kind", "name")

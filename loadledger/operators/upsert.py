@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadledger.schemas import SERIES_ENTRY, SNAPSHOT
 
 _ENTRY = ("value", "snapshot_date", "source")
+_STATE = (*_ENTRY, "fallback")
 
 
 def merge_series(stored: DataFrame, incoming: DataFrame, *key: str, in_pieces: bool = False) -> DataFrame:
@@ -78,3 +79,19 @@ def withdraw_runs(stored: DataFrame, run_dates: Collection[date]) -> DataFrame:
     restored = {field: F.when(is_withdrawn, F.col("fallback")[field]).otherwise(F.col(field)) for field in _ENTRY}
     restored["fallback"] = F.when(~is_withdrawn, F.col("fallback"))
     return stored.filter(~is_withdrawn | F.col("fallback").isNotNull()).withColumns(restored)
+
+
+def restatements(written: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """The days whose ``current`` state is not the ``written`` one: that ``state``, and the one that it ``amends``."""
+    before = written.select(key, "period", F.struct(*_STATE).alias("amends"))
+    after = current.select(key, "period", "month_start", F.struct(*_STATE).alias("state"))
+    return after.join(before, [key, "period"]).filter(F.col("state") != F.col("amends"))
+
+
+def with_restatements(written: DataFrame, restated: DataFrame, key: str) -> DataFrame:
+    """A series in its current state. A restatement counts only while the row that it amends is still there."""
+    joined = written.withColumn("amends", F.struct(*_STATE)).join(
+        restated.drop("month_start"), [key, "period", "amends"], "left"
+    )
+    state = F.coalesce("state", "amends")
+    return joined.withColumns({field: state[field] for field in _STATE}).select(written.columns)

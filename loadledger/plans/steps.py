@@ -176,7 +176,7 @@ def join_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that changed between neighbouring snapshots, without writing a log."""
-    return revisions.detect_revisions(*_with_pairs(spark, data_dir))
+    return revisions.detect_revisions(_snapshots(spark, data_dir))
 
 
 # Writing
@@ -199,8 +199,8 @@ def sink_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def _upserted(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     store = Store.scratch(spark)
     adopt_series(store, read_both_series(spark, data_dir), [kind])
-    merge_into(store.series[kind], Incoming.of(_current(spark, data_dir, kind), SNAPSHOT), kind)
-    return store.series[kind].read().drop("fallback", "month_start")
+    merge_into(store.series[kind], Incoming.of(_current(spark, data_dir, kind), SNAPSHOT))
+    return store.series[kind].read_current().drop("fallback", "month_start")
 
 
 def upsert_timezone_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.operators.rows import stack
 from loadledger.operators.series import stack_kinds
+from loadledger.operators.upsert import with_restatements
 from loadledger.runtime import scratch_folder
-from loadledger.schemas import KINDS, SERIES_ENTRY, response_schema
+from loadledger.schemas import KINDS, SERIES_STATE, response_schema
 from loadledger.sources.folders import Folders
 from loadledger.sources.versioned import VersionedTable
 
 _KEY = "period date, respondent string, timezone string, type string"
 
 
+class SeriesTable(VersionedTable):
+    """Daily values per ``key``, by month. The values that :meth:`read` gives are always current.
+
+    A load that only restates a month's values does not rewrite the month. Which load stated a day last still decides
+    later merges, so that goes to the small table ``restatements`` until the month next changes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        day, state = f"{key} string, period date", f"struct<{SERIES_STATE}>"
+        super().__init__(spark, path, f"{day}, {SERIES_STATE}, month_start date", "month_start", (key, "period"))
+        self.key = key
+        self.restatements = VersionedTable(
+            spark, f"{path}_restatements", f"{day}, amends {state}, state {state}, month_start date", "month_start"
+        )
+
+    def read_current(self, months: Iterable[date] | None = None) -> DataFrame:
+        """Some or all months, each value with the load that stated it last."""
+        months = set(self.partitions() if months is None else months)
+        restated = months.intersection(self.restatements.partitions())
+        plain = self.read(months - restated)
+        if not restated:
+            return plain
+        return plain.unionByName(with_restatements(self.read(restated), self.restatements.read(restated), self.key))
+
+
 class Store:
     """Handles on the tables under ``root``. A table comes into being with its first write.
 
@@ -33,7 +60,7 @@ class Store:
         )
         self.archived_snapshots = self.table(
             "archived_snapshots",
-            f"file_path string, snapshot_date date, {_KEY}, value double",
+            f"file_path string, snapshot_date date, {_KEY}, value double, note string, extras map<string,string>",
             partition_by="snapshot_date",
         )
         self.revisions = self.table(
@@ -112,14 +139,13 @@ class Store:
         """The table ``name`` of this store."""
         return VersionedTable(self.spark, f"{self.root}/{name}", schema, partition_by, sort_by)
 
-    def series_table(self, name: str, key: str) -> VersionedTable:
+    def series_table(self, name: str, key: str) -> SeriesTable:
         """A table of daily values per ``key``, as :func:`merge_series` keeps them."""
-        schema = f"{key} string, period date, {SERIES_ENTRY}, fallback struct<{SERIES_ENTRY}>, month_start date"
-        return self.table(name, schema, partition_by="month_start", sort_by=(key, "period"))
+        return SeriesTable(self.spark, f"{self.root}/{name}", key)
 
     def read_series(self) -> DataFrame:
         """Both series as ``(kind, name, period, value, snapshot_date, source, month_start)``."""
-        return stack_kinds({kind: table.read() for kind, table in self.series.items()}).drop("fallback")
+        return stack_kinds({kind: table.read_current() for kind, table in self.series.items()}).drop("fallback")
 
     def read_snapshots(self) -> DataFrame:
         """The daily runs' snapshots, and the imported archive's for the dates on which no run has one."""
@@ -129,6 +155,7 @@ class Store:
     def superseded_folders(self) -> list[str]:
         """The data folders that no table's latest version uses. Removing them is left to the store's owner."""
         tables = [*self.series.values(), *(table for table in vars(self).values() if isinstance(table, VersionedTable))]
+        tables += [table.restatements for table in tables if isinstance(table, SeriesTable)]
         return [folder for table in tables for folder in table.superseded_folders()]
 
     def stream_checkpoint(self, stream: str) -> str:

@@ -81,7 +81,7 @@ def start_monthly_key_figures(snapshots: DataFrame, store: Store, interval: str
 
     def fold(rows: DataFrame, batch: StreamBatch) -> None:
         incoming = Incoming.of(current_series(rows, "respondent"), batch.stream)
-        merge_into(series, incoming, "respondent", batch)
+        merge_into(series, incoming, batch)
         store.monthly_key_figures.replace(key_figures(series.read(incoming.months), "month_start"))
 
     return start(_demand_by(snapshots, "respondent"), store, "monthly_key_figures", fold, interval)

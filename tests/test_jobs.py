@@ -40,8 +40,9 @@ def values(store, name="A"):
 
 
 def contents(store):
-    tables = (store.snapshots, store.revisions, store.rejected_responses, store.backfill_holes, *store.series.values())
-    return [rows_of(table.read()) for table in tables]
+    tables = (store.snapshots, store.revisions, store.rejected_responses, store.backfill_holes)
+    series = (table.read_current() for table in store.series.values())
+    return [*(rows_of(table.read()) for table in tables), *map(rows_of, series)]
 
 
 @pytest.fixture(scope="module")
@@ -162,6 +163,35 @@ def test_upsert_rewrites_only_touched_months_and_keeps_their_other_rows(spark, s
     assert [folder.rsplit("=", 1)[1] for folder in store.superseded_folders()] == ["2024-01-01"]
 
 
+def upsert(store, *rows):
+    return upsert_snapshots(store, frame(store.spark, "raw_snapshots", rows))
+
+
+def test_equal_values_rewrite_no_month_but_still_outrank_a_run_that_comes_late(store):
+    upsert(store, observation(3, 1, 10), observation(3, 2, 20), observation(3, -5, 1))
+    files = [table.read().inputFiles() for table in store.series.values()]
+    upsert(store, observation(6, 1, 10), observation(6, -5, 1))
+    upsert(store, observation(7, 2, 20))
+    upsert(store, observation(5, 1, 11))
+    assert [table.read().inputFiles() for table in store.series.values()] == files
+    assert set(rows_of(store.read_series(), "value", "snapshot_date")) == {(1, day(6)), (10, day(6)), (20, day(7))}
+
+    upsert(store, observation(8, 2, 21), observation(8, -5, 1))
+    table = store.series["respondent"]
+    assert [folder.rsplit("=", 1)[1] for folder in table.superseded_folders()] == ["2024-01-01"]
+    assert table.restatements.partitions() == [day(-30)]
+    assert rows_of(table.read_current(), "value", "snapshot_date") == [(1, day(8)), (10, day(6)), (21, day(8))]
+
+
+def test_a_rerun_also_takes_back_what_its_run_had_only_restated(store):
+    adopt(store, series_rows("A", [10]))
+    first = response(1, 2, body(record(1, 10)))
+    ingest(store, [first])
+    assert rows_of(store.read_series(), "name", "source") == [("A", "snapshot"), ("East", "snapshot")]
+    ingest(store, [first, response(2, 2, body(record(1, 10, kind="F")), hour=20)])
+    assert rows_of(store.read_series(), "name", "value", "snapshot_date", "source") == [("A", 10, None, "adopted")]
+
+
 def test_a_stop_during_an_upsert_loses_no_stored_row(spark, store):
     adopt(store, series_rows("A", [10, 20]))
     with stop_at_commit(0), pytest.raises(RuntimeError, match=STOP):

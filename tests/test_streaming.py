@@ -77,6 +77,19 @@ def test_snapshots_restate_rather_than_add(store, tmp_path):
     assert rows_of(store.read_series(), "value", "snapshot_date") == [(105, day(3))] * 2
 
 
+@pytest.mark.parametrize(("commits", "after"), [(1, False), (3, True)])
+def test_a_batch_of_equal_values_rewrites_no_month_even_if_it_is_replayed(store, tmp_path, commits, after):
+    landing = Landing(store, tmp_path, snapshots.start_ingest)
+    landing.drain([observation(2, 1, 104)])
+    files = [table.read().inputFiles() for table in store.series.values()]
+    with stop_at_commit(commits, after), pytest.raises(StreamingQueryException, match=STOP):
+        landing.drain([observation(4, 1, 104)])
+    landing.drain([observation(3, 1, 99)])
+    assert [table.read().inputFiles() for table in store.series.values()] == files
+    landing.drain([observation(4, 1, 1)])
+    assert rows_of(store.read_series(), "value", "snapshot_date") == [(105, day(4))] * 2
+
+
 def test_a_late_snapshot_voids_the_comparison_that_it_falls_into(store, tmp_path):
     landing = Landing(store, tmp_path, snapshots.start_revision_log)
     landing.drain([observation(1, 1, 100), observation(3, 1, 105)])
