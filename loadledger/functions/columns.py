@@ -39,6 +39,16 @@ def last_entry(fields: ColumnOrName, name: str) -> Column:
     return F.get(F.map_values(fields), F.size(fields) - from_end)
 
 
+def last_entries(entries: Column) -> Column:
+    """A map from an array of ``(key, value)``, in which the last value of a repeated key counts."""
+
+    def to_map(backwards: Column) -> Column:
+        keys = backwards["key"]
+        return F.map_from_entries(F.filter(backwards, lambda entry, at: F.array_position(keys, entry["key"]) > at))
+
+    return F.transform(F.array(F.reverse(entries)), to_map)[0]
+
+
 def once(costly: Column) -> Column:
     """Evaluate an expression once per row.
 

@@ -1,4 +1,4 @@
-"""Import older CSV archives of snapshots and of series."""
+"""Import older CSV archives of snapshots and of series, and keep one archive of all snapshots."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.file_names import snapshot_file_date
+from loadledger.jobs.daily import build_snapshots
+from loadledger.jobs.publish import publish_whole_snapshots
 from loadledger.jobs.series import adopt_series
 from loadledger.operators.report import with_report_names
 from loadledger.operators.rows import distinct_days, keep_latest, stack
-from loadledger.operators.series import of_kind, stack_kinds
+from loadledger.operators.series import finite_values, of_kind, stack_kinds
 from loadledger.runtime import cached, in_parallel
 from loadledger.schemas import KINDS
 from loadledger.sources.archives import series_lines, skipped_series_files, skipped_snapshot_files, snapshot_lines
@@ -33,11 +35,12 @@ class Imported(NamedTuple):
 def import_snapshot_files(store: Store, files: DataFrame) -> Imported:
     """Import CSV snapshots into the store's ``archived_snapshots``. A file replaces only its own earlier rows.
 
-    Lines whose period is no date are quarantined. A value that is no number becomes null.
+    Lines whose period is no date are quarantined. A value that is no number becomes null. Columns that this library
+    does not know are kept in ``extras``, as the unknown fields of fetched records are.
     """
     reports, dates = f"{store.root}/snapshot_import", distinct_days(files, snapshot_file_date("file_path"))
     others = store.archived_snapshots.read(dates).join(files.select("file_path"), "file_path", "left_anti")
-    with cached(snapshot_lines(files)) as lines:
+    with cached(snapshot_lines(files, keep_extras=True)) as lines:
         _, quarantined, skipped = in_parallel(
             store.spark,
             lambda: store.archived_snapshots.replace(stack(others, lines.filter(~F.col("bad_period"))), dates),
@@ -47,6 +50,35 @@ def import_snapshot_files(store: Store, files: DataFrame) -> Imported:
     return Imported(store.archived_snapshots.read(), quarantined, skipped)
 
 
+class Archived(NamedTuple):
+    """All rows of an archive, read back from its files, and what the latest run left out."""
+
+    rows: DataFrame
+    skipped_files: DataFrame
+    skipped_lines: DataFrame
+    skipped_responses: DataFrame
+
+
+def archive_snapshots(files: DataFrame, responses: DataFrame, output: str) -> Archived:
+    """Bring CSV snapshot ``files`` and daily ``responses`` into one dated CSV archive that keeps every source field.
+
+    Both are first stored as snapshots in ``<output>/store``. Their records with a finite value, of all types, then go
+    to ``<output>/archive``. A rerun replaces only the dates that its own input has, and doubles nothing. Stray files,
+    lines with a bad period and responses that cannot be loaded are reported in the store.
+    """
+    store = Store(files.sparkSession, f"{output}/store")
+    imported, run_dates, file_dates = in_parallel(
+        store.spark,
+        lambda: import_snapshot_files(store, files),
+        lambda: build_snapshots(store, responses),
+        lambda: distinct_days(files, snapshot_file_date("file_path")),
+    )
+    dates = sorted({*run_dates, *file_dates})
+    stored = finite_values(stack(store.archived_snapshots.read(dates), store.snapshots.read(dates)))
+    rows = publish_whole_snapshots(stored, output, dates)
+    return Archived(rows, imported.skipped_files, imported.quarantined_lines, store.rejected_responses.read())
+
+
 def import_series_files(files: DataFrame, output: str) -> Imported:
     """Import one CSV file per series into one Parquet table per kind, which also has the report names.
 

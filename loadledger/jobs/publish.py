@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import is_one_of, last_entry
+from loadledger.functions.columns import is_one_of, last_entries, last_entry
 from loadledger.operators.revisions import neighbouring_pairs
 from loadledger.schemas import OBSERVATION_KEY
-from loadledger.sources.dated_csv import read_dated_csv, write_dated_csv
+from loadledger.sources.dated_csv import read_dated_csv, read_wide_csv, write_dated_csv, write_wide_csv
 from loadledger.sources.store import Store
 
 # The source's usual extra fields, which get columns of their own.
@@ -60,3 +60,17 @@ def publish_snapshots(snapshots: DataFrame, output: str, snapshot_date: date | N
     emptied = [snapshot_date] if snapshot_date is not None and rows.isEmpty() else []
     write_dated_csv(rows, f"{output}/snapshots", "snapshot_date", emptied)
     return read_dated_csv(snapshots.sparkSession, f"{output}/snapshots", rows.schema)
+
+
+def publish_whole_snapshots(snapshots: DataFrame, output: str, dates: Sequence[date] | None = None) -> DataFrame:
+    """Write the snapshots of some or all ``dates`` to ``<output>/archive``, with one column for every source field.
+
+    Returns all that is published there. A row's further fields, ``note`` among them, come back in the map ``extras``.
+    """
+    fields = F.array(F.struct(F.lit("note").alias("key"), F.col("note").alias("value")))
+    if "extras" in snapshots.columns:
+        fields = F.coalesce(F.concat(F.map_entries("extras"), fields), fields)
+    rows = snapshots if dates is None else snapshots.filter(F.col("snapshot_date").isin(list(dates)))
+    rows = rows.select("snapshot_date", *OBSERVATION_KEY, "value", last_entries(fields).alias("extras"))
+    write_wide_csv(rows, f"{output}/archive", "snapshot_date", dates or ())
+    return read_wide_csv(snapshots.sparkSession, f"{output}/archive", rows.schema, "snapshot_date")

@@ -44,10 +44,13 @@ def _typed(lines: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_lines(files: DataFrame) -> DataFrame:
-    """Every data line of the files named ``raw_<yyyy-MM-dd>.csv``, under uniform names and types."""
+def snapshot_lines(files: DataFrame, keep_extras: bool = False) -> DataFrame:
+    """Every data line of the files named ``raw_<yyyy-MM-dd>.csv``, under uniform names and types.
+
+    With ``keep_extras`` a line also has its ``note`` and, as ``extras``, whatever other columns its file brings.
+    """
     dated = files.withColumn("snapshot_date", once(snapshot_file_date("file_path"))).dropna(subset="snapshot_date")
-    return _typed(parse_csv(dated, SNAPSHOT_HEADERS))
+    return _typed(parse_csv(dated, SNAPSHOT_HEADERS | ({"note": ("note",)} if keep_extras else {}), keep_extras))
 
 
 def skipped_snapshot_files(files: DataFrame) -> DataFrame:

@@ -37,31 +37,56 @@ def _text(cell: Column) -> Column:
     return F.when(cell.isin("", '""'), None).when(cell.like('"%"'), inner).otherwise(cell)
 
 
-def parse_csv(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
+def _unknown_columns(known: Sequence[str]) -> Column:
+    """The ``title`` and ``place`` of each column of ``header`` that is not ``known`` and is the first of its title."""
+    columns = F.transform("header", lambda title, place: F.struct(title.alias("title"), place.alias("place")))
+
+    def is_new(column: Column) -> Column:
+        return ~is_one_of(column["title"], known) & (F.array_position("header", column["title"]) > column["place"])
+
+    return F.filter(columns, is_new)
+
+
+def _unknown_cells() -> Column:
+    cells = F.transform("unknown", lambda column: _text(F.get("cells", column["place"])))
+    return F.map_filter(F.map_from_arrays("unknown.title", cells), lambda _, text: text.isNotNull())
+
+
+def parse_csv(
+    files: DataFrame, headers: Mapping[str, Sequence[str]], keep_extras: bool = False, exact_headers: bool = False
+) -> DataFrame:
     """One row per data line of column ``content``, beside the file's other columns.
 
-    ``headers`` maps each wanted column to the lower-case headers that stand for it. Headers match in
-    any order, case and padding, and of two for one column the first counts. The result has these
-    columns as text (null where absent or empty), the ``line`` itself, and ``line_number``, from 1 after
-    the header. Blank lines are skipped and not counted.
+    ``headers`` maps each wanted column to the headers that stand for it. Headers match in any order, and of two for one
+    column the first counts. They are trimmed and lower-cased unless ``exact_headers`` is set. The result has these
+    columns as text (null where absent or empty), the ``line`` itself, and ``line_number``, from 1 after the header.
+    Blank lines are skipped and not counted. With ``keep_extras``, the cells of all other columns that are not empty
+    follow by header in the map ``extras``; each file's header is studied once, not for every line.
     """
     about_file = [name for name in files.columns if name != "content"]
     content = F.col("content")
     content = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    padding = F.lit(f" \t\r{_BYTE_ORDER_MARK}")
-    header = F.transform(_cells(F.get("lines", 0)), lambda cell: F.lower(F.btrim(_text(cell), padding)))
+
+    def title(cell: Column) -> Column:
+        text = F.coalesce(_text(cell), F.lit(""))
+        return text if exact_headers else F.lower(F.btrim(text, F.lit(f" \t\r{_BYTE_ORDER_MARK}")))
 
     def place(column: str) -> Column:
-        matches = F.transform("header", lambda title: is_one_of(title, headers[column]))
+        matches = F.transform("header", lambda text: is_one_of(text, headers[column]))
         return (F.array_position(matches, True) - 1).cast("int").alias(column)
 
+    layout = {"places": F.struct(*map(place, headers))}
+    fields = {column: _text(F.get("cells", F.col("places")[column])) for column in headers}
+    if keep_extras:
+        layout["unknown"] = _unknown_columns([text for titles in headers.values() for text in titles])
+        fields["extras"] = _unknown_cells()
     return (
         files.select(*about_file, once(_lines(content)).alias("lines"))
-        .withColumn("header", header)
-        .select(*about_file, "lines", F.struct(*map(place, headers)).alias("places"))
-        .select(*about_file, "places", F.posexplode("lines").alias("line_number", "line"))
+        .withColumn("header", F.transform(_cells(F.get("lines", 0)), title))
+        .withColumns(layout)
+        .select(*about_file, *layout, F.posexplode("lines").alias("line_number", "line"))
         .filter(F.col("line_number") > 0)
         .withColumn("cells", once(_cells(F.col("line"))))
-        .withColumns({column: _text(F.get("cells", F.col("places")[column])) for column in headers})
-        .drop("places", "cells")
+        .withColumns(fields)
+        .drop(*layout, "cells")
     )

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadledger.functions.columns import array_literal, last_entry
+from loadledger.operators.rows import stack
+from loadledger.runtime import checkpointed, in_parallel, task_count
+from loadledger.sources.csv_text import parse_csv
 from loadledger.sources.folders import Folders
 
 # Standard CSV, in which text stays exactly as it is and null is an empty cell.
@@ -20,17 +26,74 @@ _FORMAT = {
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
 }
+# The most columns that common spreadsheet programs open.
+_MAX_COLUMNS = 16_384
+_FILE_BYTES = 32 << 20
+
+
+def _replace_dates(dealt: DataFrame, folder: str, day_column: str, empty_dates: Iterable[date], header: bool) -> None:
+    writer = dealt.write.partitionBy(day_column).mode("overwrite")
+    writer.options(**_FORMAT | {"header": header}, emptyValue="", partitionOverwriteMode="dynamic").csv(folder)
+    nothing = dealt.limit(0).write.partitionBy(day_column).mode("overwrite").option("partitionOverwriteMode", "static")
+    emptied = {f"{day_column}={day}" for day in empty_dates}
+    for name in emptied.intersection(Folders(dealt.sparkSession, folder).names(folder)):
+        nothing.csv(f"{folder}/{name}")
 
 
 def write_dated_csv(rows: DataFrame, folder: str, day_column: str, empty_dates: Iterable[date] = ()) -> None:
     """Replace the files of the dates that ``rows`` have, and leave no rows under ``empty_dates``. Other dates stay."""
-    writer = rows.hint("rebalance", day_column).write.partitionBy(day_column).mode("overwrite")
-    writer.options(**_FORMAT, emptyValue="", partitionOverwriteMode="dynamic").csv(folder)
-    nothing = rows.limit(0).write.partitionBy(day_column).mode("overwrite").option("partitionOverwriteMode", "static")
-    for name in set(Folders(rows.sparkSession, folder).names(folder)) & {f"{day_column}={day}" for day in empty_dates}:
-        nothing.csv(f"{folder}/{name}")
+    _replace_dates(rows.hint("rebalance", day_column), folder, day_column, empty_dates, header=True)
+
+
+def _file_plan(spark: SparkSession, sizes: dict[date, int], day_column: str) -> tuple[DataFrame, int]:
+    """Per date, its number of ``files`` and the task that writes its ``first``; and how many tasks there are."""
+    plan, planned = [], 0
+    for day, size in sorted(sizes.items()):
+        plan.append({day_column: day, "first": planned, "files": math.ceil(size / _FILE_BYTES)})
+        planned += plan[-1]["files"]
+    table = F.inline(array_literal(plan, f"struct<{day_column}:date,first:int,files:int>"))
+    tasks = max(task_count(spark), math.ceil(sum(sizes.values()) / _FILE_BYTES))
+    return spark.range(1, numPartitions=1).select(table), tasks
+
+
+def write_wide_csv(rows: DataFrame, folder: str, day_column: str, replaced_dates: Iterable[date] = ()) -> None:
+    """Like :func:`write_dated_csv`, but each field of the map ``extras`` gets a column under exactly its own name.
+
+    Those of ``replaced_dates`` that ``rows`` lack are emptied. Field names are data and may clash in ways that column
+    names must not, so the header is written as a row: each file of a date has its own task, which sorts it to the top.
+    """
+    spark, fixed = rows.sparkSession, [name for name in rows.columns if name not in (day_column, "extras")]
+    rows = checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
+    fields = rows.select(F.explode(F.map_keys("extras"))).distinct().limit(_MAX_COLUMNS)
+    sizes = rows.groupBy(day_column).agg(F.sum(F.octet_length(F.struct(*fixed, "extras").cast("string"))), F.count("*"))
+    fields, sizes = in_parallel(spark, fields.collect, sizes.collect)
+    fields = sorted(name for (name,) in fields)
+    if len(fixed + fields) > _MAX_COLUMNS:
+        raise ValueError(f"These rows have more different fields than the {_MAX_COLUMNS} columns of a CSV file")
+    sizes = {day: size + count * len(fields) for day, size, count in sizes}
+
+    plan, tasks = _file_plan(spark, sizes, day_column)
+    cells = [*(F.col(name).cast("string") for name in fixed), *(last_entry("extras", name) for name in fields)]
+    records = rows.join(F.broadcast(plan), day_column).withColumn("file", F.pmod(F.xxhash64("row"), "files"))
+    headers = plan.withColumn("file", F.explode(F.sequence(F.lit(0), F.col("files") - 1)))
+    task = ((F.col("first") + F.col("file")) % tasks).cast("int").alias("task")
+    lines = (
+        part.select(day_column, task, F.lit(order).alias("order"), *(x.alias(f"c{n}") for n, x in enumerate(texts)))
+        for order, (part, texts) in enumerate([(headers, map(F.lit, fixed + fields)), (records, cells)])
+    )
+    dealt = stack(*lines).repartitionById(tasks, "task").sortWithinPartitions(day_column, "order")
+    _replace_dates(dealt.drop("task", "order"), folder, day_column, set(replaced_dates) - sizes.keys(), header=False)
 
 
 def read_dated_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All files that :func:`write_dated_csv` left in ``folder``, with the date from their paths."""
     return spark.read.schema(schema).options(**_FORMAT, multiLine=True).csv(folder).select(schema.names)
+
+
+def read_wide_csv(spark: SparkSession, folder: str, schema: StructType, day_column: str) -> DataFrame:
+    """All files that :func:`write_wide_csv` left in ``folder``, each by its own header. Empty fields are left out."""
+    day = F.regexp_extract("_metadata.file_path", r"=([^/]*)/[^/]*\z", 1).alias(day_column)
+    files = spark.read.text(folder, wholetext=True).select(F.col("value").alias("content"), day)
+    headers = {name: (name,) for name in schema.names if name not in (day_column, "extras")}
+    lines = parse_csv(files, headers, keep_extras=True, exact_headers=True)
+    return lines.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in schema))

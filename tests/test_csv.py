@@ -3,15 +3,21 @@
 import csv
 import io
 import math
+import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark.sql import functions as F
 
 from loadledger.jobs import archive
 from loadledger.operators.series import stack_kinds
+from loadledger.sources import text_files
 from loadledger.sources.csv_text import parse_csv
 from loadledger.sources.series_export import export_series, read_exported_series
+from loadledger.sources.series_folder import read_series_folder
 from loadledger.sources.text_files import read_csv_folder
 from tests.awkward_tables import NAMES
 from tests.builders import day, frame, rows_of, series_rows
@@ -109,7 +115,7 @@ def test_importing_snapshots_again_doubles_nothing(spark, store):
     files = frame(spark, "snapshot_files", [("f/raw_2024-01-02.csv", content), ("f/raw_2024-01-02.csv.tmp", content)])
     for _ in range(2):
         imported = archive.import_snapshot_files(store, files)
-    assert rows_of(imported.rows) == [("f/raw_2024-01-02.csv", day(2), day(1), "NA", "East", "D", None)]
+    assert rows_of(imported.rows) == [("f/raw_2024-01-02.csv", day(2), day(1), "NA", "East", "D", None, None, {})]
     assert rows_of(imported.quarantined_lines, "line") == [("2024-02-30,A,East,D,1",)]
     assert rows_of(imported.skipped_files) == [("f/raw_2024-01-02.csv.tmp",)]
 
@@ -134,3 +140,36 @@ def test_an_export_is_adopted_as_the_same_series(spark, store, tmp_path):
     imported = archive.adopt_series_files(store, read_csv_folder(spark, str(tmp_path / "export")))
     assert_same_rows(store.read_series().select("name", "period", "value").collect(), rows)
     assert imported.skipped_files.isEmpty()
+
+
+def test_unknown_columns_reach_the_stored_extras(spark, store):
+    content = 'value,Unit ,unit,Note,date,period,,"a,b"\n1,MW,kW,why,2024-01-01,2024-01-02,0,"x,y"\n2,,kW'
+    archive.import_snapshot_files(store, frame(spark, "snapshot_files", [("raw_2024-01-02.csv", content)]))
+    expected = [(1, "why", {"unit": "MW", "": "0", "a,b": "x,y"}), (2, None, {})]
+    assert rows_of(store.read_snapshots(), "value", "note", "extras") == expected
+
+
+def test_a_folder_of_100_000_files_is_listed_and_read_in_many_batches(spark, tmp_path):
+    (tmp_path / "respondent").mkdir()
+    for number in range(100_000):
+        if number % 1000 == 0:
+            (original := tmp_path / f"respondent/{number}.csv").write_text("period,value\n2024-01-01,2\n")
+        else:
+            os.link(original, f"{tmp_path}/respondent/{number}.csv")
+
+    listing = text_files._fan_out(LocalFileSystem(), str(tmp_path), {"file_path": ""}, folders=8)
+    batches = text_files._in_batches(listing, pa.schema({"file_path": pa.string()}))
+    assert (len(next(batches)), len(list(listing))) == (1024, 100_000 - 1024)
+    read = read_series_folder(spark, str(tmp_path))
+    assert tuple(read.agg(F.count_distinct("name"), F.sum("value")).first()) == (100_000, 200_000)
+
+
+def test_a_wide_tree_is_shared_out_on_a_file_system_that_is_not_mounted(tmp_path):
+    paths = sorted(f"top/series/{shard}/{name}/part.csv" for shard in range(9) for name in "ab")
+    for path in paths:
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).touch()
+    system = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    shares = list(text_files._fan_out(system, "top", {"file_path": ""}, folders=4))
+    found = [file["file_path"] for share in shares for file in text_files._files_below(system, "top", share)]
+    assert len(shares) == 9 and sorted(f"top/{path}" for path in found) == paths

@@ -3,14 +3,17 @@
 import csv
 import json
 import math
+import random
 
 import pytest
 
 from loadledger.jobs import series_files
-from loadledger.jobs.archive import adopt_series_files
+from loadledger.jobs.archive import adopt_series_files, archive_snapshots
 from loadledger.jobs.audit import refresh_revisions
-from loadledger.jobs.daily import build_snapshots
-from loadledger.jobs.publish import publish_revisions, publish_snapshots
+from loadledger.jobs.daily import build_snapshots, run_daily_ingest
+from loadledger.jobs.publish import publish_revisions, publish_snapshots, publish_whole_snapshots
+from loadledger.sources import dated_csv, text_files
+from loadledger.sources.series_folder import read_series_folder, read_series_table
 from loadledger.sources.text_files import read_csv_folder, write_files
 from tests.awkward_tables import NAMES
 from tests.builders import body, day, frame, observation, record, response, rows_of
@@ -64,6 +67,43 @@ def test_revisions_carry_every_source_field_and_a_rerun_leaves_no_stale_file(spa
     assert [file.parent.name for file in (tmp_path / "out").rglob("*.csv")] == ["revision_date=2024-01-03"]
 
 
+def test_the_archive_has_a_column_for_every_field_of_files_and_responses(spark, tmp_path):
+    names = ["Note", "note", "Period", "date", "snapshot_date", "c0", "a.b`", 'x,"y"\nz', " padded ", "", "電"]
+    fields = {name: f"{number},\r\n" for number, name in enumerate(names)}
+    lines = "Date, Grade ,GRADE,value,period,unit\n2024-01-01,draft,second,5,2024-01-09,\n,,,6,,MW\nnever,,,7\n,,,n/a"
+    files = frame(spark, "snapshot_files", [("f/raw_2024-01-02.csv", lines), ("f/raw_2024-01-02.csv.tmp", lines)])
+    answer = body(record(1, 8, **fields, blank="", nothing=None)).replace('"blank": ""', '"blank": "x", "blank": ""')
+    responses = frame(spark, "daily_responses", [response(1, 2, answer), response(2, 3, "<html>")])
+
+    archived = archive_snapshots(files, responses, str(tmp_path))
+    assert rows_of(archived.rows, "value", "period", "extras") == [
+        (5, day(1), {"grade": "draft"}),
+        (6, None, {"unit": "MW"}),
+        (8, day(1), fields),
+    ]
+    assert [rows.count() for rows in archived[1:]] == [1, 1, 1]
+    (line,) = (line for line in records_in(tmp_path / "archive") if line["value"] == "8.0")
+    assert line == record(1, "8.0", **fields, grade="", unit="", blank="", nothing="")
+
+
+def test_archiving_again_replaces_only_its_own_dates_whatever_their_columns(spark, tmp_path):
+    runs = [(2, "value,a\n1,x"), (3, "value,b\n2,y"), (4, "value\n3"), (3, "value,c\n4,z\n4,z"), (4, "value\n")]
+    for number, lines in runs:
+        files = frame(spark, "snapshot_files", [(f"raw_{day(number)}.csv", lines)])
+        archived = archive_snapshots(files, frame(spark, "daily_responses", []), str(tmp_path))
+    expected = [(day(2), 1, {"a": "x"}), (day(3), 4, {"c": "z"}), (day(3), 4, {"c": "z"})]
+    assert rows_of(archived.rows, "snapshot_date", "value", "extras") == expected
+
+
+def test_a_large_date_of_equal_rows_is_cut_into_files_that_each_have_the_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dated_csv, "_FILE_BYTES", 10_000)
+    snapshots = frame(spark, "raw_snapshots", [observation(1, 1, 5, note="n")] * 2000 + [observation(2, 1, 6)])
+    assert publish_whole_snapshots(snapshots, str(tmp_path)).count() == len(records_in(tmp_path)) == 2001
+    files = [file.read_text().splitlines() for file in tmp_path.rglob("*.csv")]
+    assert {lines[0] for lines in files} == {"period,respondent,timezone,type,value,note"}
+    assert max(map(len, files)) < 400
+
+
 @pytest.fixture
 def folder(tmp_path):
     (tmp_path / "series/respondent").mkdir(parents=True)
@@ -95,7 +135,7 @@ def test_a_stop_between_files_loses_no_day(spark, folder, monkeypatch):
     with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match=STOP):
         stopping.setattr(series_files, "write_files", write_some)
         series_files.update_series_files(snapshots, str(folder))
-    assert series_files.read_series_folder(spark, str(folder)).count() == 7
+    assert read_series_folder(spark, str(folder)).count() == 7
     totals = series_files.update_series_files(snapshots, str(folder)).groupBy("name").sum("value")
     assert rows_of(totals) == [("A", 7), ("quiet", 7)]
 
@@ -107,3 +147,68 @@ def test_every_name_gets_its_own_file_that_the_import_reads_too(spark, store, tm
         assert rows_of(series_files.update_series_files(snapshots, str(tmp_path / "new")), "name", "value") == expected
     adopt_series_files(store, read_csv_folder(spark, str(tmp_path / "new")))
     assert rows_of(store.read_series(), "name", "value") == expected
+
+
+def merge(spark, folder, *rows):
+    series_files.merge_runs(frame(spark, "raw_snapshots", rows), str(folder))
+
+
+def files_with_days(folder):
+    texts = {str(file.relative_to(folder)): file.read_text() for file in folder.glob("*/*.csv")}
+    return {path: text for path, text in texts.items() if text != "period,value\n"}
+
+
+def test_a_replay_that_sees_only_its_own_snapshot_undoes_nothing_and_writes_nothing(spark, folder):
+    merge(spark, folder, observation(4, 2, 20))
+    merge(spark, folder, observation(5, 2, 21))
+    written = {file: file.stat().st_mtime_ns for file in folder.glob("*/*.csv")}
+    merge(spark, folder, observation(4, 2, 20))
+    assert "2024-01-02,21.0" in (folder / "respondent/A.csv").read_text()
+    assert {file: file.stat().st_mtime_ns for file in folder.glob("*/*.csv")} == written
+
+
+def test_a_sum_that_is_taken_back_gives_way_to_another_run_or_to_what_the_file_had(spark, folder):
+    merge(spark, folder, observation(4, 2, 20))
+    merge(spark, folder, *(observation(5, period, 50) for period in (1, 2, 3, 4)))
+    merge(spark, folder, observation(5, 5, 51))
+    lines = "period,value\n2024-01-01,1.0\n2024-01-02,20.0\n2024-01-03,\n2024-01-05,51.0\n"
+    assert (folder / "respondent/A.csv").read_text() == lines
+
+
+def test_files_and_store_agree_after_a_rerun_even_if_it_stopped_once(spark, store, tmp_path, monkeypatch):
+    def stop(files, path):
+        raise RuntimeError(STOP)
+
+    folder, first = str(tmp_path / "files"), response(1, 2, body(record(1, 100), record(1, 50, "B")))
+    run_daily_ingest(store, frame(spark, "daily_responses", [first]))
+    series_files.merge_runs(store.snapshots.read(), folder)
+    run_daily_ingest(store, frame(spark, "daily_responses", [first, response(2, 2, body(record(1, 101)), hour=20)]))
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match=STOP):
+        stopping.setattr(series_files, "write_files", stop)
+        series_files.merge_runs(store.snapshots.read(), folder)
+    in_files = series_files.update_series_files(store.snapshots.read(), folder)
+    assert rows_of(in_files, "name", "value") == [("A", 101), ("East", 101)]
+    assert rows_of(store.read_series(), "name", "value") == [("A", 101), ("East", 101)]
+
+
+def test_single_runs_and_reruns_in_any_order_give_the_files_of_one_call(spark, tmp_path):
+    pick, latest = random.Random(3), {}
+    for place in ("single", "together"):
+        (tmp_path / place / "respondent").mkdir(parents=True)
+        (tmp_path / place / "respondent/A.csv").write_text("period,value\n2024-01-01,0.5\n2024-01-02,\n")
+    for run in (6, 4, 5, 6, 4, 6, 5):
+        latest[run] = [observation(run, pick.randint(1, 4), pick.randrange(99), pick.choice("ABC")) for _ in range(4)]
+        merge(spark, tmp_path / "single", *latest[run])
+    merge(spark, tmp_path / "together", *sum(latest.values(), []))
+    assert files_with_days(tmp_path / "single") == files_with_days(tmp_path / "together")
+
+
+def test_a_merge_and_a_read_by_names_list_no_folder_and_open_no_other_file(spark, folder, monkeypatch):
+    monkeypatch.delattr(text_files, "_entries")
+    (folder / "respondent/unreadable.csv").symlink_to("unreadable.csv")
+    (folder / "respondent/x.csv.csv").write_text("period,value\n2024-01-01,3\n")
+    merge(spark, folder, observation(4, 2, 20), observation(4, 2, 4, "x.csv"), observation(4, 2, 5, "a/b"))
+    named = read_series_table(spark, str(folder), "respondent", ["x.csv", "a/b", "absent", "a/b"])
+    assert rows_of(named, "respondent", "value") == [("a/b", 5), ("x.csv", 3), ("x.csv", 4)]
+    with pytest.raises(FileNotFoundError):
+        read_series_table(spark, f"{folder}-mistyped", "respondent", ["A"])
