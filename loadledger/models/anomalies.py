@@ -1,10 +1,14 @@
 """Tell reporting faults from real swings in demand.
 
-A real swing, such as a cold spell, also shows in the series that usually swing along. A fault does not.
+A real swing, such as a cold spell, also shows in the series that usually swing along. A fault does not. The other
+common fault has no swing at all: a feed that is stuck on one value. Each has its own score, and where analysts have
+reviewed some days, their verdicts decide from which scores on a day counts as a fault.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -17,13 +21,24 @@ from loadledger.operators.outliers import MAD_TO_SIGMA
 from loadledger.operators.series import per_series
 from loadledger.runtime import checkpointed
 
-FAULT_SCORE = 6.0
 _MIN_VALUES = 28
 _LEVEL_WINDOW = 29
 # Swings beyond this share are not trusted when choosing or consulting peers.
 _PLAUSIBLE_SWING = 0.5
 # Keeps a nearly constant series from turning the slightest wobble into a fault.
 _MIN_SPREAD = 0.01
+# The limits that can be learned run from 1 to 256 in this many steps per doubling.
+_STEPS_PER_DOUBLING = 4
+_LIMIT_STEPS = 8 * _STEPS_PER_DOUBLING + 1
+# How many more reviews a limit must get right to be twice or half its default.
+_REVIEWS_PER_DOUBLING = 2
+
+
+class FaultLimits(NamedTuple):
+    """The ``score``, up or down, and the ``stuck_score`` from which on a day counts as a fault."""
+
+    score: float = 6.0
+    stuck_score: float = 8.0
 
 
 def _local_level(logs: np.ndarray) -> np.ndarray:
@@ -55,6 +70,15 @@ def _fit(days: np.ndarray, values: np.ndarray) -> list[list]:
     return [[days], [values], [expected], *(column or [None] for column in vector)]
 
 
+def _stuck_scores(values: np.ndarray) -> np.ndarray:
+    """For each repeat of the value before it, minus the log of the chance that this series makes so long a run."""
+    is_repeat = np.diff(values, prepend=np.nan) == 0
+    run = np.cumsum(~is_repeat) - 1
+    repeats = np.bincount(run, is_repeat)
+    chance = (np.count_nonzero(repeats) + 1) / (len(repeats) + 1)
+    return np.log(1 / chance) * repeats[run] * is_repeat
+
+
 def _score(circle: pa.Table, key: str) -> pa.Table:
     """Score one series from its own fitted row and those of its peers."""
     circle = circle.sort_by("is_peer")
@@ -70,17 +94,25 @@ def _score(circle: pa.Table, key: str) -> pa.Table:
     own_swing = values / expected - 1 - np.nan_to_num(peer_swing)
     score = own_swing / np.maximum(MAD_TO_SIGMA * np.median(np.abs(own_swing)), _MIN_SPREAD)
     figures = {"value": values, "expected": expected, "peer_swing": peer_swing, "score": score}
+    figures["stuck_score"] = _stuck_scores(values)
     labels = {key: pa.repeat(circle[key][0], len(days)), "period": pa.array(days, pa.date32())}
     return pa.table(labels | {name: pa.array(figure, from_pandas=True) for name, figure in figures.items()})
 
 
-def anomaly_scores(series: DataFrame, key: str = "respondent", fault_score: float = FAULT_SCORE) -> DataFrame:
-    """Score every finite value by the part of its swing that its peers do not share.
+def with_faults(scores: DataFrame, limits: FaultLimits) -> DataFrame:
+    """``scores`` with ``is_fault`` as these ``limits`` have it."""
+    is_fault = (F.abs("score") >= limits.score) | (F.col("stuck_score") >= limits.stuck_score)
+    return scores.withColumn("is_fault", is_fault)
 
-    ``expected`` comes from the series' own weekday, season and level. ``peer_swing`` is the median
-    relative swing of its peers that day. ``score`` is the remaining swing in robust standard deviations,
-    and ``is_fault`` tells whether it is beyond ``fault_score``. A series too short to learn from is
-    judged against its median. If that is 0, no swing can be measured, and both are null.
+
+def anomaly_scores(series: DataFrame, key: str = "respondent") -> DataFrame:
+    """Score every finite value by the part of its swing that its peers do not share, and by how stuck it is.
+
+    ``expected`` comes from the series' own weekday, season and level. ``peer_swing`` is the median relative swing of
+    its peers that day, and ``score`` is the remaining swing in robust standard deviations. A series too short to learn
+    from is judged against its median; if that is 0, no swing can be measured and ``score`` is null. ``stuck_score``
+    grows with the length of a run of equal values, the faster the more rarely the series repeats itself. ``is_fault``
+    follows the default :class:`FaultLimits`.
     """
     columns = f"periods array<int>, values array<double>, expected array<double>, {VECTOR_COLUMNS}"
     fitted = checkpointed(per_series(series, key, _fit, columns))
@@ -88,11 +120,37 @@ def anomaly_scores(series: DataFrame, key: str = "respondent", fault_score: floa
     peers = nearest_peers(fitted.dropna(subset="unit"), key).select(key, "peer")
     circles = peers.unionByName(fitted.select(key, F.col(key).alias("peer")))
     arrays = fitted.select(F.col(key).alias("peer"), "periods", "values", "expected")
-    scores = f"{key} string, period date, value double, expected double, peer_swing double, score double"
-    return (
+    figures = "value double, expected double, peer_swing double, score double, stuck_score double"
+    scores = (
         circles.join(arrays.hint("merge"), "peer")
         .withColumn("is_peer", F.col("peer") != F.col(key))
         .groupBy(key)
-        .applyInArrow(lambda circle: _score(circle, key), scores)
-        .withColumn("is_fault", F.abs("score") > fault_score)
+        .applyInArrow(lambda circle: _score(circle, key), f"{key} string, period date, {figures}")
     )
+    return with_faults(scores, FaultLimits())
+
+
+def learn_limits(scores: DataFrame, reviews: DataFrame, key: str = "respondent") -> FaultLimits:
+    """The limits that disagree with the fewest of all ``reviews`` whose ``verdict`` is ``fault`` or ``real``.
+
+    Reviewed days are counted in a fixed grid of both scores, and only that grid is collected. With few reviews or none,
+    the limits stay near their defaults.
+    """
+    steps = (F.floor(_STEPS_PER_DOUBLING * F.log2(F.abs(name))) for name in FaultLimits._fields)
+    cell = [F.least(F.greatest(step, F.lit(-1)), F.lit(_LIMIT_STEPS - 1)) + 1 for step in steps]
+    vote = F.count_if(F.col("verdict") == "fault") - F.count_if(F.col("verdict") == "real")
+    votes = np.zeros((_LIMIT_STEPS + 1, _LIMIT_STEPS + 1))
+    for *place, surplus in scores.join(reviews, [key, "period"]).groupBy(*cell).agg(vote).collect():
+        votes[*place] = surplus
+
+    limits = 2 ** (np.arange(_LIMIT_STEPS) / _STEPS_PER_DOUBLING)
+    # Up to a constant, the errors are the faults less the real days among those that stay under both limits.
+    errors = votes.cumsum(axis=0).cumsum(axis=1)[:-1, :-1]
+    errors += _REVIEWS_PER_DOUBLING * np.add.outer(*(np.abs(np.log2(limits / usual)) for usual in FaultLimits()))
+    return FaultLimits(*limits[list(np.unravel_index(errors.argmin(), errors.shape))].tolist())
+
+
+def reviewed_anomaly_scores(series: DataFrame, reviews: DataFrame, key: str = "respondent") -> DataFrame:
+    """:func:`anomaly_scores` under limits learned from ``reviews``. Those of one name in five are ``held_out``."""
+    scores, held_out = checkpointed(anomaly_scores(series, key)), F.crc32(F.col(key).cast("binary")) % 5 == 0
+    return with_faults(scores, learn_limits(scores, reviews.filter(~held_out), key)).withColumn("held_out", held_out)

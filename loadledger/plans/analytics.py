@@ -80,5 +80,6 @@ def predict_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every respondent-day scored as a reporting fault or a real swing in demand."""
-    return anomalies.anomaly_scores(read_table(spark, data_dir, "respondent_series"))
+    """Every respondent-day scored as a reporting fault or a real swing in demand, by limits that reviews teach."""
+    series, reviews = (read_table(spark, data_dir, table) for table in ("respondent_series", "day_reviews"))
+    return anomalies.reviewed_anomaly_scores(series, reviews)

@@ -1,5 +1,7 @@
 """Estimates and models, against exact answers and held-out data."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadledger.models import anomalies, baseline, forecast, gap_fill, revision_risk, similarity, weekly_shapes
 from loadledger.operators import sketches
+from loadledger.plans import analytics
 from loadledger.plans import common_sql as sql
 from loadledger.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
@@ -239,6 +242,24 @@ def test_faults_are_flagged_but_a_swing_that_peers_share_is_not(spark):
     assert set(rows_of(scores.filter("is_fault"), "respondent", "period")) == faults
 
 
+def test_faults_agree_with_the_reviews_that_were_held_out(spark, sample):
+    scores = analytics.learned_anomaly_scores(spark, sample).filter("held_out")
+    judged = scores.join(read_table(spark, sample, "day_reviews"), ["respondent", "period"])
+    counts = Counter(rows_of(judged, "verdict", "is_fault"))
+    found, missed, false_alarms = counts["fault", True], counts["fault", False], counts["real", True]
+    assert found > 20 and found / (found + missed) > 0.9 and found / (found + false_alarms) > 0.9
+
+
+def test_limits_follow_the_reviews_and_stay_near_their_defaults_without_any(spark):
+    days = [(-20, 0, "real"), (30, 0, "fault"), (1, 2, "real"), (None, 3, "fault"), (25, 0, "unsure"), (1, 0, None)] * 9
+    rows = [("A", day(number), *figures) for number, figures in enumerate([*days, (99, 0, "real")])]
+    table = frame(spark, "respondent string, period date, score double, stuck_score double, verdict string", rows)
+    scores, reviews = table.drop("verdict"), table.select("respondent", "period", "verdict")
+    learned = anomalies.learn_limits(scores, reviews)
+    assert 20 < learned.score <= 30 and 2 < learned.stuck_score <= 3
+    assert anomalies.learn_limits(scores, reviews.limit(0)) == pytest.approx(anomalies.FaultLimits(), rel=0.1)
+
+
 def test_a_short_series_is_judged_against_its_median_unless_that_is_zero(spark):
     rows = series_rows("short", [100, 104, 98, 1000, 101]) + series_rows("zero", [0, 0, 5])
     scores = anomalies.anomaly_scores(frame(spark, "respondent_series", rows))
