@@ -11,19 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadledger.functions.dates import TIME_GROUPS
 from loadledger.jobs import archive, audit, backfill, clean, daily, fetch, lifecycle, publish, report, series
-from loadledger.jobs.series_files import read_series_folder, update_series_files
+from loadledger.jobs.series_files import merge_runs
 from loadledger.operators.demand import series_as_of
-from loadledger.operators.series import of_kind
+from loadledger.operators.provenance import figure_provenance
 from loadledger.plans.catalog import all_queries
 from loadledger.runtime import build_session, checkpointed, local_session
 from loadledger.schemas import KINDS, LOOKBACK_DAYS, OUTLIER_SIGMAS, TOP_N
 from loadledger.sources.outputs import save
 from loadledger.sources.paging import as_responses
+from loadledger.sources.responses import traced_observations
 from loadledger.sources.series_export import export_series
+from loadledger.sources.series_folder import read_series_table
 from loadledger.sources.store import Store
 from loadledger.sources.tables import read_as, read_both_series, read_landed, stream_as
 from loadledger.sources.text_files import read_csv_folder
-from loadledger.sources.web import Endpoint, respondent_feeds
+from loadledger.sources.web import Endpoint, planned_requests, respondent_feeds
 from loadledger.streaming import responses as response_streams
 from loadledger.streaming import snapshots as snapshot_streams
 
@@ -54,6 +56,9 @@ _OPTIONS = {
     "url": {"help": "address of the web source; its key is read from LOADLEDGER_API_KEY on the executors"},
     "feeds": {"help": "Parquet table of feed_id and its respondents or a map of params; by default one feed of all"},
     "connections": {"type": int, "default": Endpoint.connections, "help": "most requests open at once"},
+    "refetch": {"action": "store_true", "help": "ask for all pages anew, not only for those that are still owed"},
+    "landing": {"help": "Parquet folder of landed pages"},
+    "all-fields": {"action": "store_true", "help": "write to <output>/archive, with a column for every source field"},
     "responses": {"help": "Parquet folder of landed daily responses"},
     "history": {"help": "Parquet folder of landed history responses"},
     "snapshots": {"help": "Parquet table of snapshot rows; by default the store's own, imported ones included"},
@@ -113,18 +118,34 @@ def _snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     return Store.existing(spark, args.store).read_snapshots()
 
 
-@_command("fetch-recent", "url responses", "run-date lookback-days feeds connections")
+@_command("fetch-recent", "url responses", "run-date lookback-days feeds connections refetch")
 def _fetch_recent(spark: SparkSession, args: Namespace) -> None:
     """Fetch the last few days from the web source and land the responses."""
-    endpoint = Endpoint(args.url, connections=args.connections)
-    fetch.fetch_recent(_feeds(spark, args), endpoint, args.run_date or date.today(), args.responses, args.lookback_days)
+    endpoint, run_date = Endpoint(args.url, connections=args.connections), args.run_date or date.today()
+    fetch.fetch_recent(_feeds(spark, args), endpoint, run_date, args.responses, args.lookback_days, args.refetch)
 
 
-@_command("fetch-history", "url history first-day last-day", "feeds connections")
+@_command("fetch-history", "url history first-day last-day", "feeds connections refetch")
 def _fetch_history(spark: SparkSession, args: Namespace) -> None:
     """Fetch a date range from the web source, day by day, and land the responses."""
     endpoint = Endpoint(args.url, connections=args.connections)
-    fetch.fetch_history(_feeds(spark, args), endpoint, args.first_day, args.last_day, args.history)
+    fetch.fetch_history(_feeds(spark, args), endpoint, args.first_day, args.last_day, args.history, args.refetch)
+
+
+@_command("fetch-resume", "landing", "url first-day last-day run-dates lookback-days feeds connections")
+def _fetch_resume(spark: SparkSession, args: Namespace) -> None:
+    """Show the pages that a history range and some daily runs still owe; given --url, fetch them first."""
+    history = (args.first_day, args.last_day) if args.first_day and args.last_day else None
+    if bool(args.first_day) != bool(args.last_day) or not (history or args.run_dates):
+        raise SystemExit("fetch-resume needs --first-day with --last-day, or --run-dates")
+    feeds, runs = _feeds(spark, args), args.run_dates or []
+    if args.url:
+        endpoint = Endpoint(args.url, connections=args.connections)
+        owed = fetch.resume_fetch(feeds, endpoint, history, runs, args.landing, args.lookback_days)
+    else:
+        owed = fetch.owed_requests(planned_requests(feeds, history, runs, args.lookback_days), args.landing)
+    print(f"stretches owed: {owed.count()}")
+    owed.drop("params").orderBy("end_date", "feed_id", "first_page").show()
 
 
 @_command("fetch-holes", "url history store", "feeds connections")
@@ -140,7 +161,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     store, responses = Store(spark, args.store), read_landed(spark, args.responses, "daily_responses")
     daily.run_daily_ingest(store, responses, args.run_dates)
     if args.folder:
-        update_series_files(store.snapshots.read(), args.folder, args.run_dates)
+        merge_runs(store.snapshots.read(args.run_dates), args.folder)
     store.rejected_responses.read(args.run_dates).groupBy("status").count().show()
     daily.quarantine_records(store, responses, args.run_dates).groupBy("reason").count().show()
 
@@ -180,8 +201,15 @@ def _import_snapshots(spark: SparkSession, args: Namespace) -> None:
     _summarise(archive.import_snapshot_files(Store(spark, args.store), _files(spark, args.files, "snapshot_files")))
 
 
-def _summarise(imported: archive.Imported) -> None:
-    for name, rows in imported._asdict().items():
+@_command("archive", "files responses output")
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Bring CSV snapshots and daily responses into one dated CSV archive that keeps every source field."""
+    responses = read_landed(spark, args.responses, "daily_responses")
+    _summarise(archive.archive_snapshots(_files(spark, args.files, "snapshot_files"), responses, args.output))
+
+
+def _summarise(outputs: archive.Imported | archive.Archived) -> None:
+    for name, rows in outputs._asdict().items():
         print(f"{name}: {rows.count()}")
 
 
@@ -205,16 +233,28 @@ def _publish_revisions(spark: SparkSession, args: Namespace) -> None:
     print(f"revisions: {published.count()}")
 
 
-@_command("publish-snapshots", "output", "store snapshots snapshot-date")
+@_command("publish-snapshots", "output", "store snapshots snapshot-date all-fields")
 def _publish_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Write the snapshots as dated CSV files."""
-    publish.publish_snapshots(_snapshots(spark, args), args.output, args.snapshot_date)
+    snapshots = _snapshots(spark, args)
+    if args.all_fields:
+        publish.publish_whole_snapshots(snapshots, args.output, args.snapshot_date and [args.snapshot_date])
+    else:
+        publish.publish_snapshots(snapshots, args.output, args.snapshot_date)
+
+
+@_command("provenance", "history responses output")
+def _provenance(spark: SparkSession, args: Namespace) -> None:
+    """Trace every current figure of both series back to the responses or pages that supplied it."""
+    history = read_landed(spark, args.history, "backfill_responses")
+    responses = read_landed(spark, args.responses, "daily_responses")
+    save(figure_provenance(traced_observations(history, responses)), args.output, "provenance")
 
 
 @_command("update-files", "folder", "store snapshots run-dates")
 def _update_files(spark: SparkSession, args: Namespace) -> None:
     """Merge the runs' confirmed demand into a folder of series files."""
-    update_series_files(_snapshots(spark, args), args.folder, args.run_dates)
+    merge_runs(_snapshots(spark, args), args.folder, args.run_dates)
 
 
 @_command("versions", "store", "snapshots")
@@ -254,8 +294,9 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     if bool(args.store) == bool(args.folder):
         raise SystemExit("report needs either --store or --folder")
     if args.folder:
-        both = checkpointed(read_series_folder(spark, args.folder))
-        tables = (of_kind(both, kind) for kind in KINDS)
+        # Without a range of its own, the report takes that of all respondents.
+        chosen = zip(KINDS, (args.timezones, args.respondents if args.first_day and args.last_day else None))
+        tables = (checkpointed(read_series_table(spark, args.folder, kind, names)) for kind, names in chosen)
     else:
         tables = (table.read() for table in Store.existing(spark, args.store).series.values())
     filters = args.first_day, args.last_day, args.timezones, args.respondents

@@ -117,21 +117,30 @@ def winning_responses(table: str, day: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY feed_id, {day} ORDER BY fetched_at DESC, response_id DESC) = 1)"""
 
 
+def checked_responses(table: str) -> str:
+    """Each distinct response with its ``records`` and whether it ``has_bad_period``."""
+    return f"""(
+        SELECT *, len([p FOR p IN [r ->> 'period' FOR r IN records] IF p IS NOT NULL AND {day_of("p")} IS NULL]) > 0
+                  AS has_bad_period
+        FROM {parsed_responses(f"(SELECT DISTINCT * FROM {table})")})"""
+
+
 def judged_pages(pages: str = "source_pages") -> str:
     """Each distinct page with its ``records`` and ``status``."""
     return f"""(
         WITH parsed AS (
-            SELECT *, len([p FOR p IN [r ->> 'period' FOR r IN records] IF p IS NOT NULL AND {day_of("p")} IS NULL]) > 0
-                      AS has_bad_period
-            FROM {parsed_responses(f"(SELECT DISTINCT * FROM {pages})")}),
-        answers AS (
-            SELECT *, (SELECT max(o.fetched_at) FROM parsed o
+            SELECT *, NOT has_bad_period AND len(records) BETWEEN (page_number = 1)::INT AND row_cap AS preferred
+            FROM {checked_responses(pages)}),
+        opened AS (
+            SELECT *, (SELECT max(struct_pack(o.fetched_at, o.page_id, o.row_cap)) FROM parsed o
                        WHERE (o.feed_id, o.start_date, o.end_date) = (p.feed_id, p.start_date, p.end_date)
-                         AND o.page_number = 1 AND o.records IS NOT NULL AND o.fetched_at <= p.fetched_at) AS began
+                         AND o.page_number = 1 AND o.preferred AND o.fetched_at <= p.fetched_at) AS opening
             FROM parsed p WHERE records IS NOT NULL),
+        answers AS (SELECT *, opening.fetched_at AS began FROM opened WHERE coalesce(row_cap = opening.row_cap, true)),
         latest AS (
             SELECT * FROM answers QUALIFY 1 = row_number() OVER (
-                PARTITION BY feed_id, start_date, end_date, began, page_number ORDER BY fetched_at DESC, page_id DESC)),
+                PARTITION BY feed_id, start_date, end_date, began, page_number
+                ORDER BY preferred DESC, fetched_at DESC, page_id DESC)),
         needed AS (
             SELECT *, min(page_number) FILTER (len(records) < row_cap)
                       OVER (PARTITION BY feed_id, start_date, end_date, began) AS last_page
@@ -177,7 +186,7 @@ def csv_lines(files: str, columns: dict[str, str]) -> str:
         for column, titles in columns.items()
     )
     return rf"""(
-        SELECT file_path, line_number, {picked}
+        SELECT file_path, line_number, [lower(trim(h)) FOR h IN header] AS titles, cells, {picked}
         FROM (
             SELECT *, first(cells) OVER (PARTITION BY file_path ORDER BY line_number) AS header
             FROM (
@@ -200,16 +209,21 @@ _SNAPSHOT_COLUMNS = {
     "value": "'value', 'demand_mw'",
 }
 
-SNAPSHOT_LINES = rf"""(
+WHOLE_SNAPSHOT_LINES = rf"""(
     SELECT file_path, line_number, {day_of("file_day")} AS snapshot_date, {day_of("period_text")} AS period,
            respondent_text AS respondent, timezone_text AS timezone, type_text AS type,
            {number_of("value_text")} AS value,
            period_text IS NOT NULL AND period IS NULL AS bad_period,
-           value_text IS NOT NULL AND value IS NULL AS bad_value
+           value_text IS NOT NULL AND value IS NULL AS bad_value,
+           [struct_pack(key := titles[i], value := cells[i]) FOR i IN generate_series(1, len(titles))
+            IF titles[i] NOT IN ({", ".join(_SNAPSHOT_COLUMNS.values())}) AND list_position(titles, titles[i]) = i
+           ] AS extras
     FROM (SELECT *, regexp_extract(file_path, '(?:^|/)raw_([^/]*)\.csv$', 1) AS file_day
           FROM {csv_lines("snapshot_files", _SNAPSHOT_COLUMNS)})
     WHERE snapshot_date IS NOT NULL)"""
 
+SNAPSHOT_LINES = f"(SELECT * EXCLUDE (extras) FROM {WHOLE_SNAPSHOT_LINES})"
+
 SERIES_FILE_NAMES = r"""(
     SELECT file_path, split_part(file_path, '/', 1) AS kind, replace(split_part(file_path, '/', 2), '.csv', '') AS name
     FROM series_files WHERE regexp_full_match(file_path, '(timezone|respondent)/[^/]+\.csv'))"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +16,23 @@ from loadledger.jobs.publish import publish_revisions, publish_snapshots
 from loadledger.jobs.series import adopt_series, apply_retention, upsert_snapshots
 from loadledger.jobs.series_files import unpack_series_files, update_series_files
 from loadledger.operators import demand
+from loadledger.operators.provenance import figure_provenance
 from loadledger.operators.rows import stack
 from loadledger.runtime import scratch_folder
-from loadledger.schemas import BACKFILL
+from loadledger.schemas import BACKFILL, LOOKBACK_DAYS
+from loadledger.sources.attempts import as_pages, attempt_log
+from loadledger.sources.frontier import owed_pages
 from loadledger.sources.paging import as_responses
-from loadledger.sources.responses import day_status, parse_responses
+from loadledger.sources.responses import day_status, parse_responses, traced_observations
 from loadledger.sources.series_export import export_series, read_exported_series
 from loadledger.sources.store import Store
-from loadledger.sources.tables import DAY_COLUMNS, read_both_series, read_table
+from loadledger.sources.tables import read_both_series, read_table
+from loadledger.sources.web import planned_requests, respondent_feeds
 
 # The first and last day of the history load.
 HISTORY_RANGE = (date(2024, 1, 1), date(2024, 12, 31))
+# The daily runs that followed it.
+RUN_DATES = [date(2025, 1, 1) + timedelta(days) for days in range(35)]
 
 _SERIES = ("kind", "name", "period", "value")
 
@@ -65,13 +71,33 @@ def job_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_source_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the fetch has landed: every distinct response and page, judged by its own row cap. Nothing is sent."""
-    landed = {name: read_table(spark, data_dir, name).withColumn("day", F.col(by)) for name, by in DAY_COLUMNS.items()}
-    landed["source_pages"] = as_responses(read_table(spark, data_dir, "source_pages"), "day")
-    parsed = stack(*(parse_responses(rows).withColumn("landed_in", F.lit(table)) for table, rows in landed.items()))
-    page_number, records = F.coalesce("page_number", F.lit(1)).alias("page_number"), F.array_size("records")
-    about = ["landed_in", "response_id", "feed_id", "day", page_number, "row_cap", "http_status"]
-    return parsed.select(*about, "status", records.alias("records")).distinct()
+    """What became of every response and page that the fetch has landed, retries included. Nothing is sent."""
+    landed = {
+        "daily": as_pages(read_table(spark, data_dir, "daily_responses"), "run_date", LOOKBACK_DAYS),
+        "backfill": as_pages(read_table(spark, data_dir, "backfill_responses"), "request_date"),
+        "pages": read_table(spark, data_dir, "source_pages"),
+    }
+    return attempt_log(stack(*(pages.withColumn("source", F.lit(source)) for source, pages in landed.items())))
+
+
+def job_resume_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of pages that each feed still owes to the history load and the daily runs. Nothing is sent."""
+    requests = planned_requests(respondent_feeds(read_table(spark, data_dir, "feeds")), HISTORY_RANGE, RUN_DATES)
+    return owed_pages(requests, read_table(spark, data_dir, "source_pages"))
+
+
+def job_archive_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old CSV snapshots and daily responses, archived as CSV with all their further fields, and read back."""
+    inputs = (read_table(spark, data_dir, table) for table in ("snapshot_files", "daily_responses"))
+    rows = archive.archive_snapshots(*inputs, scratch_folder(spark, "archived")).rows
+    fields = F.sort_array(F.map_entries("extras"))
+    return rows.withColumns({"extra_names": fields["key"], "extra_values": fields["value"]}).drop("extras")
+
+
+def series_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current figure of both series with the responses that supplied it and each one's part of the sum."""
+    loads = (read_table(spark, data_dir, table) for table in ("backfill_responses", "daily_responses"))
+    return figure_provenance(traced_observations(*loads))
 
 
 def job_adopt_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +147,8 @@ def backfill_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV snapshot archive as one typed table."""
-    return archive.import_snapshot_files(Store.scratch(spark), read_table(spark, data_dir, "snapshot_files")).rows
+    imported = archive.import_snapshot_files(Store.scratch(spark), read_table(spark, data_dir, "snapshot_files"))
+    return imported.rows.drop("note", "extras")
 
 
 def import_series_files(spark: SparkSession, data_dir: str) -> DataFrame:

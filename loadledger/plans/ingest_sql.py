@@ -84,16 +84,6 @@ ROWS_ON_CONFIRMED_DAYS = f"""
     SELECT * EXCLUDE (note) FROM {sql.USABLE_ROWS} u SEMI JOIN {sql.CONFIRMED_ROWS} c USING (snapshot_date, period)"""
 
 
-def _landed(table: str, day: str) -> str:
-    return f"""
-        SELECT DISTINCT '{table}' AS landed_in, response_id, feed_id, {day} AS day, 1 AS page_number,
-               row_cap, http_status,
-               CASE WHEN r.records IS NULL THEN 'failed' WHEN len(r.records) = 0 THEN 'empty'
-                    WHEN len(r.records) >= row_cap THEN 'capped' WHEN good THEN 'good' ELSE 'bad_period' END AS status,
-               len(r.records)::INT AS records
-        FROM {sql.parsed_responses(table)} r"""
-
-
 def _paged_rows(requests: str, snapshot_date: str) -> str:
     good = f"(SELECT * FROM {sql.judged_pages(f'(FROM source_pages WHERE {requests})')} WHERE status = 'good')"
     return f"SELECT {snapshot_date} AS snapshot_date, {sql.KEY}, value FROM {sql.records_of(good)}"
@@ -109,10 +99,66 @@ def _series_lines(table: str) -> str:
 
 
 FETCH_SOURCE_DAYS = f"""
-    {_landed("daily_responses", "run_date")} UNION ALL {_landed("backfill_responses", "request_date")}
+    WITH landed AS (
+        SELECT 'pages' AS source, page_id AS attempt_id, feed_id, start_date, end_date, page_number,
+               row_cap, fetched_at, http_status, body
+        FROM source_pages
+        UNION ALL
+        SELECT 'daily', response_id, feed_id, run_date - 2, run_date, 1, row_cap, fetched_at, http_status, body
+        FROM daily_responses
+        UNION ALL
+        SELECT 'backfill', response_id, feed_id, request_date, request_date, 1, row_cap, fetched_at, http_status, body
+        FROM backfill_responses)
+    SELECT source, attempt_id, feed_id, start_date, end_date, page_number,
+           (row_number() OVER (PARTITION BY source, feed_id, start_date, end_date, page_number
+                               ORDER BY fetched_at, attempt_id))::INT AS attempt_number,
+           http_status,
+           CASE WHEN body IS NULL THEN 'no_answer' WHEN r.records IS NULL THEN 'failed'
+                WHEN has_bad_period THEN 'bad_period' WHEN len(r.records) = 0 THEN 'empty'
+                WHEN len(r.records) >= row_cap THEN 'full' ELSE 'ok' END AS status,
+           len(r.records) AS records
+    FROM {sql.checked_responses("landed")} r"""
+
+_REQUEST = "feed_id, start_date, end_date"
+
+JOB_RESUME_FETCH = f"""
+    WITH requests AS (
+        SELECT feed_id, DATE '2024-01-01' + n::INT AS start_date, start_date AS end_date FROM feeds, range(366) t(n)
+        UNION ALL
+        SELECT feed_id, DATE '2024-12-30' + n::INT, DATE '2025-01-01' + n::INT FROM feeds, range(35) t(n)),
+    sound AS (
+        SELECT {_REQUEST}, page_number, row_cap, fetched_at, page_id, len(records) AS size
+        FROM {sql.checked_responses("source_pages")} p SEMI JOIN requests USING ({_REQUEST})
+        WHERE size <= row_cap AND NOT has_bad_period),
+    openings AS (
+        FROM sound WHERE page_number = 1 AND size > 0
+        QUALIFY row_number() OVER (PARTITION BY {_REQUEST} ORDER BY fetched_at DESC, page_id DESC) = 1),
+    counting AS (
+        FROM openings
+        UNION ALL
+        SELECT s.* FROM sound s JOIN openings o USING ({_REQUEST}, row_cap)
+        WHERE s.page_number > 1 AND s.fetched_at >= o.fetched_at
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY {_REQUEST}, s.page_number ORDER BY s.fetched_at DESC, s.page_id DESC))
+    SELECT {_REQUEST}, page_number + 1 AS first_page, lead(page_number) OVER in_order - 1 AS last_page, row_cap
+    FROM counting WINDOW in_order AS (PARTITION BY {_REQUEST} ORDER BY page_number)
+    QUALIFY bool_and(size = row_cap) OVER in_order AND last_page IS DISTINCT FROM page_number
     UNION ALL
-    SELECT 'source_pages', page_id, feed_id, end_date, page_number, row_cap, http_status, status, len(records)::INT
-    FROM {sql.judged_pages()}"""
+    SELECT *, 1, NULL, 5000 FROM requests ANTI JOIN (FROM sound WHERE page_number = 1) s USING ({_REQUEST})"""
+
+SERIES_PROVENANCE = f"""
+    WITH loaded AS (
+        SELECT response_id, 'backfill' AS source, feed_id, NULL::DATE AS run_date, {sql.KEY}, value
+        FROM {sql.records_of(sql.winning_responses("backfill_responses", "request_date"))}
+        UNION ALL
+        SELECT response_id, 'daily', feed_id, run_date, {sql.KEY}, value
+        FROM {sql.records_of(sql.winning_responses("daily_responses", "run_date"))}),
+    parts AS (
+        SELECT kind, name, period, response_id, source, feed_id, run_date, count(*) AS records, sum(value) AS amount
+        FROM (SELECT *, unnest(['timezone', 'respondent']) AS kind, unnest([timezone, respondent]) AS name FROM loaded)
+        WHERE type = 'D' AND name IS NOT NULL AND period IS NOT NULL AND value IS NOT NULL GROUP BY ALL)
+    SELECT *, sum(amount) OVER (PARTITION BY kind, name, period, run_date) AS value FROM parts
+    QUALIFY run_date IS NOT DISTINCT FROM max(run_date) OVER (PARTITION BY kind, name, period)"""
 
 JOB_INGEST_PAGES = f"""
     WITH loaded AS (
@@ -151,3 +197,17 @@ JOB_PUBLISH_REVISIONS = f"""
     FROM {sql.matches("loaded")} WHERE value_old <> value_new"""
 
 EXPORT_SNAPSHOTS_CSV = f"SELECT snapshot_date, period, {_TEXT_KEY}, value, nullif(note, '') AS note FROM raw_snapshots"
+
+JOB_ARCHIVE_SNAPSHOTS = f"""
+    WITH archived AS (
+        SELECT snapshot_date, {sql.KEY}, value, extras FROM {sql.WHOLE_SNAPSHOT_LINES} WHERE NOT bad_period
+        UNION ALL
+        SELECT run_date, {sql.KEY}, value, map_entries(try_cast(record AS MAP(VARCHAR, VARCHAR)))
+        FROM {sql.records_of(sql.winning_responses("daily_responses", "run_date"))}),
+    listed AS (
+        SELECT *, list_sort([e FOR e IN extras IF e.value <> ''
+                             AND e.key NOT IN ('period', 'respondent', 'timezone', 'type', 'value')]) AS fields
+        FROM archived WHERE value IS NOT NULL)
+    SELECT snapshot_date, period, {_TEXT_KEY}, value,
+           [f.key FOR f IN fields] AS extra_names, [f.value FOR f IN fields] AS extra_values
+    FROM listed"""

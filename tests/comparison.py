@@ -16,6 +16,7 @@ DUCKDB_TYPES = {
     "date": "DATE",
     "boolean": "BOOLEAN",
     "array<double>": "DOUBLE[]",
+    "array<string>": "VARCHAR[]",
 }
 JSON_COLUMNS = {"record"}
 

@@ -68,6 +68,21 @@ def test_an_imported_archive_is_audited_and_merged_with_the_daily_runs(store, ru
     assert rows_of(store.series["respondent"].read(), "period", "value") == [(day(1), 5), (day(2), 25)]
 
 
+def test_owed_pages_provenance_and_the_whole_archive(spark, run, tmp_path, capsys):
+    run("fetch-resume --landing {out}/landing --first-day 2024-01-01 --last-day 2024-01-02 --run-dates 2024-01-05")
+    daily = "--responses {data}/daily_responses.parquet --output {out}"
+    run("archive --files {data}/snapshot_files.parquet " + daily)
+    run("publish-snapshots --store {out}/store --output {out}/again --snapshot-date 2024-01-03 --all-fields")
+    run("provenance --history {data}/backfill_responses.parquet " + daily)
+    shown = capsys.readouterr().out
+    assert "stretches owed: 3" in shown and "rows: 2" in shown
+    assert [file.parent.name for file in tmp_path.glob("again/archive/*/*.csv")] == ["snapshot_date=2024-01-03"]
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/provenance"), "source", "value")) == {
+        ("backfill", 10),
+        ("daily", 25),
+    }
+
+
 def test_stream_drains_its_backlog(store, run, tmp_path):
     write_parquet(tmp_path / "landing" / "1.parquet", "raw_snapshots", [observation(1, 1, 7)])
     run("stream --job ingest --input {out}/landing --store {store}")

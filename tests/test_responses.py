@@ -5,6 +5,7 @@ import json
 import pytest
 
 from loadledger.operators.demand import daily_sums_by_kind
+from loadledger.operators.provenance import figure_provenance
 from loadledger.sources import responses
 from loadledger.sources.paging import as_responses
 from tests.builders import body, day, frame, page, record, response, rows_of
@@ -26,7 +27,7 @@ def test_each_kind_of_body_gets_its_status(spark):
         (sound + "x", "failed"),
         (sound + ',"x":1', "failed"),
         (f"{sound},{sound}", "failed"),
-        (sound + ',{"body_hash":0}] ', "failed"),
+        (sound + ',{"end_mark":0}] ', "failed"),
         (f"[{sound}]", "failed"),
         (sound.replace('"', "'"), "failed"),
         ('{"response":{"data":"later"}}', "failed"),
@@ -121,3 +122,16 @@ def test_only_the_last_complete_pass_through_the_pages_loads(spark):
     pages = responses.parse_responses(as_responses(frame(spark, "source_pages", [*expected] * 2), "run_date"))
     assert rows_of(pages, "response_id", "status") == [(row[0], status) for row, status in expected.items()]
     assert rows_of(responses.snapshot_rows(responses.last_good(pages, "run_date")), "value") == [(10,), (20,), (30,)]
+
+
+def test_a_figure_is_traced_to_the_responses_of_the_latest_load_that_states_it(spark):
+    history = [response(1, 1, body(record(1, 5), record(1, 7, "B")))]
+    runs = [response(1, 2, body(record(1, 6))), response(2, 3, body(record(1, 99))), response(5, 4, None)]
+    runs += [response(3, 3, body(record(1, 1), record(1, 1)), hour=13), response(4, 3, body(record(1, 8)), feed=2)]
+    loads = frame(spark, "backfill_responses", history), frame(spark, "daily_responses", runs)
+    traced = figure_provenance(responses.traced_observations(*loads)).filter("kind = 'respondent'")
+    assert rows_of(traced.drop("kind", "period")) == [
+        ("A", 3, "daily", 1, day(3), 2, 2, 10),
+        ("A", 4, "daily", 2, day(3), 1, 8, 10),
+        ("B", 1, "backfill", 1, None, 1, 7, 7),
+    ]

@@ -1,12 +1,15 @@
 """The plan shapes and hot-key behaviour that large inputs depend on."""
 
+import math
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadledger.jobs.audit import audit_revisions
 from loadledger.jobs.series import adopt_series
-from loadledger.operators import ranking, requests, revisions
+from loadledger.operators import range_totals, ranking, requests, revisions
 from loadledger.operators.rows import repeat_rows
 from loadledger.operators.series import within_dates
 from loadledger.operators.skew import salted_join, split_flooded
@@ -14,9 +17,11 @@ from loadledger.plans import analytics, quality, reports
 from loadledger.plans.catalog import all_queries, sql_of
 from loadledger.runtime import broadcast_if_small
 from loadledger.schemas import OBSERVATION_KEY
+from loadledger.sources.paging import as_responses
+from loadledger.sources.responses import parse_responses
 from loadledger.sources.tables import read_both_series, read_table
 from tests.awkward_tables import awkward_tables
-from tests.builders import day, frame, observation, rows_of, series_rows, write_tables
+from tests.builders import day, frame, observation, page, rows_of, series_rows, write_tables
 from tests.comparison import assert_matches_sql
 
 
@@ -166,3 +171,82 @@ def test_results_do_not_depend_on_partitions_row_order_or_session_settings(many_
     data_dir = write_tables(tmp_path, **{table: rows[::-1] for table, rows in awkward_tables().items()})
     query = all_queries()[name]
     assert_matches_sql(query(many_partitions, data_dir), sql_of(query), data_dir)
+
+
+def counting_reads(rows):
+    """``rows`` again, and a counter of how many of them any scan has read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
+def test_the_audit_scans_the_snapshots_twice(spark, store, sample):
+    snapshots = read_table(spark, sample, "raw_snapshots")
+    counted, read = counting_reads(snapshots)
+    assert audit_revisions(store, counted).count() > 0
+    assert read.value == 2 * snapshots.count()
+
+
+def test_pages_are_scanned_and_parsed_once_and_no_body_is_shuffled(spark, sample):
+    pages = read_table(spark, sample, "source_pages")
+    counted, read = counting_reads(pages)
+    parsed = parse_responses(as_responses(counted, "run_date"))
+    assert parsed.count() == pages.distinct().count() and read.value == pages.count()
+    assert "from_json" not in plan_of(parsed) and not re.search(r"\(\d+\) Exchange", plan_of(parsed))
+
+
+@pytest.mark.parametrize("name", ["fetch_source_days", "job_resume_fetch"])
+def test_a_request_with_a_flood_of_attempts_and_pages_is_judged_whole(spark, tmp_path, name):
+    pages = [page(n, 1, [1, 2], hour=n % 9) for n in range(11_000)]
+    pages += [page(-n, n, [1, 2]) for n in range(2, 11_000) if n % 1000]
+    data_dir, query = write_tables(tmp_path, source_pages=pages, feeds=[(1,)]), all_queries()[name]
+    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+
+@pytest.fixture(scope="module")
+def many_ranges(tmp_path_factory):
+    """1,000 distinct ranges over all of 1,200 respondents, whose levels differ a thousandfold, and three timezones."""
+    pick, series = random.Random(0), []
+    for name in range(1200):
+        level, first = round(pick.lognormvariate(5, 1.5)), pick.choice([1, 1, 40])
+        values = (level * pick.choices([1, 2, 10, -1], [300, 30, 1, 1])[0] for _ in range(pick.choice([9, 61, 61])))
+        series += series_rows(str(name), list(values), first)
+    ranges = pick.sample([(day(first), day(last)) for last in range(1, 101) for first in range(1, last + 1)], 1000)
+    tables = {"respondent_series": series, "timezone_series": [row for row in series if row[0] in ("0", "1", "2")]}
+    asked = [(number, *days) for number, days in enumerate(ranges)]
+    return write_tables(tmp_path_factory.mktemp("ranges"), report_requests=asked, **tables)
+
+
+def test_many_ranges_find_their_leaders_without_meeting_every_name(spark, many_ranges, monkeypatch):
+    meetings, in_tiles = [], range_totals._in_tiles
+
+    def counted(packed, ranges, top_n):
+        meetings.append(packed.select("tier").join(ranges, "tier").count())
+        return in_tiles(packed, ranges, top_n)
+
+    monkeypatch.setattr(range_totals, "_in_tiles", counted)
+    query = reports.filtered_market_share
+    assert_matches_sql(query(spark, many_ranges), sql_of(query), many_ranges)
+    assert 0 < sum(meetings) < 1000 * 1200 / 10
+
+
+def test_many_ranges_over_few_names_are_totalled_by_many_tasks(no_broadcast, many_ranges):
+    query = reports.filtered_region_totals
+    assert_matches_sql(query(no_broadcast, many_ranges), sql_of(query), many_ranges)
+    asked, zones = (read_table(no_broadcast, many_ranges, name) for name in ("report_requests", "timezone_series"))
+    ranges = asked.selectExpr("request_id AS selection", "start_date AS first_day", "end_date AS last_day")
+    counts = rows_per_task(range_totals.name_totals(ranges, zones, "timezone"))
+    assert max(counts) < sum(counts) / 4
+
+
+def test_a_total_from_prefix_sums_is_not_blurred_by_the_days_before_it(spark):
+    before = {"a": 1e15 / 3, "b": 0.7, "c": 1e300}
+    series = [row for name, value in before.items() for row in series_rows(name, [value, 0.1, 0.2, 0, 5, -5])]
+    ranges = frame(spark, "selection int, first_day date, last_day date", [(1, day(2), day(3)), (2, day(4), day(6))])
+    totals = range_totals.name_totals(ranges, frame(spark, "respondent_series", series), "respondent")
+    assert rows_of(totals, "selection", "total") == [(1, math.fsum([0.1, 0.2]))] * 3 + [(2, 0)] * 3
