@@ -44,6 +44,8 @@ _HINTS = {
 }
 # Words that names of any part of a page have. Beside another word, as in "side-effects", a hint is loose.
 _LAYOUT_WORDS = "area bar block box container inner left list page right section site slot top wrap wrapper"
+# The hints that prose hardly ever uses, and that are therefore never loose.
+_FIRM_HINTS = "ads advertisement breadcrumb breadcrumbs comments disqus footer masthead nav navbar sidebar".split()
 GROUPS = ("text", "inline", *_TAGS)
 HINTS = (*_HINTS, "loose", "only_in_id")
 
@@ -94,7 +96,7 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
             for name in value.split() if attribute == "class" else [value]:
                 words = set(map(str.lower, _NAME_WORD.findall(name)))
                 hints |= (own := sum({_HINT_BIT.get(word, 0) for word in words}))
-                is_loose &= own <= 1 or not words <= _NAMING_WORDS
+                is_loose &= own <= 1 or (words.isdisjoint(_FIRM_HINTS) and not words <= _NAMING_WORDS)
                 is_only_in_id &= own <= 1 or attribute == "id"
         elif attribute == "hidden" or attribute == "style" and _INVISIBLE.search(value):
             is_hidden = True

@@ -11,6 +11,7 @@ from loadledger.llm.dom_features import decode
 from loadledger.llm.html_extraction import default_training_pages, extract_main_text, fit_extractor, self_labelled_pages
 from loadledger.llm.layouts import example_page
 from tests.builders import frame, rows_of
+from tests.llm.site_pages import PAGES
 
 FIRST = "The council met on Tuesday, and after a long debate it voted to rebuild the old bridge across the river."
 SECOND = "Work starts in spring. Until then, buses will take the northern road, which adds ten minutes to the trip."
@@ -77,6 +78,10 @@ def test_held_out_layouts_are_extracted_nearly_line_for_line(extract):
     assert len(found & wanted) >= 0.97 * max(len(found), len(wanted))
 
 
+def test_pages_in_the_style_of_common_site_software(extract):
+    assert extract([html for html, _ in PAGES]) == ["\n".join(lines) for _, lines in PAGES]
+
+
 def test_references_white_space_and_inline_markup(extract):
     html = f'<article><h1> Q&amp;A:\n&lt;b&gt; </h1><p title="a>b">{FIRST} '
     html += "<b>un</b><i>broken</i>&nbsp; 1 < 2 &#x1F600;</article>"
