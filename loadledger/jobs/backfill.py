@@ -11,7 +11,7 @@ from loadledger.functions.dates import day_literal, month_start
 from loadledger.jobs.series import upsert_sums
 from loadledger.operators.demand import daily_sums_by_kind
 from loadledger.operators.rows import stack
-from loadledger.runtime import cached, in_parallel
+from loadledger.runtime import checkpointed, in_parallel
 from loadledger.schemas import BACKFILL, CONFIRMED
 from loadledger.sources.responses import day_status, last_good, observations, parse_responses
 from loadledger.sources.store import Store
@@ -27,7 +27,7 @@ def _record_holes(store: Store, statuses: DataFrame, first_day: date, last_day:
 
 
 def _summed_records() -> Column:
-    """What the sums need of a response's records, so that no more is shuffled to pick the last response."""
+    """What the sums need of a response's records, so that no more is kept, or shuffled to pick the last one."""
     demand = F.filter("records", lambda record: record["type"] == CONFIRMED)
     return F.transform(demand, lambda record: record.withField("note", F.lit(None).cast("string")))
 
@@ -42,13 +42,11 @@ def run_backfill(
     but yields to daily runs; given ``as_of``, it ranks like a daily run of that date.
     """
     in_range = responses.filter(F.col("request_date").between(first_day, last_day))
-    with cached(parse_responses(in_range).drop("body")) as parsed:
-        statuses = day_status(parsed, responses, first_day, last_day)
-        good = last_good(parsed.withColumn("records", _summed_records()), "request_date")
-        loaded = observations(good, day_literal(as_of).alias("snapshot_date"))
-        in_parallel(
-            store.spark,
-            lambda: _record_holes(store, statuses, first_day, last_day),
-            lambda: upsert_sums(store, daily_sums_by_kind(loaded), BACKFILL),
-        )
+    parsed = checkpointed(parse_responses(in_range).drop("body").withColumn("records", _summed_records()))
+    loaded = observations(last_good(parsed, "request_date"), day_literal(as_of).alias("snapshot_date"))
+    in_parallel(
+        store.spark,
+        lambda: upsert_sums(store, daily_sums_by_kind(loaded), BACKFILL),
+        lambda: _record_holes(store, day_status(parsed, responses, first_day, last_day), first_day, last_day),
+    )
     return store.read_series()

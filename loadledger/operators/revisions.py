@@ -6,14 +6,14 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import array_literal
 from loadledger.operators.rows import stack_incoming
 from loadledger.operators.series import finite_values
-from loadledger.operators.skew import KEY_HASH, join_every_pair, key_hash, stored_candidates, take_census
-from loadledger.runtime import broadcast_if_small
+from loadledger.operators.skew import CROWD_ROWS, KEY_HASH, join_every_pair, key_hash, salted_join
+from loadledger.runtime import BROADCAST_ROWS, broadcast_if_small, checkpointed, checkpointed_with
 from loadledger.schemas import OBSERVATION_KEY
 
 SnapshotPair = tuple[date, date]
@@ -45,9 +45,23 @@ def _comparable(snapshots: DataFrame, *more: str) -> DataFrame:
     return finite_values(snapshots).select("snapshot_date", *OBSERVATION_KEY, "value", "note", *extras, *more)
 
 
-def _varies(key: WindowSpec) -> Column:
-    """Most keys never change, so they are set aside before the join."""
-    return F.min("value").over(key) != F.max("value").over(key)
+def _varying(rows: DataFrame, readings: DataFrame) -> tuple[DataFrame, int]:
+    """The ``rows`` of the keys that have several values, and how many the largest such key has.
+
+    Most keys never change, so they are set aside before the join. They are found among the ``readings``, which are
+    just a hash and a value, and which combine before their shuffle however many a key has.
+    """
+    figures = F.count("*").alias("size"), (F.min("value") != F.max("value")).alias("varies")
+    keys = finite_values(readings).groupBy(KEY_HASH).agg(*figures).filter("varies")
+    keys, (count, largest) = checkpointed_with(keys, F.array(F.count("*"), F.coalesce(F.max("size"), F.lit(0))))
+    hashed, keys = rows.select("*", key_hash(OBSERVATION_KEY)), keys.select(KEY_HASH)
+    if count <= BROADCAST_ROWS:
+        varying = hashed.join(F.broadcast(keys), KEY_HASH)
+    elif largest <= CROWD_ROWS:
+        varying = hashed.join(keys.hint("merge"), KEY_HASH)
+    else:
+        varying = salted_join(hashed.withColumn("row", F.monotonically_increasing_id()), keys, [KEY_HASH])
+    return checkpointed(varying.select(rows.columns)), largest
 
 
 def _matches(rows: DataFrame, pairs: Sequence[SnapshotPair], keep: Column, may_crowd: bool = True) -> DataFrame:
@@ -81,13 +95,17 @@ def match_snapshots(snapshots: DataFrame, pairs: Sequence[SnapshotPair]) -> Data
 def detect_revisions(snapshots: DataFrame, pairs: Sequence[SnapshotPair] | None = None) -> DataFrame:
     """The rows of :func:`match_snapshots` whose values differ by any amount; by default, of all neighbouring snapshots.
 
-    The snapshots are scanned twice: for flooded keys, and for the keys that vary. Their dates and the size of the most
-    crowded key are observed during these scans.
+    The snapshots are scanned twice: for the keys that vary, and for those keys' rows. Their dates and the size of the
+    most crowded key are observed during the first scan.
     """
-    census = take_census(snapshots, OBSERVATION_KEY, "snapshot_date" if pairs is None else None)
-    rows, may_crowd = stored_candidates(_comparable(snapshots), OBSERVATION_KEY, _varies, census)
-    pairs = neighbouring_pairs(census.days) if pairs is None else pairs
-    return _matches(rows, pairs, F.col("value_old") != F.col("value_new"), may_crowd)
+    readings, seen = snapshots.select(key_hash(OBSERVATION_KEY), "value", "snapshot_date"), Observation()
+    if pairs is None:
+        readings = readings.observe(seen, F.collect_set("snapshot_date").alias("dates"))
+    rows, largest = _varying(_comparable(snapshots), readings)
+    if pairs is None:
+        # Adaptive execution drops a stage that turns out empty, and its observation with it.
+        pairs = neighbouring_pairs(seen.get["dates"]) if largest else []
+    return _matches(rows, pairs, F.col("value_old") != F.col("value_new"), largest > CROWD_ROWS)
 
 
 def added_revisions(stored: DataFrame, incoming: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
@@ -97,7 +115,7 @@ def added_revisions(stored: DataFrame, incoming: DataFrame, pairs: Sequence[Snap
     """
     keys = broadcast_if_small(finite_values(incoming).select(key_hash(OBSERVATION_KEY)))
     related = stored.select("*", key_hash(OBSERVATION_KEY)).join(keys, KEY_HASH, "left_semi")
-    comparable = _comparable(stack_incoming(related, incoming), "is_incoming")
-    rows, may_crowd = stored_candidates(comparable, OBSERVATION_KEY, _varies)
+    comparable = checkpointed(_comparable(stack_incoming(related, incoming), "is_incoming"))
+    rows, largest = _varying(comparable, comparable.select(key_hash(OBSERVATION_KEY), "value"))
     is_added = (F.col("value_old") != F.col("value_new")) & (F.col("is_incoming_old") | F.col("is_incoming_new"))
-    return _matches(rows, pairs, is_added, may_crowd).drop("is_incoming_old", "is_incoming_new")
+    return _matches(rows, pairs, is_added, largest > CROWD_ROWS).drop("is_incoming_old", "is_incoming_new")

@@ -9,54 +9,34 @@ from __future__ import annotations
 import math
 import statistics
 from collections.abc import Callable, Sequence
-from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadledger.operators.rows import repeat_rows
-from loadledger.runtime import broadcast_if_small, checkpointed, checkpointed_with, task_count
+from loadledger.runtime import broadcast_if_small, checkpointed, task_count
 
 KEY_HASH = "_key_hash"
+CROWD_ROWS = 200
 
 _BUCKETS = 4096
 _FLOOD_ROWS = 10_000
-_TILE_ROWS = 200
 
 
-class Census(NamedTuple):
-    """What a counting pass found: the test for rows that may belong to a flooded key, if any do, and the days seen."""
-
-    is_flooded: Column | None
-    days: list[date]
-
-
-def take_census(rows: DataFrame, key: Sequence[str], day_column: str | None = None) -> Census:
-    """Look for flooded keys, and observe the dates of ``day_column`` during the same pass.
+def split_flooded(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Split ``rows`` into those of ordinary keys and those that may belong to a flooded key, if any do.
 
     Keys are hashed into a fixed number of buckets. Ordinary keys fill them evenly, so a bucket that is
     fuller than chance explains holds a key with very many rows.
     """
-    bucket, seen = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS)).cast("int"), Observation()
-    buckets = rows.withColumn("bucket", bucket)
-    if day_column:
-        buckets = buckets.select("bucket", day_column).observe(seen, F.collect_set(day_column).alias("days"))
-    sizes = buckets.groupBy("bucket").count().toArrow().to_pydict()
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS)).cast("int")
+    sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
     usual = statistics.median(sizes["count"] + [0] * (_BUCKETS - len(sizes["count"])))
     limit = usual + 20 * math.sqrt(usual) + _FLOOD_ROWS
     flooded = [number for number, size in zip(sizes["bucket"], sizes["count"]) if size > limit]
-    # Adaptive execution drops a stage that turns out empty, and its observation with it.
-    days = sorted(seen.get["days"]) if day_column and sizes["count"] else []
-    return Census(bucket.isin(flooded) if flooded else None, days)
-
-
-def split_flooded(
-    rows: DataFrame, key: Sequence[str], census: Census | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Split ``rows`` into those of ordinary keys and those that may belong to a flooded key, if any do."""
-    is_flooded = (census or take_census(rows, key)).is_flooded
-    return (rows, None) if is_flooded is None else (rows.filter(~is_flooded), rows.filter(is_flooded))
+    if not flooded:
+        return rows, None
+    return rows.filter(~bucket.isin(flooded)), rows.filter(bucket.isin(flooded))
 
 
 def key_hash(key: Sequence[str]) -> Column:
@@ -82,19 +62,6 @@ def candidate_rows(rows: DataFrame, key: Sequence[str], is_candidate: Callable[[
     return candidates if flooded is None else candidates.unionByName(flooded)
 
 
-def stored_candidates(
-    rows: DataFrame, key: Sequence[str], is_candidate: Callable[[WindowSpec], Column], census: Census | None = None
-) -> tuple[DataFrame, bool]:
-    """:func:`candidate_rows`, computed once, and whether any of their keys may be too crowded for a plain join."""
-    ordinary, flooded = split_flooded(rows, key, census)
-    size = F.when(is_candidate(over_key(key)), F.count("*").over(over_key(key)))
-    sized = gather(ordinary, key).select(*rows.columns, size.alias("_size")).dropna(subset="_size")
-    if flooded is not None:
-        sized = sized.unionByName(flooded.withColumn("_size", F.lit(_FLOOD_ROWS)))
-    candidates, largest = checkpointed_with(sized, F.max("_size"))
-    return candidates.drop("_size"), (largest or 0) > _TILE_ROWS
-
-
 def _join_in_all_tasks(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     # Adaptive execution sizes tasks by their input, and would gather a join that fans out into one.
     left, right = (rows.repartition(task_count(rows.sparkSession), *key) for rows in (left, right))
@@ -123,7 +90,7 @@ def salted_join(
 def _join_in_tiles(left: DataFrame, right: DataFrame, key: str, keep: Column) -> DataFrame:
     """Fold identical rows, cut each key's pairs into a grid of tiles for different tasks, and unfold what is kept."""
     sides = [checkpointed(rows.groupBy(*rows.columns).count()) for rows in (left, right)]
-    strips = F.least(F.ceil(F.count("*") / _TILE_ROWS), F.lit(task_count(left.sparkSession)))
+    strips = F.least(F.ceil(F.count("*") / CROWD_ROWS), F.lit(task_count(left.sparkSession)))
     across, down = (rows.groupBy(KEY_HASH).agg(strips.alias(f"_strips{n}")) for n, rows in enumerate(sides))
     grid = broadcast_if_small(across.join(down, KEY_HASH))
 
@@ -146,7 +113,7 @@ def join_every_pair(left: DataFrame, right: DataFrame, key: str, keep: Column, m
     """The inner join on column ``key``, filtered by ``keep``, where a key may have any number of rows on both sides.
 
     Ordinary keys take a plain join. The pairs of a crowded key are shared out, and none is left out. The keys are not
-    counted if the caller already knows that none is crowded.
+    counted if the caller already knows that none has more than ``CROWD_ROWS`` rows.
     """
     sides = [rows.select("*", key_hash([key])) for rows in (left, right)]
 
@@ -154,7 +121,7 @@ def join_every_pair(left: DataFrame, right: DataFrame, key: str, keep: Column, m
         return one.join(other.hint("merge"), [KEY_HASH, key]).filter(keep)
 
     sizes = sides[0].select(KEY_HASH).union(sides[1].select(KEY_HASH)).groupBy(KEY_HASH).count()
-    crowded = sizes.filter(F.col("count") > _TILE_ROWS).select(KEY_HASH)
+    crowded = sizes.filter(F.col("count") > CROWD_ROWS).select(KEY_HASH)
     if not may_crowd or crowded.isEmpty():
         return plain_join(*sides).drop(KEY_HASH)
     crowded = broadcast_if_small(crowded)

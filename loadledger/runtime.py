@@ -97,7 +97,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def checkpointed_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, object]:
     """:func:`checkpointed`, and an aggregate ``figure`` of the rows that is observed on the way, without a pass.
 
-    A retried task may be observed twice, so use a figure that repeats cannot change, such as a maximum or a set.
+    A retried task may be observed twice, so a maximum or a set is exact, but a count is only an upper bound.
     """
     observation = Observation()
     return checkpointed(rows.observe(observation, figure.alias("figure"))), observation.get["figure"]

@@ -118,6 +118,13 @@ def test_results_stay_whole_when_keys_are_flooded(spark, flooded_dir, name):
     assert_matches_sql(query(spark, flooded_dir), sql_of(query), flooded_dir)
 
 
+@pytest.mark.parametrize("tables", ["sample", "flooded_dir"])
+def test_revisions_are_the_same_when_too_many_keys_vary_to_broadcast(spark, request, monkeypatch, tables):
+    monkeypatch.setattr(revisions, "BROADCAST_ROWS", 0)
+    data_dir, query = request.getfixturevalue(tables), all_queries()["detect_revisions"]
+    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+
 def test_a_request_for_all_of_many_names_meets_each_name_once(spark, tmp_path):
     series = [(str(name), day(number), name * number % 97) for name in range(3000) for number in (30, 31, 32)]
     requests = [(1, None, None), (2, day(31), day(40)), (3, day(31), day(32))]
