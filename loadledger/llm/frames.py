@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +22,9 @@ _ROWS_PER_SALT = 128
 _BROADCAST_IDS = 1_000_000
 _BROADCAST_KEYS = 150_000
 
+_cleanup_lock = Lock()
+_cleanup_settings: dict[str, list[str]] = defaultdict(list)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
@@ -60,18 +66,29 @@ def column_function(function: Callable[[pa.Array], pa.Array], result_type: str)
     return F.arrow_udf(lambda values: function(values), result_type).asNondeterministic()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free shuffle files at once. Of overlapping threads, the last to leave restores the setting."""
+    with _cleanup_lock:
+        earlier = _cleanup_settings[spark._jsparkSession.sessionUUID()]
+        earlier.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, earlier.pop())
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Nothing will read the shuffles behind the table again, so Spark is told to free their files at once.
     """
     spark = rows.sparkSession
-    path, cleans_up = scratch_folder(spark, label), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    path = scratch_folder(spark, label)
+    with _freeing_shuffles(spark):
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleans_up)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from loadledger.llm import frames
 from loadledger.llm.frames import lookup, one_row_per_id
 from tests.builders import rows_of
 from tests.llm.corpora import documents
@@ -22,3 +23,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks_and_loses_none(spar
     joined = lookup(rows, table, "key", "id", "left")
     assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 4000
+
+
+def test_overlapping_writes_leave_the_callers_setting_as_it_was(spark):
+    session = spark.newSession()
+    session.conf.set(frames._SHUFFLE_CLEANUP, "false")
+    first, second, seen = frames._freeing_shuffles(session), frames._freeing_shuffles(session), []
+    for write in (first, second):
+        write.__enter__()
+    for write in (first, second):
+        write.__exit__(None, None, None)
+        seen.append(session.conf.get(frames._SHUFFLE_CLEANUP))
+    assert seen == ["true", "false"]
