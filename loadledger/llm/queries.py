@@ -20,7 +20,7 @@ from loadledger.llm.pii import find_personal_data
 from loadledger.llm.pii_labelers import BASE_KINDS
 from loadledger.llm.quality import KEEP_SCORE, fit_quality_model, quality_score
 from loadledger.llm.substring_dedup import remove_repeated_passages
-from loadledger.llm.tables import in_fold, is_quality_test, read_table, read_texts, training_labels
+from loadledger.llm.tables import in_fold, is_anchor, is_quality_test, read_table, read_texts, training_labels
 from loadledger.llm.vector_codes import compress_vectors
 from loadledger.llm.warc import assemble_captures, metadata_field, read_warc, resolve_revisits, write_warc
 from loadledger.runtime import scratch_folder
@@ -138,10 +138,8 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triplets for every fiftieth embedding against all, after every seventh was given the next of ten labels."""
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
-    embeddings = read_table(spark, data_dir, "embeddings").withColumn("label", label)
-    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 50 == 0)
+    """Training triplets for every fiftieth embedding, mined from all of them."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor())
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,7 @@ _INTEGER_VECTORS = """(
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))"""
 
 HARD_NEGATIVES = f"""
-    WITH labelled AS (
-        SELECT vec_id, vector, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label
-        FROM {_INTEGER_VECTORS} v WHERE v.label IS NOT NULL),
+    WITH labelled AS (FROM {_INTEGER_VECTORS} WHERE label IS NOT NULL),
     scored AS (
         SELECT a.vec_id AS anchor_id, r.vec_id, a.label = r.label AS is_same,
                list_sum([pair[1] * pair[2] FOR pair IN list_zip(a.vector, r.vector)])::BIGINT AS score

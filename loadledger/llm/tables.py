@@ -36,6 +36,11 @@ def is_quality_test() -> Column:
     return in_fold(5, 0)
 
 
+def is_anchor() -> Column:
+    """True for the embeddings for which triplets are mined."""
+    return F.col("vec_id") % 50 == 0
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the quality classifier may learn from."""
     return read_table(spark, data_dir, "labels").filter(~is_quality_test())
