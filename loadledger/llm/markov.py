@@ -1,6 +1,6 @@
 """The forward and backward recursions of a hidden Markov model, over many sequences at once.
 
-A long sequence is laid out as segments that advance side by side, which bounds both memory and the number of steps.
+Sequences of similar length advance side by side. A very long one is laid out as segments, to bound memory and steps.
 That changes no result: each segment is first reduced to one matrix, and these carry the exact forward and backward
 vectors from segment to segment.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +19,10 @@ from loadledger.llm.arrays import bounded_slices, offsets_of, owners_of, ranges
 _FIRST_STAY = 0.9
 _PRIOR_TOKENS = 2000.0
 _PRIOR_MOVES = 0.1
-_SEGMENT_SYMBOLS = 1024
-_SYMBOLS_AT_ONCE = 1 << 18
+_WHOLE_SYMBOLS = 8192
+_SEGMENT_SYMBOLS = 256
+_SYMBOLS_AT_ONCE = 400_000
+_SYMBOLS_IN_CACHE = 1 << 14
 
 
 class _Segments(NamedTuple):
@@ -67,23 +70,24 @@ class HiddenMarkovModel:
         """Up to a factor, the probability of each segment and of the state that follows it, given its first state."""
         (positions, _, steps), states = _by_step(starts, sizes), len(self.initial)
         products = np.tile(np.eye(states, dtype=self.initial.dtype), (len(sizes), 1, 1))
+        ones = np.ones((states * states, 1), products.dtype)
         for step in steps:
             running = products[: step.stop - step.start]
             emitted = self.emissions.take(symbols[positions[step]], axis=0)
-            emitted /= running.reshape(len(running), -1).sum(axis=1, keepdims=True)
+            emitted /= running.reshape(len(running), -1) @ ones
             np.matmul((running * emitted[:, None]).reshape(-1, states), self.transitions, running.reshape(-1, states))
         return products
 
     def _segments(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Segments]:
         """The segments of sequences that lie end to end, in portions of a bounded size."""
-        counts = -(-lengths // _SEGMENT_SYMBOLS)
+        counts = np.where(lengths > _WHOLE_SYMBOLS, -(-lengths // _SEGMENT_SYMBOLS), 1)
         sequence, number = owners_of(counts), ranges(0, counts)
         starts = offsets_of(lengths)[sequence] + number * _SEGMENT_SYMBOLS
         sizes, is_last = np.diff(starts, append=len(symbols)), number == counts[sequence] - 1
         longest_first = np.argsort(-sizes, kind="stable")
 
         linked, transfers = longest_first[counts[sequence[longest_first]] > 1], {}
-        for part in (linked[part] for part in bounded_slices(sizes[linked], _SYMBOLS_AT_ONCE)):
+        for part in (linked[part] for part in bounded_slices(sizes[linked] * len(self.initial), _SYMBOLS_AT_ONCE)):
             transfers.update(zip(part.tolist(), self._transfers(symbols, starts[part], sizes[part])))
         entering = np.tile(self.initial, (len(sizes), 1))
         ahead, followed = np.ones_like(entering), np.flatnonzero(~is_last).tolist()
@@ -96,52 +100,59 @@ class HiddenMarkovModel:
             yield _Segments(*(column[longest_first[part]] for column in columns))
 
     def _forward(
-        self, symbols: np.ndarray, steps: list[slice], predicted: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """The scaled forward recursion: each step's state distribution, and its symbol's probability given the past."""
-        ones = np.ones_like(self.initial)
+        self, symbols: np.ndarray, steps: list[slice], predicted: np.ndarray, filtered: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The scaled forward recursion: the probability of each symbol given the past.
+
+        The state distribution after each symbol is kept only if there is an array ``filtered`` for it.
+        """
+        ones = np.ones_like(self.initial[:, None])
+        scales = np.empty((len(symbols), 1), ones.dtype)
         for step in steps:
-            joint = self.emissions.take(symbols[step], axis=0)
+            joint = self.emissions.take(symbols[step], 0, None if filtered is None else filtered[step], "clip")
             joint *= predicted[: len(joint)]
-            scale = joint @ ones
-            joint /= scale[:, None]
-            yield step, joint, scale
-            predicted = joint @ self.transitions
+            joint /= joint.dot(ones, scales[step])
+            predicted = joint.dot(self.transitions)
+        return scales
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each sequence, summed over all state paths. Sequences lie end to end."""
         totals = np.zeros(len(lengths))
         for segments in self._segments(symbols, lengths):
             positions, segment, steps = _by_step(segments.starts, segments.sizes)
-            scales = [scale for *_, scale in self._forward(symbols[positions], steps, segments.entering)]
-            totals += np.bincount(segments.sequence[segment], np.log10(np.concatenate(scales)), len(lengths))
+            scales = self._forward(symbols[positions], steps, segments.entering)
+            totals += np.bincount(segments.sequence[segment], np.log10(scales[:, 0]), len(lengths))
         return totals
 
-    def _counts(self, symbols: np.ndarray, segments: _Segments) -> np.ndarray:
-        (positions, _, steps), states = _by_step(segments.starts, segments.sizes), len(self.initial)
-        symbols = symbols[positions].astype(np.intp)
-        posterior, scales = np.empty((len(symbols), states), np.float32), np.empty(len(symbols), np.float32)
-        for step, filtered, scale in self._forward(symbols, steps, segments.entering):
-            posterior[step], scales[step] = filtered, scale
-
-        ends = np.array([step.start for step in steps])[segments.sizes - 1] + np.arange(len(segments.sizes))
-        ahead = segments.ahead / (posterior[ends] @ self.transitions * segments.ahead).sum(axis=1, keepdims=True)
-        moves = (posterior[ends[~segments.is_last]].T @ ahead[~segments.is_last]).astype(float)
-        backward = ahead @ self.transitions.T
-        posterior[ends] *= backward
-        for before, step in reversed(list(zip(steps, steps[1:]))):
-            running = step.stop - step.start
-            evidence = self.emissions.take(symbols[step], axis=0) * backward[:running] / scales[step, None]
-            moves += posterior[before][:running].T @ evidence
-            backward[:running] = evidence @ self.transitions.T
-            posterior[before][:running] *= backward[:running]
-        emitted = np.column_stack([np.bincount(symbols, weights, len(self.emissions)) for weights in posterior.T])
-        return np.vstack([posterior[steps[0]][segments.is_first].sum(axis=0), moves * self.transitions, emitted])
+    def _counts(self, symbols: np.ndarray, segments: _Segments, posterior: np.ndarray) -> np.ndarray:
+        positions, _, steps = _by_step(segments.starts, segments.sizes)
+        symbols, reverse = symbols[positions].astype(np.intp), self.transitions.T.copy()
+        scales = self._forward(symbols, steps, segments.entering, posterior)
+
+        ends = posterior[np.array([step.start for step in steps])[segments.sizes - 1] + np.arange(len(segments.sizes))]
+        ahead = segments.ahead / (ends @ self.transitions * segments.ahead).sum(axis=1, keepdims=True)
+        moves, backward = (ends[~segments.is_last].T @ ahead[~segments.is_last]).astype(float), ahead @ reverse
+        for before, step in reversed(list(pairwise(steps))):
+            running, evidence = backward[: step.stop - step.start], self.emissions.take(symbols[step], axis=0)
+            posterior[step] *= running
+            evidence *= running
+            evidence /= scales[step]
+            moves += posterior[before.start : before.start + len(running)].T.dot(evidence)
+            evidence.dot(reverse, running)
+        posterior[steps[0]] *= backward
+
+        emitted = np.zeros(self.emissions.shape[::-1])
+        for part in (slice(start, start + _SYMBOLS_IN_CACHE) for start in range(0, len(symbols), _SYMBOLS_IN_CACHE)):
+            for of_state, weights in zip(emitted, posterior[part].T):
+                of_state += np.bincount(symbols[part], weights, len(of_state))
+        return np.vstack([posterior[steps[0]][segments.is_first].sum(axis=0), moves * self.transitions, emitted.T])
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The Baum-Welch counts, which add up across batches: starts, transitions and emissions, stacked by rows."""
         model = HiddenMarkovModel(*(p.astype(np.float32) for p in (self.initial, self.transitions, self.emissions)))
-        return sum(model._counts(symbols, segments) for segments in model._segments(symbols, lengths))
+        room = np.empty((max(_SYMBOLS_AT_ONCE, _WHOLE_SYMBOLS), len(self.initial)), np.float32)
+        portions = model._segments(symbols, lengths)
+        return sum(model._counts(symbols, segments, room[: segments.sizes.sum()]) for segments in portions)
 
     def reestimated(self, counts: np.ndarray, frequencies: np.ndarray) -> HiddenMarkovModel:
         """The model that summed counts suggest. Emissions lean towards ``frequencies``, so nothing is impossible."""

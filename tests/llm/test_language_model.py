@@ -70,6 +70,7 @@ def uncut_pass(chain, symbols):
 
 @pytest.mark.parametrize("segment", [1, 7, 256, 1024])
 def test_long_sequences_are_one_chain_however_they_are_laid_out(monkeypatch, segment):
+    monkeypatch.setattr(markov, "_WHOLE_SYMBOLS", segment)
     monkeypatch.setattr(markov, "_SEGMENT_SYMBOLS", segment)
     monkeypatch.setattr(markov, "_SYMBOLS_AT_ONCE", 1500)
     sticky, lengths = HiddenMarkovModel.first_guess(np.full(4, 0.25), 3, seed=0), np.array([1000, 3, 2049, 1024, 1])
