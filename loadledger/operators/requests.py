@@ -23,7 +23,7 @@ from loadledger.operators.report import daily_totals, key_figure_columns, market
 from loadledger.operators.rows import distinct_days
 from loadledger.operators.series import finite_values
 from loadledger.operators.skew import salted_join
-from loadledger.runtime import checkpointed
+from loadledger.runtime import checkpointed, in_parallel
 from loadledger.schemas import TOP_N
 
 _ANSWER_ROWS_PER_TASK = 50_000
@@ -198,6 +198,13 @@ def market_share_per_request(requests: DataFrame, respondent_series: DataFrame,
     """Each request's own largest respondents and ``Others``, with percentage shares."""
     filters = _with_selection(requests, respondent_series, "respondent")
     selections = _selections(filters)
-    unlisted = leading_totals(_unlisted_ranges(selections), respondent_series, "respondent", top_n)
-    totals = _listed_totals(selections, respondent_series, "respondent").unionByName(unlisted)
-    return _per_request(filters, market_share_within(totals, ["selection"], top_n), top_n + 1)
+
+    def shares(totals: DataFrame) -> DataFrame:
+        return market_share_within(totals, ["selection"], top_n)
+
+    listed, unlisted = in_parallel(
+        requests.sparkSession,
+        lambda: checkpointed(shares(_listed_totals(selections, respondent_series, "respondent"))),
+        lambda: shares(leading_totals(_unlisted_ranges(selections), respondent_series, "respondent", top_n)),
+    )
+    return _per_request(filters, listed.unionByName(unlisted), top_n + 1)
