@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from loadledger.llm.frames import shuffle_partitions, stored
+from loadledger.llm.frames import stored
 from loadledger.llm.vectors import SCALE, IntegerVectors, as_matrix, integer_vectors
 from loadledger.llm.vertical_scan import ColumnBlock
 from loadledger.runtime import ship_code
@@ -49,9 +49,10 @@ class _Tiling(NamedTuple):
             self._fields[side]: F.pmod(F.xxhash64("vec_id"), F.lit(self[side])).cast("int"),
             self._fields[1 - side]: F.explode(F.sequence(F.lit(0), F.lit(self[1 - side] - 1))),
         }
-        # Adaptive execution would size the tasks by their input, which says little about a tile's work.
-        tasks = max(2 * self.row_groups * self.anchor_groups, shuffle_partitions(rows.sparkSession))
-        return rows.withColumns(groups).repartition(tasks, *self._fields).groupBy(*self._fields)
+        tile = F.col("row_groups") * self.anchor_groups + F.col("anchor_groups")
+        # Each tile gets a task of its own. Hashing would give some tasks several and others none.
+        tiles = self.row_groups * self.anchor_groups
+        return rows.withColumns(groups).withColumn("tile", tile).repartitionById(tiles, "tile").groupBy("tile")
 
 
 def _scan_tile(rows: pa.Table, anchors: pa.Table, dimensions: int, same_label: bool, count: int) -> pa.Table:
