@@ -93,7 +93,7 @@ class ItemIndex:
         """The least edits with which each window occurs within its band, and where it then ends in the text."""
         edits, ends = np.empty((2, len(windows)), np.int64)
         width = 2 << self._stride_bits
-        slope = np.arange(width, dtype=np.int16)[:, None]
+        jumps = [1 << bit for bit in range(self._stride_bits + 1)]
         for part in bounded_slices(np.ones_like(lengths), _ALIGNMENTS_AT_ONCE):
             start, rows = windows[part] & _POSITION, lengths[part]
             lowest = (windows[part] >> 32 << self._stride_bits) - len(self.chars) - width + start
@@ -103,7 +103,9 @@ class ItemIndex:
             for row in range(rows.max()):
                 step = costs + (seen[row : row + width] != self.chars.take(start + row, mode="clip"))
                 np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-                costs = np.minimum.accumulate(step - slope) + slope
+                for jump in jumps:
+                    np.minimum(step[jump:], step[:-jump] + jump, out=step[jump:])
+                costs = step
                 final[:, rows == row + 1] = costs[:, rows == row + 1]
             edits[part], ends[part] = final.min(axis=0), lowest + final.argmin(axis=0) + rows
         return edits, ends
