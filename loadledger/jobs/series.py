@@ -16,7 +16,7 @@ from loadledger.operators.rows import distinct_days, stack
 from loadledger.operators.series import date_bounds, of_kind
 from loadledger.operators.upsert import is_from_runs, merge_series, restatements, withdraw_runs
 from loadledger.runtime import checkpointed, checkpointed_with, in_parallel
-from loadledger.schemas import ADOPTED, KINDS, SNAPSHOT
+from loadledger.schemas import ADOPTED, BACKFILL, KINDS, SNAPSHOT
 from loadledger.sources.store import SeriesTable, Store
 from loadledger.sources.versioned import StreamBatch
 
@@ -24,17 +24,22 @@ RETENTION_DAYS = 365
 
 
 class Incoming(NamedTuple):
-    """Daily sums that are ready to be merged, the days that they touch, and the daily runs that they replace."""
+    """Daily sums that are ready to be merged, the days that they touch, and the daily runs that they replace.
+
+    A bulk load fills whole months, so looking for unchanged ones first would cost as much as writing them.
+    """
 
     rows: DataFrame
     periods: list[date]
     replaced_runs: Sequence[date] = ()
+    is_bulk: bool = False
 
     @classmethod
     def of(cls, sums: DataFrame, source: str) -> Incoming:
         """Compute ``sums``, which have a ``snapshot_date``, and mark them as coming from ``source``."""
         rows, periods = checkpointed_with(sums, F.collect_set("period").cast("array<string>"))
-        return cls(rows.withColumn("source", F.lit(source)), sorted(map(date.fromisoformat, periods)))
+        days = sorted(map(date.fromisoformat, periods))
+        return cls(rows.withColumn("source", F.lit(source)), days, is_bulk=source == BACKFILL)
 
     @property
     def months(self) -> list[date]:
@@ -60,7 +65,7 @@ def merge_into(table: SeriesTable, incoming: Incoming, batch: StreamBatch | None
     merged = merge_series(touched, incoming.rows, table.key, in_pieces=batch is not None).select("*", month_start())
 
     changed = months
-    if months.intersection(table.partitions()) and not incoming.replaced_runs:
+    if months.intersection(table.partitions()) and not (incoming.replaced_runs or incoming.is_bulk):
         changed_month = F.when(F.col("action").isin("inserted", "updated"), F.col("month_start"))
         merged, seen = checkpointed_with(merged, F.collect_set(changed_month).cast("array<string>"))
         changed = set(map(date.fromisoformat, seen))

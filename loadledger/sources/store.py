@@ -21,7 +21,7 @@ _KEY = "period date, respondent string, timezone string, type string"
 class SeriesTable(VersionedTable):
     """Daily values per ``key``, by month. The values that :meth:`read` gives are always current.
 
-    A load that only restates a month's values does not rewrite the month. Which load stated a day last still decides
+    A run that only restates a month's values does not rewrite the month. Which load stated a day last still decides
     later merges, so that goes to the small table ``restatements`` until the month next changes.
     """
 
