@@ -159,9 +159,7 @@ def _fetch_holes(spark: SparkSession, args: Namespace) -> None:
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Turn landed responses into snapshots, a revision log, both series and, if asked, current series files."""
     store, responses = Store(spark, args.store), read_landed(spark, args.responses, "daily_responses")
-    daily.run_daily_ingest(store, responses, args.run_dates)
-    if args.folder:
-        merge_runs(store.snapshots.read(args.run_dates), args.folder)
+    daily.run_daily_ingest(store, responses, args.run_dates, args.folder)
     store.rejected_responses.read(args.run_dates).groupBy("status").count().show()
     daily.quarantine_records(store, responses, args.run_dates).groupBy("reason").count().show()
 

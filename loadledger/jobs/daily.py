@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadledger.jobs.audit import refresh_revisions
 from loadledger.jobs.series import upsert_runs
+from loadledger.jobs.series_files import merge_runs
 from loadledger.runtime import cached, in_parallel
 from loadledger.schemas import GOOD
 from loadledger.sources.responses import faulty_records, last_good, not_good, parse_responses, snapshot_rows
@@ -43,14 +44,21 @@ def quarantine_records(store: Store, responses: DataFrame, run_dates: Sequence[d
     return store.rejected_records.read(run_dates)
 
 
-def run_daily_ingest(store: Store, responses: DataFrame, run_dates: Sequence[date] | None = None) -> DataFrame:
+def run_daily_ingest(
+    store: Store, responses: DataFrame, run_dates: Sequence[date] | None = None, series_folder: str | None = None
+) -> DataFrame:
     """Ingest one run or a backlog of runs in a single pass, and return both series as stored.
 
     Every step replaces what it wrote before, so the job can be stopped anywhere and started again, and a rerun with
-    new answers ends in the same tables as if they had been there the first time.
+    new answers ends in the same tables as if they had been there the first time. Given a ``series_folder``, the runs
+    are merged into its files as well.
     """
     ingested = set(store.snapshots.partitions())
     dates = build_snapshots(store, responses, run_dates)
-    reruns = sorted(ingested.intersection(dates))
+    # An empty snapshot leaves no trace of whether it replaced another, so it always counts as a rerun.
+    empty = set(dates).difference(store.snapshots.partitions())
+    reruns = sorted(ingested.intersection(dates) | empty)
     in_parallel(store.spark, lambda: refresh_revisions(store, dates), lambda: upsert_runs(store, dates, reruns))
+    if series_folder:
+        merge_runs(store.snapshots.read(run_dates), series_folder, empty_runs=empty)
     return store.read_series()

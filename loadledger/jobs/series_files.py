@@ -3,11 +3,14 @@
 A file says nothing of where its values came from, so a *ledger* beside the files does. It holds every merged run's
 sums, each with what the file had for that day before any run. A day's line is always worked out anew from the ledger.
 So runs may come late, twice or with new answers, each on its own, and the files end as if all had come at once.
+
+The ledger is committed before any file changes, and its version is marked as finished after the last one has. A merge
+that finds no such mark takes the stopped runs along, from the ledger alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from loadledger.operators.demand import daily_sums_by_kind
 from loadledger.operators.rows import distinct_days, stack
 from loadledger.runtime import checkpointed, in_parallel
 from loadledger.sources.archives import series_lines
+from loadledger.sources.folders import Folders
 from loadledger.sources.series_folder import SERIES, look_up_files, read_series_folder, with_series_names
 from loadledger.sources.text_files import LEDGER_FOLDER, write_files
 from loadledger.sources.versioned import VersionedTable
@@ -27,7 +31,7 @@ QUARANTINE_FOLDER = "_quarantine"
 _DAY = [*SERIES, "period"]
 _LEDGER = (
     "snapshot_date date, kind string, name string, period date, value double, "
-    "original struct<has_line:boolean,value:double>"
+    "original struct<has_line:boolean,value:double>, ledger_version int"
 )
 
 
@@ -36,6 +40,19 @@ def run_ledger(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/{LEDGER_FOLDER}", _LEDGER, "snapshot_date", sort_by=["period"])
 
 
+def _finished_mark(folder: str, version: int) -> str:
+    return f"{folder}/{LEDGER_FOLDER}/finished/{version:08d}"
+
+
+def unfinished_runs(spark: SparkSession, folder: str) -> list[date]:
+    """The runs that the ledger holds but some files may lack, because the last merge stopped."""
+    ledger = run_ledger(spark, folder)
+    version = ledger.version()
+    if version == 0 or Folders(spark, folder).exists(_finished_mark(folder, version)):
+        return []
+    return distinct_days(ledger.read().filter(F.col("ledger_version") == version), "snapshot_date")
+
+
 def unpack_series_files(files: DataFrame, folder: str) -> None:
     """Lay the series files of a ``(file_path, content)`` table out in ``folder``, unchanged."""
     write_files(with_series_names(files).withColumn("file_path", series_file_path(*map(F.col, SERIES))), folder)
@@ -91,36 +108,39 @@ def _changed_files(days: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def merge_runs(snapshots: DataFrame, folder: str, run_dates: Sequence[date] | None = None) -> DataFrame:
+def merge_runs(
+    snapshots: DataFrame, folder: str, run_dates: Sequence[date] | None = None, empty_runs: Collection[date] = ()
+) -> DataFrame:
     """Merge the confirmed demand of some or all runs into ``folder``; return the ``(kind, name)`` of their series.
 
     Only these series' files are opened, and none of their folders is listed. Each is created or rewritten with each
     period once and in order, unless it already is as it should be. Lines that this drops for a bad period go to
     ``QUARANTINE_FOLDER`` first. A rerun takes back the sums that it no longer states; a series left without a day keeps
-    a file with just the header. A run date that ``snapshots`` lack changes nothing.
+    a file with just the header. A run date that ``snapshots`` lack changes nothing, unless it is among the
+    ``empty_runs``, which were answered without any value and so take back all their sums.
 
-    The ledger is committed before any file changes, and each file changes at once. So a stop loses no day, and merging
-    the same run dates again finishes the work. The file system must tell upper from lower case.
+    Each file changes at once, so a stop loses no day, and the next merge, of whichever runs, finishes the work. The
+    file system must tell upper from lower case.
     """
     spark, ledger = snapshots.sparkSession, run_ledger(snapshots.sparkSession, folder)
     if run_dates is not None:
         snapshots = snapshots.filter(F.col("snapshot_date").isin(list(run_dates)))
-    runs = distinct_days(snapshots, "snapshot_date")
-    stated = checkpointed(_stated_sums(snapshots, ledger.read(runs)))
+    given = {*distinct_days(snapshots, "snapshot_date"), *empty_runs}
+    stopped, version = set(unfinished_runs(spark, folder)) - given, ledger.version() + 1
+    resumed = ledger.read(stopped).select("snapshot_date", *_DAY, "value")
+    stated = checkpointed(stack(_stated_sums(snapshots, ledger.read(given)), resumed))
     # A retried task must not see files that another task has already rewritten.
     files, periods = in_parallel(
         spark, lambda: checkpointed(look_up_files(stated, folder)), lambda: distinct_days(stated, "period")
     )
     lines = series_lines(files, exact_series_name)
     recorded = ledger.read().filter(F.col("period").isin(periods)).join(stated.hint("merge"), _DAY, "left_semi")
-    days = checkpointed(_settled_days(stated, recorded, lines, runs))
+    days = checkpointed(_settled_days(stated, recorded, lines, sorted(given | stopped)))
 
-    in_parallel(
-        spark,
-        lambda: ledger.replace(days.select(*_DAY, "original", F.inline("sums"))),
-        lambda: write_files(_quarantine_files(lines), folder),
-    )
+    entries = days.select(*_DAY, "original", F.lit(version).alias("ledger_version"), F.inline("sums"))
+    in_parallel(spark, lambda: ledger.replace(entries), lambda: write_files(_quarantine_files(lines), folder))
     write_files(_changed_files(days, files), folder)
+    Folders(spark, folder).create_atomically(_finished_mark(folder, version), "")
     return stated.select(*SERIES).distinct()
 
 

@@ -18,7 +18,7 @@ from loadledger.sources.text_files import read_csv_folder, write_files
 from tests.awkward_tables import NAMES
 from tests.builders import body, day, frame, observation, record, response, rows_of
 from tests.comparison import assert_same_rows
-from tests.stops import STOP
+from tests.stops import STOP, stop_at_commit
 
 
 def records_in(folder):
@@ -191,6 +191,36 @@ def test_files_and_store_agree_after_a_rerun_even_if_it_stopped_once(spark, stor
     assert rows_of(store.read_series(), "name", "value") == [("A", 101), ("East", 101)]
 
 
+@pytest.mark.parametrize("stopped_runs", [1, 2])
+def test_the_next_merge_finishes_stopped_ones_without_their_snapshots(spark, folder, stopped_runs):
+    merge(spark, folder, observation(4, 1, 10, "A", None), observation(4, 2, 20, "A", None))
+    for stopped in [observation(4, 2, 21, "A", None), observation(5, 4, 40, "B", None)][:stopped_runs]:
+        with stop_at_commit(0, after=True), pytest.raises(RuntimeError, match=STOP):
+            merge(spark, folder, stopped)
+    merge(spark, folder, observation(6, 5, 50, "C", None))
+    files = files_with_days(folder)
+    assert files["respondent/A.csv"] == "period,value\n2024-01-01,1.0\n2024-01-02,21.0\n2024-01-03,\n"
+    assert files.get("respondent/B.csv") == ("period,value\n2024-01-04,40.0\n" if stopped_runs == 2 else None)
+    assert series_files.unfinished_runs(spark, str(folder)) == []
+
+
+def test_a_rerun_without_any_value_is_taken_back_even_if_it_stopped_once(spark, store):
+    first, rerun = response(1, 2, body(record(1, 100))), response(2, 2, body(record(1, "n/a")), hour=20)
+    run_daily_ingest(store, frame(spark, "daily_responses", [first]))
+    with stop_at_commit(0, after=True), pytest.raises(RuntimeError, match=STOP):
+        run_daily_ingest(store, frame(spark, "daily_responses", [first, rerun]))
+    assert run_daily_ingest(store, frame(spark, "daily_responses", [first, rerun])).collect() == []
+
+
+def test_files_and_store_agree_after_a_rerun_without_any_value(spark, store, tmp_path):
+    folder, runs = str(tmp_path / "files"), [response(run, run, body(record(1, run), record(run, 7))) for run in (2, 3)]
+    for landed in (runs, [*runs, response(4, 3, body(record(1, "n/a")), hour=20)]):
+        stored = run_daily_ingest(store, frame(spark, "daily_responses", landed), series_folder=folder)
+    expected = [(name, day(period), value) for name in ("A", "East") for period, value in ((1, 2), (2, 7))]
+    for series in (stored, read_series_folder(spark, folder)):
+        assert rows_of(series, "name", "period", "value") == expected
+
+
 def test_single_runs_and_reruns_in_any_order_give_the_files_of_one_call(spark, tmp_path):
     pick, latest = random.Random(3), {}
     for place in ("single", "together"):
