@@ -93,6 +93,11 @@ class Store:
             "feed_id bigint, run_date date, response_id bigint, fetched_at timestamp_ntz",
             partition_by="run_date",
         )
+        self.landed_pages = self.table(
+            "landed_pages",
+            f"{response_schema('run_date')}, start_date date, end_date date, page_number int",
+            partition_by="run_date",
+        )
         self.latest_observations = self.table(
             "latest_observations",
             f"{_KEY}, first_seen date, last_seen date, value_first double, value_latest double, week_start date",

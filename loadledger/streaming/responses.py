@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from loadledger.functions.columns import once, sum_or_zero
 from loadledger.functions.dates import month_start
 from loadledger.operators.rows import distinct_days, keep_latest, stack, stack_incoming
-from loadledger.runtime import cached, checkpointed, in_parallel, spread
+from loadledger.runtime import broadcast_if_small, cached, checkpointed, in_parallel, spread
 from loadledger.schemas import CONFIRMED
+from loadledger.sources.paging import is_paged
 from loadledger.sources.responses import (
     ATTEMPT_ORDER,
     last_good,
@@ -28,6 +30,15 @@ from loadledger.streaming.runner import start
 _FEED_RUN = ["feed_id", "run_date"]
 
 
+def _replace_records(store: Store, feed_runs: DataFrame, good: DataFrame) -> list[date]:
+    """Give some feeds' runs the records of their ``good`` responses, if any; return the dates of the rewritten runs."""
+    if dates := distinct_days(feed_runs, "run_date"):
+        replaced = feed_runs.select("feed_id", F.col("run_date").alias("snapshot_date"))
+        kept = store.snapshots.read(dates).join(replaced, ["feed_id", "snapshot_date"], "left_anti")
+        store.snapshots.replace(stack(kept, snapshot_rows(good.join(feed_runs, _FEED_RUN, "left_semi"))), dates)
+    return dates
+
+
 def _accept(store: Store, good: DataFrame, run_dates: list[date]) -> None:
     """Let the ``good`` responses that are later than their feed's accepted one take its place.
 
@@ -35,34 +46,68 @@ def _accept(store: Store, good: DataFrame, run_dates: list[date]) -> None:
     """
     contenders = stack_incoming(store.accepted_responses.read(run_dates), good.select(*_FEED_RUN, *ATTEMPT_ORDER))
     with cached(keep_latest(contenders, _FEED_RUN, [*ATTEMPT_ORDER, "is_incoming"])) as winners:
-        newcomers = winners.filter("is_incoming")
-        dates = distinct_days(newcomers, "run_date")
-        if not dates:
-            return
-        replaced = newcomers.select("feed_id", F.col("run_date").alias("snapshot_date"))
-        kept = store.snapshots.read(dates).join(replaced, ["feed_id", "snapshot_date"], "left_anti")
-        store.snapshots.replace(stack(kept, snapshot_rows(good.join(newcomers, _FEED_RUN, "left_semi"))), dates)
-        store.accepted_responses.replace(winners)
+        if _replace_records(store, winners.filter("is_incoming"), good):
+            store.accepted_responses.replace(winners)
+
+
+def _fold_responses(store: Store, rows: DataFrame, batch: StreamBatch) -> None:
+    with cached(parse_responses(spread(rows), keep_extras=True)) as parsed:
+        run_dates = distinct_days(parsed, "run_date")
+        quarantine = store.rejected_responses
+        unseen = not_good(parsed).join(quarantine.read(run_dates), "response_id", "left_anti")
+        in_parallel(
+            store.spark,
+            lambda: _accept(store, last_good(parsed, "run_date"), run_dates),
+            lambda: quarantine.append(unseen, batch),
+        )
+
+
+def _accept_pages(store: Store, good: DataFrame, touched: DataFrame, run_dates: list[date]) -> None:
+    """Make the ``good`` pages the answers of the ``touched`` feeds' runs. An answer is known by its last landed page.
+
+    Records are rewritten only where an answer has a new page, or has given way to another answer or to none. The
+    snapshots are written first. If the stream stops in between, the same answers are found changed again.
+    """
+    accepted, attempt = store.accepted_responses.read(run_dates), F.struct(*ATTEMPT_ORDER)
+    evidence = stack(
+        good.select(*_FEED_RUN, "is_new", attempt.alias("now")),
+        accepted.join(touched, _FEED_RUN, "left_semi").select(*_FEED_RUN, attempt.alias("before")),
+    )
+    answers = evidence.groupBy(*_FEED_RUN).agg(*(F.max(name).alias(name) for name in ("is_new", "now", "before")))
+    changed = broadcast_if_small(answers.filter(F.col("is_new") | ~F.col("now").eqNullSafe(F.col("before"))))
+    if dates := _replace_records(store, changed, good):
+        kept = store.accepted_responses.read(dates).join(changed, _FEED_RUN, "left_anti")
+        standing = changed.filter(F.col("now").isNotNull()).select(*_FEED_RUN, "now.*")
+        store.accepted_responses.replace(stack(kept, standing), dates)
+
+
+def _fold_pages(store: Store, rows: DataFrame, batch: StreamBatch) -> None:
+    """Judge the arriving pages together with those that their own feeds' runs landed before. No others are parsed."""
+    with cached(spread(rows)) as arrived:
+        run_dates = distinct_days(arrived, "run_date")
+        touched = broadcast_if_small(arrived.select(*_FEED_RUN).distinct())
+        # A replayed batch may find its own pages stored already.
+        earlier = store.landed_pages.read(run_dates).join(touched, _FEED_RUN, "left_semi")
+        earlier = earlier.join(broadcast_if_small(arrived.select("response_id")), "response_id", "left_anti")
+        parsed = parse_responses(stack(arrived.withColumn("is_new", F.lit(True)), earlier), keep_extras=True)
+        others = store.rejected_responses.read(run_dates).join(touched, _FEED_RUN, "left_anti")
+        in_parallel(
+            store.spark,
+            lambda: store.landed_pages.append(arrived, batch),
+            lambda: _accept_pages(store, last_good(parsed, "run_date"), touched, run_dates),
+            lambda: store.rejected_responses.replace(stack(others, not_good(parsed)), run_dates),
+        )
 
 
 def start_landing(responses: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Turn responses into stored snapshots as they land; a later good response replaces its feed's records.
 
-    The pages of one answer must arrive in one file, which is how the fetch lands them.
+    The pages of an answer may arrive in any files and order, as those of a resumed fetch do. They are kept in
+    ``landed_pages`` and stay quarantined until the answer is whole. After each batch, the snapshots and the quarantine
+    are what the daily job would make of all pages so far.
     """
-
-    def fold(rows: DataFrame, batch: StreamBatch) -> None:
-        with cached(parse_responses(spread(rows), keep_extras=True)) as parsed:
-            run_dates = distinct_days(parsed, "run_date")
-            quarantine = store.rejected_responses
-            unseen = not_good(parsed).join(quarantine.read(run_dates), "response_id", "left_anti")
-            in_parallel(
-                store.spark,
-                lambda: _accept(store, last_good(parsed, "run_date"), run_dates),
-                lambda: quarantine.append(unseen, batch),
-            )
-
-    return start(responses, store, "landing", fold, interval)
+    fold = _fold_pages if is_paged(responses) else _fold_responses
+    return start(responses, store, "landing", partial(fold, store), interval)
 
 
 def landing_summary(store: Store) -> DataFrame:
