@@ -3,10 +3,15 @@
 Each piece has a tree with one leaf per token. A leaf holds the rank of the pair that starts at its token, followed by
 its position, and every other node holds the least of its children. So the root names the leftmost pair of the lowest
 rank. A merge changes three leaves, and each change climbs one path: a piece of ``n`` bytes costs ``O(n log n)``.
+
+Many trees advance together, by one merge each per array step. The last few, and so every very long piece, are finished
+one at a time with plain numbers, because an array step costs about the same however few trees take part.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +21,7 @@ from loadledger.llm.arrays import offsets_of, ranges
 # Stands where a token was merged into its left neighbour, and beyond the end of a piece. It pairs with nothing.
 _GONE = -1
 _LEAVES_AT_ONCE = 1 << 16
+_FEW_TREES = 16
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -48,6 +54,37 @@ class MergeRules(NamedTuple):
         nearest = np.searchsorted(self.pairs, keys, "right") - 1
         return np.where(self.pairs[nearest] == keys, self.ranks[nearest], self.no_rank)
 
+    def single_lookup(self) -> Callable[[int, int], int]:
+        """:meth:`rank_of` for one pair at a time."""
+        pairs, ranks, no_rank = self.pairs.data, self.ranks.data, self.no_rank
+
+        def rank_of(left: int, right: int) -> int:
+            key = (left << 32) + right
+            nearest = bisect_right(pairs, key) - 1
+            return ranks[nearest] if pairs[nearest] == key else no_rank
+
+        return rank_of
+
+
+class RankTree:
+    """One of the :class:`RankTrees`, whose ``nodes`` it shares."""
+
+    def __init__(self, nodes: memoryview):
+        self._nodes, self._width = nodes, len(nodes) // 2
+
+    def lowest(self) -> tuple[int, int]:
+        """The lowest rank, and the leftmost leaf that holds it."""
+        return divmod(self._nodes[1], self._width)
+
+    def update(self, leaf: int, rank: int) -> None:
+        """Set one leaf, and climb until an ancestor stays as it is."""
+        nodes, node, least = self._nodes, leaf + self._width, rank * self._width + leaf
+        while node and nodes[node] != least:
+            nodes[node], sibling = least, nodes[node ^ 1]
+            if sibling < least:
+                least = sibling
+            node >>= 1
+
 
 class RankTrees:
     """One minimum segment tree per row of ``ranks``, whose width is a power of two. Node 1 is a tree's root."""
@@ -72,13 +109,31 @@ class RankTrees:
         keys = np.concatenate([[ranks * self._width + leaves], self._nodes[base + (path[:-1] ^ 1)]])
         self._nodes[base + path] = np.minimum.accumulate(keys)
 
+    def single(self, tree: int) -> RankTree:
+        """One tree, as it stands."""
+        return RankTree(self._nodes.reshape(-1, 2 * self._width)[tree].data)
+
+
+def _finish_row(tokens: memoryview, before: memoryview, after: memoryview, tree: RankTree, rules: MergeRules) -> None:
+    rank_of, makes, no_rank = rules.single_lookup(), rules.makes.data, rules.no_rank
+    rank, left = tree.lowest()
+    while rank < no_rank:
+        merged, right = makes[rank], after[left]
+        previous, following = before[left], after[right]
+        tokens[left], tokens[right] = merged, _GONE
+        after[left], before[following] = following, left
+        tree.update(right, no_rank)
+        tree.update(previous, rank_of(tokens[previous], merged))
+        tree.update(left, rank_of(merged, tokens[following]))
+        rank, left = tree.lowest()
+
 
 def _merge_rows(tokens: np.ndarray, rules: MergeRules) -> None:
     """Merge within each row until no pair can. Rows end in ``_GONE``, so their tokens can be linked in a ring."""
     trees = RankTrees(rules.rank_of(tokens, np.roll(tokens, -1, axis=1)))
     rows, places = map(np.arange, tokens.shape)
     before, after = (np.tile(np.roll(places, shift), (len(rows), 1)) for shift in (1, -1))
-    while len(rows := rows[trees.lowest(rows)[0] < rules.no_rank]):
+    while len(rows := rows[trees.lowest(rows)[0] < rules.no_rank]) > _FEW_TREES:
         rank, left = trees.lowest(rows)
         merged, right = rules.makes[rank], after[rows, left]
         previous, following = before[rows, left], after[rows, right]
@@ -87,6 +142,8 @@ def _merge_rows(tokens: np.ndarray, rules: MergeRules) -> None:
         trees.update(rows, right, rules.no_rank)
         trees.update(rows, left, rules.rank_of(merged, tokens[rows, following]))
         trees.update(rows, previous, rules.rank_of(tokens[rows, previous], merged))
+    for row in rows:
+        _finish_row(tokens[row].data, before[row].data, after[row].data, trees.single(row), rules)
 
 
 def merge_pieces(tokens: np.ndarray, lengths: np.ndarray, rules: MergeRules) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from loadledger.llm import bpe
+from loadledger.llm import bpe, merge_trees
 from loadledger.llm.merge_trees import MergeRules, RankTrees, merge_pieces
 from tests.builders import frame, rows_of
 from tests.comparison import assert_same_rows
@@ -46,8 +46,22 @@ def test_the_root_is_the_leftmost_lowest_leaf_after_any_updates():
         assert np.array_equal(forest.lowest(trees), [ranks.min(axis=1), ranks.argmin(axis=1)])
 
 
+def test_a_single_tree_keeps_its_root_right_and_leaves_the_others_alone():
+    chance = np.random.default_rng(1)
+    ranks = chance.integers(6, size=(3, 16))
+    forest = RankTrees(ranks)
+    tree = forest.single(1)
+    for leaf, rank in chance.integers((16, 6), size=(500, 2)).tolist():
+        ranks[1, leaf] = rank
+        tree.update(leaf, rank)
+        assert tree.lowest() == (ranks[1].min(), ranks[1].argmin())
+    assert np.array_equal(forest.lowest(np.arange(3)), [ranks.min(axis=1), ranks.argmin(axis=1)])
+
+
+@pytest.mark.parametrize("few_trees", [0, 16, 1000])
 @pytest.mark.parametrize("seed", range(5))
-def test_merges_equal_repeated_scans_whatever_the_order_of_the_rules(seed):
+def test_merges_equal_repeated_scans_whatever_the_order_of_the_rules(seed, few_trees, monkeypatch):
+    monkeypatch.setattr(merge_trees, "_FEW_TREES", few_trees)
     pick = random.Random(seed)
     merges = pick.sample([(pick.randrange(made), pick.randrange(made), made) for made in [*range(2, 8)] * 4], 24)
     rules = {(left, right): (rank, made) for rank, (left, right, made) in enumerate(merges)}
@@ -77,6 +91,12 @@ def test_every_character_is_of_the_kind_that_the_library_takes_it_for(vocabulary
     assert vocabulary.encode(pa.array(texts)).to_pylist() == ids_by(library, texts)
 
 
+def test_a_very_long_piece_takes_no_array_step_per_merge(vocabulary, library, monkeypatch):
+    monkeypatch.delattr(RankTrees, "update")
+    texts = ["".join(random.Random(0).choices("acgt", k=300_000)), "=" * 100_001]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == ids_by(library, texts)
+
+
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     pick = random.Random(0)
     lists = [[pick.choice([pick.randrange(256), pick.randrange(50_400), 50_256]) for _ in range(9)] for _ in range(300)]
