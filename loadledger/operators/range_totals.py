@@ -176,8 +176,8 @@ class _Summary(NamedTuple):
         return pa.record_batch([*ranges.take(asked), *verdicts], [*ranges.schema.names, "tier", "total", "may_lead"])
 
 
-def _judged_tiers(ranges: DataFrame, packed: DataFrame, top_n: int) -> DataFrame:
-    summary, size = _Summary.of(packed, top_n), _RANGES_PER_TILE[1]
+def _judged_tiers(ranges: DataFrame, summary: _Summary, top_n: int) -> DataFrame:
+    size = _RANGES_PER_TILE[1]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (summary.judge(batch.slice(at, size), top_n) for batch in batches for at in range(0, len(batch), size))
@@ -187,9 +187,21 @@ def _judged_tiers(ranges: DataFrame, packed: DataFrame, top_n: int) -> DataFrame
     return ranges.mapInArrow(judge, f"{ranges.schema.toDDL()}, tier int, total double, may_lead boolean")
 
 
-def leading_totals(ranges: DataFrame, series: DataFrame, key: str, top_n: int) -> DataFrame:
-    """Like :func:`name_totals`, but most names that are not among a range's ``top_n`` are added up in nameless rows."""
-    packed = checkpointed(_packed(series, key))
-    tiers = checkpointed(_judged_tiers(ranges, packed, top_n))
-    unopened = tiers.filter(~F.col("may_lead")).select("selection", "total")
-    return stack(_in_tiles(packed, tiers.filter("may_lead"), top_n), unopened)
+class LeaderIndex(NamedTuple):
+    """Series made ready to find the ``top_n`` names of any ranges. It is built in one scan and can be asked often."""
+
+    packed: DataFrame
+    summary: _Summary
+    top_n: int
+
+    @staticmethod
+    def of(series: DataFrame, key: str, top_n: int) -> LeaderIndex:
+        """Index ``series(key, period, value)``."""
+        packed = checkpointed(_packed(series, key))
+        return LeaderIndex(packed, _Summary.of(packed, top_n), top_n)
+
+    def totals(self, ranges: DataFrame) -> DataFrame:
+        """Like :func:`name_totals`, but most names that do not lead a range are added up in nameless rows."""
+        tiers = checkpointed(_judged_tiers(ranges, self.summary, self.top_n))
+        unopened = tiers.filter(~F.col("may_lead")).select("selection", "total")
+        return stack(_in_tiles(self.packed, tiers.filter("may_lead"), self.top_n), unopened)

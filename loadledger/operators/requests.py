@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import array_literal, key_digest
 from loadledger.functions.dates import TIME_GROUPS, bucket_start_by_row, day_literal, day_of_month_bit, month_start
-from loadledger.operators.range_totals import leading_totals, name_totals
+from loadledger.operators.range_totals import LeaderIndex, name_totals
 from loadledger.operators.ranking import with_position
 from loadledger.operators.report import daily_totals, key_figure_columns, market_share_within, peak_candidate
 from loadledger.operators.rows import distinct_days
 from loadledger.operators.series import finite_values
 from loadledger.operators.skew import salted_join
-from loadledger.runtime import checkpointed, in_parallel
+from loadledger.runtime import checkpointed, in_background, in_parallel
 from loadledger.schemas import TOP_N
 
 _ANSWER_ROWS_PER_TASK = 50_000
@@ -196,15 +196,17 @@ def region_totals_per_request(requests: DataFrame, timezone_series: DataFrame) -
 
 def market_share_per_request(requests: DataFrame, respondent_series: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Each request's own largest respondents and ``Others``, with percentage shares."""
-    filters = _with_selection(requests, respondent_series, "respondent")
-    selections = _selections(filters)
+    spark = requests.sparkSession
 
     def shares(totals: DataFrame) -> DataFrame:
-        return market_share_within(totals, ["selection"], top_n)
-
-    listed, unlisted = in_parallel(
-        requests.sparkSession,
-        lambda: checkpointed(shares(_listed_totals(selections, respondent_series, "respondent"))),
-        lambda: shares(leading_totals(_unlisted_ranges(selections), respondent_series, "respondent", top_n)),
-    )
+        return checkpointed(market_share_within(totals, ["selection"], top_n))
+
+    with in_background(spark, lambda: LeaderIndex.of(respondent_series, "respondent", top_n)) as index:
+        filters = _with_selection(requests, respondent_series, "respondent")
+        selections = _selections(filters)
+        listed, unlisted = in_parallel(
+            spark,
+            lambda: shares(_listed_totals(selections, respondent_series, "respondent")),
+            lambda: shares(index.result().totals(_unlisted_ranges(selections))),
+        )
     return _per_request(filters, listed.unionByName(unlisted), top_n + 1)

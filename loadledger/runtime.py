@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -141,6 +141,13 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], object]) -> Iterator[Future]:
+    """Submit a Spark action now, for a block that has other work to do before it needs the result."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))
+
+
 def ship_code() -> None:
     """Send this package's task functions along with the tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(loadledger)

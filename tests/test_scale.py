@@ -242,6 +242,21 @@ def test_many_ranges_find_their_leaders_without_meeting_every_name(spark, many_r
     assert 0 < sum(meetings) < 1000 * 1200 / 10
 
 
+def test_one_scan_of_the_series_serves_several_batches_of_ranges(spark):
+    pick = random.Random(1)
+    values = {f"{name:03d}": [pick.randint(-1, 4) * 2 ** (name % 9) for _ in range(50)] for name in range(120)}
+    rows = [row for name, days in values.items() for row in series_rows(name, days)]
+    counted, read = counting_reads(frame(spark, "respondent_series", rows))
+    index = range_totals.LeaderIndex.of(counted, "respondent", top_n=3)
+    for first, last in ((7, 7), (20, 45)):
+        ranges = frame(spark, "selection int, first_day date, last_day date", [(1, day(first), day(last))])
+        found = rows_of(index.totals(ranges), "total", "name")
+        expected = sorted((-sum(days[first - 1 : last]), name) for name, days in values.items())
+        assert sorted((-total, name) for total, name in found if name)[:3] == expected[:3]
+        assert sum(total for total, _ in found) == -sum(total for total, _ in expected)
+    assert read.value == len(rows)
+
+
 def test_many_ranges_over_few_names_are_totalled_by_many_tasks(no_broadcast, many_ranges):
     query = reports.filtered_region_totals
     assert_matches_sql(query(no_broadcast, many_ranges), sql_of(query), many_ranges)
