@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -19,6 +20,11 @@ from loadledger.sources.folders import Folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 1_000_000
+# Compressed rows take twenty to fifty times their file's size once they are parsed or sorted.
+FILE_BYTES_PER_TASK = 2 << 20
+# Beyond this, a shuffle's bookkeeping costs more than larger tasks do.
+_MAX_TASKS = 50_000
+_UNKNOWN_SIZE = 2**63 - 1
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -127,11 +133,28 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def sized_task_count(rows: DataFrame) -> int:
+    """How many tasks may each hold their share of ``rows`` in memory, going by the size of the files behind them.
+
+    No data is read. Rows that do not come from files alone get at least :func:`task_count` tasks.
+    """
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaves.apply(number) for number in range(leaves.size())]
+    sizes = [source.computeStats().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation"]
+    sizes = [size for size in sizes if size < _UNKNOWN_SIZE]
+    least = spark.sparkContext.defaultParallelism if len(sizes) == len(sources) else task_count(spark)
+    return max(least, min(math.ceil(sum(sizes) / FILE_BYTES_PER_TASK), _MAX_TASKS))
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the scan of a few small files out to all cores. A larger scan is parallel as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() < 2 * cores and len(scan.inputFiles()) < cores
-    return scan.repartition(cores) if is_small else scan
+    """Deal a scan of documents out to all cores, and to more tasks the larger its files are.
+
+    Spark cuts a scan by its compressed size, so one of its tasks could be left with gigabytes of parsed text.
+    """
+    cores, parts = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    tasks = sized_task_count(scan)
+    is_small = parts < 2 * cores and len(scan.inputFiles()) < cores
+    return scan.repartition(tasks) if is_small or parts < tasks else scan
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
