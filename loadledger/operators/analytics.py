@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.dates import month_start
 from loadledger.operators.report import daily_totals
-from loadledger.operators.series import along_series, finite_values
+from loadledger.operators.series import along_series, by_series, finite_values, whole_series
 
 
 def _earliest_peak_date() -> Column:
@@ -96,8 +96,12 @@ def with_weekday_factor(series: DataFrame, key: str) -> DataFrame:
     week = [F.lead("value", step).over(order) for step in range(-3, 4)]
     is_full = F.datediff(F.lead("period", 3).over(order), F.lag("period", 3).over(order)) == 6
     ratio = F.when(F.col("trend") > 0, F.col("value") / F.col("trend"))
+    # All seven medians are taken over the whole series, because a window per weekday would sort it again.
+    weekday = F.weekday("period")
+    factors = [F.percentile(F.when(weekday == day, ratio), 0.5).over(whole_series(key)) for day in range(7)]
     return (
-        series.withColumn("trend", F.when(is_full, sum(week) / len(week)))
-        .withColumn("weekday_factor", F.percentile(ratio, 0.5).over(Window.partitionBy(key, F.weekday("period"))))
+        by_series(series, key)
+        .withColumn("trend", F.when(is_full, sum(week) / len(week)))
+        .withColumn("weekday_factor", F.get(F.array(*factors), weekday))
         .withColumn("adjusted", F.try_divide("value", "weekday_factor"))
     )

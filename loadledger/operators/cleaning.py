@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import finite_or_null, sum_or_zero
 from loadledger.functions.dates import month_start
-from loadledger.operators.series import along_series, date_bounds, whole_series
+from loadledger.operators.series import along_series, by_series, date_bounds, whole_series
 from loadledger.schemas import OUTLIER_SIGMAS
 
 
@@ -32,7 +32,8 @@ def complete_calendar(series: DataFrame, *key: str) -> DataFrame:
     stored = F.col("_day") == F.col("period")
     others = [name for name in series.columns if name not in (*key, "period")]
     return (
-        series.withColumn("_following", F.lead("period").over(along_series(*key)))
+        by_series(series, *key)
+        .withColumn("_following", F.lead("period").over(along_series(*key)))
         .withColumn("_day", F.explode(F.sequence("period", last_day)))
         .select(*key, F.col("_day").alias("period"), *(F.when(stored, F.col(name)).alias(name) for name in others))
     )
@@ -53,7 +54,8 @@ def with_zscore(series: DataFrame, *key: str, sigmas: float = OUTLIER_SIGMAS) ->
     varies = F.min(value).over(whole) < F.max(value).over(whole)
     zscore = F.when(varies, F.try_divide(value - F.avg(value).over(whole), F.stddev_samp(value).over(whole)))
     return (
-        series.withColumn("value", finite_or_null("value"))
+        by_series(series, *key)
+        .withColumn("value", finite_or_null("value"))
         .withColumn("zscore", F.nanvl(zscore, F.lit(None)))
         .withColumn("is_outlier", F.coalesce(F.abs("zscore") > sigmas, F.lit(False)))
     )
@@ -82,7 +84,8 @@ def with_line(series: DataFrame, *key: str, of: str = "value") -> DataFrame:
     }
     slope = (F.col("_next") - F.col("last_known")) / F.datediff("_until", "_from")
     return (
-        series.withColumn("_known_on", F.when(F.col(of).isNotNull(), F.col("period")))
+        by_series(series, *key)
+        .withColumn("_known_on", F.when(F.col(of).isNotNull(), F.col("period")))
         .withColumns(neighbours)
         .withColumn("line", F.col("last_known") + slope * F.datediff("period", "_from"))
         .drop("_known_on", "_from", "_next", "_until")

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from loadledger.functions.columns import is_finite
 from loadledger.functions.dates import day_literal
 from loadledger.operators.rows import stack
-from loadledger.runtime import ship_code
+from loadledger.runtime import ship_code, sized_task_count
 
 SeriesKernel = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
@@ -31,6 +31,15 @@ def finite_values(rows: DataFrame) -> DataFrame:
     return rows.filter(is_finite("value"))
 
 
+def by_series(series: DataFrame, *key: str) -> DataFrame:
+    """Deal whole series out to as many tasks as the table's size calls for, ready for windows over them.
+
+    Left to itself, Spark sizes these tasks by compressed bytes and has each sort millions of rows. In a chain of steps
+    that all begin with this, it shuffles only once.
+    """
+    return series.repartition(sized_task_count(series), *key) if key else series
+
+
 def along_series(*key: str) -> WindowSpec:
     """One series in date order."""
     return Window.partitionBy(*key).orderBy("period")
