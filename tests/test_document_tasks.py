@@ -11,6 +11,7 @@ from tests.builders import body, day, page, record, response, write_tables
 JOBS = [
     "job_ingest_pages",
     "build_raw_snapshots",
+    "job_archive_snapshots",
 ]
 
 
