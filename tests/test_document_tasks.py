@@ -13,6 +13,7 @@ JOBS = [
     "build_raw_snapshots",
     "job_archive_snapshots",
     "job_bootstrap_then_daily",
+    "job_daily_ingest",
 ]
 
 
