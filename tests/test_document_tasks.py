@@ -14,6 +14,7 @@ JOBS = [
     "job_archive_snapshots",
     "job_bootstrap_then_daily",
     "job_daily_ingest",
+    "job_publish_revisions",
 ]
 
 
