@@ -15,6 +15,7 @@ JOBS = [
     "job_bootstrap_then_daily",
     "job_daily_ingest",
     "job_publish_revisions",
+    "sink_revision_log",
 ]
 
 
