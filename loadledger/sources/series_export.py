@@ -5,18 +5,18 @@ URL-encoded with ``~`` in place of ``%``, so that any name is a plain ASCII fold
 the name, keeps ``Ab`` and ``AB`` apart on file systems that ignore case. A name too long for one folder
 name continues in nested folders ``name2=``, ``name3=`` and so on.
 
-There are about as many shards as series per shard. One task writes, commits and later lists a whole
-shard, and no folder has to hold every series.
+There are about as many shards as series per shard, so no folder has to hold every series. Executors write,
+list and read the files themselves: Spark's file source takes far longer over a small file than over its
+lines, and keeps the list of all files in one place.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import once
 from loadledger.functions.file_names import (
     FOLDER_NAME_LENGTH,
     UNUSED_LEVEL,
@@ -26,6 +26,12 @@ from loadledger.functions.file_names import (
 )
 from loadledger.sources.archives import SERIES_HEADERS
 from loadledger.sources.csv_text import parse_csv
+from loadledger.sources.folders import Folders
+from loadledger.sources.text_files import list_files, overwrite_with_files, read_files
+
+
+def _line(day: Column) -> Column:
+    return F.concat_ws("", day["period"].cast("string"), F.lit(","), day["value"].cast("string"), F.lit("\n"))
 
 
 def export_series(series: DataFrame, folder: str) -> None:
@@ -33,30 +39,25 @@ def export_series(series: DataFrame, folder: str) -> None:
     encoded = encoded_name(F.col("name"))
     count, longest = series.select("name").distinct().agg(F.count("*"), F.max(F.length(encoded))).first()
     shards = math.isqrt(count) + 1
-    levels = {"kind": F.col("kind"), "shard": F.pmod(F.hash("name"), F.lit(shards))}
+    levels = {"kind": F.url_encode("kind"), "shard": F.pmod(F.hash("name"), F.lit(shards))}
     for level in range(math.ceil((longest or 1) / FOLDER_NAME_LENGTH)):
         piece = F.substring(encoded, level * FOLDER_NAME_LENGTH + 1, FOLDER_NAME_LENGTH)
         levels[f"name{level + 1}" if level else "name"] = F.when(piece != "", piece).otherwise(UNUSED_LEVEL)
-    # A series travels packed, so its name is shuffled and encoded once. The generator also hides a
-    # constant kind from the optimizer, which would otherwise sort again and lose the date order.
-    (
-        series.groupBy("kind", "name")
-        .agg(F.collect_list(F.struct("period", "value")).alias("days"))
-        .select(once(F.struct(*(piece.alias(level) for level, piece in levels.items()))).alias("folders"), "days")
-        .select("folders.*", "days")
-        .repartitionById(shards, "shard")
-        .select(*levels, F.inline("days"))
-        .sortWithinPartitions(*levels, "period")
-        .write.partitionBy(*levels)
-        .options(header=True, maxRecordsPerFile=0, partitionOverwriteMode="static")
-        .csv(f"{folder}/series", mode="overwrite")
-    )
+    path = F.format_string("".join(f"{level}=%s/" for level in levels) + "part-00000.csv", *levels.values())
+    lines = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("period", "value"))), _line), "")
+    files = series.groupBy("kind", "name").agg(F.concat(F.lit("period,value\n"), lines).alias("content"))
+    overwrite_with_files(files.withColumn("file_path", path), f"{folder}/series")
 
 
 def read_exported_series(spark: SparkSession, folder: str) -> DataFrame:
     """An export as ``(kind, name, period, value, line_number)``, the names recovered from the paths."""
     stray = F.raise_error(F.concat(F.lit("Not a file of a series export: "), "path"))
-    files = spark.read.load(f"{folder}/series", "binaryFile", recursiveFileLookup=True).select(
+    root = f"{folder}/series"
+    if not Folders(spark, root).exists(root):
+        raise FileNotFoundError(f"There is no series export at {folder}")
+    visible = list_files(spark, root).filter(~F.col("file_path").rlike(r"(^|/)[_.]"))
+    files = read_files(visible, root).withColumn("path", F.concat(F.lit(f"{root}/"), "file_path"))
+    files = files.select(
         F.coalesce(series_file_kind("path"), stray).alias("kind"),
         F.coalesce(exact_series_name("path"), stray).alias("name"),
         F.col("content").cast("string"),

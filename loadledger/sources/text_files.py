@@ -114,6 +114,11 @@ def _write(system: FileSystem, root: str, file: dict) -> list[dict]:
     return [{"file_path": file["file_path"]}]
 
 
+def _write_quietly(system: FileSystem, root: str, file: dict) -> list[dict]:
+    _write(system, root, file)
+    return []
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path``, relative to ``folder``, of every file below it. Its subfolders are listed in parallel."""
     schema, tasks = "file_path string, is_file boolean", task_count(spark)
@@ -138,3 +143,13 @@ def write_files(files: DataFrame, folder: str) -> int:
     """Write each row as a file below ``folder`` and return how many. A file changes whole or not at all."""
     rows = files.select("file_path", F.col("content").cast("binary"))
     return _in_folder(rows, folder, _write, "file_path string").count()
+
+
+def overwrite_with_files(files: DataFrame, folder: str) -> None:
+    """Like :func:`write_files`, but as a Spark write in place of an earlier one. ``_SUCCESS`` follows the last file.
+
+    The tasks put the files where they belong and hand Spark no rows, so the commit has nothing to move.
+    """
+    rows = files.select("file_path", F.col("content").cast("binary"))
+    writer = _in_folder(rows, folder, _write_quietly, "file_path string, content string").write.partitionBy("file_path")
+    writer.option("partitionOverwriteMode", "static").csv(folder, mode="overwrite")
