@@ -11,6 +11,7 @@ from tests.builders import series_rows, write_tables
 SORTS = {
     "learned_gap_fill": 2,
     "weekly_decomposition": 1,
+    "cleaned_monthly_trend": 2,
 }
 
 
