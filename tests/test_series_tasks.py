@@ -31,3 +31,10 @@ def test_a_larger_table_is_sorted_by_more_tasks_after_one_shuffle(spark, tmp_pat
         tasks.append(int(count))
         assert plan.count("Sort [") == SORTS[name]
     assert tasks[1] >= 3 * tasks[0]
+
+
+def test_the_cleaning_log_of_a_larger_table_is_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "FILE_BYTES_PER_TASK", 1000, raising=False)
+    rows = [row for name in range(1000) for row in series_rows(str(name), [name, ..., name + 0.5])]
+    log = all_queries()["cleaning_log"](spark, write_tables(tmp_path, respondent_series=rows))
+    assert log.count() == 1000 and len(log.inputFiles()) > 2 * spark.sparkContext.defaultParallelism
