@@ -12,6 +12,7 @@ SORTS = {
     "learned_gap_fill": 2,
     "weekly_decomposition": 1,
     "cleaned_monthly_trend": 2,
+    "interpolate_linear": 2,
 }
 
 
