@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import array_literal
+from loadledger.operators.key_filter import probably_among
 from loadledger.operators.rows import stack_incoming
 from loadledger.operators.series import finite_values
 from loadledger.operators.skew import CROWD_ROWS, KEY_HASH, join_every_pair, key_hash, salted_join
@@ -49,7 +50,8 @@ def _varying(rows: DataFrame, readings: DataFrame) -> tuple[DataFrame, int]:
     """The ``rows`` of the keys that have several values, and how many the largest such key has.
 
     Most keys never change, so they are set aside before the join. They are found among the ``readings``, which are
-    just a hash and a value, and which combine before their shuffle however many a key has.
+    just a hash and a value, and which combine before their shuffle however many a key has. If the keys that
+    vary are too many to broadcast, a filter of them spares most other rows the shuffle.
     """
     figures = F.count("*").alias("size"), (F.min("value") != F.max("value")).alias("varies")
     keys = finite_values(readings).groupBy(KEY_HASH).agg(*figures).filter("varies")
@@ -58,9 +60,10 @@ def _varying(rows: DataFrame, readings: DataFrame) -> tuple[DataFrame, int]:
     if count <= BROADCAST_ROWS:
         varying = hashed.join(F.broadcast(keys), KEY_HASH)
     elif largest <= CROWD_ROWS:
-        varying = hashed.join(keys.hint("merge"), KEY_HASH)
+        varying = probably_among(hashed, keys, count).join(keys.hint("merge"), KEY_HASH)
     else:
-        varying = salted_join(hashed.withColumn("row", F.monotonically_increasing_id()), keys, [KEY_HASH])
+        numbered = probably_among(hashed, keys, count).withColumn("row", F.monotonically_increasing_id())
+        varying = salted_join(numbered, keys, [KEY_HASH])
     return checkpointed(varying.select(rows.columns)), largest
 
 
