@@ -13,7 +13,7 @@ from loadledger.functions.columns import sum_or_zero
 from loadledger.operators.demand import usable
 from loadledger.operators.revisions import neighbouring_pairs, pair_table
 from loadledger.operators.rows import distinct_days
-from loadledger.operators.skew import KEY_HASH, gather, key_hash, over_key, split_flooded
+from loadledger.operators.skew import KEY_HASH, deal_by_key, gather, key_hash, over_key, split_flooded
 from loadledger.schemas import CONFIRMED, FORECAST, OBSERVATION_KEY
 
 
@@ -35,11 +35,19 @@ def _snapshot_pairs(snapshots: DataFrame) -> DataFrame:
     return pair_table(snapshots.sparkSession, neighbouring_pairs(distinct_days(snapshots, "snapshot_date")))
 
 
+def _stated(snapshots: DataFrame) -> DataFrame:
+    return usable(snapshots).select("snapshot_date", *OBSERVATION_KEY, "value")
+
+
+def _largest_per_snapshot(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("snapshot_date", *OBSERVATION_KEY).agg(F.max("value").alias("value"))
+
+
 def readings(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot and key, gathered by key so that later steps over a key need no shuffle."""
-    rows, flooded = split_flooded(usable(snapshots).select("snapshot_date", *OBSERVATION_KEY, "value"), OBSERVATION_KEY)
+    rows, flooded = split_flooded(_stated(snapshots), OBSERVATION_KEY)
     if flooded is not None:
-        rows = rows.unionByName(flooded.groupBy("snapshot_date", *OBSERVATION_KEY).agg(F.max("value").alias("value")))
+        rows = rows.unionByName(_largest_per_snapshot(flooded))
     date_before = F.lag("snapshot_date").over(over_key(OBSERVATION_KEY).orderBy("snapshot_date", F.desc("value")))
     return (
         gather(rows, OBSERVATION_KEY)
@@ -70,10 +78,13 @@ def _latest_reading(among: Column) -> Column:
 
 
 def first_and_latest(snapshots: DataFrame) -> DataFrame:
-    """Per key, its earliest and its latest reading with their dates."""
+    """Per key, its earliest and its latest reading with their dates.
+
+    These aggregates sort their input, so the rows are dealt out first: no task has to sort all that it scanned.
+    """
     first, latest = _first_reading(F.lit(True)), _latest_reading(F.lit(True))
     return (
-        usable(snapshots)
+        deal_by_key(_stated(snapshots), OBSERVATION_KEY, _largest_per_snapshot)
         .groupBy(key_hash(OBSERVATION_KEY), *OBSERVATION_KEY)
         .agg(
             first["snapshot_date"].alias("first_seen"),

@@ -21,22 +21,36 @@ CROWD_ROWS = 200
 
 _BUCKETS = 4096
 _FLOOD_ROWS = 10_000
+_ROWS_PER_TASK = 1_000_000
 
 
-def split_flooded(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Split ``rows`` into those of ordinary keys and those that may belong to a flooded key, if any do.
-
-    Keys are hashed into a fixed number of buckets. Ordinary keys fill them evenly, so a bucket that is
-    fuller than chance explains holds a key with very many rows.
-    """
+def _counted_split(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None, int]:
     bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS)).cast("int")
     sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
     usual = statistics.median(sizes["count"] + [0] * (_BUCKETS - len(sizes["count"])))
     limit = usual + 20 * math.sqrt(usual) + _FLOOD_ROWS
     flooded = [number for number, size in zip(sizes["bucket"], sizes["count"]) if size > limit]
     if not flooded:
-        return rows, None
-    return rows.filter(~bucket.isin(flooded)), rows.filter(bucket.isin(flooded))
+        return rows, None, sum(sizes["count"])
+    return rows.filter(~bucket.isin(flooded)), rows.filter(bucket.isin(flooded)), sum(sizes["count"])
+
+
+def split_flooded(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Split ``rows`` into those of ordinary keys and those that may belong to a flooded key, if any do.
+
+    Keys are hashed into a fixed number of buckets. Ordinary keys fill them evenly, so a bucket that is
+    fuller than chance explains holds a key with very many rows.
+    """
+    return _counted_split(rows, key)[:2]
+
+
+def deal_by_key(rows: DataFrame, key: Sequence[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Shuffle ``rows`` by ``key`` to tasks of a fixed size. Those of flooded keys are first made few by ``fold``."""
+    rows, flooded, count = _counted_split(rows, key)
+    if flooded is not None:
+        rows = rows.unionByName(fold(flooded))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _ROWS_PER_TASK))
+    return rows.repartition(tasks, *key)
 
 
 def key_hash(key: Sequence[str]) -> Column:
