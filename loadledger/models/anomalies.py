@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.models.baseline import seasonal_terms
+from loadledger.models.packing import pack_series, unpack_series
 from loadledger.models.similarity import VECTOR_COLUMNS, nearest_peers, unit_vector
 from loadledger.operators.outliers import MAD_TO_SIGMA
+from loadledger.operators.rows import stack
 from loadledger.operators.series import per_series
 from loadledger.runtime import checkpointed
 
@@ -62,12 +64,14 @@ def _expect(days: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _fit(days: np.ndarray, values: np.ndarray) -> list[list]:
-    """One row per series: its arrays, and the vector of its swings by which peers are found."""
+    """One row per series: its values, what was expected, the swings that peers hear, and the vector that finds them."""
     expected = _expect(days, values)
-    swings = (values / expected - 1).round(9)
+    exact = values / expected - 1
+    swings = exact.round(9)
     plausible = np.abs(swings) <= _PLAUSIBLE_SWING
     vector = unit_vector(days[plausible], swings[plausible])
-    return [[days], [values], [expected], *(column or [None] for column in vector)]
+    own = [[pack_series(days, values)], [expected], [pack_series(days, exact)]]
+    return [*own, *(column or [None] for column in vector)]
 
 
 def _stuck_scores(values: np.ndarray) -> np.ndarray:
@@ -80,13 +84,13 @@ def _stuck_scores(values: np.ndarray) -> np.ndarray:
 
 
 def _score(circle: pa.Table, key: str) -> pa.Table:
-    """Score one series from its own fitted row and those of its peers."""
+    """Score one series from its own fitted row and the swings of its peers."""
     circle = circle.sort_by("is_peer")
-    (days, values, expected), *peers = zip(*(circle[name].to_numpy() for name in ("periods", "values", "expected")))
-    heard = np.full((len(peers) + 1, len(days)), np.nan)
-    for row, (peer_days, peer_values, peer_expected) in zip(heard, peers):
+    (days, values), expected = unpack_series(circle["values"][0].as_py()), circle["expected"][:1].to_numpy()[0]
+    heard = np.full((len(circle), len(days)), np.nan)
+    for row, (peer_days, swings) in zip(heard, map(unpack_series, circle["swings"][1:].to_pylist())):
         _, here, there = np.intersect1d(days, peer_days, assume_unique=True, return_indices=True)
-        row[here] = peer_values[there] / peer_expected[there] - 1
+        row[here] = swings[there]
     heard = np.sort(np.where(np.abs(heard) <= _PLAUSIBLE_SWING, heard, np.nan), axis=0)
     count = np.isfinite(heard).sum(axis=0)
     peer_swing = np.take_along_axis(heard, np.stack([(count - 1) // 2, count // 2]), axis=0).mean(axis=0)
@@ -114,16 +118,17 @@ def anomaly_scores(series: DataFrame, key: str = "respondent") -> DataFrame:
     grows with the length of a run of equal values, the faster the more rarely the series repeats itself. ``is_fault``
     follows the default :class:`FaultLimits`.
     """
-    columns = f"periods array<int>, values array<double>, expected array<double>, {VECTOR_COLUMNS}"
+    columns = f"values binary, expected array<double>, swings binary, {VECTOR_COLUMNS}"
     fitted = checkpointed(per_series(series, key, _fit, columns))
     # A series is a candidate only inside its own blocks, so no peer can become a hot join key.
-    peers = nearest_peers(fitted.dropna(subset="unit"), key).select(key, "peer")
-    circles = peers.unionByName(fitted.select(key, F.col(key).alias("peer")))
-    arrays = fitted.select(F.col(key).alias("peer"), "periods", "values", "expected")
+    peers = nearest_peers(fitted.dropna(subset="vector"), key).select(key, "peer")
+    swings = fitted.select(F.col(key).alias("peer"), "swings")
+    heard = peers.join(swings.hint("merge"), "peer").select(key, "swings", F.lit(True).alias("is_peer"))
+    own = fitted.select(key, "values", "expected", F.lit(False).alias("is_peer"))
     figures = "value double, expected double, peer_swing double, score double, stuck_score double"
     scores = (
-        circles.join(arrays.hint("merge"), "peer")
-        .withColumn("is_peer", F.col("peer") != F.col(key))
+        stack(own, heard)
+        .dropna(subset=key)
         .groupBy(key)
         .applyInArrow(lambda circle: _score(circle, key), f"{key} string, period date, {figures}")
     )

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadledger.models.packing import pack_series, unpack_series
 from loadledger.operators.outliers import is_sound
 from loadledger.operators.ranking import with_row_number
 from loadledger.operators.series import per_series
@@ -24,7 +25,7 @@ from loadledger.runtime import checkpointed
 PEERS = 5
 ORDERS = 8
 BLOCK_SIZE = 1024
-VECTOR_COLUMNS = "days array<int>, unit array<double>, codes array<bigint>"
+VECTOR_COLUMNS = "vector binary, codes array<bigint>"
 
 
 def _hyperplanes(days: np.ndarray, orders: int) -> np.ndarray:
@@ -36,31 +37,42 @@ def _hyperplanes(days: np.ndarray, orders: int) -> np.ndarray:
     return np.unpackbits((state >> np.uint64(32)).astype("<u4").view(np.uint8), axis=1)
 
 
-def unit_vector(days: np.ndarray, values: np.ndarray, orders: int = ORDERS) -> list[list[np.ndarray]]:
-    """A series as one row of ``VECTOR_COLUMNS``, without its outliers; no row if the rest is constant."""
-    # Scaling by a power of two is exact, and keeps the squares of absurd values from overflowing.
-    values = np.ldexp(values, -np.frexp(np.abs(values).max(initial=0))[1])
-    sound = is_sound(values)
+def _scaled(values: np.ndarray) -> np.ndarray:
+    """Scaling by a power of two is exact, and keeps the squares of absurd values from overflowing."""
+    return np.ldexp(values, -np.frexp(np.abs(values).max(initial=0))[1])
+
+
+def _unit(values: np.ndarray) -> np.ndarray:
+    centred = _scaled(values)
+    centred -= centred.mean()
+    return centred / np.linalg.norm(centred)
+
+
+def unit_vector(days: np.ndarray, values: np.ndarray, orders: int = ORDERS) -> list[list]:
+    """A series as one row of ``VECTOR_COLUMNS``, without its outliers; no row if the rest is constant.
+
+    The vector goes to a block of every order. Its values pack tighter as they are, so each block norms them itself.
+    """
+    sound = is_sound(_scaled(values))
     days, values = days[sound], values[sound]
     if len(values) == 0 or values.min() == values.max():
-        return [[], [], []]
-    unit = values - values.mean()
-    unit /= np.linalg.norm(unit)
+        return [[], []]
     # The vector adds up to 0, so bits of 0 and 1 project it like signs would.
-    sides = unit @ _hyperplanes(days, orders) > 0
-    return [[days], [unit], [np.packbits(sides).view(">u4").astype(np.int64)]]
+    sides = _unit(values) @ _hyperplanes(days, orders) > 0
+    # Adding 0 turns -0, which no whole number stands for, into 0.
+    return [[pack_series(days, values + 0.0)], [np.packbits(sides).view(">u4").astype(np.int64)]]
 
 
 def _nearest_in_block(block: pa.Table, key: str, peers: int) -> pa.Table:
-    days, units = block["days"].combine_chunks(), block["unit"].combine_chunks()
-    member = days.value_parent_indices().to_numpy()
-    day = days.flatten().to_numpy()
+    days, values = zip(*map(unpack_series, block["vector"].to_pylist()))
+    member = np.repeat(np.arange(len(block)), list(map(len, days)))
+    day, units = np.concatenate(days), np.concatenate(list(map(_unit, values)))
     day = day - day.min()
     # Only a day that two members have adds to any cosine.
     shared = np.bincount(day) > 1
     counts = shared[day]
     vectors = np.zeros((len(block), shared.sum()))
-    vectors[member[counts], (np.cumsum(shared) - 1)[day[counts]]] = units.flatten().to_numpy()[counts]
+    vectors[member[counts], (np.cumsum(shared) - 1)[day[counts]]] = units[counts]
 
     cosines = np.clip(vectors @ vectors.T, -1, 1)
     np.fill_diagonal(cosines, -np.inf)
@@ -81,7 +93,7 @@ def nearest_peers(vectors: DataFrame, key: str, peers: int = PEERS, block_size:
     block = F.expr(f"(row_number - 1) * {blocks} DIV {count}").alias("block")
     members = with_row_number(codes, ["order", "code", key]).select(key, block)
     candidates = (
-        members.join(vectors.select(key, "days", "unit").hint("merge"), key)
+        members.join(vectors.select(key, "vector").hint("merge"), key)
         .groupBy("block")
         .applyInArrow(lambda rows: _nearest_in_block(rows, key, peers), f"{key} string, peer string, similarity double")
     )
