@@ -10,6 +10,7 @@ from tests.comparison import assert_matches_sql
 
 LOGS = [
     "stream_revisions",
+    "detect_revisions",
 ]
 
 
