@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from loadledger.functions.file_names import exact_series_name, series_file_path
 from loadledger.operators.demand import daily_sums_by_kind
 from loadledger.operators.rows import distinct_days, stack
-from loadledger.runtime import checkpointed, in_parallel
+from loadledger.runtime import checkpointed, in_parallel, sized_task_count
 from loadledger.sources.archives import series_lines
 from loadledger.sources.folders import Folders
 from loadledger.sources.series_folder import SERIES, look_up_files, read_series_folder, with_series_names
 from loadledger.sources.text_files import LEDGER_FOLDER, write_files
 from loadledger.sources.versioned import VersionedTable
+from loadledger.task_sizes import small_tasks
 
 QUARANTINE_FOLDER = "_quarantine"
 
@@ -122,9 +123,14 @@ def merge_runs(
     Each file changes at once, so a stop loses no day, and the next merge, of whichever runs, finishes the work. The
     file system must tell upper from lower case.
     """
-    spark, ledger = snapshots.sparkSession, run_ledger(snapshots.sparkSession, folder)
     if run_dates is not None:
         snapshots = snapshots.filter(F.col("snapshot_date").isin(list(run_dates)))
+    with small_tasks(snapshots.sparkSession, sized_task_count(snapshots)):
+        return _merge(snapshots, folder, empty_runs)
+
+
+def _merge(snapshots: DataFrame, folder: str, empty_runs: Collection[date]) -> DataFrame:
+    spark, ledger = snapshots.sparkSession, run_ledger(snapshots.sparkSession, folder)
     given = {*distinct_days(snapshots, "snapshot_date"), *empty_runs}
     stopped, version = set(unfinished_runs(spark, folder)) - given, ledger.version() + 1
     resumed = ledger.read(stopped).select("snapshot_date", *_DAY, "value")

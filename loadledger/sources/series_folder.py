@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,16 @@ from loadledger.functions.columns import array_literal
 from loadledger.functions.file_names import exact_series_name, possible_series_paths, series_file_kind
 from loadledger.operators.rows import keep_latest
 from loadledger.operators.series import of_kind
+from loadledger.runtime import checkpointed
 from loadledger.sources.archives import series_lines
 from loadledger.sources.folders import Folders
 from loadledger.sources.text_files import list_files, read_files
 
 SERIES = ["kind", "name"]
 
+# The calendar bounds a series, so this bounds the lines that one task sorts.
+_SERIES_PER_TASK = 1024
+
 
 def _working_paths() -> Column:
     return possible_series_paths(F.col("kind"), F.col("name"))
@@ -34,18 +39,20 @@ def look_up_files(series: DataFrame, folder: str) -> DataFrame:
     return read_files(paths, folder, missing_ok=True)
 
 
-def _days_in(files: DataFrame) -> DataFrame:
+def _days_in(files: DataFrame, series_count: int) -> DataFrame:
     """A period's last line counts, and a working file counts over an export that lies in the same folder."""
     lines = series_lines(files, exact_series_name).dropna(subset="period")
     lines = lines.withColumn("is_working", F.array_contains(_working_paths(), F.col("file_path")))
-    last = keep_latest(lines, [*SERIES, "period"], ["is_working", "file_path", "line_number"])
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(series_count / _SERIES_PER_TASK))
+    last = keep_latest(lines.repartition(tasks, *SERIES), [*SERIES, "period"], ["is_working", "file_path", "line_number"])
     return last.select(*SERIES, "period", "value", "line_number")
 
 
 def read_series_folder(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
     """``(kind, name, period, value, line_number)`` of one ``kind`` or of both. No other file is opened."""
     paths = with_series_names(list_files(spark, folder))
-    return _days_in(read_files(paths.filter(F.col("kind") == kind) if kind else paths, folder))
+    paths = checkpointed(paths.filter(F.col("kind") == kind) if kind else paths)
+    return _days_in(read_files(paths, folder), paths.count())
 
 
 def read_series_table(spark: SparkSession, folder: str, kind: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -55,4 +62,4 @@ def read_series_table(spark: SparkSession, folder: str, kind: str, names: Sequen
     if names is None:
         return of_kind(read_series_folder(spark, folder, kind), kind)
     chosen = F.lit(kind).alias("kind"), F.explode(array_literal(names, "string")).alias("name")
-    return of_kind(_days_in(look_up_files(spark.range(1, numPartitions=1).select(*chosen), folder)), kind)
+    return of_kind(_days_in(look_up_files(spark.range(1, numPartitions=1).select(*chosen), folder), len(names)), kind)
