@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.runtime import spread
+from loadledger.runtime import on_all_cores
 
 TEXT_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A text table for work that costs far more than reading it: a few small files are dealt out to all cores."""
-    return spread(read_table(spark, data_dir, table))
+    return on_all_cores(read_table(spark, data_dir, table))
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -146,15 +146,27 @@ def sized_task_count(rows: DataFrame) -> int:
     return max(least, min(math.ceil(sum(sizes) / FILE_BYTES_PER_TASK), _MAX_TASKS))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal the scan of a few small files out to all cores. A larger scan is parallel as it is, and is not shuffled.
+
+    This suits work that passes rows on batch by batch, and so holds no more in a large task than in a small one.
+    """
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if _idles_cores(scan) else scan
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of documents out to all cores, and to more tasks the larger its files are.
 
-    Spark cuts a scan by its compressed size, so one of its tasks could be left with gigabytes of parsed text.
+    Spark cuts a scan by its compressed size, so one of its tasks could be left with gigabytes of parsed text. Every
+    pass then shuffles the whole table: work that does not keep what it parses takes :func:`on_all_cores` instead.
     """
-    cores, parts = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
     tasks = sized_task_count(scan)
-    is_small = parts < 2 * cores and len(scan.inputFiles()) < cores
-    return scan.repartition(tasks) if is_small or parts < tasks else scan
+    return scan.repartition(tasks) if _idles_cores(scan) or scan.rdd.getNumPartitions() < tasks else scan
+
+
+def _idles_cores(scan: DataFrame) -> bool:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.rdd.getNumPartitions() < 2 * cores and len(scan.inputFiles()) < cores
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
