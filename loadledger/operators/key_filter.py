@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from loadledger.operators.skew import KEY_HASH
 from loadledger.runtime import BROADCAST_ROWS
 
-_KEYS_PER_WORD = 8
-# Where in a hash the places of its three bits are taken from.
-_SHIFTS = (46, 52, 58)
+_KEYS_PER_BLOCK = 32
+# Where in a hash the places of its eight bits are taken from.
+_SHIFTS = range(16, 64, 6)
 
 
 def probably_among(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """All ``rows`` whose ``KEY_HASH`` is among about ``key_count`` ``keys``, and a few others. They are not shuffled.
 
-    This is a Bloom filter: each key sets three bits of one 64-bit word, and only the words are broadcast. Their number
-    is limited, so past some millions of keys more of the other rows pass. No wanted row is ever dropped.
+    This is a Bloom filter: each key sets one bit in each of a block's eight words, and only the blocks are broadcast.
+    One or two other keys in a thousand pass. The number of blocks is limited, so past 32 million keys more do. No
+    wanted row is ever dropped.
     """
-    word = F.pmod(KEY_HASH, F.lit(min(key_count // _KEYS_PER_WORD + 1, BROADCAST_ROWS)))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({KEY_HASH}, {shift}) & 63))" for shift in _SHIFTS))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    block = F.pmod(KEY_HASH, F.lit(min(key_count // _KEYS_PER_BLOCK + 1, BROADCAST_ROWS)))
+    bits = {f"_word{shift}": F.expr(f"shiftleft(1L, int(shiftright({KEY_HASH}, {shift}) & 63))") for shift in _SHIFTS}
+    words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
+    # A task has few keys of any one block, so its keys are less to shuffle than its blocks would be.
+    blocks = keys.select(KEY_HASH, block.alias("_block")).repartition("_block").groupBy("_block").agg(*words)
+    are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()]
+    return rows.join(F.broadcast(blocks), [block == F.col("_block"), *are_set]).select(rows.columns)

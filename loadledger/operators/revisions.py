@@ -47,20 +47,23 @@ def _comparable(snapshots: DataFrame, *more: str) -> DataFrame:
 
 
 def _varying(rows: DataFrame, readings: DataFrame) -> tuple[DataFrame, int]:
-    """The ``rows`` of the keys that have several values, and how many the largest such key has.
+    """All ``rows`` of the keys that have several values, and how many the largest such key has.
 
     Most keys never change, so they are set aside before the join. They are found among the ``readings``, which are
-    just a hash and a value, and which combine before their shuffle however many a key has. If the keys that
-    vary are too many to broadcast, a filter of them spares most other rows the shuffle.
+    just a hash and a value, and which combine before their shuffle however many a key has. If the keys that vary are
+    too many to broadcast, a filter stands in for them. The few unchanged keys that pass it yield no revision, so
+    they are worth a shuffle to remove only if one could be crowded.
     """
+    size, varies = F.col("size"), F.col("varies")
     figures = F.count("*").alias("size"), (F.min("value") != F.max("value")).alias("varies")
-    keys = finite_values(readings).groupBy(KEY_HASH).agg(*figures).filter("varies")
-    keys, (count, largest) = checkpointed_with(keys, F.array(F.count("*"), F.coalesce(F.max("size"), F.lit(0))))
-    hashed, keys = rows.select("*", key_hash(OBSERVATION_KEY)), keys.select(KEY_HASH)
+    keys = finite_values(readings).groupBy(KEY_HASH).agg(*figures).filter(varies | (size > CROWD_ROWS))
+    facts = F.array(F.count_if(varies), F.coalesce(F.max(F.when(varies, size)), F.lit(0)), F.count_if(~varies))
+    keys, (count, largest, unchanged_crowds) = checkpointed_with(keys, facts)
+    hashed, keys = rows.select("*", key_hash(OBSERVATION_KEY)), keys.filter(varies).select(KEY_HASH)
     if count <= BROADCAST_ROWS:
         varying = hashed.join(F.broadcast(keys), KEY_HASH)
-    elif largest <= CROWD_ROWS:
-        varying = probably_among(hashed, keys, count).join(keys.hint("merge"), KEY_HASH)
+    elif not unchanged_crowds:
+        varying = probably_among(hashed, keys, count)
     else:
         numbered = probably_among(hashed, keys, count).withColumn("row", F.monotonically_increasing_id())
         varying = salted_join(numbered, keys, [KEY_HASH])

@@ -5,7 +5,7 @@ import pytest
 from loadledger.operators import key_filter, revisions
 from loadledger.operators.skew import key_hash
 from loadledger.plans.catalog import all_queries, sql_of
-from tests.builders import observation, write_tables
+from tests.builders import frame, observation, rows_of, write_tables
 from tests.comparison import assert_matches_sql
 
 LOGS = [
@@ -37,3 +37,40 @@ def test_an_overfull_filter_drops_no_wanted_row(spark, monkeypatch):
     rows = spark.range(5000).select("id", key_hash(["id"]))
     passed = key_filter.probably_among(rows, rows.filter("id < 1000").drop("id"), 1000)
     assert passed.filter("id < 1000").count() == 1000
+
+
+def test_the_filter_passes_hardly_any_other_key(spark):
+    rows = spark.range(110_000).select("id", key_hash(["id"]))
+    passed = key_filter.probably_among(rows, rows.filter("id < 10000").drop("id"), 10_000)
+    assert passed.filter("id < 10000").count() == 10_000 and passed.filter("id >= 10000").count() < 300
+
+
+def test_the_rows_of_varying_keys_are_picked_without_a_shuffled_join(spark, monkeypatch, capsys):
+    checkpointed = revisions.checkpointed
+
+    def explained(rows):
+        rows.explain()
+        return checkpointed(rows)
+
+    monkeypatch.setattr(revisions, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(revisions, "checkpointed", explained)
+    snapshots = frame(spark, "raw_snapshots", [observation(run, 1, run) for run in (1, 2)])
+    assert rows_of(revisions.detect_revisions(snapshots), "value_old", "value_new") == [(1, 2)]
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize(("copies", "joined"), [(1, 4), (revisions.CROWD_ROWS, 2)])
+def test_an_unchanged_key_that_passes_is_no_revision_and_crowds_no_join(spark, monkeypatch, copies, joined):
+    sizes, matches = [], revisions._matches
+
+    def counted(rows, *arguments):
+        sizes.append(rows.count())
+        return matches(rows, *arguments)
+
+    monkeypatch.setattr(revisions, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(revisions, "probably_among", lambda rows, *_: rows)
+    monkeypatch.setattr(revisions, "_matches", counted)
+    rows = [row for run in (1, 2) for row in [observation(run, 1, run), *[observation(run, 1, 7, "B")] * copies]]
+    found = revisions.detect_revisions(frame(spark, "raw_snapshots", rows))
+    assert rows_of(found, "respondent", "value_old", "value_new") == [("A", 1, 2)] and sizes == [joined]
