@@ -14,8 +14,9 @@ from loadledger.operators.key_filter import probably_among
 from loadledger.operators.rows import stack_incoming
 from loadledger.operators.series import finite_values
 from loadledger.operators.skew import CROWD_ROWS, KEY_HASH, join_every_pair, key_hash, salted_join
-from loadledger.runtime import BROADCAST_ROWS, broadcast_if_small, checkpointed, checkpointed_with
+from loadledger.runtime import BROADCAST_ROWS, broadcast_if_small, checkpointed, checkpointed_with, sized_task_count
 from loadledger.schemas import OBSERVATION_KEY
+from loadledger.task_sizes import small_tasks
 
 SnapshotPair = tuple[date, date]
 
@@ -58,7 +59,9 @@ def _varying(rows: DataFrame, readings: DataFrame) -> tuple[DataFrame, int]:
     figures = F.count("*").alias("size"), (F.min("value") != F.max("value")).alias("varies")
     keys = finite_values(readings).groupBy(KEY_HASH).agg(*figures).filter(varies | (size > CROWD_ROWS))
     facts = F.array(F.count_if(varies), F.coalesce(F.max(F.when(varies, size)), F.lit(0)), F.count_if(~varies))
-    keys, (count, largest, unchanged_crowds) = checkpointed_with(keys, facts)
+    # A task holds every key that it reads, and would spill the tens of millions in a split of the usual size.
+    with small_tasks(readings.sparkSession, sized_task_count(readings)):
+        keys, (count, largest, unchanged_crowds) = checkpointed_with(keys, facts)
     hashed, keys = rows.select("*", key_hash(OBSERVATION_KEY)), keys.filter(varies).select(KEY_HASH)
     if count <= BROADCAST_ROWS:
         varying = hashed.join(F.broadcast(keys), KEY_HASH)

@@ -1,11 +1,14 @@
-"""Merging into series files, and reading them back, keeps every task small."""
+"""Merging into series files, reading them back and searching for revisions keep every task small."""
 
 import pytest
 
+from loadledger import runtime
 from loadledger.jobs import series_files
+from loadledger.operators import revisions
+from loadledger.plans.catalog import all_queries
 from loadledger.sources import series_folder
 from loadledger.task_sizes import small_tasks
-from tests.builders import day, frame, observation, rows_of
+from tests.builders import day, frame, observation, rows_of, write_tables
 
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -46,3 +49,19 @@ def test_overlapping_blocks_may_end_in_any_order(spark):
         first.__exit__(None, None, None)
         assert session.conf.get(SHUFFLE_PARTS) == "900"
     assert session.conf.getAll == before
+
+
+def test_an_audit_looks_for_varying_keys_in_small_tasks(spark, tmp_path, monkeypatch):
+    seen, checkpointed_with = [], revisions.checkpointed_with
+
+    def noted(*arguments):
+        seen.extend(spark.conf.get(name, None) for name in (SPLIT_BYTES, SHUFFLE_PARTS))
+        return checkpointed_with(*arguments)
+
+    monkeypatch.setattr(runtime, "FILE_BYTES_PER_TASK", 500)
+    monkeypatch.setattr(revisions, "checkpointed_with", noted)
+    rows = [observation(run, 1, key + run, str(key)) for key in range(1000) for run in (1, 2)]
+    assert all_queries()["job_revision_audit"](spark, write_tables(tmp_path, raw_snapshots=rows)).count() == 1000
+    split_bytes, shuffle_parts = seen
+    assert split_bytes == str(16 << 20) and int(shuffle_parts) > 20
+    assert spark.conf.get(SPLIT_BYTES, None) is None and spark.conf.get(SHUFFLE_PARTS, None) is None
