@@ -10,6 +10,7 @@ from tests.llm.corpora import prose
 
 FIRST_STEPS = {
     "repeated_passages": "remove_repeated_passages",
+    "main_texts": "extract_main_text",
     "language_model_scores": "fit_language_model",
 }
 
