@@ -24,6 +24,7 @@ from loadledger.functions.file_names import (
     exact_series_name,
     series_file_kind,
 )
+from loadledger.operators.series import by_series
 from loadledger.sources.archives import SERIES_HEADERS
 from loadledger.sources.csv_text import parse_csv
 from loadledger.sources.folders import Folders
@@ -45,7 +46,8 @@ def export_series(series: DataFrame, folder: str) -> None:
         levels[f"name{level + 1}" if level else "name"] = F.when(piece != "", piece).otherwise(UNUSED_LEVEL)
     path = F.format_string("".join(f"{level}=%s/" for level in levels) + "part-00000.csv", *levels.values())
     lines = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("period", "value"))), _line), "")
-    files = series.groupBy("kind", "name").agg(F.concat(F.lit("period,value\n"), lines).alias("content"))
+    dealt = by_series(series, "kind", "name")
+    files = dealt.groupBy("kind", "name").agg(F.concat(F.lit("period,value\n"), lines).alias("content"))
     overwrite_with_files(files.withColumn("file_path", path), f"{folder}/series")
 
 

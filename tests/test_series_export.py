@@ -2,8 +2,10 @@
 
 import pytest
 
+from loadledger import runtime
 from loadledger.operators.series import stack_kinds
 from loadledger.plans.catalog import all_queries, sql_of
+from loadledger.sources import series_export
 from loadledger.sources.series_export import export_series, read_exported_series
 from tests.builders import day, frame, observation, rows_of, series_rows, write_tables
 from tests.comparison import assert_matches_sql
@@ -30,3 +32,19 @@ def test_a_series_costs_one_file_and_hidden_files_are_passed_over(spark, tmp_pat
     assert list(file.parent.iterdir()) == [file] and (tmp_path / "series" / "_SUCCESS").exists()
     (file.parent / ".notes").write_text("not\na series\n")
     assert rows_of(read_exported_series(spark, str(tmp_path))) == [("timezone", "A", day(1), 1, 1)]
+
+
+def test_a_larger_table_is_gathered_and_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    tasks, write = [], series_export.overwrite_with_files
+
+    def counted(files, folder):
+        tasks.append(files.rdd.getNumPartitions())
+        write(files, folder)
+
+    monkeypatch.setattr(runtime, "FILE_BYTES_PER_TASK", 4000)
+    monkeypatch.setattr(series_export, "overwrite_with_files", counted)
+    for names in (100, 400):
+        rows = [row for name in range(names) for row in series_rows(str(name), [name + n / 64 for n in range(50)])]
+        data_dir = write_tables(tmp_path / str(names), respondent_series=rows)
+        assert all_queries()["export_series_csv"](spark, data_dir).count() == len(rows)
+    assert tasks[1] >= 3 * tasks[0]
