@@ -11,6 +11,7 @@ from tests.llm.corpora import prose
 FIRST_STEPS = {
     "repeated_passages": "remove_repeated_passages",
     "main_texts": "extract_main_text",
+    "near_duplicates": "mark_near_duplicates",
     "language_model_scores": "fit_language_model",
 }
 
